@@ -1,0 +1,143 @@
+"""The steps that stateful operators apply to one group of nodes, on numpy records. Times are epoch microseconds."""
+
+import numpy as np
+
+from roadpulse.functions.clock import micros
+from roadpulse.schemas import HISTORY_ROWS, LAGS, SLOT, TRAILING_MEAN
+
+STEP = micros(SLOT)
+
+# The values of a message's `topic`. A seed is a speed from the archive that only fills a node's history.
+SPEED, VOLUME, SEED = range(3)
+
+
+def _layout(integers: str, doubles: str = "") -> np.dtype:
+    return np.dtype([(name, "<i8") for name in integers.split()] + [(name, "<f8") for name in doubles.split()])
+
+
+# State is stored in these layouts, so changing one makes existing checkpoints unreadable.
+MESSAGE = _layout("node_id slot_ts topic arrived_at message_id event_ts", "reading")
+SPAN = _layout("node_id topic first_slot last_slot")
+EVENT = _layout("node_id slot_ts completed_at speed_id volume_id run_start n_before", "speed volume")
+
+
+def _records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    rows = np.zeros(len(fields["node_id"]), layout)
+    for name, values in fields.items():
+        rows[name] = values
+    return rows
+
+
+def order_by(rows: np.ndarray, *fields: str) -> np.ndarray:
+    """The indices that sort `rows`. Ties keep their order."""
+    return np.lexsort([rows[name] for name in reversed(fields)])
+
+
+def sort_by(rows: np.ndarray, *fields: str) -> np.ndarray:
+    return rows.take(order_by(rows, *fields))
+
+
+def _starts(rows: np.ndarray, *fields: str) -> np.ndarray:
+    """Whether each row differs from the one before in any of the fields."""
+    differs = np.ones(len(rows), bool)
+    differs[1:] = np.any([rows[name][1:] != rows[name][:-1] for name in fields], axis=0)
+    return differs
+
+
+def _last_marked(marks: np.ndarray) -> np.ndarray:
+    """For each position, the nearest marked one at or before it; 0 if there is none."""
+    return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), 0))
+
+
+def first_messages(messages: np.ndarray) -> np.ndarray:
+    """The message that arrived first for each node, slot and topic."""
+    ordered = sort_by(messages, "node_id", "slot_ts", "topic", "arrived_at", "message_id")
+    return ordered.compress(_starts(ordered, "node_id", "slot_ts", "topic"))
+
+
+def admit_unseen(messages: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first messages of slots that are not in `seen`, and `seen` with those slots added.
+
+    Seen slots are kept as spans of consecutive slots. That remembers every slot for good, in space that grows
+    with a node's outages instead of its messages.
+    """
+    messages = first_messages(messages)
+    slots = messages["slot_ts"]
+    offered = _records(SPAN, node_id=messages["node_id"], topic=messages["topic"], first_slot=slots, last_slot=slots)
+    spans = np.concatenate([seen, offered])
+    order = order_by(spans, "node_id", "topic", "first_slot")
+    spans, is_offer = spans.take(order), order >= len(seen)
+
+    nearest = _last_marked(~is_offer | _starts(spans, "node_id", "topic"))
+    is_repeat = is_offer & ~is_offer[nearest] & (spans["first_slot"] <= spans["last_slot"][nearest])
+    spans = spans.compress(~is_repeat)
+
+    opens = _starts(spans, "node_id", "topic")
+    opens[1:] |= spans["first_slot"][1:] > spans["last_slot"][:-1] + STEP
+    merged = spans.compress(opens)
+    merged["last_slot"] = spans["last_slot"][np.roll(opens, -1)]
+    return messages.take(order[is_offer & ~is_repeat] - len(seen)), merged
+
+
+def pair_up(messages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From first messages to the events among them, by node and slot, and the messages without a partner."""
+    messages = sort_by(messages, "node_id", "slot_ts", "topic")
+    is_second = ~_starts(messages, "node_id", "slot_ts")
+    is_first = np.roll(is_second, -1)
+    speeds, volumes = messages.compress(is_first), messages.compress(is_second)
+    events = _records(
+        EVENT,
+        node_id=speeds["node_id"],
+        slot_ts=speeds["slot_ts"],
+        completed_at=np.maximum(speeds["arrived_at"], volumes["arrived_at"]),
+        speed_id=speeds["message_id"],
+        volume_id=volumes["message_id"],
+        run_start=speeds["slot_ts"],
+        speed=speeds["reading"],
+        volume=volumes["reading"],
+    )
+    return events, messages.compress(~(is_first | is_second))
+
+
+def seed_events(seeds: np.ndarray) -> np.ndarray:
+    seeds = sort_by(seeds, "slot_ts")
+    return _records(EVENT, node_id=seeds["node_id"], slot_ts=seeds["slot_ts"], speed=seeds["reading"])
+
+
+class Series:
+    """The kept history of some nodes and their new events, in one sequence per node.
+
+    New events follow the history in the order given, unless `by_slot` sorts them into it. A gap of more than
+    `max_gap` between slots starts a new run, whose history starts empty.
+    """
+
+    def __init__(self, history: np.ndarray, events: np.ndarray, by_slot: bool = False, max_gap: int | None = None):
+        rows = np.concatenate([history, events])
+        order = order_by(rows, "node_id", "slot_ts") if by_slot else order_by(rows, "node_id")
+        self.rows = rows = rows.take(order)
+        self.is_new = order >= len(history)
+        opens = _starts(rows, "node_id")
+        if max_gap is not None:
+            opens[1:] |= np.diff(rows["slot_ts"]) > max_gap
+        first = _last_marked(opens)
+        self.depth = np.arange(len(rows)) - first
+        rows["n_before"] = rows["n_before"][first] + self.depth
+        rows["run_start"] = rows["run_start"][first]
+
+    def features(self, selected: np.ndarray) -> dict[str, np.ndarray]:
+        """The selected rows with their history features, which mean something only where `is_warm`."""
+        at = np.flatnonzero(selected)
+        earlier = [self.rows["speed"][np.maximum(at - back, 0)] for back in range(HISTORY_ROWS, 0, -1)]
+        return {
+            **{name: self.rows[name][at] for name in EVENT.names},
+            **{name: earlier[-back] for name, back in LAGS.items()},
+            TRAILING_MEAN: sum(earlier) / HISTORY_ROWS,
+            "is_warm": self.depth[at] >= HISTORY_ROWS,
+        }
+
+    def last(self, n: int) -> np.ndarray:
+        """The last `n` rows of each node."""
+        nodes = self.rows["node_id"]
+        is_recent = np.ones(len(nodes), bool)
+        is_recent[:-n] = nodes[:-n] != nodes[n:]
+        return self.rows.compress(is_recent)

@@ -1,0 +1,106 @@
+"""Keyed state for groups of nodes.
+
+Python state costs about two milliseconds per key and micro-batch, far more than the work for one node. State is
+therefore keyed by a bounded group of nodes and updated with array operations. On the way there, each task keeps
+only its first message per node, slot and topic, so a node that floods the topics adds little to its group.
+"""
+
+import warnings
+from collections.abc import Callable, Iterator, Mapping
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType, TimestampType
+
+from roadpulse.operators.messages import is_valid
+from roadpulse.streaming.arrays import MESSAGE, first_messages
+
+# Nodes whose numbers differ only in these 8 bits share a group. So a group has at most 256 nodes, and
+# neighbouring nodes, which tend to be busy together, are in different groups. Checkpoints depend on this.
+GROUP_BITS = 0xFF << 6
+
+# A task reduces and sends on its messages whenever it has gathered this many.
+MESSAGES_PER_CHUNK = 500_000
+
+# One group's state, as arrays by name.
+Held = dict[str, np.ndarray]
+
+# Takes a group's new messages, updates what it holds, and returns the columns to emit.
+Update = Callable[[np.ndarray, Held, GroupState], Mapping[str, np.ndarray]]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += len(batch)
+        if size >= MESSAGES_PER_CHUNK:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if size:
+        yield pa.Table.from_batches(chunk)
+
+
+def _bundle(chunk: pa.Table) -> pa.RecordBatch:
+    messages = np.empty(len(chunk), MESSAGE)
+    for name in MESSAGE.names:
+        messages[name] = chunk[name].fill_null(0).to_numpy()
+    clock = messages["arrived_at"].max()
+    messages = first_messages(messages.compress(chunk["is_valid"].to_numpy()))
+    groups = messages["node_id"] & ~GROUP_BITS
+    keys, sizes = np.unique(groups, return_counts=True) if len(groups) else ([0], [0])
+    offsets = np.append(0, np.cumsum(sizes) * MESSAGE.itemsize).astype(np.int32)
+    content = messages.take(np.argsort(groups, kind="stable")).tobytes()
+    bundles = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    return pa.record_batch({"node_group": keys, "messages": bundles, "clock": np.full(len(keys), clock)})
+
+
+def to_bundles(decoded: DataFrame, topic: int) -> DataFrame:
+    """One topic's valid messages, reduced within each task and packed into a row per group of nodes.
+
+    `clock` is the newest arrival that the task has seen, also among invalid messages, in microseconds.
+    """
+    times = {name: F.unix_micros(name) for name in ("slot_ts", "arrived_at", "event_ts")}
+    rows = decoded.withColumns({**times, "topic": F.lit(topic), "is_valid": is_valid()})
+    return rows.select(*MESSAGE.names, "is_valid").mapInArrow(
+        lambda batches: map(_bundle, _chunks(batches)), "node_group bigint, messages binary, clock bigint"
+    )
+
+
+def update_groups(
+    bundles: DataFrame, update: Update, holds: Mapping[str, np.dtype], emits: str, timers: bool = False
+) -> DataFrame:
+    """Apply `update` to each group that has new messages or, with `timers`, whose event-time timer is due.
+
+    `holds` gives the arrays of a group's state and `emits` the schema of the output. A group that holds nothing
+    is removed from the state store.
+    """
+    fields = StructType.fromDDL(emits)
+    names = fields.names
+    times = [field.name for field in fields if field.dataType == TimestampType()]
+
+    def on_group(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+        stored = state.get if state.exists else [b""] * len(holds)
+        held = {name: np.frombuffer(content, holds[name]) for name, content in zip(holds, stored)}
+        messages = np.empty(0, MESSAGE)
+        for frame in frames:
+            arrived = np.frombuffer(b"".join(frame["messages"]), MESSAGE)
+            messages = np.concatenate([first_messages(messages), arrived]) if len(messages) else arrived
+        columns = update(messages, held, state)
+        if any(map(len, held.values())):
+            state.update(tuple(held[name].tobytes() for name in holds))
+        else:
+            state.remove()
+        yield pd.DataFrame({name: columns[name] for name in names})
+
+    timeout = GroupStateTimeout.EventTimeTimeout if timers else GroupStateTimeout.NoTimeout
+    state_schema = ", ".join(f"{name} binary" for name in holds)
+    emitted = bundles.groupBy("node_group").applyInPandasWithState(
+        on_group, emits.replace(" timestamp", " bigint"), state_schema, "append", timeout
+    )
+    return emitted.withColumns({name: F.timestamp_micros(name) for name in times})

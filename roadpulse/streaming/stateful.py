@@ -1,0 +1,183 @@
+"""The stateful operators: first messages, events, and events with their node's speed history.
+
+Those without a limit on lateness act as soon as a message arrives, and remember which slots they have seen.
+Those with a limit wait until a slot can get no more messages, and then forget it.
+"""
+
+from collections.abc import Iterator
+from datetime import timedelta
+from enum import Enum, auto
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+
+from roadpulse.functions.clock import interval, micros, slot_of
+from roadpulse.operators.messages import Topics, decode, first_per_slot, flag_untimely, is_valid, union_all
+from roadpulse.schemas import HISTORY_FEATURES, HISTORY_ROWS, SIGNALS, SLOT, label_name
+from roadpulse.streaming import arrays
+from roadpulse.streaming.arrays import EVENT, MESSAGE, SEED, SPAN, STEP, Series
+from roadpulse.streaming.groups import Held, to_bundles, update_groups
+
+# Operators with a limit on lateness wait this much longer, since a topic's shards are not read exactly in step.
+SHARD_SKEW = timedelta(minutes=1)
+
+_EVENT_FIELDS = "node_id bigint, slot_ts timestamp, speed double, volume double"
+_HISTORY_FIELDS = ", ".join([_EVENT_FIELDS, *(f"{name} double" for name in HISTORY_FEATURES), "is_warm boolean"])
+
+
+class Order(Enum):
+    """Where a newly completed event goes in its node's history."""
+
+    # After all that were completed before it, even if its slot is older.
+    COMPLETION = auto()
+    # After all from earlier micro-batches, and by slot within its own.
+    SLOT_WITHIN_BATCH = auto()
+    # At the place of its slot.
+    SLOT = auto()
+
+
+def _bundles(topics: Topics) -> DataFrame:
+    per_topic = (to_bundles(decode({name: stream}), SIGNALS.index(name)) for name, stream in topics.items())
+    return union_all(per_topic).drop("clock")
+
+
+def first_messages(topics: Topics) -> DataFrame:
+    """The first valid message of each topic, node and slot, once, however late its repeats come."""
+
+    def update(messages: np.ndarray, held: Held, state: GroupState) -> np.ndarray:
+        admitted, held["seen"] = arrays.admit_unseen(messages, held["seen"])
+        return admitted
+
+    emits = (
+        "topic bigint, node_id bigint, slot_ts timestamp, message_id bigint, "
+        "arrived_at timestamp, event_ts timestamp, reading double"
+    )
+    firsts = update_groups(_bundles(topics), update, {"seen": SPAN}, emits)
+    return firsts.withColumn("topic", F.lit(list(SIGNALS))[F.col("topic")])
+
+
+def _complete(messages: np.ndarray, held: Held) -> np.ndarray:
+    admitted, held["seen"] = arrays.admit_unseen(messages, held["seen"])
+    events, held["waiting"] = arrays.pair_up(np.concatenate([held["waiting"], admitted]))
+    return events
+
+
+def completed_events(topics: Topics) -> DataFrame:
+    """Each node and slot once it has a speed and a volume. A message waits for its partner without limit."""
+    holds = {"seen": SPAN, "waiting": MESSAGE}
+    return update_groups(_bundles(topics), lambda messages, held, _: _complete(messages, held), holds, _EVENT_FIELDS)
+
+
+def events_with_history(topics: Topics, order: Order = Order.COMPLETION, seeds: DataFrame | None = None) -> DataFrame:
+    """`completed_events` with their history features and `is_warm`, from 12 kept events per node.
+
+    `seeds` is a stream of `node_id`, `slot_ts` and `speed` that start the histories without being events.
+
+    In `Order.SLOT`, `is_disordered` marks all new events of a node where one falls before a kept event. Twelve
+    events cannot tell what that changes, so the features of these rows are to be worked out from a full log.
+    In `Order.SLOT_WITHIN_BATCH`, the rows also say which two messages made them, and when.
+    """
+
+    def update(messages: np.ndarray, held: Held, state: GroupState) -> dict[str, np.ndarray]:
+        is_seed = messages["topic"] == SEED
+        history = np.concatenate([arrays.seed_events(messages.compress(is_seed)), held["history"]])
+        events = _complete(messages.compress(~is_seed), held)
+        if order is Order.COMPLETION:
+            events = arrays.sort_by(events, "completed_at", "slot_ts")
+        series = Series(history, events, by_slot=order is Order.SLOT)
+        held["history"] = series.last(HISTORY_ROWS)
+        columns = series.features(series.is_new)
+        overtaken = ~series.is_new & np.roll(series.is_new, 1) & (series.depth > 0)
+        return {**columns, "is_disordered": np.isin(columns["node_id"], series.rows["node_id"][overtaken])}
+
+    bundles = _bundles(topics)
+    if seeds is not None:
+        as_messages = seeds.selectExpr(
+            "*", "slot_ts as arrived_at", "slot_ts as event_ts", "0L as message_id", "speed as reading", "'ok' as status"
+        )
+        bundles = bundles.union(to_bundles(as_messages, SEED).drop("clock"))
+    extra = {
+        Order.COMPLETION: "",
+        Order.SLOT_WITHIN_BATCH: ", speed_id bigint, volume_id bigint, completed_at timestamp",
+        Order.SLOT: ", is_disordered boolean",
+    }
+    holds = {"seen": SPAN, "waiting": MESSAGE, "history": EVENT}
+    return update_groups(bundles, update, holds, _HISTORY_FIELDS + extra[order])
+
+
+def read_histories(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The events that `events_with_history` keeps in a checkpoint, each with `n_before`, its node's events before it."""
+    names = ["node_id", "slot_ts", "n_before", "speed"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            events = np.frombuffer(b"".join(batch["history"].to_pylist()), EVENT)
+            yield pa.record_batch({name: events[name] for name in names})
+
+    groups = spark.read.format("statestore").load(checkpoint).select("value.groupState.history")
+    events = groups.mapInArrow(unpack, "node_id bigint, slot_ts bigint, n_before bigint, speed double")
+    return events.withColumn("slot_ts", F.timestamp_micros("slot_ts"))
+
+
+def closed_slots(topics: Topics, max_lateness: timedelta) -> DataFrame:
+    """`first_per_slot` of the on-time messages, for each slot once no more can come. The slot is then forgotten.
+
+    An on-time message is dated at most `max_lateness` ahead of the broker's clock, and its slot began less than
+    that plus one slot behind. A watermark that trails the newest slot by the sum therefore drops none of them.
+    All other messages count only with their arrival time, which keeps the watermark moving.
+    """
+    decoded = flag_untimely(decode(topics), max_lateness)
+    slot = F.when(is_valid(), F.col("slot_ts")).otherwise(slot_of("arrived_at"))
+    keyed = decoded.withColumns({"slot_ts": slot, "node_id": F.when(is_valid(), F.col("node_id"))})
+    slots = first_per_slot(keyed.withWatermark("slot_ts", interval(2 * max_lateness + SLOT + SHARD_SKEW)))
+    # Tying the node to the aggregates stops Spark from pushing later filters on it to before the watermark.
+    node = F.expr("if(first_speed is null and first_volume is null, null, node_id)")
+    return slots.withColumn("node_id", node).where("node_id is not null")
+
+
+def events_in_time_order(
+    topics: Topics, max_lateness: timedelta, max_gap: timedelta | None = None, labelled: bool = False
+) -> DataFrame:
+    """The events of on-time messages, with history features in true slot order and their `run_start`.
+
+    Messages are held until the arrival clocks of both topics show that their slot can get no more. With
+    `max_gap`, a longer gap between slots starts a new run, and a node that stays idle that long is forgotten.
+    With `labelled`, an event is emitted once the next slot's event gives it its 5-minute label, or never.
+    """
+    lateness = micros(max_lateness)
+    gap = None if max_gap is None else micros(max_gap)
+
+    def update(messages: np.ndarray, held: Held, state: GroupState) -> dict[str, np.ndarray]:
+        closed = state.getCurrentWatermarkMs() * 1000 - lateness - STEP
+        messages = arrays.first_messages(np.concatenate([held["open"], messages[messages["slot_ts"] > closed]]))
+        is_open = messages["slot_ts"] > closed
+        series = Series(held["history"], arrays.pair_up(messages.compress(~is_open))[0], max_gap=gap)
+        held["open"] = messages.compress(is_open)
+        held["history"] = series.last(HISTORY_ROWS + 1 if labelled else HISTORY_ROWS)
+
+        awaited = held["open"]["slot_ts"]
+        if gap is not None:
+            newest = series.last(1)
+            active = newest[newest["slot_ts"] + gap > closed]
+            held["history"] = held["history"][np.isin(held["history"]["node_id"], active["node_id"])]
+            awaited = np.append(awaited, active["slot_ts"] + gap)
+        if len(awaited):
+            state.setTimeoutTimestamp(int(awaited.min() + STEP + lateness) // 1000)
+
+        if not labelled:
+            return series.features(series.is_new)
+        slots = series.rows["slot_ts"]
+        is_label = series.is_new & (series.depth > 0) & (slots - np.roll(slots, 1) == STEP)
+        return {**series.features(np.roll(is_label, -1)), label_name(1): series.rows["speed"][is_label]}
+
+    bundles = union_all(
+        to_bundles(flag_untimely(decode({name: stream}), max_lateness), SIGNALS.index(name))
+        .withColumn("clock", F.timestamp_micros("clock"))
+        .withWatermark("clock", interval(SHARD_SKEW))
+        for name, stream in topics.items()
+    )
+    emits = f"{_HISTORY_FIELDS}, run_start timestamp" + (f", {label_name(1)} double" if labelled else "")
+    return update_groups(bundles, update, {"open": MESSAGE, "history": EVENT}, emits, timers=True)
