@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.schemas import FEATURES, label_name
+from roadpulse.schemas import ATTRIBUTES, LAGS, SIGNALS, label_name
 
 # The share of pairs that training holds out, and the seed that picks them.
 TEST_SHARE = 0.2
@@ -13,8 +13,8 @@ SPLIT_SEED = 42
 
 
 def is_complete() -> Column:
-    """Whether a feature row has all its features."""
-    return F.expr(" and ".join(f"{name} is not null" for name in FEATURES))
+    """Whether a feature row has all its features. A lag implies the mean, and calendar fields are never null."""
+    return F.expr(" and ".join(f"{name} is not null" for name in (*SIGNALS, *LAGS, *ATTRIBUTES)))
 
 
 def is_held_out(horizon: int, time: str, seed: int = SPLIT_SEED) -> Column:

@@ -24,27 +24,27 @@ SAMPLES_PER_BLOCK = 128
 MIN_BLOCK_ROWS = 256
 
 
-def _sample(positions: DataFrame, n_rows: int, block_rows: int) -> DataFrame:
+def _sample(positions: DataFrame, block_rows: int) -> DataFrame:
     """About `SAMPLES_PER_BLOCK` distinct positions for each block."""
-    fraction = min(1.0, SAMPLES_PER_BLOCK / block_rows) if n_rows else 0.0
-    return positions.sample(fraction, seed=0).distinct()
+    return positions.sample(SAMPLES_PER_BLOCK / block_rows, seed=0).distinct()
 
 
-def _block_rows(rows: DataFrame, n_rows: int, at_least: int) -> int:
+def _block_rows(rows: DataFrame, n_rows: int) -> int:
     """The size of a block, which grows with the table so that there are at most `MAX_BLOCKS`."""
-    return max(at_least, n_rows // min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(rows.sparkSession)))
+    return max(MIN_BLOCK_ROWS, n_rows // min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(rows.sparkSession)))
 
 
-def _count_up_to(points: Sequence[Row], layout: StructType, position: Sequence[Column | str]) -> Column:
-    """How many of the sorted `points` lie at or before `position`, by binary search."""
+def _count_up_to(points: Sequence[Row], layout: StructType, position: Sequence[str]) -> Column:
+    """How many of the sorted `points` lie at or before `position`, given as SQL, by binary search."""
     table = F.from_json(F.lit(json.dumps([point.asDict() for point in points])), ArrayType(layout))
-    here = F.struct(*position).cast(layout.simpleString())
-    strides = F.lit([1 << bit for bit in range(len(points).bit_length(), -1, -1)])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(F.get(table, count + stride - 1) <= here, count + stride).otherwise(count),
-    )
+    here = F.expr(f"cast(struct({', '.join(position)}) as {layout.simpleString()})")
+    strides = ", ".join(str(1 << bit) for bit in range(len(points).bit_length(), -1, -1))
+
+    def advance(count: Column, stride: Column) -> Column:
+        further = count + stride
+        return F.when(F.try_element_at(table, further) <= here, further).otherwise(count)
+
+    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -54,7 +54,7 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
     """
     positions = rows.select(*order)
     n_rows = positions.count()
-    sample = _sample(positions, n_rows, _block_rows(rows, n_rows, MIN_BLOCK_ROWS))
+    sample = _sample(positions, _block_rows(rows, n_rows))
     cuts = sorted(sample.collect())[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
     blocked = rows.withColumn("block", _count_up_to(cuts, positions.schema, order))
     sizes = dict(blocked.groupBy("block").count().collect())
@@ -78,16 +78,16 @@ class SeriesCuts:
     lead_ins: Sequence[Row]
 
     @classmethod
-    def find(cls, positions: DataFrame, min_block_rows: int = MIN_BLOCK_ROWS) -> "SeriesCuts":
+    def find(cls, positions: DataFrame) -> "SeriesCuts":
         """Choose cuts from the integer positions of the rows to be cut. Positions may be repeated."""
         key, *order = positions.columns
         n_rows, longest = positions.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
-        block_rows = _block_rows(positions, n_rows or 0, min_block_rows)
+        block_rows = _block_rows(positions, n_rows or 0)
         if (longest or 0) <= 2 * block_rows:
             return cls(positions.schema, [], [])
         series = Window.partitionBy(key).orderBy(*order)
         here = F.struct(*positions.columns)
-        sample = _sample(positions, n_rows, block_rows).select(
+        sample = _sample(positions, block_rows).select(
             here.alias("cut"),
             F.lag(here, HISTORY_ROWS).over(series).alias("lead_in"),
             F.row_number().over(series).alias("number"),
@@ -95,28 +95,26 @@ class SeriesCuts:
         chosen = sorted(sample.where(F.col("number") % SAMPLES_PER_BLOCK == 0).collect())
         return cls(positions.schema, [row.cut for row in chosen], [row.lead_in for row in chosen])
 
-    def _locate(self, points: Sequence[Row], position: Sequence[Column | str]) -> Column:
-        if not points:
-            return F.lit(0)
-        long_series = ", ".join(map(str, sorted({point[0] for point in points})))
-        is_long = F.expr(f"{self.layout.names[0]} in ({long_series})")
-        return F.when(is_long, _count_up_to(points, self.layout, position)).otherwise(0)
+    def _is_long(self) -> Column:
+        long_series = ", ".join(map(str, sorted({cut[0] for cut in self.cuts})))
+        return F.expr(f"{self.layout.names[0]} in ({long_series})")
 
     def block(self) -> Column:
         """The block that a row belongs to."""
-        return self._locate(self.cuts, self.layout.names)
+        if not self.cuts:
+            return F.lit(0)
+        return F.when(self._is_long(), _count_up_to(self.cuts, self.layout, self.layout.names)).otherwise(0)
 
-    def spread(self, rows: DataFrame, also_at: Sequence[Sequence[Column | str]] = ()) -> DataFrame:
+    def spread(self, rows: DataFrame, also_at: Sequence[Sequence[str]] = ()) -> DataFrame:
         """Add `block` and `is_copy`, with a copy of each row for every other block that looks at it.
 
         Those are the block that it leads into, and the blocks of the positions in `also_at`.
         """
         if not self.cuts:
             return rows.withColumns({"block": F.lit(0), "is_copy": F.lit(False)})
-        others = [self._locate(self.lead_ins, self.layout.names), *(self._locate(self.cuts, at) for at in also_at)]
-        return (
-            rows.withColumn("home", self.block())
-            .withColumn("block", F.explode(F.array_distinct(F.array("home", *others))))
-            .withColumn("is_copy", F.col("block") != F.col("home"))
-            .drop("home")
-        )
+        here = self.layout.names
+        searches = [(self.cuts, here), (self.lead_ins, here), *((self.cuts, position) for position in also_at)]
+        blocks = F.array_distinct(F.array(*(_count_up_to(points, self.layout, at) for points, at in searches)))
+        wanted = rows.withColumn("blocks", F.when(self._is_long(), blocks).otherwise(F.lit([0])))
+        copies = wanted.select(*rows.columns, F.posexplode("blocks").alias("copy_no", "block"))
+        return copies.withColumn("is_copy", F.col("copy_no") > 0).drop("copy_no")

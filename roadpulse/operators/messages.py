@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import micros, micros_between, slot_of
-from roadpulse.functions.numbers import finite_sql
-from roadpulse.functions.payloads import event_time, node_number, parse_payload, payload_object
+from roadpulse.functions.payloads import is_plain, parse_payload, parsed_fields, plain_fields
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import SIGNALS
 
@@ -29,26 +28,18 @@ def tag_topics(topics: Topics) -> DataFrame:
     return union_all(messages.withColumn("topic", F.lit(topic)) for topic, messages in topics.items())
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator. Added by a projection, they would be recomputed by every later filter."""
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
-
-
 def decode(topics: Topics) -> DataFrame:
     """Every message with `topic`, `event_ts`, `slot_ts`, `node_id`, `reading` and `status`.
 
     The three payload fields are decoded independently and are null if unusable. `status` is 'ok', or names
     the first fault: 'bad_json', 'bad_timestamp', 'bad_node' or 'bad_value'. No payload raises an error.
     """
-    parsed = _computed_once(tag_topics(topics), parsed=parse_payload(F.col("payload")))
-    typed = _computed_once(
-        parsed.withColumn("fields", payload_object(F.col("parsed"))),
-        is_object=F.col("fields").isNotNull(),
-        event_ts=event_time(F.col("fields.timestamp")),
-        node_id=node_number(F.col("fields.node_id")),
-        reading=F.expr(finite_sql("fields.value")),
-    )
+    payload, parsed = F.col("payload"), F.col("parsed")
+    messages = tag_topics(topics).withColumn("parsed", F.when(~is_plain(payload), parse_payload(payload)))
+    quick, thorough = plain_fields(payload), parsed_fields(parsed)
+    fields = (F.when(parsed.isNull(), quick[name]).otherwise(thorough[name]).alias(name) for name in quick)
+    # The fields come out of a generator. Out of a projection, every later filter would compute them again.
+    typed = messages.select("*", F.inline(F.array(F.struct(*fields))))
     status = F.expr(
         """case when not is_object then 'bad_json'
                 when event_ts is null then 'bad_timestamp'
@@ -56,7 +47,7 @@ def decode(topics: Topics) -> DataFrame:
                 when reading is null then 'bad_value'
                 else 'ok' end"""
     )
-    return typed.withColumns({"slot_ts": slot_of("event_ts"), "status": status}).drop("parsed", "fields", "is_object")
+    return typed.withColumns({"slot_ts": slot_of("event_ts"), "status": status}).drop("parsed", "is_object")
 
 
 def is_valid() -> Column:
@@ -67,6 +58,17 @@ def valid_messages(topics: Topics) -> DataFrame:
     return decode(topics).where(is_valid())
 
 
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The messages that cannot be used, with their raw payload and the reason. A heartbeat has no id and is none."""
+    unusable = decoded.where(~is_valid()).where("message_id is not null")
+    return unusable.select("topic", "message_id", "arrived_at", "payload", "status")
+
+
+def invalid_messages(topics: Topics) -> DataFrame:
+    """The `rejected` messages of the topics, found without decoding the plain ones."""
+    return rejected(decode({name: messages.where(~is_plain(F.col("payload"))) for name, messages in topics.items()}))
+
+
 def flag_untimely(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
     """Turn the status of valid messages to 'late' or 'future' if they arrived too far from their event time.
 

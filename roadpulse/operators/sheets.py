@@ -64,20 +64,21 @@ class Sheets:
         )
 
     def rows(self) -> DataFrame:
-        """`first_node`, `ts`, `speeds` and `volumes`. One aggregation both drops the copies and joins."""
+        """The `row_positions` with `ts`, `speeds` and `volumes`. One aggregation both drops the copies and joins."""
         cells = cell_array(self.columns)
         both = self._speed_wide.select(*ROW_KEY, cells.alias("speeds")).unionByName(
             self._volume_wide.select(*ROW_KEY, cells.alias("volumes")), allowMissingColumns=True
         )
         halves = (F.first(name, ignorenulls=True).alias(name) for name in ("speeds", "volumes"))
-        return both.groupBy(*ROW_KEY).agg(*halves).where("speeds is not null and volumes is not null")
+        joined = both.groupBy(*ROW_KEY).agg(*halves).where("speeds is not null and volumes is not null")
+        return joined.withColumn("instant", F.unix_micros("ts"))
 
-    def listed_nodes(self, register: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    def listed_nodes(self, register: DataFrame, cuts: SeriesCuts | None = None) -> DataFrame:
         """`nodes`, the listed nodes of a sheet with their cell and attributes: at most one per column.
 
-        There is one row per sheet, or per distinct row of `parts`, which has `first_node` among its columns.
+        There is one row per sheet or, with `cuts`, per sheet and `block`.
         """
-        parts = self._speed_wide.select("first_node") if parts is None else parts
+        parts = row_positions(self._speed_wide).select("first_node", *([cuts.block().alias("block")] if cuts else []))
         cells = parts.distinct().withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(self.columns) - 1))))
         listed = cells.withColumn("node_id", node_of_cell(self.columns)).join(register, "node_id")
         return listed.groupBy(*parts.columns).agg(
@@ -86,23 +87,24 @@ class Sheets:
 
     def to_long(self, register: DataFrame) -> DataFrame:
         """One row per listed node and time, with both measures and the node's attributes."""
-        return _listed_cells(self.rows(), self.listed_nodes(register)).selectExpr(
+        cuts = SeriesCuts.find(row_positions(self._speed_wide))
+        rows = self.rows().withColumn("block", cuts.block())
+        return _listed_cells(rows, self.listed_nodes(register, cuts)).selectExpr(
             "node_id", "ts", "speeds[cell] as speed", "volumes[cell] as volume", *ATTRIBUTES
         )
 
     def feature_rows(self, register: DataFrame, horizons: Sequence[int] = ()) -> DataFrame:
         """`node_id`, `ts`, the features and a label for each of `horizons`. Long sheets are cut into blocks."""
         cuts = SeriesCuts.find(self.positions())
-        labelled_rows = [("first_node", F.col("instant") - micros(horizon * SLOT)) for horizon in horizons]
-        blocked = cuts.spread(self.rows().withColumn("instant", F.unix_micros("ts")), labelled_rows)
+        labelled_rows = [("first_node", f"instant - {micros(horizon * SLOT)}") for horizon in horizons]
+        blocked = cuts.spread(self.rows(), labelled_rows)
         warm = _with_neighbours(blocked, "first_node, block", horizons).where("not is_copy")
-        blocks = row_positions(self._speed_wide).select("first_node", cuts.block().alias("block"))
-        return _cell_features(warm, self.listed_nodes(register, blocks), horizons)
+        return _cell_features(warm, self.listed_nodes(register, cuts), horizons)
 
     def latest_feature_rows(self, register: DataFrame) -> DataFrame:
         """Each node's newest feature row, from the last 13 rows of its sheet."""
         recent = newest_rows(self.rows(), ["first_node"], "ts", HISTORY_ROWS + 1)
-        warm = _with_neighbours(recent.withColumn("instant", F.unix_micros("ts")), "first_node", ())
+        warm = _with_neighbours(recent, "first_node", ())
         return _cell_features(warm, self.listed_nodes(register), ())
 
 
@@ -118,8 +120,9 @@ def _with_neighbours(rows: DataFrame, partition: str, horizons: Sequence[int]) -
 
 
 def _listed_cells(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """A row for each listed node of each row. Spark takes arrays for small, so it must not choose to broadcast."""
     keys = [name for name in listed.columns if name != "nodes"]
-    return rows.join(listed, keys).select(*rows.columns, F.inline("nodes"))
+    return rows.join(listed.hint("merge"), keys).select(*rows.columns, F.inline("nodes"))
 
 
 def _cell_features(warm: DataFrame, listed: DataFrame, horizons: Sequence[int]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY
 from roadpulse.operators.features import affected_feature_rows, feature_rows
-from roadpulse.operators.messages import Topics, decode, events_of, first_per_slot, is_valid
+from roadpulse.operators.messages import Topics, decode, events_of, first_per_slot, is_valid, rejected
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.operators.slots import SLOT_KEY, is_placed, last_per_slot, to_slots, with_slot
 from roadpulse.plans.archive import read_slots
@@ -144,8 +144,7 @@ def merge_messages(archive: StoredTable, topics: Topics) -> None:
     decoded = decode(topics).withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("msg_key", "event_ts")
     with scratch_folder(archive.spark) as scratch:
         decoded = store(decoded, scratch)
-        rejected = decoded.where(~is_valid()).select("topic", "message_id", "arrived_at", "payload", "status")
-        store(rejected, f"{archive.path}/rejected")
+        store(rejected(decoded), f"{archive.path}/rejected")
         archive.merge(decoded.where(is_valid()), lambda stored, valid: fill(stored, events_of(first_per_slot(valid))))
 
 

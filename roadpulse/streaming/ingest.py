@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import HOUR, floor_time
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, flag_untimely, is_valid
+from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, flag_untimely, is_valid, rejected
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import EVENT_SCHEMA
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder, rejected, set_aside
+from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder, set_aside
 from roadpulse.streaming.stateful import closed_slots, completed_events, first_messages
 
 
@@ -79,9 +79,9 @@ def stream_join_bounded_wait(
     """Pair on-time speed and volume messages in bounded state. Late and future-dated ones go to `set_aside`."""
     folder = job_folder(spark, work_dir, "on_time_events")
     source = feed.open(spark, data_dir, folder, flush=True)
-    events = events_of(closed_slots(source.streams(), max_lateness))
-    table = AppendTable(events.withColumnRenamed("slot_ts", "event_ts"), folder)
-    source.run(table.writer(), set_aside(flag_untimely(decode(source.streams()), max_lateness), folder))
+    messages = flag_untimely(decode(source.streams()), max_lateness)
+    table = AppendTable(events_of(closed_slots(messages, max_lateness)).withColumnRenamed("slot_ts", "event_ts"), folder)
+    source.run(table.writer(), set_aside(rejected(messages), folder))
     return table.read()
 
 
@@ -95,7 +95,7 @@ def stream_unpaired_messages(
     """The on-time measurements that make no event, because their partner never came in time."""
     folder = job_folder(spark, work_dir, "unpaired_messages")
     source = feed.open(spark, data_dir, folder, flush=True)
-    alone = closed_slots(source.streams(), max_lateness).where("first_speed is null or first_volume is null")
+    alone = closed_slots(decode(source.streams()), max_lateness).where("first_speed is null or first_volume is null")
     unpaired = alone.selectExpr(
         *SLOT_KEY,
         "if(first_speed is null, 'volume', 'speed') as topic",

@@ -72,7 +72,7 @@ def stream_region_speed_windows(
     folder = job_folder(spark, work_dir, "region_windows")
     source = feed.open(spark, data_dir, folder, flush=True)
     regions = read_register(spark, data_dir).where("region_id is not null")
-    events = events_of(closed_slots(source.streams(), max_lateness)).join(regions, "node_id")
+    events = events_of(closed_slots(decode(source.streams()), max_lateness)).join(regions, "node_id")
     windows = events.groupBy("region_id", F.window("slot_ts", "60 minutes", "15 minutes")).agg(
         F.count("*").alias("n_events"), F.avg("speed").alias("mean_speed"), F.sum("volume").alias("total_volume")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from roadpulse.operators.messages import is_valid
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.sources import storage
 
@@ -68,12 +67,6 @@ def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, int],
     return rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The messages that cannot be used, with their raw payload and the reason. A heartbeat has no id and is none."""
-    unusable = decoded.where(~is_valid()).where("message_id is not null")
-    return unusable.select("topic", "message_id", "arrived_at", "payload", "status")
-
-
-def set_aside(decoded: DataFrame, folder: str) -> DataStreamWriter:
-    """A query that appends the rejected messages to a table in `folder`/set_aside."""
-    return AppendTable(rejected(decoded), f"{folder}/set_aside").writer()
+def set_aside(messages: DataFrame, folder: str) -> DataStreamWriter:
+    """A query that appends the messages that a job cannot use to a table in `folder`/set_aside."""
+    return AppendTable(messages, f"{folder}/set_aside").writer()

@@ -122,14 +122,14 @@ def read_histories(spark: SparkSession, checkpoint: str) -> DataFrame:
     return events.withColumn("slot_ts", F.timestamp_micros("slot_ts"))
 
 
-def closed_slots(topics: Topics, max_lateness: timedelta) -> DataFrame:
+def closed_slots(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
     """`first_per_slot` of the on-time messages, for each slot once no more can come. The slot is then forgotten.
 
     An on-time message is dated at most `max_lateness` ahead of the broker's clock, and its slot began less than
     that plus one slot behind. A watermark that trails the newest slot by the sum therefore drops none of them.
     All other messages count only with their arrival time, which keeps the watermark moving.
     """
-    decoded = flag_untimely(decode(topics), max_lateness)
+    decoded = flag_untimely(decoded, max_lateness)
     slot = F.when(is_valid(), F.col("slot_ts")).otherwise(slot_of("arrived_at"))
     keyed = decoded.withColumns({"slot_ts": slot, "node_id": F.when(is_valid(), F.col("node_id"))})
     slots = first_per_slot(keyed.withWatermark("slot_ts", interval(2 * max_lateness + SLOT + SHARD_SKEW)))
