@@ -5,10 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.functions.payloads import FORECAST_FIELDS
 from roadpulse.plans.forecasts import batch_forecast_job
 from roadpulse.plans.replay import replay_capped, replay_wide_to_messages
-from roadpulse.schemas import SIGNALS
+from roadpulse.schemas import FORECAST_COLUMNS, SIGNALS
 from roadpulse.session import build_session
 from roadpulse.sources.storage import work_folder
 from roadpulse.sources.tables import TABLE_NAMES, table_path
@@ -69,7 +68,7 @@ def train_then_serve(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Run the entry point in batch mode and then in streaming mode. Only the saved model passes between the two."""
     argv = ["--data", data_dir, "--work", work_folder(spark, work_dir)]
     run(spark, parse_arguments(argv))
-    return run(spark, parse_arguments([*argv, "--streaming"])).select(*FORECAST_FIELDS)
+    return run(spark, parse_arguments([*argv, "--streaming"])).select(*FORECAST_COLUMNS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

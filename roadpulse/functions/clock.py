@@ -39,6 +39,14 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def time_then_id(ts: str, row_id: str) -> Column:
+    """One number that sorts like the pair of a time and a 64-bit id.
+
+    Picking a group's first or last row by a number is a hash aggregation. By a struct, it would be a sort.
+    """
+    return F.expr(f"unix_micros({ts}) * {2**64}BD + {row_id}")
+
+
 def steps_since_epoch(ts: Column | str, step: timedelta) -> Column:
     return F.floor(F.unix_seconds(ts) / step.total_seconds())
 

@@ -14,6 +14,11 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name)).alias(name)
 
 
+def repeatable_draw(*identity: Column | str) -> Column:
+    """A pseudo-random number from 0 to 1 that depends only on `identity`, not on row order or partitioning."""
+    return F.xxhash64(*identity) / 2.0**64 + 0.5
+
+
 def population_sd(name: str) -> Column:
     """Aggregate: the population standard deviation, exactly 0 if all values are equal."""
     return F.expr(f"if(min({name}) = max({name}), 0d, stddev_pop({name}))")

@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.schemas import PAYLOAD_SCHEMA
-
-FORECAST_FIELDS = ("node_id", "ts_now", "ts_plus_5m", "pred_speed_5m")
+from roadpulse.schemas import FORECAST_COLUMNS, PAYLOAD_SCHEMA
 
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
@@ -85,5 +83,5 @@ def forecast_message() -> dict[str, Column]:
     """`msg_key` and `payload` of a 5-minute forecast. A null prediction is left out of the payload."""
     return {
         "msg_key": F.col("node_id").cast("string"),
-        "payload": F.to_json(F.struct(*FORECAST_FIELDS), {"timeZone": "UTC", "ignoreNullFields": "true"}),
+        "payload": F.to_json(F.struct(*FORECAST_COLUMNS), {"timeZone": "UTC", "ignoreNullFields": "true"}),
     }

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.numbers import repeatable_draw
 from roadpulse.schemas import ATTRIBUTES, LAGS, SIGNALS, label_name
 
 # The share of pairs that training holds out, and the seed that picks them.
@@ -19,8 +20,7 @@ def is_complete() -> Column:
 
 def is_held_out(horizon: int, time: str, seed: int = SPLIT_SEED) -> Column:
     """Whether a pair is a test pair. A hash of its identity decides, so order and partitioning do not matter."""
-    draw = F.xxhash64(F.lit(seed), F.lit(horizon), "node_id", time) / 2.0**64 + 0.5
-    return draw < TEST_SHARE
+    return repeatable_draw(F.lit(seed), F.lit(horizon), "node_id", time) < TEST_SHARE
 
 
 def to_pairs(labelled: DataFrame, horizons: Sequence[int], **per_horizon: Callable[[int], Column]) -> DataFrame:

@@ -3,7 +3,7 @@
 A window over a whole table, or over a series that holds much of it, runs in one task. Here a bounded sample
 gives cut points instead, and a row's block is the number of cut points at or before it. Blocks keep the order
 and are about equal in size whatever the distribution. The cut points are literals in the plan, so a task that
-is run again puts every row in the same block.
+is run again puts every row in the same block. The sample only places the cuts; every row is processed.
 """
 
 import json
@@ -13,8 +13,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
+from roadpulse.functions.numbers import repeatable_draw
 from roadpulse.schemas import HISTORY_ROWS
 from roadpulse.session import parallelism
 
@@ -24,25 +25,36 @@ SAMPLES_PER_BLOCK = 128
 MIN_BLOCK_ROWS = 256
 
 
-def _sample(positions: DataFrame, block_rows: int) -> DataFrame:
-    """About `SAMPLES_PER_BLOCK` distinct positions for each block."""
-    return positions.sample(SAMPLES_PER_BLOCK / block_rows, seed=0).distinct()
+def _cut_points(positions: DataFrame, n_rows: int, *series_key: str) -> list[Row]:
+    """At most about `MAX_BLOCKS` rows in order, each a `cut` and a `lead_in` at least `HISTORY_ROWS` rows before it.
+
+    The sample holds `SAMPLES_PER_BLOCK` positions per block. A hash picks them, so Spark samples at the scan.
+    """
+    n_blocks = min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(positions.sparkSession))
+    block_rows = max(MIN_BLOCK_ROWS, n_rows // n_blocks)
+    sample = positions.where(repeatable_draw(*positions.columns) < SAMPLES_PER_BLOCK / block_rows).distinct()
+    in_order, here = Window.partitionBy(*series_key).orderBy(*positions.columns), F.struct(*positions.columns)
+    numbered = sample.select(
+        here.alias("cut"),
+        F.lag(here, HISTORY_ROWS).over(in_order).alias("lead_in"),
+        F.row_number().over(in_order).alias("sample_no"),
+    )
+    return sorted(numbered.where(F.col("sample_no") % SAMPLES_PER_BLOCK == 0).collect())
 
 
-def _block_rows(rows: DataFrame, n_rows: int) -> int:
-    """The size of a block, which grows with the table so that there are at most `MAX_BLOCKS`."""
-    return max(MIN_BLOCK_ROWS, n_rows // min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(rows.sparkSession)))
+def _literal_array(values: list, element: DataType) -> Column:
+    """An array that is one literal in the plan, where `F.array` would make a node of every element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element))
 
 
-def _count_up_to(points: Sequence[Row], layout: StructType, position: Sequence[str]) -> Column:
-    """How many of the sorted `points` lie at or before `position`, given as SQL, by binary search."""
-    table = F.from_json(F.lit(json.dumps([point.asDict() for point in points])), ArrayType(layout))
-    here = F.expr(f"cast(struct({', '.join(position)}) as {layout.simpleString()})")
-    strides = ", ".join(str(1 << bit) for bit in range(len(points).bit_length(), -1, -1))
+def _count_up_to(points: Sequence[Row], layout: StructType, position: Column) -> Column:
+    """How many of the sorted `points` lie at or before the struct `position`, by binary search."""
+    table = _literal_array([point.asDict() for point in points], layout)
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(len(points), 1).bit_length())))
 
     def advance(count: Column, stride: Column) -> Column:
         further = count + stride
-        return F.when(F.try_element_at(table, further) <= here, further).otherwise(count)
+        return F.when(F.try_element_at(table, further) <= position, further).otherwise(count)
 
     return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
 
@@ -53,68 +65,57 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
     `rows` is read several times, so pass a stored table rather than an expensive plan.
     """
     positions = rows.select(*order)
-    n_rows = positions.count()
-    sample = _sample(positions, _block_rows(rows, n_rows))
-    cuts = sorted(sample.collect())[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
-    blocked = rows.withColumn("block", _count_up_to(cuts, positions.schema, order))
+    cuts = [point.cut for point in _cut_points(positions, rows.count())]
+    blocked = rows.withColumn("block", _count_up_to(cuts, positions.schema, F.struct(*order)))
     sizes = dict(blocked.groupBy("block").count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(len(cuts))), initial=0)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("block")]
+    starts = list(accumulate((sizes.get(block, 0) for block in range(len(cuts))), initial=0))
     within = F.row_number().over(Window.partitionBy("block").orderBy(*order))
-    return blocked.withColumn(name, start + within - 1).drop("block")
+    return blocked.withColumn(name, _literal_array(starts, LongType())[F.col("block")] + within - 1).drop("block")
 
 
 @dataclass(frozen=True)
 class SeriesCuts:
     """Where the long series of a table are cut. Series of ordinary length stay whole, in block 0.
 
-    A position is a series key followed by the columns that order the series. Each cut has a lead-in, a
-    position at least `HISTORY_ROWS` rows earlier: the rows from there on are copied into the next block, so
-    that its first rows find their history.
+    A position is a series key followed by the columns that order the series. `marks` holds each cut after its
+    lead-in: the rows between the two are copied into the next block, so that its first rows find their history.
     """
 
     layout: StructType
-    cuts: Sequence[Row]
-    lead_ins: Sequence[Row]
+    marks: Sequence[Row]
 
     @classmethod
-    def find(cls, positions: DataFrame) -> "SeriesCuts":
-        """Choose cuts from the integer positions of the rows to be cut. Positions may be repeated."""
-        key, *order = positions.columns
-        n_rows, longest = positions.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
-        block_rows = _block_rows(positions, n_rows or 0)
-        if (longest or 0) <= 2 * block_rows:
-            return cls(positions.schema, [], [])
-        series = Window.partitionBy(key).orderBy(*order)
-        here = F.struct(*positions.columns)
-        sample = _sample(positions, block_rows).select(
-            here.alias("cut"),
-            F.lag(here, HISTORY_ROWS).over(series).alias("lead_in"),
-            F.row_number().over(series).alias("number"),
-        )
-        chosen = sorted(sample.where(F.col("number") % SAMPLES_PER_BLOCK == 0).collect())
-        return cls(positions.schema, [row.cut for row in chosen], [row.lead_in for row in chosen])
-
-    def _is_long(self) -> Column:
-        long_series = ", ".join(map(str, sorted({cut[0] for cut in self.cuts})))
-        return F.expr(f"{self.layout.names[0]} in ({long_series})")
+    def find(cls, positions: DataFrame, n_rows: int) -> "SeriesCuts":
+        """Choose cuts from the integer positions of the rows to be cut, of which there are roughly `n_rows`."""
+        points = _cut_points(positions, n_rows, positions.columns[0])
+        return cls(positions.schema, [mark for point in points for mark in (point.lead_in, point.cut)])
+
+    def position(self, **moved: Column) -> Column:
+        """A row's position, or the one that it would have with other values in the `moved` columns."""
+        return F.struct(*(moved[name].alias(name) if name in moved else name for name in self.layout.names))
 
     def block(self) -> Column:
         """The block that a row belongs to."""
-        if not self.cuts:
-            return F.lit(0)
-        return F.when(self._is_long(), _count_up_to(self.cuts, self.layout, self.layout.names)).otherwise(0)
+        return self._block_at(self.position())
 
-    def spread(self, rows: DataFrame, also_at: Sequence[Sequence[str]] = ()) -> DataFrame:
+    def spread(self, rows: DataFrame, also_at: Sequence[Column] = ()) -> DataFrame:
         """Add `block` and `is_copy`, with a copy of each row for every other block that looks at it.
 
         Those are the block that it leads into, and the blocks of the positions in `also_at`.
         """
-        if not self.cuts:
-            return rows.withColumns({"block": F.lit(0), "is_copy": F.lit(False)})
-        here = self.layout.names
-        searches = [(self.cuts, here), (self.lead_ins, here), *((self.cuts, position) for position in also_at)]
-        blocks = F.array_distinct(F.array(*(_count_up_to(points, self.layout, at) for points, at in searches)))
-        wanted = rows.withColumn("blocks", F.when(self._is_long(), blocks).otherwise(F.lit([0])))
-        copies = wanted.select(*rows.columns, F.posexplode("blocks").alias("copy_no", "block"))
+        blocks = F.expr("array(shiftright(marks_passed, 1), shiftright(marks_passed + 1, 1))")
+        if also_at:
+            blocks = F.concat(blocks, F.transform(F.array(*also_at), self._block_at))
+        marked = rows.withColumn("marks_passed", self._marks_passed(self.position()))
+        copies = marked.select(*rows.columns, F.posexplode(F.array_distinct(blocks)).alias("copy_no", "block"))
         return copies.withColumn("is_copy", F.col("copy_no") > 0).drop("copy_no")
+
+    def _block_at(self, position: Column) -> Column:
+        return F.shiftright(self._marks_passed(position), 1)
+
+    def _marks_passed(self, position: Column) -> Column:
+        if not self.marks:
+            return F.lit(0)
+        long_series = ", ".join(map(str, sorted({mark[0] for mark in self.marks})))
+        is_long = F.expr(f"{self.layout.names[0]} in ({long_series})")
+        return F.when(is_long, _count_up_to(self.marks, self.layout, position)).otherwise(0)

@@ -12,7 +12,7 @@ from roadpulse.functions.clock import micros
 from roadpulse.operators.blocks import SeriesCuts
 from roadpulse.operators.enrich import enrich
 from roadpulse.operators.ranking import newest_rows, top_rows
-from roadpulse.operators.slots import SLOT_KEY, is_placed
+from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import FEATURES, HISTORY_ROWS, LAGS, SLOT, TRAILING_MEAN, label_name
 
 
@@ -101,14 +101,13 @@ def with_clock_history(slots: DataFrame) -> DataFrame:
     return slots.withColumn("instant", F.unix_micros("slot_ts")).withColumns(columns).drop("instant")
 
 
-def with_reading_history(readings: DataFrame) -> DataFrame:
-    """`with_history` over the distinct raw readings of each node, ordered by time and then `reading_id`.
+def with_history_in_blocks(rows: DataFrame, position: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """`with_history` for series that the calendar does not bound. Long ones are cut into blocks.
 
-    Without the grid nothing bounds a series, so long ones are cut into blocks. The cuts also fall between
-    readings of equal time, in case a detector's clock is stuck.
+    `position` names the series key and then the integer columns that order it. `n_rows` is a rough row count, for
+    callers that know one more cheaply than by counting `rows`.
     """
-    placed = readings.where(is_placed()).withColumn("instant", F.unix_micros("ts"))
-    cuts = SeriesCuts.find(placed.select("node_id", "instant", "reading_id"))
-    blocked = cuts.spread(placed.dropDuplicates(["reading_id"]))
-    series = Window.partitionBy("node_id", "block").orderBy("instant", "reading_id")
-    return with_history(blocked, series).where("not is_copy").drop("instant", "block", "is_copy")
+    key, *order = position
+    cuts = SeriesCuts.find(rows.select(*position), rows.count() if n_rows is None else n_rows)
+    series = Window.partitionBy(key, "block").orderBy(*order)
+    return with_history(cuts.spread(rows), series).where("not is_copy").drop("block", "is_copy")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import micros, micros_between, slot_of
+from roadpulse.functions.clock import micros, micros_between, slot_of, time_then_id
 from roadpulse.functions.payloads import is_plain, parse_payload, parsed_fields, plain_fields
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import SIGNALS
@@ -18,6 +18,9 @@ Topics = Mapping[str, DataFrame]
 # How far a message's arrival may lie from its event time, either way, in the jobs that limit lateness.
 MAX_LATENESS = timedelta(minutes=30)
 
+# An event is a node and slot with both a speed and a volume.
+EVENT_COLUMNS = (*SLOT_KEY, *SIGNALS, "completed_at")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -64,11 +67,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return unusable.select("topic", "message_id", "arrived_at", "payload", "status")
 
 
-def invalid_messages(topics: Topics) -> DataFrame:
-    """The `rejected` messages of the topics, found without decoding the plain ones."""
-    return rejected(decode({name: messages.where(~is_plain(F.col("payload"))) for name, messages in topics.items()}))
-
-
 def flag_untimely(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
     """Turn the status of valid messages to 'late' or 'future' if they arrived too far from their event time.
 
@@ -80,27 +78,42 @@ def flag_untimely(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
     return decoded.withColumn("status", status.otherwise("ok"))
 
 
-def first_per_slot(decoded: DataFrame) -> DataFrame:
-    """Per node and slot, the first valid message of each topic, as the structs `first_speed` and `first_volume`.
+def unusable_messages(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
+    """The `rejected` messages of the topics. Without a limit on lateness, the plain ones need not be decoded."""
+    if max_lateness is not None:
+        return rejected(flag_untimely(decode(topics), max_lateness))
+    return rejected(decode({name: messages.where(~is_plain(F.col("payload"))) for name, messages in topics.items()}))
+
+
+def with_arrival_order(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("arrival_order", time_then_id("arrived_at", "message_id"))
 
-    One aggregation removes the repeats and pairs the topics. Unlike a join it cannot multiply repeated
-    messages, and each task reduces a busy node's messages before the shuffle.
+
+def first_per_slot(valid: DataFrame, **tallies: Column) -> DataFrame:
+    """Per node and slot, the value and id of each topic's first message, and any further aggregates.
+
+    The columns are `speed`, `speed_id`, `volume`, `volume_id` and `completed_at`, when the later of the two came.
+    One aggregation removes the repeats and pairs the topics. Unlike a join it cannot multiply repeated messages,
+    and each task reduces a busy node's messages before the shuffle.
     """
-    message = F.struct("arrived_at", "message_id", "reading")
-    firsts = (
-        F.min(F.when(is_valid() & (F.col("topic") == topic), message)).alias(f"first_{topic}") for topic in SIGNALS
-    )
-    return decoded.groupBy("slot_ts", "node_id").agg(*firsts)
+    firsts, arrivals = [], []
+    for topic in SIGNALS:
+        of_topic = f"filter (where topic = '{topic}')"
+        firsts.append(F.expr(f"min_by(reading, arrival_order) {of_topic} as {topic}"))
+        firsts.append(F.expr(f"min_by(message_id, arrival_order) {of_topic} as {topic}_id"))
+        arrivals.append(F.expr(f"min(arrived_at) {of_topic}"))
+    tallies = {"completed_at": F.greatest(*arrivals), **tallies}
+    slots = with_arrival_order(valid).groupBy(*SLOT_KEY)
+    return slots.agg(*firsts, *(value.alias(name) for name, value in tallies.items()))
 
 
-def events_of(firsts: DataFrame) -> DataFrame:
-    """The slots of `first_per_slot` that have both measures, with `completed_at`, when the second arrived."""
-    return firsts.where("first_speed is not null and first_volume is not null").selectExpr(
-        *SLOT_KEY,
-        "first_speed.reading as speed",
-        "first_volume.reading as volume",
-        "greatest(first_speed.arrived_at, first_volume.arrived_at) as completed_at",
-    )
+def is_event() -> Column:
+    """Whether a slot of `first_per_slot` has both measures."""
+    return F.expr("speed is not null and volume is not null")
+
+
+def events_of(slots: DataFrame) -> DataFrame:
+    return slots.where(is_event()).select(*EVENT_COLUMNS)
 
 
 def recorded_events(topics: Topics) -> DataFrame:

@@ -14,7 +14,8 @@ _NODE = ["signal_name", "node_id"]
 
 def _numbered_cells(wides: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct cell, with the `block` of its sheet and its `row_no` in that block, from 1."""
-    cuts = SeriesCuts.find(union_all(map(row_positions, wides.values())))
+    positions = union_all(map(row_positions, wides.values()))
+    cuts = SeriesCuts.find(positions, positions.count())
     in_block = Window.partitionBy("first_node", "block").orderBy("instant")
     tables = []
     for signal, wide in wides.items():

@@ -15,8 +15,10 @@ from roadpulse.functions.clock import calendar, micros
 from roadpulse.functions.history import history_features
 from roadpulse.functions.numbers import finite_sql
 from roadpulse.operators.blocks import SeriesCuts
+from roadpulse.operators.messages import union_all
 from roadpulse.operators.ranking import newest_rows
-from roadpulse.schemas import ATTRIBUTES, CALENDAR, HISTORY_ROWS, SLOT, label_name
+from roadpulse.schemas import ATTRIBUTES, CALENDAR, HISTORY_ROWS, SIGNALS, SLOT, label_name
+from roadpulse.session import parallelism
 
 ROW_KEY = ["first_node", "ts"]
 
@@ -41,9 +43,13 @@ def node_of_cell(columns: Mapping[str, int]) -> Column:
     return F.expr(f"bigint(first_node) + array({', '.join(map(str, columns.values()))})[cell]")
 
 
+def _position() -> list[Column]:
+    return [F.col("first_node"), F.unix_micros("ts").alias("instant")]
+
+
 def row_positions(wide: DataFrame) -> DataFrame:
-    """Sheet and time of each row as integers, which reads no cell."""
-    return wide.select("first_node", F.unix_micros("ts").alias("instant"))
+    """Sheet and time of each row as the integers `first_node` and `instant`, which reads no cell."""
+    return wide.select(*_position())
 
 
 class Sheets:
@@ -54,31 +60,30 @@ class Sheets:
         lacking = sorted(self.columns.keys() - set(volume_wide.columns), key=self.columns.get)
         if lacking:
             raise ValueError(f"speed columns without a volume column: {', '.join(lacking)}")
-        self._speed_wide = speed_wide
-        self._volume_wide = volume_wide
-
-    def positions(self) -> DataFrame:
-        """The `row_positions` that both tables have."""
-        return row_positions(self._speed_wide).distinct().join(
-            row_positions(self._volume_wide).distinct(), ["first_node", "instant"]
-        )
+        self._wides = {"speed": speed_wide, "volume": volume_wide}
 
     def rows(self) -> DataFrame:
-        """The `row_positions` with `ts`, `speeds` and `volumes`. One aggregation both drops the copies and joins."""
+        """The `row_positions` that both tables have, with `ts` and the cell arrays `speeds` and `volumes`.
+
+        One aggregation both drops the copies and joins. It reads no cell unless the arrays are used.
+        """
         cells = cell_array(self.columns)
-        both = self._speed_wide.select(*ROW_KEY, cells.alias("speeds")).unionByName(
-            self._volume_wide.select(*ROW_KEY, cells.alias("volumes")), allowMissingColumns=True
+        both = union_all(
+            wide.select(*_position(), F.lit(signal).alias("signal"), cells.alias("cells"))
+            for signal, wide in self._wides.items()
         )
-        halves = (F.first(name, ignorenulls=True).alias(name) for name in ("speeds", "volumes"))
-        joined = both.groupBy(*ROW_KEY).agg(*halves).where("speeds is not null and volumes is not null")
-        return joined.withColumn("instant", F.unix_micros("ts"))
+        halves = (F.expr(f"first(cells) filter (where signal = '{signal}') as {signal}s") for signal in SIGNALS)
+        is_joined = F.expr("bool_or(signal = 'speed') and bool_or(signal = 'volume') as is_joined")
+        joined = both.groupBy("instant", "first_node").agg(*halves, is_joined).where("is_joined")
+        return joined.select("first_node", "instant", F.timestamp_micros("instant").alias("ts"), "speeds", "volumes")
 
     def listed_nodes(self, register: DataFrame, cuts: SeriesCuts | None = None) -> DataFrame:
         """`nodes`, the listed nodes of a sheet with their cell and attributes: at most one per column.
 
         There is one row per sheet or, with `cuts`, per sheet and `block`.
         """
-        parts = row_positions(self._speed_wide).select("first_node", *([cuts.block().alias("block")] if cuts else []))
+        block = [cuts.block().alias("block")] if cuts else []
+        parts = row_positions(self._wides["speed"]).select("first_node", *block)
         cells = parts.distinct().withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(self.columns) - 1))))
         listed = cells.withColumn("node_id", node_of_cell(self.columns)).join(register, "node_id")
         return listed.groupBy(*parts.columns).agg(
@@ -87,18 +92,20 @@ class Sheets:
 
     def to_long(self, register: DataFrame) -> DataFrame:
         """One row per listed node and time, with both measures and the node's attributes."""
-        cuts = SeriesCuts.find(row_positions(self._speed_wide))
-        rows = self.rows().withColumn("block", cuts.block())
-        return _listed_cells(rows, self.listed_nodes(register, cuts)).selectExpr(
+        rows = self.rows()
+        cuts = self._cuts(rows)
+        blocks = _by_block(rows.withColumn("block", cuts.block()))
+        return _listed_cells(blocks, self.listed_nodes(register, cuts)).selectExpr(
             "node_id", "ts", "speeds[cell] as speed", "volumes[cell] as volume", *ATTRIBUTES
         )
 
     def feature_rows(self, register: DataFrame, horizons: Sequence[int] = ()) -> DataFrame:
         """`node_id`, `ts`, the features and a label for each of `horizons`. Long sheets are cut into blocks."""
-        cuts = SeriesCuts.find(self.positions())
-        labelled_rows = [("first_node", f"instant - {micros(horizon * SLOT)}") for horizon in horizons]
-        blocked = cuts.spread(self.rows(), labelled_rows)
-        warm = _with_neighbours(blocked, "first_node, block", horizons).where("not is_copy")
+        rows = self.rows()
+        cuts = self._cuts(rows)
+        labelled_rows = [cuts.position(instant=F.expr(f"instant - {micros(h * SLOT)}")) for h in horizons]
+        blocks = _by_block(cuts.spread(rows, labelled_rows))
+        warm = _with_neighbours(blocks, "first_node, block", horizons).where("not is_copy")
         return _cell_features(warm, self.listed_nodes(register, cuts), horizons)
 
     def latest_feature_rows(self, register: DataFrame) -> DataFrame:
@@ -107,6 +114,14 @@ class Sheets:
         warm = _with_neighbours(recent, "first_node", ())
         return _cell_features(warm, self.listed_nodes(register), ())
 
+    def _cuts(self, rows: DataFrame) -> SeriesCuts:
+        return SeriesCuts.find(rows.select("first_node", "instant"), self._wides["speed"].count())
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Shuffle to a set number of tasks. Spark would size them by rows, not by the cells that those turn into."""
+    return rows.repartition(parallelism(rows.sparkSession), "first_node", "block")
+
 
 def _with_neighbours(rows: DataFrame, partition: str, horizons: Sequence[int]) -> DataFrame:
     """The rows that have 12 before them, with the speeds of those and of the rows exactly h slots later."""

@@ -14,9 +14,9 @@ from roadpulse.operators.features import (
     latest_feature_rows,
     node_series,
     with_clock_history,
-    with_reading_history,
+    with_history_in_blocks,
 )
-from roadpulse.operators.slots import SLOT_KEY, last_per_slot, to_slots, with_slot
+from roadpulse.operators.slots import SLOT_KEY, is_placed, last_per_slot, to_slots, with_slot
 from roadpulse.schemas import ATTRIBUTES, CALENDAR, HORIZONS, LAGS, SIGNALS, SLOT, TRAILING_MEAN, label_name
 from roadpulse.sources.tables import DataDir, read_readings, read_register
 
@@ -66,8 +66,14 @@ def horizon_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def raw_lag_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Lags and the trailing mean over the readings as each detector sent them, without the grid."""
-    warm = with_reading_history(read_readings(spark, data_dir)).where("is_warm")
+    """Lags and the trailing mean over the readings as each detector sent them, without the grid.
+
+    A busy node's series is spread over many tasks, even if its clock is stuck and all its times are equal.
+    """
+    archive = read_readings(spark, data_dir)
+    position = ["node_id", "instant", "reading_id"]
+    readings = archive.where(is_placed()).withColumn("instant", F.unix_micros("ts")).dropDuplicates(position)
+    warm = with_history_in_blocks(readings, position, archive.count()).where("is_warm")
     return warm.select("reading_id", "node_id", "ts", "speed", *LAGS, F.col(TRAILING_MEAN).alias("trailing_mean_speed"))
 
 

@@ -59,12 +59,12 @@ def training_row_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many rows are left after each join and filter between the wide tables and the training sets."""
     sheets, register = read_sheets(spark, data_dir), read_register(spark, data_dir)
     cells = F.count("*") * len(sheets.columns)
-    times = sheets.positions().groupBy("first_node").count()
+    times = sheets.rows().groupBy("first_node").count()
     listed = times.join(sheets.listed_nodes(register), "first_node")
     pairs = (F.count_if(is_complete() & F.isnotnull(label_name(h))).alias(f"pairs_{h}") for h in HORIZONS)
     totals = [
         row_positions(read_wide(spark, data_dir, "speed")).distinct().agg(cells.alias("speed_cells")),
-        sheets.positions().agg(cells.alias("joined")),
+        sheets.rows().agg(cells.alias("joined")),
         listed.agg(F.zeroifnull(F.sum(F.col("count") * F.size("nodes"))).alias("listed")),
         sheets.feature_rows(register, HORIZONS).agg(
             F.count("*").alias("warm"), F.count_if(is_complete()).alias("complete"), *pairs

@@ -31,6 +31,8 @@ FEATURE_FIELDS = _fields(FEATURES)
 EVENT_SCHEMA = f"node_id bigint, event_ts timestamp, {_fields((*SIGNALS, *ATTRIBUTES, *CALENDAR))}"
 TOPIC_SCHEMA = "message_id bigint, shard int, msg_key string, payload string, arrived_at timestamp"
 PAYLOAD_SCHEMA = "timestamp string, node_id string, value double"
+FORECAST_SCHEMA = "node_id bigint, ts_now timestamp, ts_plus_5m timestamp, pred_speed_5m double"
+FORECAST_COLUMNS = ("node_id", "ts_now", "ts_plus_5m", "pred_speed_5m")
 
 
 def minutes_ahead(horizon: int) -> int:
@@ -50,3 +52,4 @@ def weight_name(feature: str) -> str:
 
 
 PREDICTIONS = tuple(prediction_name(horizon) for horizon in HORIZONS)
+PREDICTION_FIELDS = _fields(PREDICTIONS)

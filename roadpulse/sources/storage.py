@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SHARED_ROOT = "spark.checkpoint.dir"
 
@@ -96,10 +97,18 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     files.delete(location, True)
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, replacing an older one, and return them as read back.
-
-    This is also how jobs cut lineage: the table outlives any executor.
-    """
+def write(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write `rows` as the Parquet table at `path`, replacing an older one."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """`write` the rows and return them as read back. This is also how jobs cut lineage: a table outlives executors."""
+    write(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at `path`; no rows if nothing has been written there yet."""
+    make_folder(spark, path)
+    return spark.read.schema(schema).parquet(path)

@@ -36,7 +36,7 @@ class FolderTopic:
 
     def write(self, messages: DataFrame, name: str) -> None:
         """Add messages as the subfolder `name`. Writing the same name again replaces them."""
-        storage.store(messages, f"{self.path}/{name}")
+        storage.write(messages, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,15 @@ class KafkaTopic:
         return from_kafka_records(reader.options(subscribe=self.name, startingOffsets=starting_offsets).load())
 
 
+class Console:
+    """An output for trying a job out: it prints the first messages of each write and keeps none."""
+
+    def write(self, messages: DataFrame, name: str) -> None:
+        messages.select("msg_key", "payload").show(truncate=False)
+
+
 Topic = FolderTopic | KafkaTopic
+Output = Topic | Console
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

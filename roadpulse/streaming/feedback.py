@@ -11,20 +11,22 @@ from roadpulse.learning.linear import fit_ridge, prediction
 from roadpulse.learning.moments import Moments, pair_moments
 from roadpulse.learning.pairs import is_complete
 from roadpulse.operators.features import complete_features
-from roadpulse.operators.messages import MAX_LATENESS, Topics
+from roadpulse.operators.messages import MAX_LATENESS, events_of
 from roadpulse.schemas import SLOT, label_name
 from roadpulse.sources import storage
 from roadpulse.sources.local import local_table
 from roadpulse.sources.models import COEFFICIENT_FIELDS, coefficients, read_saved_models, save_models
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.sinks import BatchTable, each_batch, job_folder
-from roadpulse.streaming.stateful import events_in_time_order
+from roadpulse.streaming.histories import LabelledSlotOrder
+from roadpulse.streaming.pairing import closed_slots
+from roadpulse.streaming.sinks import BatchTable, job_folder
 
 
-def _labelled_rows(topics: Topics, register: DataFrame, max_lateness: timedelta) -> DataFrame:
-    events = events_in_time_order(topics, max_lateness, labelled=True)
-    return complete_features(events, register, label_name(1)).where(is_complete())
+def _new_pairs(placed: DataFrame, register: DataFrame) -> DataFrame:
+    """The complete feature rows whose label came with this micro-batch."""
+    labelled = placed.where(F.isnotnull(label_name(1)))
+    return complete_features(labelled, register, label_name(1)).where(is_complete())
 
 
 def stream_forecast_errors(
@@ -38,22 +40,25 @@ def stream_forecast_errors(
 
     Each micro-batch stores its sums per hour in `error_sums`; the report adds them up.
     """
-
-    def sums_by_hour(rows: DataFrame) -> DataFrame:
-        error = prediction(model) - F.col(label_name(1))
-        return rows.groupBy(floor_time(shift("slot_ts", SLOT), HOUR).alias("target_hour")).agg(
+    folder = job_folder(spark, work_dir, "forecast_errors")
+    source = feed.open(spark, data_dir, folder, flush=True)
+    register = read_register(spark, data_dir)
+    error = prediction(read_saved_models(spark, data_dir)[1]) - F.col(label_name(1))
+    schema = "target_hour timestamp, n bigint, signed double, absolute double, squared double"
+    sums = BatchTable(spark, f"{folder}/error_sums", schema)
+
+    def measure(placed: DataFrame, batch_id: int) -> None:
+        hours = _new_pairs(placed, register).groupBy(floor_time(shift("slot_ts", SLOT), HOUR).alias("target_hour"))
+        totals = hours.agg(
             F.count("*").alias("n"),
             F.sum(error).alias("signed"),
             F.sum(F.abs(error)).alias("absolute"),
             F.sum(error * error).alias("squared"),
         )
+        sums.write(totals, batch_id)
 
-    folder = job_folder(spark, work_dir, "forecast_errors")
-    model = read_saved_models(spark, data_dir)[1]
-    source = feed.open(spark, data_dir, folder, flush=True)
-    labelled = _labelled_rows(source.streams(), read_register(spark, data_dir), max_lateness)
-    sums = BatchTable(spark, f"{folder}/error_sums", sums_by_hour(labelled).schema)
-    source.run(each_batch(labelled, folder, lambda batch, batch_id: sums.write(sums_by_hour(batch), batch_id)))
+    events = events_of(closed_slots(source.streams(), max_lateness))
+    source.run(LabelledSlotOrder(spark, folder).writer(events, measure, "append"))
     return (
         sums.read()
         .groupBy("target_hour")
@@ -104,9 +109,13 @@ def stream_ridge_refit(
     """Refit and save the 5-minute model after every micro-batch. It always equals a batch fit on all pairs so far."""
     folder = job_folder(spark, work_dir, "online_model")
     source = feed.open(spark, data_dir, folder, flush=True)
-    learner = OnlineRidge(spark, folder)
-    labelled = _labelled_rows(source.streams(), read_register(spark, data_dir), max_lateness)
-    source.run(each_batch(labelled, folder, learner.learn))
+    register, learner = read_register(spark, data_dir), OnlineRidge(spark, folder)
+
+    def learn(placed: DataFrame, batch_id: int) -> None:
+        learner.learn(_new_pairs(placed, register), batch_id)
+
+    events = events_of(closed_slots(source.streams(), max_lateness))
+    source.run(LabelledSlotOrder(spark, folder).writer(events, learn, "append"))
     moments = learner.moments()
     rows = [(1, moments.count, *coefficients(fit_ridge(moments)))] if moments else []
     return local_table(spark, rows, f"horizon int, n_pairs bigint, {COEFFICIENT_FIELDS}")

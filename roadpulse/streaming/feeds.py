@@ -157,7 +157,7 @@ class Playback:
         settings = {
             "spark.sql.shuffle.partitions": str(self._state_partitions),
             # Before the end, the next delivery's micro-batch acts on the new watermark.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last and self._flush),
         }
         run_queries(self._spark, [writer.trigger(availableNow=True) for writer in writers], settings)
 

@@ -8,37 +8,36 @@ from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import HOUR, floor_time
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, flag_untimely, is_valid, rejected
+from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, is_event, is_valid, rejected, unusable_messages
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import EVENT_SCHEMA
+from roadpulse.session import cached
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
+from roadpulse.streaming.pairing import closed_slots, completed_events, first_messages
 from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder, set_aside
-from roadpulse.streaming.stateful import closed_slots, completed_events, first_messages
+
+
+def _accepted(decoded: DataFrame) -> DataFrame:
+    return decoded.where(is_valid()).drop("payload", "status")
 
 
 def stream_ingest_quarantine(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
 ) -> DataFrame:
     """Land valid messages in the table `landed` and the others in `quarantine`, and count both by arrival hour."""
-
-    def accepted(messages: DataFrame) -> DataFrame:
-        return messages.where(is_valid()).drop("payload", "status")
-
-    def land(messages: DataFrame, batch_id: int) -> None:
-        messages.persist()
-        try:
-            landed.write(accepted(messages), batch_id)
-            quarantine.write(rejected(messages), batch_id)
-        finally:
-            messages.unpersist()
-
     folder = job_folder(spark, work_dir, "ingest")
     source = feed.open(spark, data_dir, folder)
     decoded = decode(source.streams()).drop("msg_key", "slot_ts")
     decoded = decoded.withColumn("payload", F.when(~is_valid(), F.col("payload")))
-    landed = BatchTable(spark, f"{folder}/landed", accepted(decoded).schema)
+    landed = BatchTable(spark, f"{folder}/landed", _accepted(decoded).schema)
     quarantine = BatchTable(spark, f"{folder}/quarantine", rejected(decoded).schema)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as messages:
+            landed.write(_accepted(messages), batch_id)
+            quarantine.write(rejected(messages), batch_id)
+
     source.run(each_batch(decoded, folder, land))
     stored = landed.read().withColumn("status", F.lit("ok")).unionByName(quarantine.read(), allowMissingColumns=True)
     hours = stored.groupBy("topic", floor_time("arrived_at", HOUR).alias("arrival_hour"), "status")
@@ -46,26 +45,35 @@ def stream_ingest_quarantine(
 
 
 def stream_dedupe_messages(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Pass on the first valid message of each topic, node and slot, and drop retries however late they come."""
     folder = job_folder(spark, work_dir, "first_messages")
     source = feed.open(spark, data_dir, folder)
-    table = AppendTable(first_messages(source.streams()), folder)
-    source.run(table.writer())
+    firsts = first_messages(source.streams(), max_lateness)
+    table = BatchTable(spark, f"{folder}/rows", firsts.schema)
+    source.run(each_batch(firsts, folder, table.write, "update"))
     return table.read()
 
 
 def stream_enriched_events(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Pair speed and volume by node and slot, and add attributes and calendar fields. Unlisted nodes stay."""
     folder = job_folder(spark, work_dir, "enriched_events")
     source = feed.open(spark, data_dir, folder)
-    events = completed_events(source.streams()).withColumnRenamed("slot_ts", "event_ts")
-    enriched = enrich(events, read_register(spark, data_dir), "event_ts", "left")
-    table = AppendTable(enriched.to(StructType.fromDDL(EVENT_SCHEMA)), folder)
-    source.run(table.writer())
+    events = completed_events(source.streams(), max_lateness).withColumnRenamed("slot_ts", "event_ts")
+    enriched = enrich(events, read_register(spark, data_dir), "event_ts", "left").to(StructType.fromDDL(EVENT_SCHEMA))
+    table = BatchTable(spark, f"{folder}/rows", EVENT_SCHEMA)
+    source.run(each_batch(enriched, folder, table.write, "update"))
     return table.read()
 
 
@@ -78,10 +86,12 @@ def stream_join_bounded_wait(
 ) -> DataFrame:
     """Pair on-time speed and volume messages in bounded state. Late and future-dated ones go to `set_aside`."""
     folder = job_folder(spark, work_dir, "on_time_events")
-    source = feed.open(spark, data_dir, folder, flush=True)
-    messages = flag_untimely(decode(source.streams()), max_lateness)
-    table = AppendTable(events_of(closed_slots(messages, max_lateness)).withColumnRenamed("slot_ts", "event_ts"), folder)
-    source.run(table.writer(), set_aside(rejected(messages), folder))
+    source = feed.open(spark, data_dir, folder)
+    topics = source.streams()
+    events = completed_events(topics, max_lateness).withColumnRenamed("slot_ts", "event_ts")
+    table = BatchTable(spark, f"{folder}/rows", events.schema)
+    pairing = each_batch(events, folder, table.write, "update")
+    source.run(pairing, set_aside(unusable_messages(topics, max_lateness), folder))
     return table.read()
 
 
@@ -95,12 +105,12 @@ def stream_unpaired_messages(
     """The on-time measurements that make no event, because their partner never came in time."""
     folder = job_folder(spark, work_dir, "unpaired_messages")
     source = feed.open(spark, data_dir, folder, flush=True)
-    alone = closed_slots(decode(source.streams()), max_lateness).where("first_speed is null or first_volume is null")
+    alone = closed_slots(source.streams(), max_lateness).where(~is_event())
     unpaired = alone.selectExpr(
         *SLOT_KEY,
-        "if(first_speed is null, 'volume', 'speed') as topic",
-        "coalesce(first_speed, first_volume).message_id as message_id",
-        "coalesce(first_speed, first_volume).reading as reading",
+        "if(speed is null, 'volume', 'speed') as topic",
+        "coalesce(speed_id, volume_id) as message_id",
+        "coalesce(speed, volume) as reading",
     )
     table = AppendTable(unpaired, folder)
     source.run(table.writer())

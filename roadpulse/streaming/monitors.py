@@ -11,8 +11,8 @@ from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, is_val
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Playback, Recorded, Subscription
+from roadpulse.streaming.pairing import SHARD_SKEW, closed_slots
 from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder
-from roadpulse.streaming.stateful import SHARD_SKEW, closed_slots
 
 # A distinct-count sketch with 2^14 buckets errs by about 0.8%.
 _SKETCH_BITS = 14
@@ -21,7 +21,7 @@ _SKETCH_BITS = 14
 def _keep_current(source: Playback | Subscription, aggregates: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Store the aggregates that each micro-batch changes, and return the newest version of each."""
     changes = BatchTable(aggregates.sparkSession, f"{folder}/changes", aggregates.schema)
-    source.run(each_batch(aggregates, folder, changes.write).outputMode("update"))
+    source.run(each_batch(aggregates, folder, changes.write, "update"))
     return changes.read_newest(keys)
 
 
@@ -72,7 +72,7 @@ def stream_region_speed_windows(
     folder = job_folder(spark, work_dir, "region_windows")
     source = feed.open(spark, data_dir, folder, flush=True)
     regions = read_register(spark, data_dir).where("region_id is not null")
-    events = events_of(closed_slots(decode(source.streams()), max_lateness)).join(regions, "node_id")
+    events = events_of(closed_slots(source.streams(), max_lateness)).join(regions, "node_id")
     windows = events.groupBy("region_id", F.window("slot_ts", "60 minutes", "15 minutes")).agg(
         F.count("*").alias("n_events"), F.avg("speed").alias("mean_speed"), F.sum("volume").alias("total_volume")
     )

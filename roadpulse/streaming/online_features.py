@@ -4,26 +4,49 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadpulse.operators.features import complete_features
-from roadpulse.operators.messages import MAX_LATENESS
-from roadpulse.schemas import FEATURES, HISTORY_ROWS
+from roadpulse.operators.messages import MAX_LATENESS, events_of
+from roadpulse.schemas import FEATURE_FIELDS, HISTORY_ROWS
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.sinks import AppendTable, job_folder
-from roadpulse.streaming.stateful import events_in_time_order, events_with_history, read_histories
+from roadpulse.streaming.histories import CompletionOrder, SlotOrder, SlotOrderInRuns
+from roadpulse.streaming.pairing import closed_slots, completed_events
+from roadpulse.streaming.sinks import BatchTable, job_folder
+
+
+class FeatureSink:
+    """The table `features` of a job, which gets the feature rows of each micro-batch's new events."""
+
+    def __init__(self, register: DataFrame, folder: str, *carried_times: str):
+        self._register, self._carried = register, carried_times
+        times = ", ".join(f"{name} timestamp" for name in ("event_ts", *carried_times))
+        self._schema = StructType.fromDDL(f"node_id bigint, {times}, {FEATURE_FIELDS}")
+        self._table = BatchTable(register.sparkSession, f"{folder}/features", self._schema)
+
+    def append(self, placed: DataFrame, batch_id: int) -> None:
+        features = complete_features(placed.where("is_new"), self._register, *self._carried)
+        self._table.write(features.withColumnRenamed("slot_ts", "event_ts").to(self._schema), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 def stream_online_features(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded(deliveries=2)
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(deliveries=2),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Append a feature row as soon as an event is complete. A late event counts as its node's newest."""
     folder = job_folder(spark, work_dir, "online_features")
     source = feed.open(spark, data_dir, folder)
-    features = complete_features(events_with_history(source.streams()), read_register(spark, data_dir))
-    table = AppendTable(features.withColumnRenamed("slot_ts", "event_ts"), folder)
-    source.run(table.writer())
-    return table.read()
+    features = FeatureSink(read_register(spark, data_dir), folder)
+    events = completed_events(source.streams(), max_lateness)
+    source.run(CompletionOrder(spark, folder).writer(events, features.append, "update"))
+    return features.read()
 
 
 def stream_features_time_ordered(
@@ -36,10 +59,10 @@ def stream_features_time_ordered(
     """Append feature rows in true slot order, each once its slot can get no more on-time messages."""
     folder = job_folder(spark, work_dir, "time_ordered_features")
     source = feed.open(spark, data_dir, folder, flush=True)
-    features = complete_features(events_in_time_order(source.streams(), max_lateness), read_register(spark, data_dir))
-    table = AppendTable(features.withColumnRenamed("slot_ts", "event_ts"), folder)
-    source.run(table.writer())
-    return table.read()
+    features = FeatureSink(read_register(spark, data_dir), folder)
+    events = events_of(closed_slots(source.streams(), max_lateness))
+    source.run(SlotOrder(spark, folder).writer(events, features.append, "append"))
+    return features.read()
 
 
 def stream_features_idle_reset(
@@ -53,20 +76,19 @@ def stream_features_idle_reset(
     """Time-ordered features where a node that is idle for longer than `max_gap` is forgotten and warms up anew."""
     folder = job_folder(spark, work_dir, "idle_reset_features")
     source = feed.open(spark, data_dir, folder, flush=True)
-    events = events_in_time_order(source.streams(), max_lateness, max_gap)
-    features = complete_features(events, read_register(spark, data_dir), "run_start")
-    table = AppendTable(features.selectExpr("node_id", "slot_ts as event_ts", "run_start", *FEATURES), folder)
-    source.run(table.writer())
-    return table.read()
+    features = FeatureSink(read_register(spark, data_dir), folder, "run_start")
+    events = events_of(closed_slots(source.streams(), max_lateness))
+    source.run(SlotOrderInRuns(spark, folder, max_gap).writer(events, features.append, "append"))
+    return features.read()
 
 
-def export_node_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Each node's speed history, newest first, from the checkpoint of any job that uses `events_with_history`."""
-    newest_first = F.sort_array(F.collect_list(F.struct("n_before", "slot_ts", "speed")), asc=False)
-    nodes = read_histories(spark, checkpoint).groupBy("node_id").agg(newest_first.alias("history"))
+def export_node_state(histories: CompletionOrder) -> DataFrame:
+    """One row per node with the speeds that a job holds for it, newest first."""
+    newest_first = F.sort_array(F.collect_list(F.struct("event_no", "slot_ts", "speed")), asc=False)
+    nodes = histories.current().groupBy("node_id").agg(newest_first.alias("history"))
     return nodes.selectExpr(
         "node_id",
-        "history[0].n_before + 1 as n_events",
+        "history[0].event_no as n_events",
         "history[0].slot_ts as last_event_ts",
         "history.speed as last_speeds",
         f"size(history) = {HISTORY_ROWS} as is_warm",
@@ -76,9 +98,9 @@ def export_node_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 def stream_node_state(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
 ) -> DataFrame:
-    """Run the per-node histories over the topics, and export what the state store then holds."""
+    """Run the per-node histories over the topics, and export what the checkpoint then holds."""
     folder = job_folder(spark, work_dir, "node_state")
     source = feed.open(spark, data_dir, folder)
-    checkpoint = f"{folder}/checkpoint"
-    source.run(events_with_history(source.streams()).writeStream.format("noop").option("checkpointLocation", checkpoint))
-    return export_node_state(spark, checkpoint)
+    histories = CompletionOrder(spark, folder)
+    source.run(histories.writer(completed_events(source.streams()), lambda placed, batch_id: None, "update"))
+    return export_node_state(histories)

@@ -1,45 +1,67 @@
 """Streaming jobs that store forecasts. They score an event as soon as it is complete and never revise it."""
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.learning.linear import LinearModel, fit_ridge, five_minute_forecast, predictions
 from roadpulse.learning.moments import pair_moments
-from roadpulse.operators.features import complete_features
+from roadpulse.operators.features import complete_features, node_series
 from roadpulse.operators.ranking import newest_rows
-from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.plans.archive import labelled_features, read_slots
-from roadpulse.schemas import HISTORY_ROWS
-from roadpulse.sources import storage
+from roadpulse.schemas import FORECAST_SCHEMA, HISTORY_ROWS, PREDICTION_FIELDS
 from roadpulse.sources.models import load_models, read_saved_models, save_models
 from roadpulse.sources.stored_table import StoredTable
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.sinks import AppendTable, each_batch, job_folder
-from roadpulse.streaming.stateful import events_with_history
+from roadpulse.streaming.histories import CompletionOrder
+from roadpulse.streaming.pairing import completed_events
+from roadpulse.streaming.sinks import BatchTable, job_folder
 
 
-def _forecasts(events: DataFrame, register: DataFrame, model: LinearModel) -> DataFrame:
-    return complete_features(events, register).select(*five_minute_forecast(model, "slot_ts"))
+class StoredForecasts:
+    """The table `forecasts` of the job in `folder`, and the histories that they are made from."""
+
+    def __init__(self, register: DataFrame, folder: str):
+        self._register = register
+        self._table = BatchTable(register.sparkSession, f"{folder}/forecasts", f"{FORECAST_SCHEMA}, run_no int")
+        self.histories = CompletionOrder(register.sparkSession, folder)
+
+    def writer(self, events: DataFrame, model: LinearModel, run_no: int = 1) -> DataStreamWriter:
+        """A query that scores `completed_events`. `run_no` is stored with its forecasts, to tell rollouts apart."""
+
+        def score(placed: DataFrame, batch_id: int) -> None:
+            features = complete_features(placed.where("is_new"), self._register)
+            forecasts = features.select(*five_minute_forecast(model, "slot_ts"), F.lit(run_no).alias("run_no"))
+            self._table.write(forecasts, batch_id)
+
+        return self.histories.writer(events, score, "update")
+
+    def read(self, with_run_no: bool = False) -> DataFrame:
+        return self._table.read() if with_run_no else self._table.read().drop("run_no")
 
 
 def stream_forecast_restart(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded(deliveries=2)
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(deliveries=2),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Store 5-minute forecasts across a stop: by default the query ends halfway and a new one resumes.
 
     The checkpoint holds the read position, the histories and the messages that wait for a partner, so nothing
     is read twice, no node warms up again, and the table has each forecast once.
     """
-    folder = job_folder(spark, work_dir, "forecasts")
+    folder = job_folder(spark, work_dir, "resumed_scoring")
     source = feed.open(spark, data_dir, folder)
-    register, model = read_register(spark, data_dir), read_saved_models(spark, data_dir)[1]
-    table = AppendTable(_forecasts(events_with_history(source.streams()), register, model), folder)
-    source.run(table.writer())
-    return table.read()
+    forecasts = StoredForecasts(read_register(spark, data_dir), folder)
+    events = completed_events(source.streams(), max_lateness)
+    source.run(forecasts.writer(events, read_saved_models(spark, data_dir)[1]))
+    return forecasts.read()
 
 
 def stream_restart_with_new_model(
@@ -55,19 +77,15 @@ def stream_restart_with_new_model(
     """
     folder = job_folder(spark, work_dir, "model_rollout")
     playback = replace(feed, cut_at=(*feed.cut_at, switch_at)).open(spark, data_dir, folder)
-    register, model_path = read_register(spark, data_dir), f"{folder}/model"
-
-    def serve(run_no: int, until: datetime | None) -> DataFrame:
-        forecasts = _forecasts(events_with_history(playback.streams()), register, load_models(spark, model_path)[1])
-        table = AppendTable(forecasts.withColumn("run_no", F.lit(run_no)), folder)
-        playback.run(table.writer(), until=until)
-        return table.read()
+    forecasts = StoredForecasts(read_register(spark, data_dir), folder)
+    events, model_path = completed_events(playback.streams()), f"{folder}/model"
 
     save_models(spark, {1: read_saved_models(spark, data_dir)[1]}, model_path)
-    serve(1, switch_at)
+    playback.run(forecasts.writer(events, load_models(spark, model_path)[1], run_no=1), until=switch_at)
     if moments := pair_moments(labelled_features(spark, data_dir), [1]):
         save_models(spark, {1: fit_ridge(moments[1])}, model_path)
-    return serve(2, None)
+    playback.run(forecasts.writer(events, load_models(spark, model_path)[1], run_no=2))
+    return forecasts.read(with_run_no=True)
 
 
 def stream_start_from_latest(
@@ -81,13 +99,13 @@ def stream_start_from_latest(
 
     Only the first start skips what is there. Later ones resume, and read what came in while the job was down.
     """
-    folder = job_folder(spark, work_dir, "forecasts_from_latest")
+    folder = job_folder(spark, work_dir, "scoring_from_latest")
     playback = replace(feed, cut_at=(*feed.cut_at, first_start)).open(spark, data_dir, folder)
     playback.deliver(until=first_start)
-    events = events_with_history(playback.streams(from_latest=True))
-    table = AppendTable(_forecasts(events, read_register(spark, data_dir), read_saved_models(spark, data_dir)[1]), folder)
-    playback.run(table.writer())
-    return table.read()
+    forecasts = StoredForecasts(read_register(spark, data_dir), folder)
+    events = completed_events(playback.streams(from_latest=True))
+    playback.run(forecasts.writer(events, read_saved_models(spark, data_dir)[1]))
+    return forecasts.read()
 
 
 def stream_warm_start(
@@ -96,22 +114,18 @@ def stream_warm_start(
     work_dir: str | None = None,
     feed: Feed = Recorded(),
     seed_before: datetime = datetime(2025, 11, 3, tzinfo=UTC),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Start each node's history from its last 12 archived speeds, so that its first event already gets a forecast.
-
-    The seeds are a third input stream that lies complete in the first micro-batch; a restart does not reread it.
-    """
-    folder = job_folder(spark, work_dir, "warm_forecasts")
-    if not storage.exists(spark, f"{folder}/checkpoint"):
-        known = read_slots(spark, data_dir).where((F.col("slot_ts") < seed_before) & F.isnotnull("speed"))
-        recent = newest_rows(known.select(*SLOT_KEY, "speed"), ["node_id"], "slot_ts", HISTORY_ROWS)
-        storage.store(recent, f"{folder}/seeds")
-    seeds = spark.readStream.schema("node_id bigint, slot_ts timestamp, speed double").parquet(f"{folder}/seeds")
+    """Start each node's history from its last 12 archived speeds, so that its first event already gets a forecast."""
+    folder = job_folder(spark, work_dir, "warm_scoring")
     source = feed.open(spark, data_dir, folder)
-    events = events_with_history(source.streams(), seeds=seeds)
-    table = AppendTable(_forecasts(events, read_register(spark, data_dir), read_saved_models(spark, data_dir)[1]), folder)
-    source.run(table.writer())
-    return table.read()
+    forecasts = StoredForecasts(read_register(spark, data_dir), folder)
+    known = read_slots(spark, data_dir).where((F.col("slot_ts") < seed_before) & F.isnotnull("speed"))
+    recent = newest_rows(known, ["node_id"], "slot_ts", HISTORY_ROWS)
+    forecasts.histories.seed(recent.withColumn("event_no", F.row_number().over(node_series())))
+    events = completed_events(source.streams(), max_lateness)
+    source.run(forecasts.writer(events, read_saved_models(spark, data_dir)[1]))
+    return forecasts.read()
 
 
 def upsert_newest_forecasts(serving: StoredTable, forecasts: DataFrame) -> None:
@@ -120,14 +134,22 @@ def upsert_newest_forecasts(serving: StoredTable, forecasts: DataFrame) -> None:
 
 
 def stream_latest_forecast_upsert(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded(deliveries=2)
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(deliveries=2),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Maintain the table `serving`, with each node's newest forecast for all six horizons."""
     folder = job_folder(spark, work_dir, "latest_forecasts")
     source = feed.open(spark, data_dir, folder)
-    features = complete_features(events_with_history(source.streams()), read_register(spark, data_dir))
-    models = read_saved_models(spark, data_dir)
-    forecasts = features.select("node_id", F.col("slot_ts").alias("ts_now"), *predictions(models))
-    serving = StoredTable(spark, f"{folder}/serving", forecasts.schema.toDDL())
-    source.run(each_batch(forecasts, folder, lambda batch, batch_id: upsert_newest_forecasts(serving, batch)))
+    register, models = read_register(spark, data_dir), read_saved_models(spark, data_dir)
+    serving = StoredTable(spark, f"{folder}/serving", f"node_id bigint, ts_now timestamp, {PREDICTION_FIELDS}")
+
+    def upsert(placed: DataFrame, batch_id: int) -> None:
+        features = complete_features(placed.where("is_new"), register).withColumnRenamed("slot_ts", "ts_now")
+        upsert_newest_forecasts(serving, features.select("node_id", "ts_now", *predictions(models)))
+
+    events = completed_events(source.streams(), max_lateness)
+    source.run(CompletionOrder(spark, folder).writer(events, upsert, "update"))
     return serving.read()

@@ -10,11 +10,33 @@ from pyspark.sql.types import StructType
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.sources import storage
 
+# Takes a micro-batch's rows and its number. After a failure it gets the last micro-batch again, with the same number.
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def job_folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return f"{storage.work_folder(spark, work_dir)}/{name}"
 
 
+def checkpoint_of(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
+def last_committed_batch(spark: SparkSession, folder: str) -> int:
+    """The number of the last micro-batch that the job in `folder` finished; -1 if there is none."""
+    commits = storage.list_names(spark, f"{checkpoint_of(folder)}/commits")
+    return max((int(name) for name in commits if name.isdigit()), default=-1)
+
+
+def batch_name(batch_id: int) -> str:
+    return f"batch={batch_id}"
+
+
+def each_batch(rows: DataFrame, folder: str, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
+    """A query in the given output mode that calls `handle` for every micro-batch."""
+    return rows.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint_of(folder))
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """The rows of a stream, appended to the Parquet table `folder`/rows by Spark's file sink."""
@@ -23,7 +45,7 @@ class AppendTable:
     folder: str
 
     def writer(self) -> DataStreamWriter:
-        options = {"path": f"{self.folder}/rows", "checkpointLocation": f"{self.folder}/checkpoint"}
+        options = {"path": f"{self.folder}/rows", "checkpointLocation": checkpoint_of(self.folder)}
         return self.rows.writeStream.format("parquet").options(**options)
 
     def read(self) -> DataFrame:
@@ -36,35 +58,19 @@ class BatchTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        storage.store(rows, f"{self.path}/{batch_name(batch_id)}")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{batch_name(batch_id)}")
+        storage.write(rows, f"{self.path}/{batch_name(batch_id)}")
 
     def read(self) -> DataFrame:
-        return self._scan().drop("batch")
+        return storage.read_or_empty(self.spark, self.path, self.schema).drop("batch")
 
     def read_newest(self, keys: Sequence[str]) -> DataFrame:
         """For each key, its row from the last micro-batch that has one."""
         if len(storage.list_names(self.spark, self.path)) <= 1:
             return self.read()
-        return newest_rows(self._scan(), keys, "batch").drop("batch")
-
-    def _scan(self) -> DataFrame:
-        storage.make_folder(self.spark, self.path)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-
-def batch_name(batch_id: int) -> str:
-    return f"batch={batch_id}"
-
-
-def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call `handle` for every micro-batch. After a failure it gets the last one again, with the same number."""
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+        return newest_rows(storage.read_or_empty(self.spark, self.path, self.schema), keys, "batch").drop("batch")
 
 
 def set_aside(messages: DataFrame, folder: str) -> DataStreamWriter:
