@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpulse.functions.numbers import finite_sql
 from roadpulse.schemas import FORECAST_COLUMNS, PAYLOAD_SCHEMA
 
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
-# A payload exactly as producers write it, with values that are sure to be usable. Leap days take the long way.
+# A payload exactly as producers write it, with values that are sure to be usable. Leap days are left to the parser.
 _MONTH_AND_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 _PLAIN_PAYLOAD = (
     rf'\A\{{"timestamp": ?"[1-9]\d{{3}}-{_MONTH_AND_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?", ?'
@@ -17,57 +18,41 @@ _PLAIN_PAYLOAD = (
 )
 
 
-def is_plain(payload: Column) -> Column:
-    """Whether a payload is valid and in the usual spelling, so that its fields can be cut out by position.
-
-    Nearly all are, and this costs a third of what the JSON parser does.
-    """
+def is_surely_valid(payload: Column) -> Column:
+    """Whether a payload is valid and in the usual spelling. Nearly all are, and this costs a third of a parse."""
     return F.coalesce(payload.rlike(_PLAIN_PAYLOAD), F.lit(False))
 
 
-def plain_fields(payload: Column) -> dict[str, Column]:
-    """The result of `parsed_fields` for a payload that `is_plain`."""
-    time = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
-    node = F.substring_index(F.substring_index(payload, "_", -1), '"', 1)
-    value = F.substring_index(F.substring_index(payload, ":", -1), "}", 1)
-    return {
-        "is_object": F.lit(True),
-        "event_ts": _in_utc(time).try_cast("timestamp"),
-        "node_id": node.try_cast("bigint"),
-        "reading": value.try_cast("double"),
-    }
-
-
 def parse_payload(payload: Column) -> Column:
-    """Parse any payload inside the JSON list `[payload, null]`. The list is empty if that fails.
+    """Parse any payload inside the JSON list `[payload, null]`.
 
     On its own, `from_json` ignores what follows an object and cannot tell `{}` from noise. Inside the list,
     exactly one complete object gives a struct and then a null.
     """
     wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
-    return F.coalesce(parsed, F.array())
+    return F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
 
 
-def parsed_fields(parsed: Column) -> dict[str, Column]:
-    """`is_object`, and the three fields of the result of `parse_payload`, each null if it is unusable.
+def payload_fields(parsed: str) -> Column:
+    """A struct of `is_object` and the three fields, from the named result of `parse_payload`. Unusable ones are null.
 
     `event_ts` must be a real ISO date and time, in UTC unless it names an offset. `node_id` is the first run
     of ASCII digits, if that fits 64 bits. `reading` must be a finite number without quotes.
     """
-    fields = F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
-    time, value = fields["timestamp"], fields["value"]
-    zoned = F.when(time.rlike(rf"{_DATE_AND_TIME}\z"), _in_utc(time))
-    return {
-        "is_object": fields.isNotNull(),
-        "event_ts": zoned.when(time.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), time).try_cast("timestamp"),
-        "node_id": F.regexp_extract(fields["node_id"], "[0-9]+", 0).try_cast("bigint"),
-        "reading": F.when(F.abs(value) < float("inf"), value),
-    }
-
-
-def _in_utc(time: Column) -> Column:
-    return F.concat(time, F.lit("Z"))
+    body = f"if(size({parsed}) = 2 and get({parsed}, 1) is null, get({parsed}, 0), null)"
+    time = f"{body}.timestamp"
+    return F.expr(
+        rf"""struct(
+            {body} is not null as is_object,
+            try_cast(
+                case when {time} rlike r'{_DATE_AND_TIME}\z' then {time} || 'Z'
+                     when {time} rlike r'{_DATE_AND_TIME}{_OFFSET}\z' then {time} end
+                as timestamp_ltz
+            ) as event_ts,
+            try_cast(regexp_extract({body}.node_id, '[0-9]+', 0) as bigint) as node_id,
+            {finite_sql(f"{body}.value")} as reading
+        )"""
+    )
 
 
 def node_key(node_id: Column) -> Column:

@@ -69,44 +69,53 @@ def _add_up(keyed: Iterable[tuple[tuple[int, int], Moments]]) -> Iterator[pa.Rec
         )
 
 
-def moments_by_part(
-    labelled: DataFrame, horizons: Sequence[int], part: Callable[[int], Column]
-) -> dict[tuple[int, int], Moments]:
-    """The moments of the training pairs, by horizon and part.
+def _gather(rows: DataFrame, horizons: Sequence[int]) -> dict[tuple[int, int], Moments]:
+    """The moments by horizon and by the column `part_<horizon>`, which is 0 if `rows` has none.
 
-    `part(horizon)` is an integer with few values, such as a day or a side of a split; pairs where it is null
-    are left out. Each task reduces its rows to one small matrix per key, and a second stage adds those up.
+    Each task reduces its rows to one small matrix per key, and a second stage adds those up.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Moments]]:
         for batch in batches:
-            features = as_matrix(batch, FEATURES)
+            values = as_matrix(batch, [*FEATURES, label_name(horizons[0])])
             for horizon in horizons:
-                label, parts = as_matrix(batch, [label_name(horizon), f"part_{horizon}"])
-                parts[np.isnan(label)] = np.nan
-                values = np.vstack([features, label])
-                for value in np.unique(parts[~np.isnan(parts)]):
-                    yield (horizon, int(value)), Moments.of(values.compress(parts == value, axis=1))
+                values[-1] = as_matrix(batch, [label_name(horizon)])
+                name = f"part_{horizon}"
+                parts = as_matrix(batch, [name])[0] if name in batch.column_names else np.zeros(len(batch))
+                parts[np.isnan(values[-1])] = np.nan
+                for part in np.unique(parts[~np.isnan(parts)]):
+                    yield (horizon, int(part)), Moments.of(values.compress(parts == part, axis=1))
 
     def of_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Moments]]:
         for batch in batches:
             for record in batch.to_pylist():
                 yield (record["horizon"], record["part"]), Moments.from_record(record)
 
-    parts = (part(horizon).alias(f"part_{horizon}") for horizon in horizons)
     totals = (
-        labelled.where(is_complete())
-        .select(*FEATURES, *map(label_name, horizons), *parts)
-        .mapInArrow(lambda batches: _add_up(of_batches(batches)), _PARTIAL_SCHEMA)
+        rows.mapInArrow(lambda batches: _add_up(of_batches(batches)), _PARTIAL_SCHEMA)
         .repartition("horizon", "part")
         .mapInArrow(lambda batches: _add_up(of_partials(batches)), _PARTIAL_SCHEMA)
     )
     return {(row.horizon, row.part): Moments.from_record(row) for row in totals.collect()}
 
 
+def moments_by_part(
+    labelled: DataFrame, horizons: Sequence[int], part: Callable[[int], Column]
+) -> dict[tuple[int, int], Moments]:
+    """The moments of the training pairs, by horizon and part.
+
+    `part(horizon)` is an integer with few values, such as a day or a side of a split; pairs where it is null
+    are left out.
+    """
+    parts = (part(horizon).alias(f"part_{horizon}") for horizon in horizons)
+    return _gather(labelled.where(is_complete()).select(*FEATURES, *map(label_name, horizons), *parts), horizons)
+
+
 def pair_moments(
-    labelled: DataFrame, horizons: Sequence[int], use: Callable[[int], Column] = lambda horizon: F.lit(True)
+    labelled: DataFrame, horizons: Sequence[int], use: Callable[[int], Column] | None = None
 ) -> dict[int, Moments]:
-    """The moments of each horizon that has pairs, over the pairs for which `use(horizon)` holds."""
-    by_part = moments_by_part(labelled, horizons, lambda horizon: F.when(use(horizon), 0))
-    return {horizon: by_part[horizon, 0] for horizon in horizons if (horizon, 0) in by_part}
+    """The moments of each horizon that has pairs, over all of them or over those for which `use(horizon)` holds."""
+    if use:
+        labelled = labelled.withColumns({label_name(h): F.when(use(h), F.col(label_name(h))) for h in horizons})
+    totals = _gather(labelled.where(is_complete()).selectExpr(*FEATURES, *map(label_name, horizons)), horizons)
+    return {horizon: totals[horizon, 0] for horizon in horizons if (horizon, 0) in totals}

@@ -30,6 +30,8 @@ def _cut_points(positions: DataFrame, n_rows: int, *series_key: str) -> list[Row
 
     The sample holds `SAMPLES_PER_BLOCK` positions per block. A hash picks them, so Spark samples at the scan.
     """
+    if n_rows < 2 * MIN_BLOCK_ROWS:
+        return []
     n_blocks = min(MAX_BLOCKS, BLOCKS_PER_TASK * parallelism(positions.sparkSession))
     block_rows = max(MIN_BLOCK_ROWS, n_rows // n_blocks)
     sample = positions.where(repeatable_draw(*positions.columns) < SAMPLES_PER_BLOCK / block_rows).distinct()
@@ -90,9 +92,9 @@ class SeriesCuts:
         points = _cut_points(positions, n_rows, positions.columns[0])
         return cls(positions.schema, [mark for point in points for mark in (point.lead_in, point.cut)])
 
-    def position(self, **moved: Column) -> Column:
-        """A row's position, or the one that it would have with other values in the `moved` columns."""
-        return F.struct(*(moved[name].alias(name) if name in moved else name for name in self.layout.names))
+    def position(self, **moved: str) -> Column:
+        """A row's position, or the one that it would have with these SQL expressions in the `moved` columns."""
+        return F.expr(f"struct({', '.join(f'{moved.get(name, name)} as {name}' for name in self.layout.names)})")
 
     def block(self) -> Column:
         """The block that a row belongs to."""

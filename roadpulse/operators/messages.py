@@ -1,15 +1,15 @@
 """Decoding and pairing topic messages. Every step works on tables and on streams."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import micros, micros_between, slot_of, time_then_id
-from roadpulse.functions.payloads import is_plain, parse_payload, parsed_fields, plain_fields
+from roadpulse.functions.payloads import is_surely_valid, parse_payload, payload_fields
 from roadpulse.operators.slots import SLOT_KEY
+from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import SIGNALS
 
 # The raw messages of each topic, by the topic's name.
@@ -22,27 +22,15 @@ MAX_LATENESS = timedelta(minutes=30)
 EVENT_COLUMNS = (*SLOT_KEY, *SIGNALS, "completed_at")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def tag_topics(topics: Topics) -> DataFrame:
-    """The messages of all topics, each with its `topic`."""
-    return union_all(messages.withColumn("topic", F.lit(topic)) for topic, messages in topics.items())
-
-
 def decode(topics: Topics) -> DataFrame:
     """Every message with `topic`, `event_ts`, `slot_ts`, `node_id`, `reading` and `status`.
 
     The three payload fields are decoded independently and are null if unusable. `status` is 'ok', or names
     the first fault: 'bad_json', 'bad_timestamp', 'bad_node' or 'bad_value'. No payload raises an error.
     """
-    payload, parsed = F.col("payload"), F.col("parsed")
-    messages = tag_topics(topics).withColumn("parsed", F.when(~is_plain(payload), parse_payload(payload)))
-    quick, thorough = plain_fields(payload), parsed_fields(parsed)
-    fields = (F.when(parsed.isNull(), quick[name]).otherwise(thorough[name]).alias(name) for name in quick)
-    # The fields come out of a generator. Out of a projection, every later filter would compute them again.
-    typed = messages.select("*", F.inline(F.array(F.struct(*fields))))
+    messages = union_tagged(topics, "topic").withColumn("parsed", parse_payload(F.col("payload")))
+    # The fields come out of a generator. Out of a projection, every later filter would parse the payload again.
+    typed = messages.select("*", F.inline_outer(F.array(payload_fields("parsed"))))
     status = F.expr(
         """case when not is_object then 'bad_json'
                 when event_ts is null then 'bad_timestamp'
@@ -79,10 +67,11 @@ def flag_untimely(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
 
 
 def unusable_messages(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
-    """The `rejected` messages of the topics. Without a limit on lateness, the plain ones need not be decoded."""
+    """The `rejected` messages of the topics. Without a limit on lateness, only doubtful ones are decoded."""
     if max_lateness is not None:
         return rejected(flag_untimely(decode(topics), max_lateness))
-    return rejected(decode({name: messages.where(~is_plain(F.col("payload"))) for name, messages in topics.items()}))
+    is_doubtful = ~is_surely_valid(F.col("payload"))
+    return rejected(decode({name: messages.where(is_doubtful) for name, messages in topics.items()}))
 
 
 def with_arrival_order(messages: DataFrame) -> DataFrame:

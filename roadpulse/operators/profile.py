@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.blocks import SeriesCuts
-from roadpulse.operators.messages import union_all
-from roadpulse.operators.sheets import cell_array, node_columns, node_of_cell, row_positions
+from roadpulse.operators.sheets import by_block, node_columns, pack_cells, row_positions, unpack_cells
+from roadpulse.operators.unions import union_all, union_tagged
 
 _NODE = ["signal_name", "node_id"]
 
@@ -17,22 +17,19 @@ def _numbered_cells(wides: Mapping[str, DataFrame]) -> DataFrame:
     positions = union_all(map(row_positions, wides.values()))
     cuts = SeriesCuts.find(positions, positions.count())
     in_block = Window.partitionBy("first_node", "block").orderBy("instant")
-    tables = []
+    tables = {}
     for signal, wide in wides.items():
         columns = node_columns(wide)
-        rows = wide.select("first_node", F.unix_micros("ts").alias("instant"), cell_array(columns).alias("cells"))
-        rows = rows.dropDuplicates(["first_node", "instant"]).withColumn("block", cuts.block())
-        cells = rows.withColumn("row_no", F.row_number().over(in_block)).select(
-            "first_node", "block", "row_no", F.posexplode("cells").alias("cell", "value")
-        )
-        tables.append(cells.withColumns({"signal_name": F.lit(signal), "node_id": node_of_cell(columns)}))
-    return union_all(tables)
+        rows = pack_cells(wide, columns).dropDuplicates(["instant", "first_node"]).withColumn("block", cuts.block())
+        numbered = by_block(rows).withColumn("row_no", F.row_number().over(in_block))
+        tables[signal] = unpack_cells(numbered, columns, "block", "row_no")
+    return union_tagged(tables, "signal_name")
 
 
 def _longest_runs_within_blocks(cells: DataFrame) -> DataFrame:
     """Along a run of missing cells, the row number and the count of missing cells rise in step."""
     missing_no = F.row_number().over(Window.partitionBy("node_id", "signal_name", "block").orderBy("row_no"))
-    runs = cells.where("value is null").withColumn("run", F.col("row_no") - missing_no)
+    runs = cells.where("reading is null").withColumn("run", F.col("row_no") - missing_no)
     return runs.groupBy(*_NODE, "block", "run").count().groupBy(*_NODE).agg(F.max("count").alias("run_within"))
 
 
@@ -43,13 +40,13 @@ def profile_nodes(wides: Mapping[str, DataFrame]) -> DataFrame:
     last filled cell to a later block's first, so only the missing cells ever have to be sorted.
     """
     cells = _numbered_cells(wides)
-    filled_row = F.when(F.isnotnull("value"), F.col("row_no"))
+    filled_row = F.when(F.isnotnull("reading"), F.col("row_no"))
     blocks = cells.groupBy(*_NODE, "block").agg(
         F.count("*").alias("n_times"),
-        F.count("value").alias("n_filled"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.sum("value").alias("total"),
+        F.count("reading").alias("n_filled"),
+        F.min("reading").alias("min_value"),
+        F.max("reading").alias("max_value"),
+        F.sum("reading").alias("total"),
         F.min(filled_row).alias("first_filled"),
         F.max(filled_row).alias("last_filled"),
     )

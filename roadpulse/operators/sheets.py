@@ -7,6 +7,7 @@ an array. Cells become rows only in the last step and are never shuffled.
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ from roadpulse.functions.clock import calendar, micros
 from roadpulse.functions.history import history_features
 from roadpulse.functions.numbers import finite_sql
 from roadpulse.operators.blocks import SeriesCuts
-from roadpulse.operators.messages import union_all
 from roadpulse.operators.ranking import newest_rows
-from roadpulse.schemas import ATTRIBUTES, CALENDAR, HISTORY_ROWS, SIGNALS, SLOT, label_name
+from roadpulse.operators.unions import union_tagged
+from roadpulse.schemas import ATTRIBUTES, CALENDAR, FEATURES, HISTORY_ROWS, SIGNALS, SLOT, label_name
 from roadpulse.session import parallelism
 
 ROW_KEY = ["first_node", "ts"]
 
 _NODE_COLUMN = re.compile(r"node_([0-9]+)")
+_POSITION = ("first_node", "unix_micros(ts) as instant")
+_EARLIER = tuple(f"earlier_{rows_back}" for rows_back in range(1, HISTORY_ROWS + 1))
 
 
 def node_columns(wide: DataFrame) -> dict[str, int]:
@@ -33,23 +36,24 @@ def node_columns(wide: DataFrame) -> dict[str, int]:
     return dict(sorted(found.items(), key=lambda item: item[1]))
 
 
-def cell_array(columns: Mapping[str, int]) -> Column:
-    """A row's cells in the order of `columns`, non-finite ones as null."""
-    return F.expr(f"transform(array({', '.join(columns)}), cell -> {finite_sql('cell')})")
+def pack_cells(wide: DataFrame, columns: Mapping[str, int]) -> DataFrame:
+    """The `row_positions` with the array `cells`, in the order of `columns`."""
+    return wide.selectExpr(*_POSITION, f"array({', '.join(columns)}) as cells")
 
 
-def node_of_cell(columns: Mapping[str, int]) -> Column:
-    """The node that owns index `cell` of the cell array."""
-    return F.expr(f"bigint(first_node) + array({', '.join(map(str, columns.values()))})[cell]")
-
-
-def _position() -> list[Column]:
-    return [F.col("first_node"), F.unix_micros("ts").alias("instant")]
+def unpack_cells(packed: DataFrame, columns: Mapping[str, int], *carried: str) -> DataFrame:
+    """One row per cell, with its `node_id` and its `reading`, which is null if the cell is not finite."""
+    cells = packed.selectExpr("first_node", *carried, "posexplode(cells) as (cell, reading)")
+    return cells.select(_node_of_cell(columns), *carried, F.expr(f"{finite_sql('reading')} as reading"))
 
 
 def row_positions(wide: DataFrame) -> DataFrame:
     """Sheet and time of each row as the integers `first_node` and `instant`, which reads no cell."""
-    return wide.select(*_position())
+    return wide.selectExpr(*_POSITION)
+
+
+def _node_of_cell(columns: Mapping[str, int]) -> Column:
+    return F.expr(f"bigint(first_node) + array({', '.join(map(str, columns.values()))})[cell] as node_id")
 
 
 class Sheets:
@@ -60,65 +64,57 @@ class Sheets:
         lacking = sorted(self.columns.keys() - set(volume_wide.columns), key=self.columns.get)
         if lacking:
             raise ValueError(f"speed columns without a volume column: {', '.join(lacking)}")
+        self.speed_positions = row_positions(speed_wide)
         self._wides = {"speed": speed_wide, "volume": volume_wide}
 
+    @cached_property
     def rows(self) -> DataFrame:
-        """The `row_positions` that both tables have, with `ts` and the cell arrays `speeds` and `volumes`.
+        """The `row_positions` that both tables have, with `ts` and the cell arrays `speed` and `volume`.
 
         One aggregation both drops the copies and joins. It reads no cell unless the arrays are used.
         """
-        cells = cell_array(self.columns)
-        both = union_all(
-            wide.select(*_position(), F.lit(signal).alias("signal"), cells.alias("cells"))
-            for signal, wide in self._wides.items()
-        )
-        halves = (F.expr(f"first(cells) filter (where signal = '{signal}') as {signal}s") for signal in SIGNALS)
+        both = union_tagged({signal: pack_cells(wide, self.columns) for signal, wide in self._wides.items()}, "signal")
+        halves = (F.expr(f"first(cells) filter (where signal = '{signal}') as {signal}") for signal in SIGNALS)
         is_joined = F.expr("bool_or(signal = 'speed') and bool_or(signal = 'volume') as is_joined")
         joined = both.groupBy("instant", "first_node").agg(*halves, is_joined).where("is_joined")
-        return joined.select("first_node", "instant", F.timestamp_micros("instant").alias("ts"), "speeds", "volumes")
+        return joined.selectExpr("first_node", "instant", "timestamp_micros(instant) as ts", *SIGNALS)
 
-    def listed_nodes(self, register: DataFrame, cuts: SeriesCuts | None = None) -> DataFrame:
-        """`nodes`, the listed nodes of a sheet with their cell and attributes: at most one per column.
+    def nodes(self, register: DataFrame, cuts: SeriesCuts | None = None) -> DataFrame:
+        """The array `node`, which gives each column's `node_id`, whether it is `listed`, and its attributes.
 
         There is one row per sheet or, with `cuts`, per sheet and `block`.
         """
         block = [cuts.block().alias("block")] if cuts else []
-        parts = row_positions(self._wides["speed"]).select("first_node", *block)
-        cells = parts.distinct().withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(self.columns) - 1))))
-        listed = cells.withColumn("node_id", node_of_cell(self.columns)).join(register, "node_id")
-        return listed.groupBy(*parts.columns).agg(
-            F.collect_list(F.struct("cell", "node_id", *ATTRIBUTES)).alias("nodes")
-        )
+        parts = self.speed_positions.select("first_node", *block).distinct()
+        cells = parts.selectExpr("*", f"explode(sequence(0, {len(self.columns) - 1})) as cell")
+        entries = register.selectExpr("*", "true as listed")
+        described = cells.select("*", _node_of_cell(self.columns)).join(entries, "node_id", "left")
+        in_column_order = f"sort_array(collect_list(struct(cell, node_id, listed, {', '.join(ATTRIBUTES)}))) as node"
+        return described.groupBy(*parts.columns).agg(F.expr(in_column_order))
 
     def to_long(self, register: DataFrame) -> DataFrame:
         """One row per listed node and time, with both measures and the node's attributes."""
-        rows = self.rows()
-        cuts = self._cuts(rows)
-        blocks = _by_block(rows.withColumn("block", cuts.block()))
-        return _listed_cells(blocks, self.listed_nodes(register, cuts)).selectExpr(
-            "node_id", "ts", "speeds[cell] as speed", "volumes[cell] as volume", *ATTRIBUTES
-        )
+        blocks = by_block(self.rows.withColumn("block", self._cuts.block()))
+        return _listed_cells(blocks, self.nodes(register, self._cuts), ["ts"], SIGNALS)
 
     def feature_rows(self, register: DataFrame, horizons: Sequence[int] = ()) -> DataFrame:
         """`node_id`, `ts`, the features and a label for each of `horizons`. Long sheets are cut into blocks."""
-        rows = self.rows()
-        cuts = self._cuts(rows)
-        labelled_rows = [cuts.position(instant=F.expr(f"instant - {micros(h * SLOT)}")) for h in horizons]
-        blocks = _by_block(cuts.spread(rows, labelled_rows))
+        labelled_rows = [self._cuts.position(instant=f"instant - {micros(h * SLOT)}") for h in horizons]
+        blocks = by_block(self._cuts.spread(self.rows, labelled_rows))
         warm = _with_neighbours(blocks, "first_node, block", horizons).where("not is_copy")
-        return _cell_features(warm, self.listed_nodes(register, cuts), horizons)
+        return _cell_features(warm, self.nodes(register, self._cuts), horizons)
 
     def latest_feature_rows(self, register: DataFrame) -> DataFrame:
         """Each node's newest feature row, from the last 13 rows of its sheet."""
-        recent = newest_rows(self.rows(), ["first_node"], "ts", HISTORY_ROWS + 1)
-        warm = _with_neighbours(recent, "first_node", ())
-        return _cell_features(warm, self.listed_nodes(register), ())
+        recent = newest_rows(self.rows, ["first_node"], "ts", HISTORY_ROWS + 1)
+        return _cell_features(_with_neighbours(recent, "first_node", ()), self.nodes(register), ())
 
-    def _cuts(self, rows: DataFrame) -> SeriesCuts:
-        return SeriesCuts.find(rows.select("first_node", "instant"), self._wides["speed"].count())
+    @cached_property
+    def _cuts(self) -> SeriesCuts:
+        return SeriesCuts.find(self.rows.select("first_node", "instant"), self.speed_positions.count())
 
 
-def _by_block(rows: DataFrame) -> DataFrame:
+def by_block(rows: DataFrame) -> DataFrame:
     """Shuffle to a set number of tasks. Spark would size them by rows, not by the cells that those turn into."""
     return rows.repartition(parallelism(rows.sparkSession), "first_node", "block")
 
@@ -126,24 +122,27 @@ def _by_block(rows: DataFrame) -> DataFrame:
 def _with_neighbours(rows: DataFrame, partition: str, horizons: Sequence[int]) -> DataFrame:
     """The rows that have 12 before them, with the speeds of those and of the rows exactly h slots later."""
     series = f"partition by {partition} order by instant"
-    earlier = [f"lag(speeds, {n}) over ({series}) as earlier_{n}" for n in range(1, HISTORY_ROWS + 1)]
+    earlier = [f"lag(speed, {rows_back}) over ({series}) as {name}" for rows_back, name in enumerate(_EARLIER, 1)]
     later = []
     for horizon in horizons:
         ahead = f"{micros(horizon * SLOT)} following"
-        later.append(f"first(speeds) over ({series} range between {ahead} and {ahead}) as later_{horizon}")
-    return rows.selectExpr("*", *earlier, *later).where(f"earlier_{HISTORY_ROWS} is not null")
+        speeds = f"first(speed) over ({series} range between {ahead} and {ahead})"
+        later.append(f"coalesce({speeds}, array()) as {label_name(horizon)}")
+    return rows.selectExpr("*", *earlier, *later).where(f"{_EARLIER[-1]} is not null")
+
 
+def _listed_cells(rows: DataFrame, nodes: DataFrame, carried: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """A row for each listed node of each row, with its attributes and its cell of each of `arrays`, if finite.
 
-def _listed_cells(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """A row for each listed node of each row. Spark takes arrays for small, so it must not choose to broadcast."""
-    keys = [name for name in listed.columns if name != "nodes"]
-    return rows.join(listed.hint("merge"), keys).select(*rows.columns, F.inline("nodes"))
+    Spark takes arrays for small whatever their length, so it must not be left to choose a broadcast.
+    """
+    joined = rows.join(nodes.hint("merge"), [name for name in nodes.columns if name != "node"])
+    cells = joined.selectExpr(*carried, f"inline(arrays_zip(node, {', '.join(arrays)}))").where("node.listed")
+    values = (f"{finite_sql(name)} as {name}" for name in arrays)
+    return cells.selectExpr("node.node_id", *carried, *values, *(f"node.{name}" for name in ATTRIBUTES))
 
 
-def _cell_features(warm: DataFrame, listed: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    history = history_features([f"earlier_{n}[cell]" for n in range(1, HISTORY_ROWS + 1)])
-    cells = _listed_cells(warm.withColumns(calendar("ts")), listed).withColumns(history)
-    labels = [f"later_{horizon}[cell] as {label_name(horizon)}" for horizon in horizons]
-    return cells.selectExpr(
-        "node_id", "ts", "speeds[cell] as speed", "volumes[cell] as volume", *history, *ATTRIBUTES, *CALENDAR, *labels
-    )
+def _cell_features(warm: DataFrame, nodes: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    labels = [label_name(horizon) for horizon in horizons]
+    cells = _listed_cells(warm.withColumns(calendar("ts")), nodes, ["ts", *CALENDAR], [*SIGNALS, *_EARLIER, *labels])
+    return cells.withColumns(history_features(_EARLIER)).selectExpr("node_id", "ts", *FEATURES, *labels)

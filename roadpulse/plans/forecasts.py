@@ -18,9 +18,10 @@ from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.plans.archive import labelled_features, read_slots, slot_features
 from roadpulse.plans.wide import read_sheets
 from roadpulse.schemas import HISTORY_ROWS, HORIZONS, SLOT, label_name, prediction_name
+from roadpulse.session import cached
 from roadpulse.sources.forecast_file import forecast_line, write_forecast_file
 from roadpulse.sources.models import read_saved_models, save_models
-from roadpulse.sources.storage import exists, store, work_folder
+from roadpulse.sources.storage import exists, store, work_folder, write
 from roadpulse.sources.tables import DataDir, read_register
 
 
@@ -98,13 +99,10 @@ def combine_horizon_forecasts(spark: SparkSession, data_dir: DataDir, work_dir:
     """Store the archive's predictions as one table per horizon in `predictions`, then combine those tables."""
     folder = f"{work_folder(spark, work_dir)}/predictions"
     complete = slot_features(spark, data_dir).where(is_complete())
-    scored = complete.select(*SLOT_KEY, *predictions(read_saved_models(spark, data_dir))).persist()
     paths = {horizon: f"{folder}/{prediction_name(horizon)}" for horizon in HORIZONS}
-    try:
+    with cached(complete.select(*SLOT_KEY, *predictions(read_saved_models(spark, data_dir)))) as scored:
         for horizon, path in paths.items():
-            store(scored.select(*SLOT_KEY, prediction_name(horizon)), path)
-    finally:
-        scored.unpersist()
+            write(scored.select(*SLOT_KEY, prediction_name(horizon)), path)
     return combine_prediction_tables(spark, paths)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from roadpulse.functions.clock import slot_of
 from roadpulse.learning.pairs import is_complete
 from roadpulse.operators.blocks import with_row_index
-from roadpulse.operators.messages import union_all
 from roadpulse.operators.profile import profile_nodes
-from roadpulse.operators.sheets import ROW_KEY, Sheets, row_positions
+from roadpulse.operators.sheets import ROW_KEY, Sheets
+from roadpulse.operators.unions import union_all, union_tagged
 from roadpulse.schemas import ATTRIBUTES, FEATURE_FIELDS, HORIZONS, SIGNALS, label_name
 from roadpulse.sources.storage import store, work_folder
 from roadpulse.sources.tables import DataDir, read_register, read_wide
@@ -34,9 +34,7 @@ def wide_feature_table(spark: SparkSession, data_dir: DataDir, work_dir: str | N
 
 def wide_row_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sheet times that are missing from a wide table, repeated in one, or off the grid. Reads no cell."""
-    rows = union_all(
-        read_wide(spark, data_dir, signal).select(*ROW_KEY, F.lit(signal).alias("signal")) for signal in SIGNALS
-    )
+    rows = union_tagged({signal: read_wide(spark, data_dir, signal).select(*ROW_KEY) for signal in SIGNALS}, "signal")
     counts = (F.count_if(F.col("signal") == signal).alias(f"{signal}_rows") for signal in SIGNALS)
     checked = rows.groupBy(*ROW_KEY).agg(*counts).withColumn("off_grid", F.col("ts") != slot_of("ts"))
     return checked.where("speed_rows != 1 or volume_rows != 1 or off_grid")
@@ -58,14 +56,15 @@ def node_row_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def training_row_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many rows are left after each join and filter between the wide tables and the training sets."""
     sheets, register = read_sheets(spark, data_dir), read_register(spark, data_dir)
-    cells = F.count("*") * len(sheets.columns)
-    times = sheets.rows().groupBy("first_node").count()
-    listed = times.join(sheets.listed_nodes(register), "first_node")
+    width = len(sheets.columns)
+    times = sheets.rows.groupBy("first_node").agg(F.count("*").alias("n_times"))
+    nodes = sheets.nodes(register).selectExpr("first_node", "size(array_compact(node.listed)) as n_listed")
     pairs = (F.count_if(is_complete() & F.isnotnull(label_name(h))).alias(f"pairs_{h}") for h in HORIZONS)
     totals = [
-        row_positions(read_wide(spark, data_dir, "speed")).distinct().agg(cells.alias("speed_cells")),
-        sheets.rows().agg(cells.alias("joined")),
-        listed.agg(F.zeroifnull(F.sum(F.col("count") * F.size("nodes"))).alias("listed")),
+        sheets.speed_positions.distinct().selectExpr(f"count(*) * {width} as speed_cells"),
+        times.join(nodes, "first_node").selectExpr(
+            f"zeroifnull(sum(n_times)) * {width} as joined", "zeroifnull(sum(n_times * n_listed)) as listed"
+        ),
         sheets.feature_rows(register, HORIZONS).agg(
             F.count("*").alias("warm"), F.count_if(is_complete()).alias("complete"), *pairs
         ),

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master`, the one given to spark-submit applies, else all local cores."""
-    builder = SparkSession.builder.appName("roadpulse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("roadpulse").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

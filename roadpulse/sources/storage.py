@@ -70,7 +70,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SHARED_ROOT, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {_SHARED_ROOT} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
     return context.getCheckpointDir()

@@ -75,8 +75,9 @@ Output = Topic | Console
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Offsets repeat across a topic's shards, so a message's id also holds its shard, in the last 16 bits."""
     return records.selectExpr(
-        "offset as message_id",
+        "shiftleft(offset, 16) + partition as message_id",
         "partition as shard",
         "string(key) as msg_key",
         "string(value) as payload",

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.clock import DAY, micros
-from roadpulse.operators.messages import tag_topics
+from roadpulse.functions.clock import DAY, micros, shift
+from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import SIGNALS
 from roadpulse.session import temporary_settings
 from roadpulse.sources import storage
 from roadpulse.sources.tables import DataDir, table_path
 from roadpulse.sources.topics import FolderTopic, Topic
 
-# These apply unless the session sets them itself. RocksDB keeps state off the heap; the last setting lets each
-# task merge a busy node's session windows before the shuffle.
+# These apply unless the session sets them itself. RocksDB keeps state off the heap, and not counting its rows
+# saves a read for every write. The last setting lets each task merge a busy node's sessions before the shuffle.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -82,7 +83,8 @@ class Playback:
     ):
         self._spark, self._recording, self._folder, self._flush = spark, recording, folder, flush
         self._topics = {name: FolderTopic(f"{folder}/topics/{name}") for name in recording}
-        for topic in self._topics.values():
+        self._heartbeat = FolderTopic(f"{folder}/topics/heartbeat")
+        for topic in (*self._topics.values(), self._heartbeat):
             storage.make_folder(spark, topic.path)
         cores = spark.sparkContext.defaultParallelism
         size = sum(storage.size_in_bytes(spark, topic.path) for topic in recording.values())
@@ -95,11 +97,14 @@ class Playback:
 
     def streams(self, from_latest: bool = False) -> dict[str, DataFrame]:
         """One stream per topic. `from_latest` skips what had been delivered when the job first started."""
-        streams = {}
-        for name, topic in self._topics.items():
-            stream = _read(self._spark, topic, f"{self._folder}/start/{name}", from_latest)
-            streams[name] = stream.union(self._recording[name].read_stream(self._spark)) if self._in_place else stream
-        return streams
+        if self._in_place:
+            streams = {name: topic.read_stream(self._spark) for name, topic in self._recording.items()}
+        else:
+            streams = _subscribe(self._spark, self._topics, self._folder, from_latest)
+        if not self._flush:
+            return streams
+        heartbeat = self._heartbeat.read_stream(self._spark)
+        return {name: stream.union(heartbeat) for name, stream in streams.items()}
 
     def deliver(self, until: datetime) -> None:
         """Deliver what arrived before `until`, one of the feed's `cut_at`, while no query is running."""
@@ -123,7 +128,7 @@ class Playback:
         return self._messages().agg(F.max(F.unix_micros("arrived_at"))).first()[0]
 
     def _messages(self) -> DataFrame:
-        return tag_topics({name: topic.read(self._spark) for name, topic in self._recording.items()})
+        return union_tagged({name: topic.read(self._spark) for name, topic in self._recording.items()}, "topic")
 
     def _cut(self, deliveries: int, cut_at: Sequence[datetime]) -> None:
         """Write the parts in one pass, each in a folder named after the arrival time at which it ends."""
@@ -133,7 +138,7 @@ class Playback:
         if last is not None:
             ends = sorted({*quantiles[:-1], *(micros(time - _EPOCH) for time in cut_at), last + 1})
             parts = messages.withColumn("end", F.coalesce(*(F.when(arrival < end, end) for end in ends)))
-            storage.store(parts, f"{self._folder}/undelivered", "topic", "end")
+            storage.write(parts, f"{self._folder}/undelivered", "topic", "end")
 
     def _pending(self, until: datetime | None) -> list[int]:
         folders = (f"{self._folder}/undelivered/topic={name}" for name in self._topics)
@@ -147,11 +152,9 @@ class Playback:
                 storage.move(self._spark, part, f"{topic.path}/until-{end}")
 
     def _send_heartbeat(self) -> None:
-        last = self.last_arrival()
-        for topic in self._topics.values():
-            if last is not None and not storage.exists(self._spark, f"{topic.path}/heartbeat/_SUCCESS"):
-                arrival = F.timestamp_micros(F.lit(last + micros(DAY)))
-                topic.write(self._spark.range(0, 1, numPartitions=1).select(arrival.alias("arrived_at")), "heartbeat")
+        if not storage.exists(self._spark, f"{self._heartbeat.path}/end/_SUCCESS"):
+            after_end = self._messages().agg(shift(F.max("arrived_at"), DAY).alias("arrived_at"))
+            self._heartbeat.write(after_end.dropna(), "end")
 
     def _process(self, writers: Sequence[DataStreamWriter], is_last: bool) -> None:
         settings = {
@@ -189,11 +192,8 @@ class Subscription:
     names: Sequence[str]
 
     def streams(self, from_latest: bool = False) -> dict[str, DataFrame]:
-        from_latest = from_latest or self.feed.from_latest
-        return {
-            name: _read(self.spark, self.feed.topics[name], f"{self.folder}/start/{name}", from_latest)
-            for name in self.names
-        }
+        topics = {name: self.feed.topics[name] for name in self.names}
+        return _subscribe(self.spark, topics, self.folder, from_latest or self.feed.from_latest)
 
     def run(self, *writers: DataStreamWriter) -> None:
         if self.feed.until_caught_up:
@@ -207,5 +207,7 @@ class Subscription:
 Feed = Recorded | Live
 
 
-def _read(spark: SparkSession, topic: Topic, bookmark: str, from_latest: bool) -> DataFrame:
-    return topic.read_stream_from_latest(spark, bookmark) if from_latest else topic.read_stream(spark)
+def _subscribe(spark: SparkSession, topics: Mapping[str, Topic], folder: str, from_latest: bool) -> dict[str, DataFrame]:
+    if from_latest:
+        return {name: topic.read_stream_from_latest(spark, f"{folder}/start/{name}") for name, topic in topics.items()}
+    return {name: topic.read_stream(spark) for name, topic in topics.items()}

@@ -11,15 +11,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import micros, micros_between
 from roadpulse.operators.features import node_series, with_history, with_labels
 from roadpulse.operators.ranking import top_rows
 from roadpulse.schemas import HISTORY_ROWS, label_name
 from roadpulse.session import cached
-from roadpulse.sources import storage
-from roadpulse.streaming.sinks import BatchHandler, checkpoint_of, each_batch, last_committed_batch
+from roadpulse.streaming.sinks import BatchHandler, CarriedTable, each_batch, last_committed_batch
 
 
 @dataclass(frozen=True)
@@ -39,36 +37,30 @@ class Histories(ABC):
         """The events that the next micro-batch needs."""
         return placed.where("is_recent")
 
-    def writer(self, events: DataFrame, handle: BatchHandler, mode: str) -> DataStreamWriter:
-        """A query that calls `handle` with the result of `place` for every micro-batch of `events`."""
-
-        def advance(batch: DataFrame, batch_id: int) -> None:
-            kept = self._after(batch_id - 1).withColumn("is_new", F.lit(False))
-            rows = kept.unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-            with cached(self.place(rows)) as placed:
-                self._save(self.keep(placed), batch_id)
-                handle(placed, batch_id)
+    def advance(self, events: DataFrame, batch_id: int, handle: BatchHandler) -> None:
+        """Add a micro-batch of events to the histories, and call `handle` with the result of `place`."""
+        kept = self._kept.left_by(batch_id - 1).selectExpr("*", "false as is_new")
+        rows = kept.unionByName(events.selectExpr("*", "true as is_new"), allowMissingColumns=True)
+        with cached(self.place(rows)) as placed:
+            self._kept.write(self.keep(placed), batch_id)
+            handle(placed, batch_id)
 
-        return each_batch(events, self.folder, advance, mode)
+    def writer(self, events: DataFrame, handle: BatchHandler, mode: str) -> DataStreamWriter:
+        """A query that calls `advance` for every micro-batch of the stream `events`."""
+        return each_batch(events, self.folder, lambda batch, batch_id: self.advance(batch, batch_id, handle), mode)
 
     def current(self) -> DataFrame:
         """The events that the job would resume with."""
-        return self._after(last_committed_batch(self.spark, self.folder))
+        return self._kept.left_by(last_committed_batch(self.spark, self.folder))
 
     def seed(self, events: DataFrame) -> None:
         """Start from these events, such as another job's `current` ones. A job that has already run keeps its own."""
         if last_committed_batch(self.spark, self.folder) < 0:
-            self._save(events, -1)
-
-    def _path(self, batch_id: int) -> str:
-        """Two folders take turns, so a micro-batch that is run again still finds what the one before it left."""
-        return f"{checkpoint_of(self.folder)}/histories/{'odd' if batch_id % 2 else 'even'}"
+            self._kept.write(events, -1)
 
-    def _after(self, batch_id: int) -> DataFrame:
-        return storage.read_or_empty(self.spark, self._path(batch_id), self.stored_fields)
-
-    def _save(self, events: DataFrame, batch_id: int) -> None:
-        storage.write(events.to(StructType.fromDDL(self.stored_fields)), self._path(batch_id))
+    @property
+    def _kept(self) -> CarriedTable:
+        return CarriedTable(self.spark, self.folder, "histories", self.stored_fields)
 
 
 def _with_recent(rows: DataFrame, series: WindowSpec, n: int = HISTORY_ROWS) -> DataFrame:
@@ -88,12 +80,33 @@ class CompletionOrder(Histories):
 
 
 class SlotOrder(Histories):
-    """An event takes the place of its slot. Its features are right if no kept event has a later slot."""
+    """An event takes the place of its slot, which must be later than those of the micro-batches before."""
 
     def place(self, rows: DataFrame) -> DataFrame:
         return _with_recent(rows, node_series())
 
 
+class RevisedSlotOrder(Histories):
+    """Slot order for events that may come late. `is_affected` marks each new event and the 12 rows after it.
+
+    Three times the history is kept, so an event that up to 24 others have overtaken still finds its own.
+    """
+
+    stored_fields = f"{Histories.stored_fields}, volume double"
+    depth = 3 * HISTORY_ROWS
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        series = node_series()
+        last_new = F.max(F.expr("if(is_new, slot_ts, null)")).over(series.rowsBetween(Window.unboundedPreceding, 0))
+        is_affected = last_new >= F.lag("slot_ts", HISTORY_ROWS).over(series)
+        return _with_recent(rows, series, self.depth).withColumn("is_affected", is_affected)
+
+    def nodes_out_of_reach(self, placed: DataFrame) -> DataFrame:
+        """The nodes with a new event so late that part of its history may have been forgotten."""
+        is_out = F.expr(f"bool_or(is_new and not is_warm) and count_if(not is_new) = {self.depth} as is_out")
+        return placed.groupBy("node_id").agg(is_out).where("is_out")
+
+
 class LabelledSlotOrder(Histories):
     """Slot order, where a row gets `label_5` in the one micro-batch that brings the event five minutes after it.
 
@@ -134,17 +147,17 @@ class SlotOrderInRuns(Histories):
 
 
 class SlotOrderWithinBatch(Histories):
-    """Each of a slot's pairs is an event. They follow those of earlier micro-batches, and go by slot in their own.
+    """For events that may share a slot. They follow those of earlier micro-batches, and go by slot in their own.
 
-    Nothing bounds a node's pairs, so `place` only gives them a `position`, for `with_history_in_blocks`.
+    Nothing bounds a node's events here, so `place` only gives them a `position`, for `with_history_in_blocks`.
     """
 
     stored_fields = "node_id bigint, speed double, rank_no int"
     position = ("node_id", "age", "slot", "completion", "speed_id", "volume_id")
 
     def place(self, rows: DataFrame) -> DataFrame:
-        order = {"age": -F.col("rank_no"), "slot": F.unix_micros("slot_ts"), "completion": F.unix_micros("completed_at")}
-        return rows.withColumns(order).fillna(0, self.position).dropDuplicates(self.position)
+        order = ["-rank_no as age", "unix_micros(slot_ts) as slot", "unix_micros(completed_at) as completion"]
+        return rows.selectExpr("*", *order).fillna(0, self.position)
 
     def keep(self, placed: DataFrame) -> DataFrame:
         return top_rows(placed, ["node_id"], [F.desc(name) for name in self.position[1:]], HISTORY_ROWS)

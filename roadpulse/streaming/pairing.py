@@ -8,8 +8,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.clock import interval, slot_of
+from roadpulse.functions.clock import interval, shift, slot_of
 from roadpulse.operators.messages import (
     EVENT_COLUMNS,
     Topics,
@@ -18,12 +19,14 @@ from roadpulse.operators.messages import (
     flag_untimely,
     is_event,
     is_valid,
-    union_all,
     valid_messages,
     with_arrival_order,
 )
 from roadpulse.operators.slots import SLOT_KEY
+from roadpulse.operators.unions import union_all
 from roadpulse.schemas import SIGNALS, SLOT
+from roadpulse.session import cached
+from roadpulse.streaming.sinks import BatchHandler, CarriedTable, each_batch
 
 # Watermarks wait this much longer than the lateness asks for, since a topic's shards are not read exactly in step.
 SHARD_SKEW = timedelta(minutes=1)
@@ -34,11 +37,18 @@ def _with_read_time(topics: Topics) -> Topics:
     return {name: stream.withColumn("read_at", F.current_timestamp()) for name, stream in topics.items()}
 
 
+def _time_to_close(max_lateness: timedelta) -> timedelta:
+    """How far a slot must lie behind the newest on-time slot before it can get no more on-time messages.
+
+    An on-time message is dated at most `max_lateness` ahead of the broker's clock, and its slot began less than
+    that plus one slot behind.
+    """
+    return 2 * max_lateness + SLOT + SHARD_SKEW
+
+
 def _on_time_messages(topics: Topics, max_lateness: timedelta) -> DataFrame:
     """The valid messages within `max_lateness`, with a watermark on their slot that follows the slower topic.
 
-    An on-time message is dated at most `max_lateness` ahead of the broker's clock, and its slot began less than
-    that plus one slot behind. A watermark that trails the newest slot by the sum therefore drops none of them.
     All other messages count with their arrival time, which keeps the watermark moving, and are dropped after it.
     """
     clocked = []
@@ -52,8 +62,7 @@ def _on_time_messages(topics: Topics, max_lateness: timedelta) -> DataFrame:
             "slot_ts": F.coalesce(own_slot, slot_of("arrived_at")),
             "node_id": F.coalesce("node_id", F.lit(0)),
         }
-        delay = interval(2 * max_lateness + SLOT + SHARD_SKEW)
-        clocked.append(messages.withColumns(columns).withWatermark("slot_ts", delay))
+        clocked.append(messages.withColumns(columns).withWatermark("slot_ts", interval(_time_to_close(max_lateness))))
     return union_all(clocked).where("slot_ts <=> own_slot")
 
 
@@ -89,28 +98,42 @@ def closed_slots(topics: Topics, max_lateness: timedelta) -> DataFrame:
     return first_per_slot(_on_time_messages(topics, max_lateness))
 
 
-def pair_every_message(topics: Topics, max_wait: timedelta) -> DataFrame:
-    """An event for every valid message, repeats included, with one partner of its slot from the other topic.
-
-    All of a slot's messages share that partner, so the output grows with their number and not with its square.
-    The two partners also find each other, which gives the same `speed_id` and `volume_id` twice in one micro-batch.
-    A message and its partner must arrive within `max_wait` of each other. Runs in append mode.
-    """
-    valid = valid_messages(topics).select("topic", *SLOT_KEY, "message_id", "arrived_at", "reading")
-    messages = valid.withWatermark("arrived_at", interval(max_wait))
-    partners = messages.dropDuplicatesWithinWatermark(["topic", *SLOT_KEY])
-    wait = f"interval {interval(max_wait)}"
-    pairs = messages.alias("own").join(
-        partners.alias("partner"),
-        F.expr(
-            f"""own.node_id = partner.node_id and own.slot_ts = partner.slot_ts and own.topic != partner.topic
-            and own.arrived_at >= partner.arrived_at - {wait} and own.arrived_at <= partner.arrived_at + {wait}"""
-        ),
-    )
+def _pair_with_firsts(messages: DataFrame, slots: DataFrame) -> DataFrame:
+    """An event for each message of a complete slot. The two first messages make one event between them."""
+    pairs = messages.join(slots, SLOT_KEY).where("topic = 'speed' or message_id != volume_id")
     return pairs.selectExpr(
-        "own.node_id",
-        "own.slot_ts",
-        *(f"if(own.topic = '{topic}', own.reading, partner.reading) as {topic}" for topic in SIGNALS),
-        *(f"if(own.topic = '{topic}', own.message_id, partner.message_id) as {topic}_id" for topic in SIGNALS),
-        "greatest(own.arrived_at, partner.arrived_at) as completed_at",
+        *SLOT_KEY,
+        *(f"if(topic = '{topic}', reading, {topic}) as {topic}" for topic in SIGNALS),
+        *(f"if(topic = '{topic}', message_id, {topic}_id) as {topic}_id" for topic in SIGNALS),
+        "greatest(arrived_at, completed_at) as completed_at",
     )
+
+
+def pair_every_message(
+    topics: Topics, folder: str, handle: BatchHandler, max_lateness: timedelta | None = None
+) -> DataStreamWriter:
+    """A query that calls `handle` with an event for every message, repeats included, once its slot is complete.
+
+    A message's partner is the first of its slot in the other topic, so the events grow with the messages and not
+    with their square. Only the partners are keyed state. The messages pass by it unshuffled and meet them in a
+    batch join, where Spark can split a hot slot; those without a partner wait in a table for the next micro-batch.
+    """
+    usable = _usable_messages(topics, max_lateness)
+    fields = "topic string, node_id bigint, slot_ts timestamp, message_id bigint, arrived_at timestamp, reading double"
+    waiting = CarriedTable(usable.sparkSession, folder, "waiting", fields)
+    messages = usable.select("topic", *SLOT_KEY, "message_id", "arrived_at", "reading")
+    touched_slots = first_per_slot(usable).where(is_event())
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            slots = rows.where("topic is null").select(*touched_slots.columns)
+            new = rows.where("topic is not null").select(*messages.columns)
+            unsent = waiting.left_by(batch_id - 1).unionByName(new)
+            alone = unsent.join(slots, SLOT_KEY, "left_anti")
+            if max_lateness is not None:
+                closed = slots.agg(shift(F.max("slot_ts"), -_time_to_close(max_lateness))).scalar()
+                alone = alone.where(F.coalesce(F.col("slot_ts") > closed, F.lit(True)))
+            waiting.write(alone, batch_id)
+            handle(_pair_with_firsts(unsent, slots), batch_id)
+
+    return each_batch(messages.unionByName(touched_slots, allowMissingColumns=True), folder, pair, "update")

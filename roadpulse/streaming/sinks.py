@@ -73,6 +73,28 @@ class BatchTable:
         return newest_rows(storage.read_or_empty(self.spark, self.path, self.schema), keys, "batch").drop("batch")
 
 
+@dataclass(frozen=True)
+class CarriedTable:
+    """Rows that each micro-batch of the job in `folder` leaves for the next, stored in its checkpoint as `name`.
+
+    Two folders take turns, so a micro-batch that is run again still finds what the one before it left.
+    """
+
+    spark: SparkSession
+    folder: str
+    name: str
+    schema: str
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        storage.write(rows.to(StructType.fromDDL(self.schema)), self._path(batch_id))
+
+    def left_by(self, batch_id: int) -> DataFrame:
+        return storage.read_or_empty(self.spark, self._path(batch_id), self.schema)
+
+    def _path(self, batch_id: int) -> str:
+        return f"{checkpoint_of(self.folder)}/{self.name}/{'odd' if batch_id % 2 else 'even'}"
+
+
 def set_aside(messages: DataFrame, folder: str) -> DataStreamWriter:
     """A query that appends the messages that a job cannot use to a table in `folder`/set_aside."""
     return AppendTable(messages, f"{folder}/set_aside").writer()
