@@ -1,7 +1,8 @@
 """The entry point: train and forecast in batch mode, score the topics in streaming mode, or replay history."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from roadpulse.schemas import FORECAST_COLUMNS, SIGNALS
 from roadpulse.session import build_session
 from roadpulse.sources.storage import work_folder
 from roadpulse.sources.tables import TABLE_NAMES, table_path
-from roadpulse.sources.topics import KafkaTopic
+from roadpulse.sources.topics import Console, FolderTopic, KafkaTopic
 from roadpulse.streaming.feeds import Live, Recorded
 from roadpulse.streaming.publishing import stream_forecast_job, stream_forecast_live_topics
 
@@ -30,8 +31,19 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--data", default=".", help="the folder that holds the input tables as <table>.parquet")
     parser.add_argument("--work", required=True, help="the folder for outputs and checkpoints, on shared storage")
     parser.add_argument("--model", help="where batch mode saves the models and streaming mode loads them (WORK/models)")
+    parser.add_argument("--part-files", action="store_true", help="batch: write the forecast text in ordered parts")
     parser.add_argument("--limit", type=int, help="replay: send at most this many messages per topic")
-    parser.add_argument("--score-repeats", action="store_true", help="streaming: also forecast from repeated messages")
+
+    stream = parser.add_argument_group("streaming")
+    stream.add_argument("--follow", action="store_true", help="treat the message folders as live topics and keep running")
+    stream.add_argument("--console", action="store_true", help="print forecasts instead of publishing them")
+    stream.add_argument("--score-repeats", action="store_true", help="also forecast from repeated messages")
+    stream.add_argument(
+        "--max-lateness",
+        type=lambda minutes: timedelta(minutes=float(minutes)),
+        metavar="MINUTES",
+        help="set aside messages that arrive further than this from their event time, which bounds the state",
+    )
 
     tables = parser.add_argument_group("input tables that are not in DATA")
     for name in TABLE_NAMES:
@@ -45,23 +57,33 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def _broker_topics(arguments: argparse.Namespace) -> dict[str, KafkaTopic] | None:
+    servers = arguments.bootstrap_servers
+    return {signal: KafkaTopic(servers, vars(arguments)[f"{signal}_topic"]) for signal in SIGNALS} if servers else None
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace, data: Mapping[str, str], model_path: str) -> DataFrame:
+    feed, output = Recorded(), None
+    if topics := _broker_topics(arguments):
+        feed, output = Live(topics), KafkaTopic(arguments.bootstrap_servers, arguments.forecast_topic)
+    elif arguments.follow:
+        feed = Live({signal: FolderTopic(data[f"{signal}_messages"]) for signal in SIGNALS})
+    job = stream_forecast_live_topics if arguments.score_repeats else stream_forecast_job
+    output = Console() if arguments.console else output
+    return job(spark, data, arguments.work, feed, model_path, output, arguments.max_lateness)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the mode that the arguments select, and return its result."""
-    options, work, servers = vars(arguments), arguments.work, arguments.bootstrap_servers
-    data = {name: options[name] or table_path(arguments.data, name) for name in TABLE_NAMES}
-    model_path = arguments.model or f"{work}/models"
-    topics = {signal: KafkaTopic(servers, options[f"{signal}_topic"]) for signal in SIGNALS} if servers else None
-
+    data = {name: vars(arguments)[name] or table_path(arguments.data, name) for name in TABLE_NAMES}
+    model_path = arguments.model or f"{arguments.work}/models"
     if arguments.streaming or arguments.mode == "streaming":
-        job = stream_forecast_live_topics if arguments.score_repeats else stream_forecast_job
-        if topics:
-            return job(spark, data, work, Live(topics), model_path, KafkaTopic(servers, arguments.forecast_topic))
-        return job(spark, data, work, Recorded(), model_path)
+        return _serve(spark, arguments, data, model_path)
+    if arguments.mode == "replay" and arguments.limit:
+        return replay_capped(spark, data, arguments.work, _broker_topics(arguments), arguments.limit)
     if arguments.mode == "replay":
-        if arguments.limit:
-            return replay_capped(spark, data, work, topics, arguments.limit)
-        return replay_wide_to_messages(spark, data, work, topics)
-    return batch_forecast_job(spark, data, work, model_path)
+        return replay_wide_to_messages(spark, data, arguments.work, _broker_topics(arguments))
+    return batch_forecast_job(spark, data, arguments.work, model_path, single_file=not arguments.part_files)
 
 
 def train_then_serve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -52,6 +52,17 @@ def row_positions(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(*_POSITION)
 
 
+def to_wide(slots: DataFrame, width: int) -> DataFrame:
+    """Slot series as sheets of `width` nodes: for each `signal_name`, a row per sheet and slot that has a reading."""
+    cells = slots.selectExpr(
+        f"node_id - pmod(node_id, {width}) as first_node", "slot_ts as ts", f"pmod(node_id, {width}) as cell", *SIGNALS
+    )
+    rows = cells.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("cell", *SIGNALS)).alias("entries"))
+    signals = ", ".join(f"'{signal}', map_from_arrays(entries.cell, entries.{signal})" for signal in SIGNALS)
+    stacked = rows.selectExpr(*ROW_KEY, f"stack({len(SIGNALS)}, {signals}) as (signal_name, cells)")
+    return stacked.selectExpr("signal_name", *ROW_KEY, *(f"cells[{cell}] as node_{cell}" for cell in range(width)))
+
+
 def _node_of_cell(columns: Mapping[str, int]) -> Column:
     return F.expr(f"bigint(first_node) + array({', '.join(map(str, columns.values()))})[cell] as node_id")
 

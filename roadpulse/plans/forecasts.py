@@ -10,17 +10,18 @@ from roadpulse.functions.clock import calendar, shift
 from roadpulse.functions.history import history_features
 from roadpulse.learning.linear import LinearModel, fit_ridge, five_minute_forecast, prediction, predictions
 from roadpulse.learning.moments import pair_moments
-from roadpulse.learning.pairs import SPLIT_SEED, is_complete, is_held_out
+from roadpulse.learning.pairs import SPLIT_SEED, is_complete, is_held_out, to_pairs
+from roadpulse.learning.spark_ml import fit_regression
 from roadpulse.operators.blocks import with_row_index
 from roadpulse.operators.features import latest_feature_rows
 from roadpulse.operators.ranking import top_rows
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.plans.archive import labelled_features, read_slots, slot_features
 from roadpulse.plans.wide import read_sheets
-from roadpulse.schemas import HISTORY_ROWS, HORIZONS, SLOT, label_name, prediction_name
+from roadpulse.schemas import FEATURES, HISTORY_ROWS, HORIZONS, SLOT, label_name, prediction_name
 from roadpulse.session import cached
 from roadpulse.sources.forecast_file import forecast_line, write_forecast_file
-from roadpulse.sources.models import read_saved_models, save_models
+from roadpulse.sources.models import load_models, read_saved_models, save_models
 from roadpulse.sources.storage import exists, store, work_folder, write
 from roadpulse.sources.tables import DataDir, read_register
 
@@ -49,6 +50,25 @@ def batch_forecast_job(
     return forecast
 
 
+def spark_ml_forecast(
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Fit the batch job's 5-minute model with Spark ML, and score each node's latest row with it as loaded again.
+
+    The model is saved in Spark ML's own format as `spark_ml_model`, for tools that read only that. The streaming
+    jobs take it too. Without any training pair nothing is saved and the predictions are null.
+    """
+    path = f"{work_folder(spark, work_dir)}/spark_ml_model"
+    sheets, register = read_sheets(spark, data_dir), read_register(spark, data_dir)
+    training = to_pairs(sheets.feature_rows(register, [1]), [1]).where(~is_held_out(1, "ts", seed))
+    model = None
+    with cached(training.select(*FEATURES, "label")) as pairs:
+        if not pairs.isEmpty():
+            fit_regression(pairs).write().overwrite().save(path)
+            model = load_models(spark, path)[1]
+    return sheets.latest_feature_rows(register).select("node_id", "ts", prediction(model).alias(prediction_name(1)))
+
+
 def forecast_file_from_saved_models(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading and checking the wide tables and the node register."""
+"""Loading, writing and checking the wide tables and the node register."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from roadpulse.functions.clock import slot_of
 from roadpulse.learning.pairs import is_complete
 from roadpulse.operators.blocks import with_row_index
 from roadpulse.operators.profile import profile_nodes
-from roadpulse.operators.sheets import ROW_KEY, Sheets
+from roadpulse.operators.sheets import ROW_KEY, Sheets, to_wide
 from roadpulse.operators.unions import union_all, union_tagged
+from roadpulse.plans.archive import read_slots
 from roadpulse.schemas import ATTRIBUTES, FEATURE_FIELDS, HORIZONS, SIGNALS, label_name
 from roadpulse.sources.storage import store, work_folder
 from roadpulse.sources.tables import DataDir, read_register, read_wide
@@ -32,6 +33,15 @@ def wide_feature_table(spark: SparkSession, data_dir: DataDir, work_dir: str | N
     return store(features.to(declared), f"{work_folder(spark, work_dir)}/wide_features")
 
 
+def archive_to_wide(spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, width: int = 100) -> DataFrame:
+    """Export the archive as wide tables, so that the batch job and the replay can run on it.
+
+    They are the folders `signal_name=speed` and `signal_name=volume` of `wide_export`.
+    """
+    sheets = to_wide(read_slots(spark, data_dir), width)
+    return store(sheets, f"{work_folder(spark, work_dir)}/wide_export", "signal_name")
+
+
 def wide_row_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sheet times that are missing from a wide table, repeated in one, or off the grid. Reads no cell."""
     rows = union_tagged({signal: read_wide(spark, data_dir, signal).select(*ROW_KEY) for signal in SIGNALS}, "signal")

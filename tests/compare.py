@@ -18,7 +18,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if os.path.exists(path):
                 files = f"{path}/**/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def to_arrow(result: DataFrame | pa.Table) -> pa.Table:
