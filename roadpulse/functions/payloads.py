@@ -23,23 +23,23 @@ def is_surely_valid(payload: Column) -> Column:
     return F.coalesce(payload.rlike(_PLAIN_PAYLOAD), F.lit(False))
 
 
-def parse_payload(payload: Column) -> Column:
-    """Parse any payload inside the JSON list `[payload, null]`.
+def parse_payload(payload: str) -> Column:
+    """Parse any text in the named column as the first item of a JSON list, whose second item holds the text's hash.
 
-    On its own, `from_json` ignores what follows an object and cannot tell `{}` from noise. Inside the list,
-    exactly one complete object gives a struct and then a null.
+    On its own, `from_json` ignores what follows an object and cannot tell `{}` from noise. In the list, only
+    exactly one complete object gives a struct that is followed by the hash.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
+    wrapped = F.expr(f"""'[' || {payload} || ',{{"value":' || hash({payload}) || '}}]'""")
     return F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
 
 
-def payload_fields(parsed: str) -> Column:
-    """A struct of `is_object` and the three fields, from the named result of `parse_payload`. Unusable ones are null.
+def payload_fields(payload: str, parsed: str) -> Column:
+    """A struct of `is_object` and the three fields, from a payload and its `parse_payload`. Unusable ones are null.
 
     `event_ts` must be a real ISO date and time, in UTC unless it names an offset. `node_id` is the first run
     of ASCII digits, if that fits 64 bits. `reading` must be a finite number without quotes.
     """
-    body = f"if(size({parsed}) = 2 and get({parsed}, 1) is null, get({parsed}, 0), null)"
+    body = f"if(get({parsed}, 1).value = hash({payload}), get({parsed}, 0), null)"
     time = f"{body}.timestamp"
     return F.expr(
         rf"""struct(

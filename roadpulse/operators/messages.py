@@ -28,9 +28,9 @@ def decode(topics: Topics) -> DataFrame:
     The three payload fields are decoded independently and are null if unusable. `status` is 'ok', or names
     the first fault: 'bad_json', 'bad_timestamp', 'bad_node' or 'bad_value'. No payload raises an error.
     """
-    messages = union_tagged(topics, "topic").withColumn("parsed", parse_payload(F.col("payload")))
+    messages = union_tagged(topics, "topic").withColumn("parsed", parse_payload("payload"))
     # The fields come out of a generator. Out of a projection, every later filter would parse the payload again.
-    typed = messages.select("*", F.inline_outer(F.array(payload_fields("parsed"))))
+    typed = messages.select("*", F.inline_outer(F.array(payload_fields("payload", "parsed"))))
     status = F.expr(
         """case when not is_object then 'bad_json'
                 when event_ts is null then 'bad_timestamp'
