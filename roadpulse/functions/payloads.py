@@ -18,22 +18,38 @@ _PLAIN_PAYLOAD = (
 )
 
 
-def is_surely_valid(payload: Column) -> Column:
-    """Whether a payload is valid and in the usual spelling. Nearly all are, and this costs a third of a parse."""
-    return F.coalesce(payload.rlike(_PLAIN_PAYLOAD), F.lit(False))
+def is_plain(payload: str) -> Column:
+    """Whether the named column holds a valid payload in the usual spelling, whose fields can be cut out by position.
+
+    Nearly all do, and checking and cutting them costs a third of what parsing does.
+    """
+    return F.expr(f"coalesce({payload} rlike r'{_PLAIN_PAYLOAD}', false)")
+
+
+def plain_fields(payload: str) -> Column:
+    """The result of `parsed_fields` for a payload that `is_plain`."""
+    return F.expr(
+        f"""struct(
+            true as is_object,
+            try_cast(substring_index(substring_index({payload}, '"', 4), '"', -1) || 'Z' as timestamp_ltz) as event_ts,
+            try_cast(substring_index(substring_index({payload}, '_', -1), '"', 1) as bigint) as node_id,
+            try_cast(substring_index(substring_index({payload}, ':', -1), '}}', 1) as double) as reading
+        )"""
+    )
 
 
 def parse_payload(payload: str) -> Column:
     """Parse any text in the named column as the first item of a JSON list, whose second item holds the text's hash.
 
     On its own, `from_json` ignores what follows an object and cannot tell `{}` from noise. In the list, only
-    exactly one complete object gives a struct that is followed by the hash.
+    exactly one complete object gives a struct that is followed by the hash. The result is never null.
     """
     wrapped = F.expr(f"""'[' || {payload} || ',{{"value":' || hash({payload}) || '}}]'""")
-    return F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    return F.coalesce(parsed, F.array())
 
 
-def payload_fields(payload: str, parsed: str) -> Column:
+def parsed_fields(payload: str, parsed: str) -> Column:
     """A struct of `is_object` and the three fields, from a payload and its `parse_payload`. Unusable ones are null.
 
     `event_ts` must be a real ISO date and time, in UTC unless it names an offset. `node_id` is the first run

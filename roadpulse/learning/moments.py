@@ -111,11 +111,7 @@ def moments_by_part(
     return _gather(labelled.where(is_complete()).select(*FEATURES, *map(label_name, horizons), *parts), horizons)
 
 
-def pair_moments(
-    labelled: DataFrame, horizons: Sequence[int], use: Callable[[int], Column] | None = None
-) -> dict[int, Moments]:
-    """The moments of each horizon that has pairs, over all of them or over those for which `use(horizon)` holds."""
-    if use:
-        labelled = labelled.withColumns({label_name(h): F.when(use(h), F.col(label_name(h))) for h in horizons})
+def pair_moments(labelled: DataFrame, horizons: Sequence[int]) -> dict[int, Moments]:
+    """The moments of each horizon that has pairs."""
     totals = _gather(labelled.where(is_complete()).selectExpr(*FEATURES, *map(label_name, horizons)), horizons)
     return {horizon: totals[horizon, 0] for horizon in horizons if (horizon, 0) in totals}

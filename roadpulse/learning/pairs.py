@@ -18,9 +18,12 @@ def is_complete() -> Column:
     return F.expr(" and ".join(f"{name} is not null" for name in (*SIGNALS, *LAGS, *ATTRIBUTES)))
 
 
-def is_held_out(horizon: int, time: str, seed: int = SPLIT_SEED) -> Column:
-    """Whether a pair is a test pair. A hash of its identity decides, so order and partitioning do not matter."""
-    return repeatable_draw(F.lit(seed), F.lit(horizon), "node_id", time) < TEST_SHARE
+def is_held_out(time: str, seed: int = SPLIT_SEED) -> Column:
+    """Whether a feature row's pairs are test pairs. All horizons are thus measured on the same rows.
+
+    A hash of node and time decides, so order and partitioning do not matter.
+    """
+    return repeatable_draw(F.lit(seed), "node_id", time) < TEST_SHARE
 
 
 def to_pairs(labelled: DataFrame, horizons: Sequence[int], **per_horizon: Callable[[int], Column]) -> DataFrame:

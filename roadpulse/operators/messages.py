@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import micros, micros_between, slot_of, time_then_id
-from roadpulse.functions.payloads import is_surely_valid, parse_payload, payload_fields
+from roadpulse.functions.payloads import is_plain, parse_payload, parsed_fields, plain_fields
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import SIGNALS
@@ -28,9 +28,10 @@ def decode(topics: Topics) -> DataFrame:
     The three payload fields are decoded independently and are null if unusable. `status` is 'ok', or names
     the first fault: 'bad_json', 'bad_timestamp', 'bad_node' or 'bad_value'. No payload raises an error.
     """
-    messages = union_tagged(topics, "topic").withColumn("parsed", parse_payload("payload"))
-    # The fields come out of a generator. Out of a projection, every later filter would parse the payload again.
-    typed = messages.select("*", F.inline_outer(F.array(payload_fields("payload", "parsed"))))
+    messages = union_tagged(topics, "topic").withColumn("parsed", F.when(~is_plain("payload"), parse_payload("payload")))
+    fields = F.when(F.isnull("parsed"), plain_fields("payload")).otherwise(parsed_fields("payload", "parsed"))
+    # The fields come out of a generator. Out of a projection, every later filter would compute them again.
+    typed = messages.withColumn("fields", fields).selectExpr("*", "inline_outer(array(fields))")
     status = F.expr(
         """case when not is_object then 'bad_json'
                 when event_ts is null then 'bad_timestamp'
@@ -38,7 +39,7 @@ def decode(topics: Topics) -> DataFrame:
                 when reading is null then 'bad_value'
                 else 'ok' end"""
     )
-    return typed.withColumns({"slot_ts": slot_of("event_ts"), "status": status}).drop("parsed", "is_object")
+    return typed.withColumns({"slot_ts": slot_of("event_ts"), "status": status}).drop("parsed", "fields", "is_object")
 
 
 def is_valid() -> Column:
@@ -67,11 +68,10 @@ def flag_untimely(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
 
 
 def unusable_messages(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
-    """The `rejected` messages of the topics. Without a limit on lateness, only doubtful ones are decoded."""
+    """The `rejected` messages of the topics. Without a limit on lateness, the plain ones need not be decoded."""
     if max_lateness is not None:
         return rejected(flag_untimely(decode(topics), max_lateness))
-    is_doubtful = ~is_surely_valid(F.col("payload"))
-    return rejected(decode({name: messages.where(is_doubtful) for name, messages in topics.items()}))
+    return rejected(decode({name: messages.where(~is_plain("payload")) for name, messages in topics.items()}))
 
 
 def with_arrival_order(messages: DataFrame) -> DataFrame:

@@ -37,14 +37,14 @@ def node_columns(wide: DataFrame) -> dict[str, int]:
 
 
 def pack_cells(wide: DataFrame, columns: Mapping[str, int]) -> DataFrame:
-    """The `row_positions` with the array `cells`, in the order of `columns`."""
-    return wide.selectExpr(*_POSITION, f"array({', '.join(columns)}) as cells")
+    """The `row_positions` with the array `cells`, in the order of `columns` and with non-finite ones as null."""
+    return wide.selectExpr(*_POSITION, f"array({', '.join(map(finite_sql, columns))}) as cells")
 
 
 def unpack_cells(packed: DataFrame, columns: Mapping[str, int], *carried: str) -> DataFrame:
-    """One row per cell, with its `node_id` and its `reading`, which is null if the cell is not finite."""
+    """One row per cell, with its `node_id` and its `reading`."""
     cells = packed.selectExpr("first_node", *carried, "posexplode(cells) as (cell, reading)")
-    return cells.select(_node_of_cell(columns), *carried, F.expr(f"{finite_sql('reading')} as reading"))
+    return cells.select(_node_of_cell(columns), *carried, "reading")
 
 
 def row_positions(wide: DataFrame) -> DataFrame:
@@ -52,17 +52,6 @@ def row_positions(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(*_POSITION)
 
 
-def to_wide(slots: DataFrame, width: int) -> DataFrame:
-    """Slot series as sheets of `width` nodes: for each `signal_name`, a row per sheet and slot that has a reading."""
-    cells = slots.selectExpr(
-        f"node_id - pmod(node_id, {width}) as first_node", "slot_ts as ts", f"pmod(node_id, {width}) as cell", *SIGNALS
-    )
-    rows = cells.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("cell", *SIGNALS)).alias("entries"))
-    signals = ", ".join(f"'{signal}', map_from_arrays(entries.cell, entries.{signal})" for signal in SIGNALS)
-    stacked = rows.selectExpr(*ROW_KEY, f"stack({len(SIGNALS)}, {signals}) as (signal_name, cells)")
-    return stacked.selectExpr("signal_name", *ROW_KEY, *(f"cells[{cell}] as node_{cell}" for cell in range(width)))
-
-
 def _node_of_cell(columns: Mapping[str, int]) -> Column:
     return F.expr(f"bigint(first_node) + array({', '.join(map(str, columns.values()))})[cell] as node_id")
 
@@ -143,14 +132,13 @@ def _with_neighbours(rows: DataFrame, partition: str, horizons: Sequence[int]) -
 
 
 def _listed_cells(rows: DataFrame, nodes: DataFrame, carried: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    """A row for each listed node of each row, with its attributes and its cell of each of `arrays`, if finite.
+    """A row for each listed node of each row, with its attributes and its cell of each of `arrays`.
 
     Spark takes arrays for small whatever their length, so it must not be left to choose a broadcast.
     """
     joined = rows.join(nodes.hint("merge"), [name for name in nodes.columns if name != "node"])
     cells = joined.selectExpr(*carried, f"inline(arrays_zip(node, {', '.join(arrays)}))").where("node.listed")
-    values = (f"{finite_sql(name)} as {name}" for name in arrays)
-    return cells.selectExpr("node.node_id", *carried, *values, *(f"node.{name}" for name in ATTRIBUTES))
+    return cells.selectExpr("node.node_id", *carried, *arrays, *(f"node.{name}" for name in ATTRIBUTES))
 
 
 def _cell_features(warm: DataFrame, nodes: DataFrame, horizons: Sequence[int]) -> DataFrame:

@@ -30,16 +30,15 @@ def ridge_holdout_metrics(
 ) -> DataFrame:
     """Fit the models of the batch job and measure them on the fifth of the pairs that it holds out."""
     labelled = read_sheets(spark, data_dir).feature_rows(read_register(spark, data_dir), HORIZONS)
-    training = pair_moments(labelled, HORIZONS, lambda h: ~is_held_out(h, "ts", seed))
+    training = pair_moments(labelled.where(~is_held_out("ts", seed)), HORIZONS)
     models = {horizon: fit_ridge(moments) for horizon, moments in training.items()}
     pairs = to_pairs(
-        labelled,
+        labelled.where(is_held_out("ts", seed)),
         HORIZONS,
-        is_test=lambda h: is_held_out(h, "ts", seed),
         forecast=lambda h: prediction(models.get(h)),
         n_train=lambda h: F.lit(training[h].count if h in training else 0).cast("bigint"),
     )
-    tested = pairs.where("is_test").withColumn("error", F.expr("forecast - label"))
+    tested = pairs.withColumn("error", F.expr("forecast - label"))
     measured = tested.groupBy("horizon", "n_train").agg(F.count("*").alias("n_test"), *metrics("rmse", "mae", "r2"))
     report = measured.selectExpr("horizon", "n_train + n_test as n_pairs", "n_test", "rmse", "mae", "r2")
     return report.where(F.col("n_pairs") >= min_pairs)

@@ -41,7 +41,7 @@ def batch_forecast_job(
     """
     work_dir = work_folder(spark, work_dir)
     sheets, register = read_sheets(spark, data_dir), read_register(spark, data_dir)
-    training = pair_moments(sheets.feature_rows(register, HORIZONS), HORIZONS, lambda h: ~is_held_out(h, "ts", seed))
+    training = pair_moments(sheets.feature_rows(register, HORIZONS).where(~is_held_out("ts", seed)), HORIZONS)
     models = {horizon: fit_ridge(moments) for horizon, moments in training.items()}
     save_models(spark, models, model_path or f"{work_dir}/models")
     latest = sheets.latest_feature_rows(register)
@@ -60,7 +60,7 @@ def spark_ml_forecast(
     """
     path = f"{work_folder(spark, work_dir)}/spark_ml_model"
     sheets, register = read_sheets(spark, data_dir), read_register(spark, data_dir)
-    training = to_pairs(sheets.feature_rows(register, [1]), [1]).where(~is_held_out(1, "ts", seed))
+    training = to_pairs(sheets.feature_rows(register, [1]), [1]).where(~is_held_out("ts", seed))
     model = None
     with cached(training.select(*FEATURES, "label")) as pairs:
         if not pairs.isEmpty():

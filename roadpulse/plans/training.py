@@ -26,8 +26,8 @@ def horizon_training_sets(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Store every horizon's pairs in `training_sets`, in folders by `horizon` and `is_test` (a repeatable fifth)."""
-    pairs = to_pairs(labelled_features(spark, data_dir), HORIZONS, is_test=lambda h: is_held_out(h, "slot_ts", seed))
-    rows = pairs.select("horizon", *SLOT_KEY, *FEATURES, "label", "is_test")
+    pairs = to_pairs(labelled_features(spark, data_dir), HORIZONS)
+    rows = pairs.select("horizon", *SLOT_KEY, *FEATURES, "label", is_held_out("slot_ts", seed).alias("is_test"))
     return store(rows, f"{work_folder(spark, work_dir)}/training_sets", "horizon", "is_test")
 
 

@@ -50,15 +50,3 @@ UNION ALL SELECT 'warm', count(*) FROM features
 UNION ALL SELECT 'complete', count(*) FROM features WHERE {steps.IS_COMPLETE}
 UNION ALL SELECT 'pairs_' || h, (SELECT count(*) FROM pairs WHERE horizon = h) FROM range(1, 7) horizons(h)
 """
-
-ARCHIVE_AS_WIDE_TABLES = f"""
-WITH {steps.SLOTS},
-cells AS (
-    SELECT unnest(['speed', 'volume']) AS signal_name, unnest([speed, volume]) AS reading, node_id, ts,
-           (node_id % 100 + 100) % 100 AS cell
-    FROM slots
-)
-SELECT signal_name, node_id - cell AS first_node, ts,
-       {", ".join(f"max(reading) FILTER (cell = {cell}) AS node_{cell}" for cell in range(100))}
-FROM cells GROUP BY ALL
-"""

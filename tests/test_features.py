@@ -78,12 +78,3 @@ def test_a_single_sheet_and_a_register_without_ids(spark, tmp_path):
     )
     rows = to_pandas(wide.wide_to_long(spark, data), "node_id")
     assert rows[["speed", "volume", "length"]].T.to_dict("list") == {1: [41, 1, 11], 4: [44, 4, 14]}
-
-
-def test_an_exported_archive_loads_as_wide_tables(spark, dirty_data, work):
-    wide.archive_to_wide(spark, dirty_data, work, width=4)
-    tables = {f"{signal}_wide": f"{work}/wide_export/signal_name={signal}" for signal in ("speed", "volume")}
-    loaded = wide.wide_to_long(spark, {**tables, "road_nodes": f"{dirty_data}/road_nodes.parquet"})
-    slots = archive.read_slots(spark, dirty_data).withColumnRenamed("slot_ts", "ts").where("node_id != 5")
-    is_measured = "speed is not null or volume is not null"
-    assert_same_rows(loaded.select(*slots.columns).where(is_measured), slots.where(is_measured))

@@ -30,7 +30,7 @@ def splits(spark, dirty_data) -> dict[int, tuple[pd.DataFrame, pd.DataFrame]]:
     by_horizon = {}
     for horizon, rows in all_pairs(dirty_data, steps.WIDE_FEATURES).groupby("horizon"):
         keys = spark.createDataFrame(rows.assign(ts=rows.ts.dt.tz_localize("UTC"))[["node_id", "ts"]])
-        held_out = np.array([row[0] for row in keys.select(is_held_out(horizon, "ts")).collect()])
+        held_out = np.array([row[0] for row in keys.select(is_held_out("ts")).collect()])
         by_horizon[horizon] = rows[~held_out], rows[held_out]
     return by_horizon
 

@@ -46,7 +46,6 @@ SQL = {
     wide.wide_node_profile: wide_sql.WIDE_NODE_PROFILE,
     wide.node_row_index: wide_sql.NODE_ROW_INDEX,
     wide.training_row_funnel: wide_sql.TRAINING_ROW_FUNNEL,
-    wide.archive_to_wide: wide_sql.ARCHIVE_AS_WIDE_TABLES,
     replay.replay_capped: replay_sql.FIRST_REPLAYED_MESSAGES,
     archive.slot_series: archive_sql.SLOT_SERIES,
     archive.enrich_readings: archive_sql.ENRICHED_READINGS,

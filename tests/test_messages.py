@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.functions.payloads import is_surely_valid
+from roadpulse.functions.payloads import is_plain
 from roadpulse.operators.messages import decode, unusable_messages
 from roadpulse.sources.local import local_table
 from roadpulse.sources.topics import from_kafka_records, to_kafka_records
@@ -106,10 +106,20 @@ def test_exactly_the_invalid_messages_are_set_aside(spark):
 def test_the_quick_check_never_passes_an_impossible_date(spark):
     dates = product((1582, 1900, 2024, 2025), range(14), range(33))
     payloads = [text(timestamp=f'"{year}-{month:02d}-{day:02d}T23:59:59"') for year, month, day in dates]
-    passed = decode(as_topic(spark, payloads)).where(is_surely_valid(F.col("payload")))
+    passed = decode(as_topic(spark, payloads)).where(is_plain("payload"))
     assert dict(passed.groupBy("status").count().collect()) == {"ok": 4 * 365}
 
 
+def test_plain_payloads_decode_as_the_parser_would_decode_them(spark):
+    times = ('"1000-01-01T00:00:00"', '"1969-12-31T23:59:59.9"', '"9999-12-31T23:59:59.000001"')
+    values = ("0", "-0.5", "0.30000000000000004", "9" * 21, f"{'9' * 21}.{'9' * 20}")
+    plain = [text(*fields) for fields in product(times, ('"node_007"', f'"node_{"9" * 18}"'), values)]
+    plain += [payload.replace(" ", "") for payload in plain]
+    quick, parsed = (decode(as_topic(spark, [padding + payload for payload in plain])) for padding in ("", " "))
+    assert quick.where(is_plain("payload")).count() == parsed.where(~is_plain("payload")).count() == len(plain)
+    assert to_arrow(quick.drop("payload")).equals(to_arrow(parsed.drop("payload")))
+
+
 def test_broker_records_decode_like_recorded_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     rows = [(None, text().encode(), 0, 5, NOON), (b"node_17", b"\xff\xfe", 1, 5, NOON), (None, None, 0, 6, NOON)]
