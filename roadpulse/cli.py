@@ -35,7 +35,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--limit", type=int, help="replay: send at most this many messages per topic")
 
     stream = parser.add_argument_group("streaming")
-    stream.add_argument("--follow", action="store_true", help="treat the message folders as live topics and keep running")
+    stream.add_argument("--follow", action="store_true", help="follow the message folders as live topics")
     stream.add_argument("--console", action="store_true", help="print forecasts instead of publishing them")
     stream.add_argument("--score-repeats", action="store_true", help="also forecast from repeated messages")
     stream.add_argument(

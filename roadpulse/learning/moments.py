@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from roadpulse.learning.pairs import is_complete
 from roadpulse.schemas import FEATURES, label_name

@@ -84,7 +84,8 @@ def affected_feature_rows(slots: DataFrame, changed: DataFrame, register: DataFr
     )
     series = node_series()
     sees_change = F.max("is_changed").over(series.rowsBetween(-HISTORY_ROWS, 0))
-    return complete_features(with_history(marked, series).withColumn("affected", sees_change).where("affected"), register)
+    affected = with_history(marked, series).withColumn("is_affected", sees_change).where("is_affected")
+    return complete_features(affected, register)
 
 
 def with_clock_history(slots: DataFrame) -> DataFrame:

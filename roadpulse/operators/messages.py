@@ -28,8 +28,9 @@ def decode(topics: Topics) -> DataFrame:
     The three payload fields are decoded independently and are null if unusable. `status` is 'ok', or names
     the first fault: 'bad_json', 'bad_timestamp', 'bad_node' or 'bad_value'. No payload raises an error.
     """
-    messages = union_tagged(topics, "topic").withColumn("parsed", F.when(~is_plain("payload"), parse_payload("payload")))
+    parsed = F.when(~is_plain("payload"), parse_payload("payload"))
     fields = F.when(F.isnull("parsed"), plain_fields("payload")).otherwise(parsed_fields("payload", "parsed"))
+    messages = union_tagged(topics, "topic").withColumn("parsed", parsed)
     # The fields come out of a generator. Out of a projection, every later filter would compute them again.
     typed = messages.withColumn("fields", fields).selectExpr("*", "inline_outer(array(fields))")
     status = F.expr(

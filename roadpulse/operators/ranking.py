@@ -1,4 +1,4 @@
-"""The first rows of each group."""
+"""The first rows of each group, and the newest time of a table."""
 
 from collections.abc import Sequence
 
@@ -18,3 +18,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 def newest_rows(rows: DataFrame, keys: Sequence[str], time: str, n: int = 1) -> DataFrame:
     """The `n` rows of each group with the greatest `time`."""
     return top_rows(rows, keys, [F.desc(time)], n).drop("rank_no")
+
+
+def newest_time(rows: DataFrame, time: str) -> Column:
+    """The greatest `time`, computed now, as a constant; null if there are no rows."""
+    (instant,) = rows.agg(F.unix_micros(F.max(time))).first()
+    return F.timestamp_micros(F.lit(instant).cast("bigint"))

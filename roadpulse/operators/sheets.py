@@ -9,13 +9,15 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import calendar, micros
 from roadpulse.functions.history import history_features
 from roadpulse.functions.numbers import finite_sql
 from roadpulse.operators.blocks import SeriesCuts
+from roadpulse.operators.enrich import enrich
+from roadpulse.operators.features import with_history
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import ATTRIBUTES, CALENDAR, FEATURES, HISTORY_ROWS, SIGNALS, SLOT, label_name
@@ -101,13 +103,19 @@ class Sheets:
         """`node_id`, `ts`, the features and a label for each of `horizons`. Long sheets are cut into blocks."""
         labelled_rows = [self._cuts.position(instant=f"instant - {micros(h * SLOT)}") for h in horizons]
         blocks = by_block(self._cuts.spread(self.rows, labelled_rows))
-        warm = _with_neighbours(blocks, "first_node, block", horizons).where("not is_copy")
-        return _cell_features(warm, self.nodes(register, self._cuts), horizons)
+        warm = _with_neighbours(blocks, horizons).where("not is_copy").withColumns(calendar("ts"))
+        labels = [label_name(horizon) for horizon in horizons]
+        arrays = [*SIGNALS, *_EARLIER, *labels]
+        cells = _listed_cells(warm, self.nodes(register, self._cuts), ["ts", *CALENDAR], arrays)
+        return cells.withColumns(history_features(_EARLIER)).selectExpr("node_id", "ts", *FEATURES, *labels)
 
     def latest_feature_rows(self, register: DataFrame) -> DataFrame:
-        """Each node's newest feature row, from the last 13 rows of its sheet."""
+        """Each node's newest feature row. Only the last 13 rows of each sheet are taken apart."""
         recent = newest_rows(self.rows, ["first_node"], "ts", HISTORY_ROWS + 1)
-        return _cell_features(_with_neighbours(recent, "first_node", ()), self.nodes(register), ())
+        cells = recent.selectExpr(*ROW_KEY, f"posexplode(arrays_zip({', '.join(SIGNALS)})) as (cell, measures)")
+        series = cells.select(*ROW_KEY, _node_of_cell(self.columns), "measures.*")
+        latest = with_history(series, Window.partitionBy("node_id", "first_node").orderBy("ts")).where("is_warm")
+        return enrich(latest, register, "ts").select("node_id", "ts", *FEATURES)
 
     @cached_property
     def _cuts(self) -> SeriesCuts:
@@ -119,9 +127,9 @@ def by_block(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), "first_node", "block")
 
 
-def _with_neighbours(rows: DataFrame, partition: str, horizons: Sequence[int]) -> DataFrame:
+def _with_neighbours(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """The rows that have 12 before them, with the speeds of those and of the rows exactly h slots later."""
-    series = f"partition by {partition} order by instant"
+    series = "partition by first_node, block order by instant"
     earlier = [f"lag(speed, {rows_back}) over ({series}) as {name}" for rows_back, name in enumerate(_EARLIER, 1)]
     later = []
     for horizon in horizons:
@@ -136,12 +144,6 @@ def _listed_cells(rows: DataFrame, nodes: DataFrame, carried: Sequence[str], arr
 
     Spark takes arrays for small whatever their length, so it must not be left to choose a broadcast.
     """
-    joined = rows.join(nodes.hint("merge"), [name for name in nodes.columns if name != "node"])
+    joined = rows.join(nodes.hint("merge"), ["first_node", "block"])
     cells = joined.selectExpr(*carried, f"inline(arrays_zip(node, {', '.join(arrays)}))").where("node.listed")
     return cells.selectExpr("node.node_id", *carried, *arrays, *(f"node.{name}" for name in ATTRIBUTES))
-
-
-def _cell_features(warm: DataFrame, nodes: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    labels = [label_name(horizon) for horizon in horizons]
-    cells = _listed_cells(warm.withColumns(calendar("ts")), nodes, ["ts", *CALENDAR], [*SIGNALS, *_EARLIER, *labels])
-    return cells.withColumns(history_features(_EARLIER)).selectExpr("node_id", "ts", *FEATURES, *labels)

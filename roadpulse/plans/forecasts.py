@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import calendar, shift
 from roadpulse.functions.history import history_features
-from roadpulse.learning.linear import LinearModel, fit_ridge, five_minute_forecast, prediction, predictions
+from roadpulse.learning.linear import fit_ridge, five_minute_forecast, prediction, predictions
 from roadpulse.learning.moments import pair_moments
 from roadpulse.learning.pairs import SPLIT_SEED, is_complete, is_held_out, to_pairs
 from roadpulse.learning.spark_ml import fit_regression

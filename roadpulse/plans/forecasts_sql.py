@@ -29,13 +29,15 @@ RECURSIVE_FORECAST = f"""
 WITH RECURSIVE {steps.ARCHIVE_FEATURES}, {steps.LATEST},
 rolled AS (
     SELECT node_id, 0 AS step, ts, volume, {steps.ATTRIBUTE_LIST}, speeds
-    FROM latest JOIN (SELECT node_id, list(speed ORDER BY ts DESC)[:13] AS speeds FROM slots GROUP BY ALL) USING (node_id)
+    FROM latest
+    JOIN (SELECT node_id, list(speed ORDER BY ts DESC)[:13] AS speeds FROM slots GROUP BY ALL) USING (node_id)
     UNION ALL
     SELECT node_id, step + 1, ts + INTERVAL 5 MINUTE, volume, {steps.ATTRIBUTE_LIST},
            list_prepend({steps.prediction(1)}, speeds)
     FROM (
         SELECT *, speeds[1] AS speed, speeds[2] AS lag1_speed, speeds[7] AS lag6_speed,
-               list_avg(speeds[2:13]) AS rolling_mean_1h_speed, hour(ts) AS hour_of_day, dayofweek(ts) + 1 AS day_of_week
+               list_avg(speeds[2:13]) AS rolling_mean_1h_speed,
+               hour(ts) AS hour_of_day, dayofweek(ts) + 1 AS day_of_week
         FROM rolled WHERE step < 6
     )
 )

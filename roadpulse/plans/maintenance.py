@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY
 from roadpulse.operators.features import affected_feature_rows, feature_rows
-from roadpulse.operators.messages import Topics, decode, events_of, first_per_slot, is_valid, rejected
+from roadpulse.operators.messages import Topics, recorded_events, unusable_messages
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.operators.slots import SLOT_KEY, is_placed, last_per_slot, to_slots, with_slot
 from roadpulse.plans.archive import read_slots
 from roadpulse.schemas import FEATURE_FIELDS, FEATURES, HISTORY_ROWS, SIGNALS
-from roadpulse.sources.storage import scratch_folder, store, work_folder
+from roadpulse.session import cached
+from roadpulse.sources.storage import scratch_folder, store, work_folder, write
 from roadpulse.sources.stored_table import StoredTable
 from roadpulse.sources.tables import DataDir, read_messages, read_readings, read_register
 
@@ -55,7 +56,7 @@ def merge_load(slots: StoredTable, readings: DataFrame, load_no: int) -> None:
             last_load=F.max_by("last_load", F.struct("received_at", "reading_id", -F.col("last_load"))),
         )
 
-    store(readings.where(~is_placed()), f"{slots.path}/unplaced/load={load_no}")
+    write(readings.where(~is_placed()), f"{slots.path}/unplaced/load={load_no}")
     slots.merge(with_slot(readings).withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)}), keep_last)
 
 
@@ -118,15 +119,20 @@ def feature_day_backfill(
 ) -> DataFrame:
     """Recompute one UTC day of the stored feature table and return it. All other days stay as they are.
 
-    Of the time before that day only each node's last 12 slots are kept, however old they are.
+    Most nodes find their history in the day before. Only for the others are older readings used, however old.
+    Those nodes are stored first: Spark then knows their size, and while they are few it filters at the scan.
     """
     start = datetime.combine(day, time(), UTC)
-    readings = read_readings(spark, data_dir)
-    lead_in = newest_rows(to_slots(readings.where(F.col("ts") < start)), ["node_id"], "slot_ts", HISTORY_ROWS)
-    of_day = to_slots(readings.where((F.col("ts") >= start) & (F.col("ts") < start + DAY)))
-    rows = feature_rows(lead_in.unionByName(of_day), read_register(spark, data_dir))
+    readings, is_earlier = read_readings(spark, data_dir), F.col("slot_ts") < start
     features = feature_table(spark, work_folder(spark, work_dir))
-    features.replace_day(day, rows.withColumn("first_load", F.lit(None).cast("int")))
+    two_days = readings.where((F.col("ts") >= start - DAY) & (F.col("ts") < start + DAY))
+    with cached(to_slots(two_days)) as recent, scratch_folder(spark) as scratch:
+        nodes = recent.groupBy("node_id").agg(F.count_if(is_earlier).alias("n_earlier"))
+        short = store(nodes.where(F.col("n_earlier") < HISTORY_ROWS), scratch)
+        older = to_slots(readings.where(F.col("ts") < start - DAY).join(short, "node_id", "left_semi"))
+        slots = recent.unionByName(newest_rows(older, ["node_id"], "slot_ts", HISTORY_ROWS))
+        rows = feature_rows(slots, read_register(spark, data_dir)).where(~is_earlier)
+        features.replace_day(day, rows.withColumn("first_load", F.lit(None).cast("int")))
     return features.read_day(day).drop("first_load")
 
 
@@ -141,11 +147,9 @@ def merge_messages(archive: StoredTable, topics: Topics) -> None:
         measures = (f"coalesce(stored.{signal}, event.{signal}) as {signal}" for signal in SIGNALS)
         return merged.selectExpr(*SLOT_KEY, *measures, origin)
 
-    decoded = decode(topics).withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("msg_key", "event_ts")
+    write(unusable_messages(topics), f"{archive.path}/rejected")
     with scratch_folder(archive.spark) as scratch:
-        decoded = store(decoded, scratch)
-        store(rejected(decoded), f"{archive.path}/rejected")
-        archive.merge(decoded.where(is_valid()), lambda stored, valid: fill(stored, events_of(first_per_slot(valid))))
+        archive.merge(store(recorded_events(topics), scratch), fill)
 
 
 def merge_topics_into_archive(spark: SparkSession, data_dir: DataDir, work_dir: str | None = None) -> DataFrame:

@@ -58,7 +58,8 @@ def lasso_feature_selection(spark: SparkSession, data_dir: DataDir, penalty: flo
     for horizon, moments in pair_moments(labelled_features(spark, data_dir), HORIZONS).items():
         model = fit_lasso(moments, penalty)
         n_selected = sum(weight != 0 for weight in model.weights.values())
-        rows.append((horizon, moments.count, *coefficients(model), lasso_objective(model, moments, penalty), n_selected))
+        objective = lasso_objective(model, moments, penalty)
+        rows.append((horizon, moments.count, *coefficients(model), objective, n_selected))
     schema = f"horizon int, n_pairs bigint, {COEFFICIENT_FIELDS}, objective double, n_selected int"
     return local_table(spark, rows, schema)
 

@@ -1,6 +1,7 @@
 """Topics of keyed messages, on a Kafka broker or in a folder of Parquet files. Both read as `TOPIC_SCHEMA`."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +42,14 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. It needs Spark's Kafka connector, `spark-sql-kafka-0-10`, on the class path."""
+    """A topic on a broker. It needs Spark's Kafka connector, `spark-sql-kafka-0-10`, on the class path.
+
+    `options` go to the connector, for example those that a secured broker needs.
+    """
 
     bootstrap_servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._subscribe(spark, "earliest")
@@ -55,12 +60,16 @@ class KafkaTopic:
 
     def write(self, messages: DataFrame, name: str) -> None:
         """Send messages, at least once: a broker cannot replace those of an earlier attempt."""
-        writer = to_kafka_records(messages).write.format("kafka").option("topic", self.name)
-        writer.option("kafka.bootstrap.servers", self.bootstrap_servers).save()
+        to_kafka_records(messages).write.format("kafka").options(**self._options(topic=self.name)).save()
 
     def _subscribe(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
-        return from_kafka_records(reader.options(subscribe=self.name, startingOffsets=starting_offsets).load())
+        """`minPartitions` splits shards by offset, so neither their number nor a busy one limits the decoding."""
+        tasks = str(spark.sparkContext.defaultParallelism)
+        options = self._options(subscribe=self.name, startingOffsets=starting_offsets, minPartitions=tasks)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+    def _options(self, **own: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **own, **self.options}
 
 
 class Console:

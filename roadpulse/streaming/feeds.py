@@ -3,13 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.clock import DAY, micros, shift
+from roadpulse.functions.clock import interval, micros, shift
+from roadpulse.operators.ranking import newest_time
 from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import SIGNALS
 from roadpulse.session import temporary_settings
@@ -33,6 +34,7 @@ DELIVERY_BYTES_PER_CORE = 256 * 2**20
 BYTES_PER_STATE_PARTITION = 64 * 2**20
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
+_LONG_AFTER = timedelta(days=36_500)
 
 
 def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str]) -> None:
@@ -74,7 +76,7 @@ class Playback:
     The queries are stopped while files are added, so no micro-batch sees one topic ahead of the other. A
     recording that needs no cut is read where it lies.
 
-    With `flush`, an empty message follows a day after the last. It moves the watermark as later traffic would,
+    With `flush`, an empty message follows long after the last. It moves the watermark as later traffic would,
     which releases whatever the queries still hold back.
     """
 
@@ -123,9 +125,9 @@ class Playback:
             self._send_heartbeat()
         self._process(writers, is_last=True)
 
-    def last_arrival(self) -> int | None:
-        """When the recording ends, in epoch microseconds; None if it is empty."""
-        return self._messages().agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+    def end(self) -> Column:
+        """When the last message of the recording arrived."""
+        return newest_time(self._messages(), "arrived_at")
 
     def _messages(self) -> DataFrame:
         return union_tagged({name: topic.read(self._spark) for name, topic in self._recording.items()}, "topic")
@@ -153,7 +155,7 @@ class Playback:
 
     def _send_heartbeat(self) -> None:
         if not storage.exists(self._spark, f"{self._heartbeat.path}/end/_SUCCESS"):
-            after_end = self._messages().agg(shift(F.max("arrived_at"), DAY).alias("arrived_at"))
+            after_end = self._messages().agg(shift(F.max("arrived_at"), _LONG_AFTER).alias("arrived_at"))
             self._heartbeat.write(after_end.dropna(), "end")
 
     def _process(self, writers: Sequence[DataStreamWriter], is_last: bool) -> None:
@@ -170,11 +172,13 @@ class Live:
     """Topics that others write to. The first start skips their backlog unless `from_latest` is off.
 
     A job runs until it is stopped or, with `until_caught_up`, until it has read what was there at its start.
+    Micro-batches follow each other at once unless `every` spaces them, which makes them larger and cheaper.
     """
 
     topics: Mapping[str, Topic]
     from_latest: bool = True
     until_caught_up: bool = False
+    every: timedelta = timedelta(0)
 
     def open(
         self, spark: SparkSession, data_dir: DataDir, folder: str, names: Sequence[str] = SIGNALS, flush: bool = False
@@ -196,18 +200,21 @@ class Subscription:
         return _subscribe(self.spark, topics, self.folder, from_latest or self.feed.from_latest)
 
     def run(self, *writers: DataStreamWriter) -> None:
-        if self.feed.until_caught_up:
-            writers = [writer.trigger(availableNow=True) for writer in writers]
-        run_queries(self.spark, writers, {})
+        trigger = {"availableNow": True} if self.feed.until_caught_up else {"processingTime": interval(self.feed.every)}
+        run_queries(self.spark, [writer.trigger(**trigger) for writer in writers], {})
 
-    def last_arrival(self) -> None:
-        """A live feed has no end."""
+    def end(self) -> Column:
+        """Null, since a live feed has no end."""
+        return F.lit(None).cast("timestamp")
 
 
 Feed = Recorded | Live
+Source = Playback | Subscription
 
 
-def _subscribe(spark: SparkSession, topics: Mapping[str, Topic], folder: str, from_latest: bool) -> dict[str, DataFrame]:
+def _subscribe(
+    spark: SparkSession, topics: Mapping[str, Topic], folder: str, from_latest: bool
+) -> dict[str, DataFrame]:
     if from_latest:
         return {name: topic.read_stream_from_latest(spark, f"{folder}/start/{name}") for name, topic in topics.items()}
     return {name: topic.read_stream(spark) for name, topic in topics.items()}

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse.functions.clock import micros, micros_between
 from roadpulse.operators.features import node_series, with_history, with_labels
-from roadpulse.operators.ranking import top_rows
+from roadpulse.operators.ranking import newest_time, top_rows
 from roadpulse.schemas import HISTORY_ROWS, label_name
 from roadpulse.session import cached
 from roadpulse.streaming.sinks import BatchHandler, CarriedTable, each_batch, last_committed_batch
@@ -141,9 +141,8 @@ class SlotOrderInRuns(Histories):
     def keep(self, placed: DataFrame) -> DataFrame:
         """Forget the nodes that lag the newest slot by `max_gap`: their next event would start a run anyway."""
         recent = super().keep(placed)
-        newest_slot = recent.agg(F.max("slot_ts")).scalar()
         nodes = recent.withColumn("last_slot", F.max("slot_ts").over(Window.partitionBy("node_id")))
-        return nodes.where(micros_between("last_slot", newest_slot) < micros(self.max_gap))
+        return nodes.where(micros_between("last_slot", newest_time(recent, "slot_ts")) < micros(self.max_gap))
 
 
 class SlotOrderWithinBatch(Histories):

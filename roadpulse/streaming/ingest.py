@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import HOUR, floor_time
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, is_event, is_valid, rejected, unusable_messages
+from roadpulse.operators.messages import MAX_LATENESS, decode, is_event, is_valid, rejected, unusable_messages
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import EVENT_SCHEMA
 from roadpulse.session import cached

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR, floor_time, interval, micros
+from roadpulse.functions.clock import HOUR, floor_time, interval, shift
 from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, is_valid, valid_messages
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.sources.tables import DataDir, read_register
-from roadpulse.streaming.feeds import Feed, Playback, Recorded, Subscription
+from roadpulse.streaming.feeds import Feed, Recorded, Source
 from roadpulse.streaming.pairing import SHARD_SKEW, closed_slots
 from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder
 
@@ -18,7 +18,7 @@ from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_f
 _SKETCH_BITS = 14
 
 
-def _keep_current(source: Playback | Subscription, aggregates: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+def _keep_current(source: Source, aggregates: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Store the aggregates that each micro-batch changes, and return the newest version of each."""
     changes = BatchTable(aggregates.sparkSession, f"{folder}/changes", aggregates.schema)
     source.run(each_batch(aggregates, folder, changes.write, "update"))
@@ -105,7 +105,7 @@ def stream_silent_nodes(
     alerts = AppendTable(sessions.drop("session_window"), folder)
     source.run(alerts.writer())
 
-    clock = source.last_arrival()
+    end = source.end()
     resumed = F.lead("first_heard_at").over(Window.partitionBy("node_id").orderBy("first_heard_at"))
-    silences = alerts.read().where("node_id is not null").select("node_id", "last_heard_at", resumed.alias("resumed_at"))
-    return silences if clock is None else silences.where(F.unix_micros("last_heard_at") < clock - micros(max_silence))
+    silences = alerts.read().where("node_id is not null").withColumn("resumed_at", resumed).drop("first_heard_at")
+    return silences.where(end.isNull() | (shift("last_heard_at", max_silence) < end))

@@ -22,6 +22,7 @@ from roadpulse.operators.messages import (
     valid_messages,
     with_arrival_order,
 )
+from roadpulse.operators.ranking import newest_time
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.operators.unions import union_all
 from roadpulse.schemas import SIGNALS, SLOT
@@ -127,12 +128,13 @@ def pair_every_message(
     def pair(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
             slots = rows.where("topic is null").select(*touched_slots.columns)
+            newest_slot = newest_time(slots, "slot_ts")
             new = rows.where("topic is not null").select(*messages.columns)
             unsent = waiting.left_by(batch_id - 1).unionByName(new)
             alone = unsent.join(slots, SLOT_KEY, "left_anti")
             if max_lateness is not None:
-                closed = slots.agg(shift(F.max("slot_ts"), -_time_to_close(max_lateness))).scalar()
-                alone = alone.where(F.coalesce(F.col("slot_ts") > closed, F.lit(True)))
+                is_open = shift("slot_ts", _time_to_close(max_lateness)) > newest_slot
+                alone = alone.where(newest_slot.isNull() | is_open)
             waiting.write(alone, batch_id)
             handle(_pair_with_firsts(unsent, slots), batch_id)
 

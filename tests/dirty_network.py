@@ -76,8 +76,8 @@ def _reading_times(random: Random, node_id: int) -> Iterator[datetime]:
     for midnight in (datetime(2025, 10, 26) + timedelta(days=days) for days in (0, 1, 5, 7, 8)):
         for number in range(-20, 28):
             if random.random() > 0.04:
-                repeats = 4 if node_id == BUSY_NODE else 1
-                yield from (midnight + number * SLOT + random.choice([0, 17.5, 299.999]) * SECOND for _ in range(repeats))
+                for _ in range(4 if node_id == BUSY_NODE else 1):
+                    yield midnight + number * SLOT + random.choice([0, 17.5, 299.999]) * SECOND
     yield from (EPOCH - 0.5 * SECOND, EPOCH + 301 * SECOND)
 
 
@@ -114,12 +114,14 @@ def _messages(random: Random) -> list[tuple]:
                 continue
             for _ in range(4 if node_id == BUSY_NODE else random.choice([1] * 9 + [2])):
                 ts = slot(number) + random.choice([0, 0, 0, 60, 299.5]) * SECOND
-                messages.append((payload(node_id, ts, _measure(random, node_id, ts)), ts + random.choice(delays) * MINUTE))
+                text = payload(node_id, ts, _measure(random, node_id, ts))
+                messages.append((text, ts + random.choice(delays) * MINUTE))
+    unusual = '{"value": 14, "extra": {"value": 0}, "node_id": "N-0007", "timestamp": "2025-11-03 14:00:00+02:00"}'
     messages += [
         (payload(0, EPOCH - SECOND, 11.0), slot(150)),
         (payload(2, datetime(2031, 1, 1), 12.0), slot(140)),
         (payload(3, slot(130), 13.0), slot(130)),
-        ('{"value": 14, "extra": {"value": 0}, "node_id": "N-0007", "timestamp": "2025-11-03 14:00:00+02:00"}', slot(144)),
+        (unusual, slot(144)),
         *((text, slot(random.randrange(125, 320))) for text in BROKEN_PAYLOADS),
         (None, slot(480)),
     ]

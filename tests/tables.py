@@ -78,7 +78,7 @@ def message_rows(messages: Iterable[tuple[str | None, datetime]], ids: Iterable[
 
 
 class Producer:
-    """Writes to the message folders of a data folder between the runs of a streaming job."""
+    """Writes to the message folders of a data folder for a streaming job to read."""
 
     def __init__(self, data_dir: str):
         self._paths = {signal: f"{data_dir}/{signal}_messages.parquet" for signal in SIGNALS}
@@ -89,8 +89,10 @@ class Producer:
         return Live(topics, from_latest, until_caught_up=True)
 
     def send(self, topic: str, *messages: tuple[str | None, datetime]) -> None:
-        table = to_table(message_rows(messages, self._ids), _MESSAGES)
-        pq.write_table(table, f"{self._paths[topic]}/sent-{next(self._ids)}.parquet")
+        """Add one file. It gets a name that Spark reads only once it is whole."""
+        hidden = Path(self._paths[topic], ".sending")
+        pq.write_table(to_table(message_rows(messages, self._ids), _MESSAGES), hidden)
+        hidden.rename(hidden.with_name(f"sent-{next(self._ids)}.parquet"))
 
     def report(
         self, slots: Iterable[int], node_id: int = 1, topics: Sequence[str] = SIGNALS, at: datetime | None = None

@@ -90,6 +90,12 @@ def test_a_backfill_replaces_its_day_and_no_other(spark, dirty_data, empty_data,
     assert files_of(features, "2025-11-01") == untouched
 
 
+def test_a_backfill_finds_history_from_long_before_its_day(spark, dirty_data):
+    expected = run_sql(dirty_data, maintenance_sql.BACKFILLED_FEATURE_DAY.replace("2025-11-02", "2025-10-30"))
+    assert len(expected) > 0
+    assert_same_rows(maintenance.feature_day_backfill(spark, dirty_data, day=date(2025, 10, 30)), expected)
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, dirty_data, work):
     before = to_arrow(maintenance.merge_topics_into_archive(spark, dirty_data, work))
     archive = maintenance.archive_table(spark, work)

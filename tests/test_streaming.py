@@ -1,7 +1,10 @@
 """What streaming jobs keep between micro-batches and across restarts. Each call of a job is a new start."""
 
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -70,6 +73,24 @@ def test_only_the_first_start_skips_the_backlog(spark, data, producer, work):
     assert by_slot(forecasts) == {slot(32): telltale(list(range(32)))}
 
 
+def test_a_live_job_scores_what_arrives_until_it_is_stopped(spark, data, producer, work):
+    feed = replace(producer.feed(), until_caught_up=False)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(scoring.stream_forecast_restart, spark, data, work, feed)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            producer.report(range(13))
+            # The first wait can be ended by a look at the folders that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert not job.done()
+        finally:
+            query.stop()
+        assert by_slot(job.result()) == {slot(12): telltale(list(range(12)))}
+
+
 def test_histories_can_move_to_a_new_checkpoint(spark, data, producer, work, tmp_path):
     producer.report(range(15))
     online_features.stream_node_state(spark, data, work, producer.feed())
