@@ -18,7 +18,7 @@ from roadpulse.sources.models import read_saved_models
 from roadpulse.sources.tables import DataDir, read_register
 
 
-def _scored_pairs(spark: SparkSession, data_dir: DataDir, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def scored_pairs(spark: SparkSession, data_dir: DataDir, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """The archive's pairs with the saved models' `forecast` and its `error`."""
     models = read_saved_models(spark, data_dir)
     pairs = to_pairs(labelled_features(spark, data_dir), horizons, forecast=lambda h: prediction(models[h]))
@@ -46,7 +46,7 @@ def ridge_holdout_metrics(
 
 def forecast_vs_baselines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The saved models against two forecasts that need no model: the current speed and the trailing mean."""
-    forecasts = _scored_pairs(spark, data_dir).selectExpr(
+    forecasts = scored_pairs(spark, data_dir).selectExpr(
         "horizon", "label", "forecast as model", "speed as persistence", f"{TRAILING_MEAN} as trailing_mean"
     )
     errors = forecasts.unpivot(["horizon", "label"], None, "forecaster", "forecast").withColumn(
@@ -57,13 +57,13 @@ def forecast_vs_baselines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def forecast_errors_by_region_hour(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The saved models' errors by horizon, region and UTC hour of the forecast."""
-    groups = _scored_pairs(spark, data_dir).groupBy("horizon", "region_id", "hour_of_day")
+    groups = scored_pairs(spark, data_dir).groupBy("horizon", "region_id", "hour_of_day")
     return groups.agg(*metrics("n_pairs", "bias", "mae", "rmse"))
 
 
 def worst_forecast_nodes(spark: SparkSession, data_dir: DataDir, top: int = 10, min_pairs: int = 12) -> DataFrame:
     """The nodes of each region where the saved 5-minute model errs most."""
-    nodes = _scored_pairs(spark, data_dir, [1]).groupBy("node_id", "region_id").agg(*metrics("n_pairs", "rmse", "bias"))
+    nodes = scored_pairs(spark, data_dir, [1]).groupBy("node_id", "region_id").agg(*metrics("n_pairs", "rmse", "bias"))
     worst_first = [F.round("rmse", 6).desc(), "node_id"]
     ranked = top_rows(nodes.where(F.col("n_pairs") >= min_pairs), ["region_id"], worst_first, top)
     return ranked.select("region_id", "rank_no", "node_id", "n_pairs", "rmse", "bias")
@@ -71,5 +71,5 @@ def worst_forecast_nodes(spark: SparkSession, data_dir: DataDir, top: int = 10,
 
 def forecast_error_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The median error and a 90% interval by horizon and speed limit, to put around forecasts."""
-    groups = _scored_pairs(spark, data_dir).groupBy("horizon", "speed_limit")
+    groups = scored_pairs(spark, data_dir).groupBy("horizon", "speed_limit")
     return groups.agg(*metrics("n_pairs"), *quantiles("error", [5, 50, 95], "error"))

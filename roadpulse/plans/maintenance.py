@@ -19,6 +19,9 @@ from roadpulse.sources.storage import scratch_folder, store, work_folder, write
 from roadpulse.sources.stored_table import StoredTable
 from roadpulse.sources.tables import DataDir, read_messages, read_readings, read_register
 
+# So many node ids take some tens of megabytes on each executor.
+MAX_BROADCAST_NODES = 1_000_000
+
 _KEY_FIELDS = "node_id bigint, slot_ts timestamp"
 
 
@@ -114,22 +117,28 @@ def feature_table_incremental(
     return features.read().withColumn("is_new", is_new).drop("first_load")
 
 
+def _slots_of_nodes(readings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The slots of the given nodes. Few nodes filter the scan; many are joined once busy ones have been reduced."""
+    if nodes.count() <= MAX_BROADCAST_NODES:
+        return to_slots(readings.join(F.broadcast(nodes), "node_id", "left_semi"))
+    return to_slots(readings).join(nodes, "node_id")
+
+
 def feature_day_backfill(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, day: date = date(2025, 11, 2)
 ) -> DataFrame:
     """Recompute one UTC day of the stored feature table and return it. All other days stay as they are.
 
     Most nodes find their history in the day before. Only for the others are older readings used, however old.
-    Those nodes are stored first: Spark then knows their size, and while they are few it filters at the scan.
     """
     start = datetime.combine(day, time(), UTC)
     readings, is_earlier = read_readings(spark, data_dir), F.col("slot_ts") < start
     features = feature_table(spark, work_folder(spark, work_dir))
     two_days = readings.where((F.col("ts") >= start - DAY) & (F.col("ts") < start + DAY))
-    with cached(to_slots(two_days)) as recent, scratch_folder(spark) as scratch:
+    with cached(to_slots(two_days)) as recent:
         nodes = recent.groupBy("node_id").agg(F.count_if(is_earlier).alias("n_earlier"))
-        short = store(nodes.where(F.col("n_earlier") < HISTORY_ROWS), scratch)
-        older = to_slots(readings.where(F.col("ts") < start - DAY).join(short, "node_id", "left_semi"))
+        short = nodes.where(F.col("n_earlier") < HISTORY_ROWS).select("node_id")
+        older = _slots_of_nodes(readings.where(F.col("ts") < start - DAY), short)
         slots = recent.unionByName(newest_rows(older, ["node_id"], "slot_ts", HISTORY_ROWS))
         rows = feature_rows(slots, read_register(spark, data_dir)).where(~is_earlier)
         features.replace_day(day, rows.withColumn("first_load", F.lit(None).cast("int")))

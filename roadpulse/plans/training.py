@@ -21,6 +21,9 @@ from roadpulse.sources.models import COEFFICIENT_FIELDS, coefficients, read_save
 from roadpulse.sources.storage import store, work_folder
 from roadpulse.sources.tables import DataDir
 
+# Where the archive is cut into training days and validation days, unless the caller names another time.
+VALIDATE_FROM = datetime(2025, 10, 31, tzinfo=UTC)
+
 
 def horizon_training_sets(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, seed: int = SPLIT_SEED
@@ -64,34 +67,60 @@ def lasso_feature_selection(spark: SparkSession, data_dir: DataDir, penalty: flo
     return local_table(spark, rows, schema)
 
 
+def _split_in_time(spark: SparkSession, data_dir: DataDir, cut: datetime) -> dict[int, tuple[Moments, Moments]]:
+    """For each horizon that has both, the moments of the pairs known before `cut` and of those that begin after."""
+
+    def side(horizon: int) -> Column:
+        return F.when(shift("slot_ts", horizon * SLOT) < cut, 0).when(F.col("slot_ts") >= cut, 1)
+
+    moments = moments_by_part(labelled_features(spark, data_dir), HORIZONS, side)
+    return {h: (moments[h, 0], moments[h, 1]) for h in HORIZONS if (h, 0) in moments and (h, 1) in moments}
+
+
 def ridge_penalty_search(
     spark: SparkSession,
     data_dir: DataDir,
-    validate_from: datetime = datetime(2025, 10, 31, tzinfo=UTC),
+    validate_from: datetime = VALIDATE_FROM,
     penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0),
 ) -> DataFrame:
     """Compare penalties by fitting on what was known before `validate_from` and measuring on what came after.
 
     One pass over the archive serves every penalty. Of equally good penalties, the larger one is best.
     """
-    training, validation = 0, 1
-
-    def side(horizon: int) -> Column:
-        is_known = shift("slot_ts", horizon * SLOT) < validate_from
-        return F.when(is_known, training).when(F.col("slot_ts") >= validate_from, validation)
-
-    moments = moments_by_part(labelled_features(spark, data_dir), HORIZONS, side)
     rows = []
-    for horizon in HORIZONS:
-        train, valid = moments.get((horizon, training)), moments.get((horizon, validation))
-        if train and valid:
-            errors = {penalty: fit_ridge(train, penalty).rmse(valid) for penalty in penalties}
-            best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
-            rows += [(horizon, p, train.count, valid.count, error, p == best) for p, error in errors.items()]
+    for horizon, (train, valid) in _split_in_time(spark, data_dir, validate_from).items():
+        errors = {penalty: fit_ridge(train, penalty).rmse(valid) for penalty in penalties}
+        best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
+        rows += [(horizon, p, train.count, valid.count, error, p == best) for p, error in errors.items()]
     schema = "horizon int, penalty double, n_train bigint, n_valid bigint, valid_rmse double, is_best boolean"
     return local_table(spark, rows, schema)
 
 
+def model_promotion(
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    validate_from: datetime = VALIDATE_FROM,
+    min_gain: float = 0.01,
+) -> DataFrame:
+    """Retrain on what was known before `validate_from`, and promote a fit only if it beats the saved model after it.
+
+    A fit is promoted if it lowers the error by more than the share `min_gain`. `models` gets the winner of every
+    horizon; where there is nothing to compare on, that is the saved model.
+    """
+    models, rows = read_saved_models(spark, data_dir), []
+    for horizon, (train, valid) in _split_in_time(spark, data_dir, validate_from).items():
+        retrained = fit_ridge(train)
+        saved_rmse, retrained_rmse = models[horizon].rmse(valid), retrained.rmse(valid)
+        is_promoted = retrained_rmse < (1 - min_gain) * saved_rmse
+        if is_promoted:
+            models[horizon] = retrained
+        rows.append((horizon, valid.count, saved_rmse, retrained_rmse, is_promoted))
+    save_models(spark, models, f"{work_folder(spark, work_dir)}/models")
+    schema = "horizon int, n_valid bigint, saved_rmse double, retrained_rmse double, is_promoted boolean"
+    return local_table(spark, rows, schema)
+
+
 def _nightly_fits(by_label_day: Mapping[tuple[int, int], Moments], min_train: int) -> Iterator[tuple]:
     """Horizon, day, training pairs and coefficients of the fit on all the labels from before that day.
 

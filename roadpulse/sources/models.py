@@ -22,8 +22,16 @@ def coefficients(model: LinearModel) -> list[float]:
     return [model.intercept, *(model.weights[name] for name in FEATURES)]
 
 
+def _check_holds_only_models(spark: SparkSession, path: str) -> None:
+    names = [name for name in storage.list_names(spark, path) if not name.startswith(("_", "."))]
+    is_table = all(name.startswith("part-") and name.endswith(".parquet") for name in names)
+    if names and not (is_table and set(COEFFICIENTS) <= set(spark.read.parquet(path).columns)):
+        raise FileExistsError(f"{path} holds something other than saved models, and is not replaced")
+
+
 def save_models(spark: SparkSession, models: Mapping[int, LinearModel], path: str) -> None:
-    """Save the models with their feature order, replacing those at `path`."""
+    """Save the models with their feature order, replacing those at `path`. Any other content there is an error."""
+    _check_holds_only_models(spark, path)
     rows = [(horizon, *coefficients(model), FEATURES) for horizon, model in models.items()]
     table = local_table(spark, rows, f"horizon bigint, {COEFFICIENT_FIELDS}, feature_order array<string>")
     table.coalesce(1).write.mode("overwrite").parquet(path)

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         # With tiny inputs, planning and start-up take all the time. These settings shorten both.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[3]", settings)

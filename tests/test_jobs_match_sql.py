@@ -7,6 +7,8 @@ from roadpulse.plans import (
     archive_sql,
     audits,
     audits_sql,
+    congestion,
+    congestion_sql,
     evaluation,
     evaluation_sql,
     forecasts,
@@ -70,6 +72,8 @@ SQL = {
     evaluation.forecast_vs_baselines: evaluation_sql.FORECAST_VS_BASELINES,
     evaluation.forecast_errors_by_region_hour: evaluation_sql.FORECAST_ERRORS_BY_REGION_HOUR,
     evaluation.worst_forecast_nodes: evaluation_sql.WORST_FORECAST_NODES,
+    congestion.congestion_episodes: congestion_sql.CONGESTION_EPISODES,
+    congestion.congestion_warning_skill: congestion_sql.CONGESTION_WARNING_SKILL,
     audits.decode_messages: audits_sql.DECODED_MESSAGES,
     audits.nodes_without_attributes: audits_sql.NODES_WITHOUT_ATTRIBUTES,
     audits.batch_stream_parity: audits_sql.BATCH_STREAM_PARITY,

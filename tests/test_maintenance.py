@@ -90,7 +90,9 @@ def test_a_backfill_replaces_its_day_and_no_other(spark, dirty_data, empty_data,
     assert files_of(features, "2025-11-01") == untouched
 
 
-def test_a_backfill_finds_history_from_long_before_its_day(spark, dirty_data):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_backfill_finds_history_from_long_before_its_day(spark, dirty_data, monkeypatch, max_broadcast):
+    monkeypatch.setattr(maintenance, "MAX_BROADCAST_NODES", max_broadcast)
     expected = run_sql(dirty_data, maintenance_sql.BACKFILLED_FEATURE_DAY.replace("2025-11-02", "2025-10-30"))
     assert len(expected) > 0
     assert_same_rows(maintenance.feature_day_backfill(spark, dirty_data, day=date(2025, 10, 30)), expected)

@@ -4,15 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from roadpulse.learning.linear import fit_lasso, fit_ridge
+from roadpulse.learning.linear import LinearModel, fit_lasso, fit_ridge
 from roadpulse.learning.moments import Moments
 from roadpulse.plans import training
 from roadpulse.schemas import FEATURES, HORIZONS, SLOT
 from roadpulse.session import temporary_settings
-from roadpulse.sources.models import COEFFICIENTS, coefficients, load_models
+from roadpulse.sources.models import COEFFICIENTS, coefficients, load_models, save_models
+from roadpulse.sources.tables import TABLE_NAMES, table_path
 from tests.brute_force import all_pairs, assert_close, errors, feature_matrix, ridge, rms
 from tests.compare import to_pandas
-from tests.tables import SAVED_MODELS
+from tests.tables import SAVED_MODELS, write_tables
 
 PAIR_KEY = ("horizon", "node_id", "slot_ts")
 
@@ -83,6 +84,32 @@ def test_penalty_search_validates_on_later_pairs_only(spark, dirty_data, pairs):
     assert list(search[search.is_best].index) == list(search.groupby("horizon").valid_rmse.idxmin())
 
 
+@pytest.mark.parametrize(("min_gain", "is_promoted"), [(0.01, True), (0.99, False)])
+def test_only_a_clearly_better_fit_replaces_a_saved_model(spark, dirty_data, pairs, tmp_path, min_gain, is_promoted):
+    poor = (100.0, *[0.0] * len(FEATURES))
+    saved = write_tables(tmp_path / "saved", saved_models=[(horizon, *poor) for horizon in HORIZONS])
+    data = {name: table_path(saved if name == "saved_models" else dirty_data, name) for name in TABLE_NAMES}
+
+    report = to_pandas(training.model_promotion(spark, data, str(tmp_path), min_gain=min_gain), "horizon")
+
+    winners = load_models(spark, f"{tmp_path}/models")
+    for horizon, rows in pairs.groupby("horizon"):
+        fit, valid = ridge(rows[rows.label_ts < "2025-10-31"]), rows[rows.ts >= "2025-10-31"]
+        assert_close(report.loc[horizon], [len(valid), rms(errors(poor, valid)), rms(errors(fit, valid)), is_promoted])
+        assert_close(coefficients(winners[horizon]), fit if is_promoted else poor)
+
+
+def test_saving_replaces_older_models_and_nothing_else(spark, tmp_path):
+    old, new = ({1: LinearModel(intercept, dict.fromkeys(FEATURES, 0.5))} for intercept in (1.0, 2.0))
+    for models in (old, new):
+        save_models(spark, models, f"{tmp_path}/models")
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    for path in (str(tmp_path), f"{tmp_path}/table"):
+        with pytest.raises(FileExistsError):
+            save_models(spark, old, path)
+    assert load_models(spark, f"{tmp_path}/models") == new
+
+
 def test_backtest_fits_on_what_was_known_each_night(spark, dirty_data, pairs):
     backtest = to_pandas(training.ridge_daily_backtest(spark, dirty_data), "horizon", "test_day")
     expected = {}
