@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.blocks import SeriesCuts
-from roadpulse.operators.sheets import by_block, node_columns, pack_cells, row_positions, unpack_cells
+from roadpulse.operators.sheets import BLOCK_KEY, node_columns, pack_cells, row_positions, tasks_for_cells, unpack_cells
 from roadpulse.operators.unions import union_all, union_tagged
 
 _NODE = ["signal_name", "node_id"]
@@ -15,13 +15,15 @@ _NODE = ["signal_name", "node_id"]
 def _numbered_cells(wides: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct cell, with the `block` of its sheet and its `row_no` in that block, from 1."""
     positions = union_all(map(row_positions, wides.values()))
-    cuts = SeriesCuts.find(positions, positions.count())
-    in_block = Window.partitionBy("first_node", "block").orderBy("instant")
+    n_rows = positions.count()
+    cuts = SeriesCuts.find(positions, n_rows)
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("instant")
     tables = {}
     for signal, wide in wides.items():
         columns = node_columns(wide)
         rows = pack_cells(wide, columns).dropDuplicates(["instant", "first_node"]).withColumn("block", cuts.block())
-        numbered = by_block(rows).withColumn("row_no", F.row_number().over(in_block))
+        blocks = rows.repartition(tasks_for_cells(wide.sparkSession, n_rows * len(columns)), *BLOCK_KEY)
+        numbered = blocks.withColumn("row_no", F.row_number().over(in_block))
         tables[signal] = unpack_cells(numbered, columns, "block", "row_no")
     return union_tagged(tables, "signal_name")
 

@@ -9,7 +9,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import calendar, micros
@@ -24,6 +24,8 @@ from roadpulse.schemas import ATTRIBUTES, CALENDAR, FEATURES, HISTORY_ROWS, SIGN
 from roadpulse.session import parallelism
 
 ROW_KEY = ["first_node", "ts"]
+BLOCK_KEY = ["first_node", "block"]
+CELLS_PER_TASK = 1_000_000
 
 _NODE_COLUMN = re.compile(r"node_([0-9]+)")
 _POSITION = ("first_node", "unix_micros(ts) as instant")
@@ -54,6 +56,11 @@ def row_positions(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(*_POSITION)
 
 
+def tasks_for_cells(spark: SparkSession, n_cells: int) -> int:
+    """The tasks to shuffle wide rows to. Spark would size them by the rows, not by the cells that those turn into."""
+    return min(parallelism(spark), max(spark.sparkContext.defaultParallelism, n_cells // CELLS_PER_TASK))
+
+
 def _node_of_cell(columns: Mapping[str, int]) -> Column:
     return F.expr(f"bigint(first_node) + array({', '.join(map(str, columns.values()))})[cell] as node_id")
 
@@ -96,13 +103,13 @@ class Sheets:
 
     def to_long(self, register: DataFrame) -> DataFrame:
         """One row per listed node and time, with both measures and the node's attributes."""
-        blocks = by_block(self.rows.withColumn("block", self._cuts.block()))
+        blocks = self._by_block(self.rows.withColumn("block", self._cuts.block()))
         return _listed_cells(blocks, self.nodes(register, self._cuts), ["ts"], SIGNALS)
 
     def feature_rows(self, register: DataFrame, horizons: Sequence[int] = ()) -> DataFrame:
         """`node_id`, `ts`, the features and a label for each of `horizons`. Long sheets are cut into blocks."""
         labelled_rows = [self._cuts.position(instant=f"instant - {micros(h * SLOT)}") for h in horizons]
-        blocks = by_block(self._cuts.spread(self.rows, labelled_rows))
+        blocks = self._by_block(self._cuts.spread(self.rows, labelled_rows))
         warm = _with_neighbours(blocks, horizons).where("not is_copy").withColumns(calendar("ts"))
         labels = [label_name(horizon) for horizon in horizons]
         arrays = [*SIGNALS, *_EARLIER, *labels]
@@ -118,13 +125,15 @@ class Sheets:
         return enrich(latest, register, "ts").select("node_id", "ts", *FEATURES)
 
     @cached_property
-    def _cuts(self) -> SeriesCuts:
-        return SeriesCuts.find(self.rows.select("first_node", "instant"), self.speed_positions.count())
+    def _n_rows(self) -> int:
+        return self.speed_positions.count()
 
+    @cached_property
+    def _cuts(self) -> SeriesCuts:
+        return SeriesCuts.find(self.rows.select("first_node", "instant"), self._n_rows)
 
-def by_block(rows: DataFrame) -> DataFrame:
-    """Shuffle to a set number of tasks. Spark would size them by rows, not by the cells that those turn into."""
-    return rows.repartition(parallelism(rows.sparkSession), "first_node", "block")
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks_for_cells(rows.sparkSession, self._n_rows * len(self.columns)), *BLOCK_KEY)
 
 
 def _with_neighbours(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
@@ -144,6 +153,6 @@ def _listed_cells(rows: DataFrame, nodes: DataFrame, carried: Sequence[str], arr
 
     Spark takes arrays for small whatever their length, so it must not be left to choose a broadcast.
     """
-    joined = rows.join(nodes.hint("merge"), ["first_node", "block"])
+    joined = rows.join(nodes.hint("merge"), BLOCK_KEY)
     cells = joined.selectExpr(*carried, f"inline(arrays_zip(node, {', '.join(arrays)}))").where("node.listed")
     return cells.selectExpr("node.node_id", *carried, *arrays, *(f"node.{name}" for name in ATTRIBUTES))

@@ -29,8 +29,11 @@ def parallelism(spark: SparkSession) -> int:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for all actions within the block. What an executor loses is computed again."""
+    # Without this setting, a cached result has all shuffle partitions however small it is.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
