@@ -17,6 +17,10 @@ from roadpulse.streaming.feeds import Live, Recorded
 from roadpulse.streaming.publishing import stream_forecast_job, stream_forecast_live_topics
 
 
+def minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="roadpulse", description=__doc__)
     parser.add_argument(
@@ -38,9 +42,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("--follow", action="store_true", help="follow the message folders as live topics")
     stream.add_argument("--console", action="store_true", help="print forecasts instead of publishing them")
     stream.add_argument("--score-repeats", action="store_true", help="also forecast from repeated messages")
+    stream.add_argument("--every", type=minutes, default="0", metavar="MINUTES", help="time between live micro-batches")
     stream.add_argument(
         "--max-lateness",
-        type=lambda minutes: timedelta(minutes=float(minutes)),
+        type=minutes,
         metavar="MINUTES",
         help="set aside messages that arrive further than this from their event time, which bounds the state",
     )
@@ -65,9 +70,10 @@ def _broker_topics(arguments: argparse.Namespace) -> dict[str, KafkaTopic] | Non
 def _serve(spark: SparkSession, arguments: argparse.Namespace, data: Mapping[str, str], model_path: str) -> DataFrame:
     feed, output = Recorded(), None
     if topics := _broker_topics(arguments):
-        feed, output = Live(topics), KafkaTopic(arguments.bootstrap_servers, arguments.forecast_topic)
+        feed = Live(topics, every=arguments.every)
+        output = KafkaTopic(arguments.bootstrap_servers, arguments.forecast_topic)
     elif arguments.follow:
-        feed = Live({signal: FolderTopic(data[f"{signal}_messages"]) for signal in SIGNALS})
+        feed = Live({signal: FolderTopic(data[f"{signal}_messages"]) for signal in SIGNALS}, every=arguments.every)
     job = stream_forecast_live_topics if arguments.score_repeats else stream_forecast_job
     output = Console() if arguments.console else output
     return job(spark, data, arguments.work, feed, model_path, output, arguments.max_lateness)

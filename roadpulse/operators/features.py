@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import micros
 from roadpulse.operators.blocks import SeriesCuts
 from roadpulse.operators.enrich import enrich
+from roadpulse.operators.node_sets import can_broadcast
 from roadpulse.operators.ranking import newest_rows, top_rows
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import FEATURES, HISTORY_ROWS, LAGS, SLOT, TRAILING_MEAN, label_name
@@ -75,7 +76,7 @@ def affected_feature_rows(slots: DataFrame, changed: DataFrame, register: DataFr
     sorted at all, and of the time before a node's first change only 12 rows are.
     """
     first_changes = changed.groupBy("node_id").agg(F.min("slot_ts").alias("first_change"))
-    touched = slots.join(first_changes, "node_id")
+    touched = slots.join(F.broadcast(first_changes) if can_broadcast(first_changes) else first_changes, "node_id")
     lead_in = newest_rows(touched.where("slot_ts < first_change"), ["node_id"], "slot_ts", HISTORY_ROWS)
     marked = (
         touched.where("slot_ts >= first_change")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import DAY
 from roadpulse.operators.features import affected_feature_rows, feature_rows
 from roadpulse.operators.messages import Topics, recorded_events, unusable_messages
+from roadpulse.operators.node_sets import can_broadcast
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.operators.slots import SLOT_KEY, is_placed, last_per_slot, to_slots, with_slot
 from roadpulse.plans.archive import read_slots
@@ -19,9 +20,6 @@ from roadpulse.sources.storage import scratch_folder, store, work_folder, write
 from roadpulse.sources.stored_table import StoredTable
 from roadpulse.sources.tables import DataDir, read_messages, read_readings, read_register
 
-# So many node ids take some tens of megabytes on each executor.
-MAX_BROADCAST_NODES = 1_000_000
-
 _KEY_FIELDS = "node_id bigint, slot_ts timestamp"
 
 
@@ -119,7 +117,7 @@ def feature_table_incremental(
 
 def _slots_of_nodes(readings: DataFrame, nodes: DataFrame) -> DataFrame:
     """The slots of the given nodes. Few nodes filter the scan; many are joined once busy ones have been reduced."""
-    if nodes.count() <= MAX_BROADCAST_NODES:
+    if can_broadcast(nodes):
         return to_slots(readings.join(F.broadcast(nodes), "node_id", "left_semi"))
     return to_slots(readings).join(nodes, "node_id")
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default type, this one has statistics in Parquet, so filters on time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job generates more classes than Spark keeps by default, and each one that is evicted has to warm up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -54,8 +54,8 @@ class StoredTable:
             self.replace(resolve(stored.drop("day"), changes))
             return
         if self.time:
-            days = [row[0] for row in changes.select(utc_date(self.time)).distinct().collect()]
-            stored = stored.where(F.col("day").isin(days))
+            days = [row[0] for row in changes.select(F.unix_date(utc_date(self.time))).distinct().collect()]
+            stored = stored.where(F.unix_date("day").isin(days))
         with storage.scratch_folder(self.spark, self.path) as staged:
             self._write(self._laid_out(resolve(stored.drop("day"), changes)), staged, "static")
             storage.write_note(self.spark, self._pending, staged)

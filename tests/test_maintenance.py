@@ -1,10 +1,11 @@
 """Updates of stored tables can be repeated, survive interruptions, and touch only the days that they must."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from roadpulse.operators import node_sets
 from roadpulse.plans import maintenance, maintenance_sql
 from roadpulse.sources import storage
 from roadpulse.sources.stored_table import StoredTable
@@ -69,6 +70,15 @@ def test_a_load_that_dies_while_it_replaces_a_day_loses_nothing(two_days, correc
     assert_is_corrected(two_days)
 
 
+def test_days_from_wildly_wrong_clocks_merge_like_any_other(spark, tmp_path, work):
+    slots = maintenance.slot_table(spark, work)
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    for node_id in (1, 2):
+        readings = [(10 * node_id + n, node_id, ts, 10.0, 1.0, slot(0)) for n, ts in enumerate(times)]
+        maintenance.merge_load(slots, load_of(spark, tmp_path / str(node_id), *readings), node_id)
+    assert to_arrow(slots.read().orderBy("node_id", "slot_ts"))["slot_ts"].to_pylist() == times * 2
+
+
 def test_repeating_a_feature_update_changes_nothing(spark, dirty_data, work):
     maintenance.feature_table_incremental(spark, dirty_data, work)
     features, slots = maintenance.feature_table(spark, work), maintenance.slot_table(spark, work)
@@ -92,7 +102,7 @@ def test_a_backfill_replaces_its_day_and_no_other(spark, dirty_data, empty_data,
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_a_backfill_finds_history_from_long_before_its_day(spark, dirty_data, monkeypatch, max_broadcast):
-    monkeypatch.setattr(maintenance, "MAX_BROADCAST_NODES", max_broadcast)
+    monkeypatch.setattr(node_sets, "MAX_BROADCAST_NODES", max_broadcast)
     expected = run_sql(dirty_data, maintenance_sql.BACKFILLED_FEATURE_DAY.replace("2025-11-02", "2025-10-30"))
     assert len(expected) > 0
     assert_same_rows(maintenance.feature_day_backfill(spark, dirty_data, day=date(2025, 10, 30)), expected)
