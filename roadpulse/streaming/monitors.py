@@ -11,7 +11,7 @@ from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, is_val
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded, Source
-from roadpulse.streaming.pairing import SHARD_SKEW, closed_slots
+from roadpulse.streaming.pairing import SHARD_SKEW, closed_slots, usable_messages
 from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder
 
 # A distinct-count sketch with 2^14 buckets errs by about 0.8%.
@@ -40,7 +40,11 @@ def stream_active_nodes(
 
 
 def stream_join_fanout(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """The slots where a plain join of the topics would multiply repeated messages. The pairs are only counted."""
     folder = job_folder(spark, work_dir, "join_fanout")
@@ -48,7 +52,7 @@ def stream_join_fanout(
     speed = F.when(F.col("topic") == "speed", F.col("reading"))
     n_speed, n_volume = F.count(speed), F.count("*") - F.count(speed)
     slots = (
-        valid_messages(source.streams())
+        usable_messages(source.streams(), max_lateness)
         .groupBy(*SLOT_KEY)
         .agg(
             n_speed.alias("n_speed"),

@@ -96,11 +96,15 @@ def export_node_state(histories: CompletionOrder) -> DataFrame:
 
 
 def stream_node_state(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(),
+    max_lateness: timedelta | None = None,
 ) -> DataFrame:
     """Run the per-node histories over the topics, and export what the checkpoint then holds."""
     folder = job_folder(spark, work_dir, "node_state")
     source = feed.open(spark, data_dir, folder)
-    histories = CompletionOrder(spark, folder)
-    source.run(histories.writer(completed_events(source.streams()), lambda placed, batch_id: None, "update"))
+    histories, events = CompletionOrder(spark, folder), completed_events(source.streams(), max_lateness)
+    source.run(histories.writer(events, lambda placed, batch_id: None, "update"))
     return export_node_state(histories)

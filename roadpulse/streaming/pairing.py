@@ -67,13 +67,14 @@ def _on_time_messages(topics: Topics, max_lateness: timedelta) -> DataFrame:
     return union_all(clocked).where("slot_ts <=> own_slot")
 
 
-def _usable_messages(topics: Topics, max_lateness: timedelta | None) -> DataFrame:
+def usable_messages(topics: Topics, max_lateness: timedelta | None) -> DataFrame:
+    """The valid messages. With a limit on lateness only the on-time ones, and state keyed by their slot expires."""
     return valid_messages(topics) if max_lateness is None else _on_time_messages(topics, max_lateness)
 
 
 def first_messages(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
     """The first message of each topic, node and slot, in the micro-batch that brings it. Runs in update mode."""
-    messages = with_arrival_order(_usable_messages(_with_read_time(topics), max_lateness))
+    messages = with_arrival_order(usable_messages(_with_read_time(topics), max_lateness))
     firsts = messages.groupBy("topic", *SLOT_KEY).agg(
         F.min_by("message_id", "arrival_order").alias("message_id"),
         F.min("arrived_at").alias("arrived_at"),
@@ -87,7 +88,7 @@ def first_messages(topics: Topics, max_lateness: timedelta | None = None) -> Dat
 def completed_events(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
     """Each event once, in the micro-batch that brings the second of its two measures. Runs in update mode."""
     first_reads = (F.min(F.when(F.col("topic") == topic, F.col("read_at"))) for topic in SIGNALS)
-    slots = first_per_slot(_usable_messages(_with_read_time(topics), max_lateness), read_at=F.greatest(*first_reads))
+    slots = first_per_slot(usable_messages(_with_read_time(topics), max_lateness), read_at=F.greatest(*first_reads))
     return slots.where(is_event()).where("read_at = current_timestamp()").select(*EVENT_COLUMNS)
 
 
@@ -119,7 +120,7 @@ def pair_every_message(
     with their square. Only the partners are keyed state. The messages pass by it unshuffled and meet them in a
     batch join, where Spark can split a hot slot; those without a partner wait in a table for the next micro-batch.
     """
-    usable = _usable_messages(topics, max_lateness)
+    usable = usable_messages(topics, max_lateness)
     fields = "topic string, node_id bigint, slot_ts timestamp, message_id bigint, arrived_at timestamp, reading double"
     waiting = CarriedTable(usable.sparkSession, folder, "waiting", fields)
     messages = usable.select("topic", *SLOT_KEY, "message_id", "arrived_at", "reading")

@@ -98,6 +98,7 @@ def stream_start_from_latest(
     """Begin scoring at `first_start` on topics that already hold a backlog.
 
     Only the first start skips what is there. Later ones resume, and read what came in while the job was down.
+    On live topics, every job starts this way unless its feed says otherwise.
     """
     folder = job_folder(spark, work_dir, "scoring_from_latest")
     playback = replace(feed, cut_at=(*feed.cut_at, first_start)).open(spark, data_dir, folder)

@@ -15,7 +15,7 @@ from roadpulse.operators.messages import MAX_LATENESS
 from roadpulse.plans import steps_sql as steps
 from roadpulse.schemas import FORECAST_COLUMNS
 from roadpulse.sources.models import COEFFICIENTS, coefficients, load_models
-from roadpulse.streaming import feedback, ingest, online_features, publishing, scoring
+from roadpulse.streaming import feedback, ingest, monitors, monitors_sql, online_features, publishing, scoring
 from roadpulse.streaming.feeds import Recorded
 from roadpulse.streaming.histories import CompletionOrder, SlotOrder
 from roadpulse.streaming.sinks import last_committed_batch
@@ -142,6 +142,12 @@ def test_a_lateness_limit_bounds_the_state_and_sets_untimely_messages_aside(spar
     assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() <= 15
 
 
+def test_a_lateness_limit_leaves_exactly_the_on_time_messages_to_count(spark, dirty_data):
+    fanout = monitors.stream_join_fanout(spark, dirty_data, feed=Recorded(deliveries=3), max_lateness=MAX_LATENESS)
+    on_time = monitors_sql.JOIN_FANOUT.replace("FROM valid", f"FROM valid WHERE {steps.IS_ON_TIME}")
+    assert_same_rows(fanout, run_sql(dirty_data, on_time))
+
+
 def test_idle_nodes_are_forgotten(spark, data, producer, work):
     producer.report(range(20), node_id=2)
     producer.report(range(60))
