@@ -1,6 +1,7 @@
 """Running DuckDB on the input tables, and comparing results without regard to row order."""
 
 import os
+from collections.abc import Sequence
 
 import duckdb
 import numpy as np
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame
 from roadpulse.sources.tables import TABLE_NAMES, table_path
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Sequence[str] = TABLE_NAMES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in tables:
             path = table_path(data_dir, name)
             if os.path.exists(path):
                 files = f"{path}/**/*.parquet" if os.path.isdir(path) else path
