@@ -149,7 +149,8 @@ def _link_summaries(
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["members"].value_lengths().to_numpy(), _VALUES_PER_SLICE // tables.value.dimension):
+            sizes = batch["members"].value_lengths().to_numpy() * tables.value.dimension
+            for part in slices(sizes, _VALUES_PER_SLICE):
                 yield _check_tiles(batch[part], tables.value, min_cosine)
 
     entries = _bucket_entries(vectors, tables)

@@ -92,15 +92,16 @@ class PieceModel:
         ids, counts = symbols[kept], np.ones(len(kept), np.int64)
         strange = points[symbols == self.unknown]
         counts[ids == self.unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], strange, "right")
-        ids = np.repeat(ids, counts)
-        ids[ids == self.unknown] = self.byte_ids[np.frombuffer(strange.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        ids, strange_bytes = np.repeat(ids, counts), strange.tobytes().decode("utf-32-le").encode()
+        ids[ids == self.unknown] = self.byte_ids[np.frombuffer(strange_bytes, np.uint8)]
         return as_lists(ids, offsets_of(counts)[np.searchsorted(kept, offsets)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the space that `encode` puts first."""
         ids, offsets = flat_values(id_lists)
         ids = ids.fill_null(self.unknown).to_numpy()
-        data, piece_offsets = flat_bytes(self.surfaces.take(np.where((ids < 0) | (ids >= self.size), self.unknown, ids)))
+        ids = np.where((ids < 0) | (ids >= self.size), self.unknown, ids)
+        data, piece_offsets = flat_bytes(self.surfaces.take(ids))
         spelled = as_binaries(data, piece_offsets[offsets])
         return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
 

@@ -136,7 +136,7 @@ def nearest_neighbours(
         for query_id, query in zip(*unpacked(block), strict=True):
             ids, cosines = index.nearest(query, k, query_id if skip_own_id else None)
             answers.append((np.full(len(ids), query_id), ids, cosines))
-        return pa.table([np.concatenate(parts) for parts in zip(*answers, strict=True)], ["query_id", "vec_id", "score"])
+        return pa.table(list(map(np.concatenate, zip(*answers, strict=True))), ["query_id", "vec_id", "score"])
 
     segments = _dealt(candidates, "segment", n_segments, "block", n_blocks).groupBy("segment", "block")
     blocks = _dealt(queries, "block", n_blocks, "segment", n_segments).groupBy("segment", "block")

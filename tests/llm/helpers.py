@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.queries import read_table
 from roadpulse.sources.local import local_table
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -21,6 +22,10 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return local_table(spark, rows, EMBEDDINGS)
 
 
+def sample_vectors(spark: SparkSession, data_dir: str) -> np.ndarray:
+    return np.array([row.embedding for row in read_table(spark, data_dir, "embeddings").orderBy("vec_id").collect()])
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Extra columns named like an operator's own."""
     return rows.withColumns({name: F.lit("mine") for name in names})

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from roadpulse.llm.embedding_dedup import HashTables, embedding_components
-from roadpulse.llm.queries import embedding_near_duplicates, read_table
-from tests.llm.helpers import cosines, embeddings, smallest_reachable, with_clashes
+from roadpulse.llm.queries import embedding_near_duplicates
+from tests.llm.helpers import cosines, embeddings, sample_vectors, smallest_reachable, with_clashes
 
 
 def brute_force(vectors):
@@ -36,7 +36,7 @@ def test_pairs_right_at_the_threshold_meet_as_often_as_promised(n_vectors):
 
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 0.0]]
-    rows = [*enumerate(unusable * 2), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (20, None), (None, [1.0, 2.0]), (21, [1e30, 2e30])]
+    rows = [*enumerate(unusable * 2), *[(20, [1.0, 2.0])] * 2, (20, None), (None, [1.0, 2.0]), (21, [1e30, 2e30])]
     found = embedding_components(with_clashes(embeddings(spark, rows), "node", "salt", "n_links", "kept"))
     alone = [(n, 0, n, True) for n in (*range(2 * len(unusable)), None)]
     assert Counter(found.collect()) == Counter([*alone, (20, 1, 20, True), (21, 1, 20, False)])
@@ -47,5 +47,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_matches_brute_force(spark, sample_data):
-    vectors = np.array([row.embedding for row in read_table(spark, sample_data, "embeddings").orderBy("vec_id").collect()])
+    vectors = sample_vectors(spark, sample_data)
     assert sorted(embedding_near_duplicates(spark, sample_data).collect()) == brute_force(vectors)

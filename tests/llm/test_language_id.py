@@ -38,10 +38,11 @@ def test_viterbi_finds_the_best_of_all_paths():
     labels = best_labels(scores, offsets, 2.0)
 
     def total(path, start):
-        return sum(scores[label, start + n] for n, label in enumerate(path)) - 2 * sum(a != b for a, b in pairwise(path))
+        return scores[path, range(start, start + len(path))].sum() - 2 * sum(a != b for a, b in pairwise(path))
 
     for start, stop in pairwise(offsets):
-        assert total(labels[start:stop], start) == max(total(path, start) for path in product(range(3), repeat=stop - start))
+        paths = product(range(3), repeat=stop - start)
+        assert total(labels[start:stop], start) == max(total(path, start) for path in paths)
 
 
 def test_words_end_at_other_scripts_and_texts_but_not_at_marks():
@@ -50,7 +51,7 @@ def test_words_end_at_other_scripts_and_texts_but_not_at_marks():
     assert words.offsets.tolist() == [0, 3, 5, 5, 6]
     assert list(zip(words.start, words.length, strict=True)) == [(0, 3), (3, 3), (9, 5), (1, 1), (3, 6), (0, 3)]
     assert words.spelling[0] == words.spelling[5]
-    assert [SCRIPTS[script] for script in words.spelling_script] == ["Latin", "Cyrillic", "Latin", "Latin", "Devanagari"]
+    assert [SCRIPTS[n] for n in words.spelling_script] == ["Latin", "Cyrillic", "Latin", "Latin", "Devanagari"]
 
 
 def test_mixed_text_is_cut_into_spans_and_a_stray_word_is_not(spark, model):

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from roadpulse.llm.neighbours import CollisionIndex, Search, nearest_neighbours
-from roadpulse.llm.queries import embedding_neighbours, read_table
-from tests.llm.helpers import cosines, embeddings, with_clashes
+from roadpulse.llm.queries import embedding_neighbours
+from tests.llm.helpers import cosines, embeddings, sample_vectors, with_clashes
 
 
 def recall(rows, vectors, query_ids):
@@ -46,5 +46,5 @@ def test_empty_tables(spark):
 
 
 def test_the_report_reaches_its_recall(spark, sample_data):
-    vectors = np.array([row.embedding for row in read_table(spark, sample_data, "embeddings").orderBy("vec_id").collect()])
+    vectors = sample_vectors(spark, sample_data)
     assert recall(embedding_neighbours(spark, sample_data).collect(), vectors, range(0, len(vectors), 50)) >= 0.9

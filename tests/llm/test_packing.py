@@ -18,7 +18,7 @@ from tests.llm.helpers import documents, plan_of, prose, with_clashes
 ENCODER = TokenEncoder(tokenizer_path(TOKENIZER_FILE))
 LIBRARY = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
 
-FRAGMENTS = st.sampled_from([" ", " ", "\n", "\n\n", "\xa0", "\u2003", "\x85", "'s", "word", "é", "12", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"  \n\xa0\u2003\x85.,", "\n\n", "'s", "word", "é", "12", "<|endoftext|>"])
 
 
 def ids_of(text):
@@ -90,7 +90,8 @@ def test_odd_rows_many_copies_and_clashing_columns(spark):
 def test_sequences_are_padded(spark):
     pieces = pack_documents(documents(spark, [(7, "one two three four five")]), ENCODER, 1, 4)
     rows = sorted(padded_sequences(pieces, 300, 4).collect())
-    assert np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist() == [*ids_of("one two three four five"), 1, 300, 300]
+    padded = np.frombuffer(b"".join(row.ids for row in rows), "<u4")
+    assert padded.tolist() == [*ids_of("one two three four five"), 1, 300, 300]
     assert [(row.doc_ids, row.lengths) for row in rows] == [([7], [4]), ([7], [2])]
 
 

@@ -23,7 +23,8 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_in_proportion_to_their_weight(spark):
-    layout = [Shard(5, "a", "x", 1), Shard(1, "a", "x", 3), Shard(9, "a", "y", 2), Shard(2, "b", "x", 4), Shard(3, "c", "x", 0)]
+    layout = [Shard(5, "a", "x", 1), Shard(1, "a", "x", 3), Shard(9, "a", "y", 2), Shard(2, "b", "x", 4)]
+    layout.append(Shard(3, "drained", "x", 0))
     sizes = {shard: n / N_KEYS for (shard, _), n in moves(spark, layout, layout[::-1]).items()}
     assert sizes == pytest.approx({5: 0.1, 1: 0.3, 9: 0.2, 2: 0.4}, abs=0.01)
 
@@ -73,6 +74,7 @@ def test_written_shards_are_in_slot_order(spark, work):
 def test_the_report_covers_every_document(spark, sample_data):
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, sample_data, "documents").collect()}
     found = document_shards(spark, sample_data).collect()
-    assert sorted(row[:3] for row in found) == sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items())
+    expected = [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
     assert all(row.grown_shard in (row.shard, 16) for row in found)
     assert_gapless(found)

@@ -76,8 +76,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, work, max_distance, n_partiti
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text, short = prose(1, 80_000), prose(2, 50)
-    rows = [(1, None), (2, ""), (4, long_text), (3, f"{long_text} and more"), (5, short), (5, short), (None, short.upper())]
-    rows += [(None, prose(3, 50)), (6, prose(4, 50)), (6, prose(5, 50))]
+    rows = [(1, None), (2, ""), (4, long_text), (3, f"{long_text} and more"), (5, short), (5, short)]
+    rows += [(None, short.upper()), (None, prose(3, 50)), (6, prose(4, 50)), (6, prose(5, 50))]
     table = with_clashes(documents(spark, rows), "document", "fingerprint", "row", "kept", "rank_no", "salt")
     components = simhash_components(table)
     expected = [(1, 1), (2, 1), (4, 3), (3, 3), (5, 5), (5, 5), (None, 5), (None, None), (6, 6), (6, 6)]

@@ -49,14 +49,20 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 @pytest.mark.parametrize("broadcast_limit", [0, url_filter.MAX_BROADCAST_BYTES])
 def test_wildcard_rules_match_trying_every_rule(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(url_filter, "MAX_BROADCAST_BYTES", broadcast_limit)
-    addresses = list(product(["a.com", "ads-1.net", "x.ads-.net", "bads-1.net", "com"], ["", "/", "/ad", "/a+d/x", "/x/ads"]))
+    hosts = ["a.com", "ads-1.net", "x.ads-.net", "bads-1.net", "com"]
+    addresses = list(product(hosts, ["", "/", "/ad", "/a+d/x", "/x/ads"]))
     patterns = list(product(["com", "a.com", "ads-*.net", "*s-1.net"], ["", "/a", "/*/ad", "/a+d/"]))
     rules = [(("allow", "block")[n % 3 == 0], host, path) for n, (host, path) in enumerate(patterns) if n != 12]
     rules.append(("block", *rules[1][1:]))
 
     def decide(host, path):
-        fitting = [(len(h + p), v, h + p) for v, h, p in rules if fnmatchcase(f".{host}", f"*.{h}") and fnmatchcase(path, f"{p}*")]
-        return max(fitting, default=(0, "block", None))[:0:-1]
+        fitting = [
+            (len(rule_host + rule_path), verdict, rule_host + rule_path)
+            for verdict, rule_host, rule_path in rules
+            if fnmatchcase(f".{host}", f"*.{rule_host}") and fnmatchcase(path, f"{rule_path}*")
+        ]
+        _, verdict, rule = max(fitting, default=(0, "block", None))
+        return rule, verdict
 
     table = pages(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(addresses)])
     judged = judge_urls(table, rule_table(spark, [(verdict, host + path) for verdict, host, path in rules]), "block")
@@ -67,7 +73,8 @@ def test_repeated_rows_null_ids_odd_rules_and_clashing_columns(spark):
     table = pages(spark, [(1, "http://a.net/es/"), (1, "http://a.net/es/"), (None, "http://a.com/")])
     rules = rule_table(spark, [("block", "NET/es/"), ("block", "NET/es/"), ("block", None), ("block", "")])
     judged = judge_urls(with_clashes(table, "host", "token", "rule", "verdict"), with_clashes(rules, "token", "count"))
-    assert Counter(judged.collect()) == Counter([(1, "a.net", "/es/", "NET/es/", "block"), (None, "a.com", "/", None, "allow")])
+    expected = [(1, "a.net", "/es/", "NET/es/", "block"), (None, "a.com", "/", None, "allow")]
+    assert Counter(judged.collect()) == Counter(expected)
 
 
 def test_empty_tables_and_an_unknown_verdict(spark):
