@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import repeatable_draw
-from roadpulse.llm.arrays import SLICE_BYTES, as_binaries, flat_values, map_texts, owners, text_slices
+from roadpulse.llm.arrays import as_binaries, flat_values, map_texts, owners, text_slices
 from roadpulse.llm.frames import broadcast_model, valid_text
 from roadpulse.llm.hilbert import hilbert_keys
 from roadpulse.llm.tokens import TokenEncoder
@@ -27,6 +27,9 @@ from roadpulse.llm.tokens import TokenEncoder
 SAMPLES_PER_RANGE = 32
 MAX_RANGES = 65_536
 
+# The more text is tokenised at once, the more of its words are repeats. This much takes about 150 MB.
+_BYTES_PER_ENCODING = 10 * 2**20
+
 _FEATURE_BITS = 16
 _ID_BYTES = 4
 _PIECES = (
@@ -143,7 +146,7 @@ def pack_documents(
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passed = 0
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], 3 * SLICE_BYTES)):
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _BYTES_PER_ENCODING)):
             ids, offsets = shared.value.encode(rows["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             pieces = _cut_pieces(ids, offsets, passed, sequence_length)

@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file."""
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,23 @@ from roadpulse.llm.arrays import as_binaries, as_lists, flat_bytes, flat_values,
 
 # The tokenizer takes some hundred bytes for each byte that it is given at once.
 _BYTES_PER_CALL = 2**14
-_SPACE = ord(" ")
+
+# The byte-level splitting rule always cuts before a blank that follows a visible character, and before one of
+# these marks that follows a letter.
+_BLANKS, _MARKS = " \n", ".,;:!?"
+
+
+def _is_any_of(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))[data]
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
-    """Whether this is a byte-level BPE in which no token reaches across a space that follows a visible character."""
+    """Whether this is a byte-level BPE with the usual splitting rule, whose cuts no added token reaches across."""
     splitting, model = settings["pre_tokenizer"] or {}, settings["model"]
-    reaches_out = (" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+    reaches_out = (
+        set(token["content"]) & set(_BLANKS + _MARKS) or token["lstrip"] or token["rstrip"]
+        for token in settings["added_tokens"]
+    )
     return (
         settings["normalizer"] is None
         and splitting.get("type") == "ByteLevel"
@@ -56,20 +67,30 @@ class TokenEncoder:
             ids, offsets = flat_values(pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32())))
             return ids.to_numpy(), offsets
         data, text_offsets = flat_bytes(texts)
-        opens_word = np.append(data == _SPACE, True)
-        spaces = np.flatnonzero(opens_word[:-1])
-        opens_word[spaces] = ~self._may_be_blank[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
-        opens_word[text_offsets] = True
-        cuts = np.flatnonzero(opens_word)
-        words = as_binaries(data, cuts).dictionary_encode()
-        ids, word_offsets = flat_values(self._encode_words(words.dictionary.cast(pa.large_string())).take(words.indices))
-        return ids.to_numpy(), word_offsets[np.searchsorted(cuts, text_offsets)]
+        is_cut = self._sure_cuts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = as_binaries(data, cuts).cast(pa.large_string()).dictionary_encode()
+        ids, id_offsets = flat_values(self._encode_words(words.dictionary).take(words.indices))
+        return ids.to_numpy(), id_offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each offset, whether it lies between two bytes that no token can join."""
+        places = 1 + np.flatnonzero(data[1:] <= max((_BLANKS + _MARKS).encode()))
+        here, last, second_last = (data.take(places - back, mode="clip") for back in range(3))
+        at_blank = _is_any_of(here, _BLANKS) & ~self._may_be_blank[second_last, last]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places] = at_blank | _is_any_of(here, _MARKS) & _is_any_of(last, string.ascii_letters)
+        return is_cut
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids. They come back as one list, which the tokens' sizes in bytes cut into words again."""
         parts = [np.empty(0, np.uint32)]
         for part in text_slices(words, _BYTES_PER_CALL):
-            listed = [words[part].to_numpy(zero_copy_only=False).tolist()]
+            # Every string has its overhead, so words stay joined where the tokenizer cuts them apart anyway.
+            data, offsets = flat_bytes(words[part])
+            strings = as_binaries(data, offsets[~self._sure_cuts(data)[offsets]]).cast(pa.large_string())
+            listed = [strings.to_numpy(zero_copy_only=False).tolist()]
             (encoding,) = self._tokenizer.encode_batch_fast(listed, is_pretokenized=True, add_special_tokens=False)
             parts.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(parts)
