@@ -1,4 +1,4 @@
-"""The first rows of each group, and the newest time of a table."""
+"""The first rows of each group, and the newest and oldest time of a table."""
 
 from collections.abc import Sequence
 
@@ -20,7 +20,15 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], time: str, n: int = 1) ->
     return top_rows(rows, keys, [F.desc(time)], n).drop("rank_no")
 
 
+def _constant_time(rows: DataFrame, aggregate: Column) -> Column:
+    (instant,) = rows.agg(F.unix_micros(aggregate)).first()
+    return F.timestamp_micros(F.lit(instant).cast("bigint"))
+
+
 def newest_time(rows: DataFrame, time: str) -> Column:
     """The greatest `time`, computed now, as a constant; null if there are no rows."""
-    (instant,) = rows.agg(F.unix_micros(F.max(time))).first()
-    return F.timestamp_micros(F.lit(instant).cast("bigint"))
+    return _constant_time(rows, F.max(time))
+
+
+def oldest_time(rows: DataFrame, time: str) -> Column:
+    return _constant_time(rows, F.min(time))

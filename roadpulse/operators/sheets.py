@@ -18,10 +18,11 @@ from roadpulse.functions.numbers import finite_sql
 from roadpulse.operators.blocks import SeriesCuts
 from roadpulse.operators.enrich import enrich
 from roadpulse.operators.features import with_history
-from roadpulse.operators.ranking import newest_rows
+from roadpulse.operators.ranking import newest_rows, oldest_time
 from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import ATTRIBUTES, CALENDAR, FEATURES, HISTORY_ROWS, SIGNALS, SLOT, label_name
 from roadpulse.session import parallelism
+from roadpulse.sources.storage import new_folder, store
 
 ROW_KEY = ["first_node", "ts"]
 BLOCK_KEY = ["first_node", "block"]
@@ -78,11 +79,12 @@ class Sheets:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The `row_positions` that both tables have, with `ts` and the cell arrays `speed` and `volume`.
+        """The `row_positions` that both tables have, with `ts` and the cell arrays `speed` and `volume`."""
+        return self._joined(self._wides)
 
-        One aggregation both drops the copies and joins. It reads no cell unless the arrays are used.
-        """
-        both = union_tagged({signal: pack_cells(wide, self.columns) for signal, wide in self._wides.items()}, "signal")
+    def _joined(self, wides: Mapping[str, DataFrame]) -> DataFrame:
+        """One aggregation both drops the copies and joins. It reads no cell unless the arrays are used."""
+        both = union_tagged({signal: pack_cells(wide, self.columns) for signal, wide in wides.items()}, "signal")
         halves = (F.expr(f"first(cells) filter (where signal = '{signal}') as {signal}") for signal in SIGNALS)
         is_joined = F.expr("bool_or(signal = 'speed') and bool_or(signal = 'volume') as is_joined")
         joined = both.groupBy("instant", "first_node").agg(*halves, is_joined).where("is_joined")
@@ -116,9 +118,20 @@ class Sheets:
         cells = _listed_cells(warm, self.nodes(register, self._cuts), ["ts", *CALENDAR], arrays)
         return cells.withColumns(history_features(_EARLIER)).selectExpr("node_id", "ts", *FEATURES, *labels)
 
+    def recent_rows(self) -> DataFrame:
+        """The last 13 `rows` of each sheet. Their times are found from the key columns, and then filter the scans.
+
+        Stored, those times have a known size, so Spark broadcasts them while they are under its threshold.
+        """
+        newest = newest_rows(self.rows.select(*ROW_KEY), ["first_node"], "ts", HISTORY_ROWS + 1)
+        times = store(newest, new_folder(newest.sparkSession))
+        is_recent = F.col("ts") >= oldest_time(times, "ts")
+        recent = {name: wide.where(is_recent).join(times, ROW_KEY, "left_semi") for name, wide in self._wides.items()}
+        return self._joined(recent)
+
     def latest_feature_rows(self, register: DataFrame) -> DataFrame:
-        """Each node's newest feature row. Only the last 13 rows of each sheet are taken apart."""
-        recent = newest_rows(self.rows, ["first_node"], "ts", HISTORY_ROWS + 1)
+        """Each node's newest feature row. Only the cells of the `recent_rows` are shuffled and taken apart."""
+        recent = self.recent_rows()
         cells = recent.selectExpr(*ROW_KEY, f"posexplode(arrays_zip({', '.join(SIGNALS)})) as (cell, measures)")
         series = cells.select(*ROW_KEY, _node_of_cell(self.columns), "measures.*")
         latest = with_history(series, Window.partitionBy("node_id", "first_node").orderBy("ts")).where("is_warm")
