@@ -80,6 +80,14 @@ def measurement_payload(ts_text: Column, key: Column, reading: Column) -> Column
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
+def measurement_fields(payload: str) -> dict[str, Column]:
+    """`ts_text` and `reading` back from a `measurement_payload`, whose fields can be cut out by position."""
+    return {
+        "ts_text": F.substring_index(F.substring_index(payload, '"', 4), '"', -1),
+        "reading": F.substring_index(F.substring_index(payload, ":", -1), "}", 1).try_cast("double"),
+    }
+
+
 def forecast_message() -> dict[str, Column]:
     """`msg_key` and `payload` of a 5-minute forecast. A null prediction is left out of the payload."""
     return {
