@@ -100,8 +100,8 @@ def fit_lasso(moments: Moments, penalty: float = PENALTY) -> LinearModel:
                 free = weights[index] + with_label[index] - row @ weights
                 weights[index] = free - min(max(free, -penalty), penalty)
             if np.abs(weights - before).max() <= _LASSO_TOLERANCE * label_sd:
-                break
-        return weights
+                return weights
+        raise ArithmeticError(f"the lasso fit did not converge in {_LASSO_MAX_SWEEPS} sweeps")
 
     return _fit(moments, FEATURES, solve)
 

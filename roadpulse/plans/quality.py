@@ -7,6 +7,7 @@ from roadpulse.functions.clock import HOUR, micros, micros_between
 from roadpulse.operators.features import node_series
 from roadpulse.operators.slots import last_per_slot, with_slot
 from roadpulse.plans.archive import read_slots
+from roadpulse.schemas import SLOT
 from roadpulse.sources.tables import DataDir, read_readings
 
 
@@ -15,10 +16,12 @@ def detector_health(spark: SparkSession, data_dir: DataDir, max_speed: float = 2
 
     Training takes every finite speed as it is, so error codes such as -1 and a frozen value would bend the models.
     `longest_flat_run` is the most consecutive slots with one and the same speed; 0 if the node has no speed.
+    An absent slot ends a run, as it ends a jam.
     """
     series = node_series()
+    is_next_slot = micros_between(F.lag("slot_ts").over(series), "slot_ts") == micros(SLOT)
     numbered = read_slots(spark, data_dir).withColumns(
-        {"row_no": F.row_number().over(series), "previous": F.lag("speed").over(series)}
+        {"row_no": F.row_number().over(series), "previous": F.when(is_next_slot, F.lag("speed").over(series))}
     )
     run_start = F.max(F.expr("if(speed = previous, null, row_no)")).over(series)
     runs = numbered.withColumn("flat_run", F.when(F.isnotnull("speed"), F.col("row_no") - run_start + 1).otherwise(0))

@@ -5,8 +5,7 @@ from roadpulse.plans import steps_sql as steps
 DETECTOR_HEALTH = f"""
 WITH {steps.SLOTS},
 islands AS (
-    SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY ts)
-              - row_number() OVER (PARTITION BY node_id, speed ORDER BY ts) AS island
+    SELECT *, ts - to_minutes(5 * row_number() OVER (PARTITION BY node_id, speed ORDER BY ts)) AS island
     FROM slots
 )
 SELECT node_id, count(*) AS n_slots, count(*) - count(speed) AS n_missing,
