@@ -1,5 +1,7 @@
 """Series, features and labels from the archive of raw readings."""
 
+from datetime import timedelta
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +105,27 @@ def series_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def fill_short_gaps(spark: SparkSession, data_dir: DataDir, max_age: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Bridge short outages with each measure's last known value, at most `max_age` old, and give that age in minutes.
+
+    Nothing is taken from the future, and a series never grows past its last slot. Each slot brings forth the absent
+    ones right after it, marked `is_added`, so a gap of decades costs no more than one of half an hour.
+    """
+    series, carried, filled = node_series(), {}, {}
+    for signal in SIGNALS:
+        carried[signal] = F.last(signal, ignorenulls=True).over(series)
+        carried[f"{signal}_at"] = F.max(F.when(F.isnotnull(signal), F.col("slot_ts"))).over(series)
+        age = micros_between(f"{signal}_at", "slot_ts")
+        filled[signal] = F.when(age <= micros(max_age), F.col(signal))
+        filled[f"{signal}_age_min"] = F.when(age <= micros(max_age), age / micros(timedelta(minutes=1))).cast("int")
+    n_absent = F.coalesce(micros_between("slot_ts", F.lead("slot_ts").over(series)) / micros(SLOT) - 1, F.lit(0))
+    carried["n_added"] = F.least(n_absent, F.lit(max_age // SLOT)).cast("bigint")
+    slots = read_slots(spark, data_dir).withColumns(carried).withColumn("step", F.expr("explode(sequence(0, n_added))"))
+    moved = slots.withColumn("slot_ts", F.timestamp_micros(F.unix_micros("slot_ts") + F.col("step") * micros(SLOT)))
+    kept = moved.withColumns(filled).where("step = 0 or speed is not null or volume is not null")
+    return kept.selectExpr(*SLOT_KEY, *SIGNALS, "speed_age_min", "volume_age_min", "step > 0 as is_added")
+
+
 def weekly_profile_local_time(spark: SparkSession, data_dir: DataDir, zone: str = "Europe/Berlin") -> DataFrame:
     """Each node's usual speed and volume by weekday and hour on the clocks of `zone`."""
     local = read_slots(spark, data_dir).withColumns(calendar("slot_ts", zone))

@@ -77,3 +77,16 @@ SELECT node_id, (dayofweek(clock) + 1)::INTEGER AS day_of_week, hour(clock)::INT
 FROM (SELECT *, timezone('Europe/Berlin', timezone('UTC', ts)) AS clock FROM slots)
 GROUP BY ALL
 """
+
+FILLED_SERIES = f"""
+WITH {steps.SLOTS},
+reached AS (
+    SELECT *, ts + to_minutes(age) AS slot_ts
+    FROM (SELECT *, unnest([0, 5, 10, 15, 20, 25, 30]) AS age FROM slots)
+    QUALIFY slot_ts <= max(ts) OVER (PARTITION BY node_id)
+)
+SELECT node_id, slot_ts, arg_min(speed, age) AS speed, arg_min(volume, age) AS volume,
+       min(age) FILTER (speed IS NOT NULL) AS speed_age_min, min(age) FILTER (volume IS NOT NULL) AS volume_age_min,
+       min(age) > 0 AS is_added
+FROM reached GROUP BY ALL HAVING NOT is_added OR count(speed) + count(volume) > 0
+"""
