@@ -1,7 +1,14 @@
 """The bridge to Spark ML, for teams whose other tools read or write its vectors and models."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import (
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 
 from roadpulse.learning.linear import PENALTY, LinearModel
@@ -18,7 +25,29 @@ def fit_regression(pairs: DataFrame, penalty: float = PENALTY) -> LinearRegressi
     return LinearRegression(regParam=penalty, solver="normal").fit(with_feature_vector(pairs))
 
 
+def fit_forest(pairs: DataFrame, seed: int) -> RandomForestRegressionModel:
+    """Regression trees on one horizon's pairs. Every tree sees all pairs, and the trees differ in their features.
+
+    They grow side by side, so the forest takes about as many passes over the data as a tree has levels.
+    """
+    forest = RandomForestRegressor(
+        numTrees=20,
+        maxDepth=10,
+        maxBins=64,
+        minInstancesPerNode=20,
+        featureSubsetStrategy="0.5",
+        bootstrap=False,
+        seed=seed,
+    )
+    return forest.fit(with_feature_vector(pairs))
+
+
 def from_regression(model: LinearRegressionModel) -> LinearModel:
-    if model.numFeatures != len(FEATURES):
-        raise ValueError(f"the model has {model.numFeatures} features, not {len(FEATURES)}")
-    return LinearModel(model.intercept, dict(zip(FEATURES, model.coefficients.toArray().tolist())))
+    return LinearModel(model.intercept, dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)))
+
+
+def to_regression(model: LinearModel) -> LinearRegressionModel:
+    """The same model for Spark ML. Python offers no way to make one but by fitting, so this uses the JVM's class."""
+    weights = Vectors.dense([model.weights[name] for name in FEATURES])
+    kind = "org.apache.spark.ml.regression.LinearRegressionModel"
+    return LinearRegressionModel._from_java(JavaWrapper._new_java_obj(kind, "speed_model", weights, model.intercept))

@@ -21,7 +21,7 @@ from roadpulse.plans.wide import read_sheets
 from roadpulse.schemas import FEATURES, HISTORY_ROWS, HORIZONS, SLOT, label_name, prediction_name
 from roadpulse.session import cached
 from roadpulse.sources.forecast_file import forecast_line, write_forecast_file
-from roadpulse.sources.models import load_models, read_saved_models, save_models
+from roadpulse.sources.models import load_models, read_saved_models, save_models, save_regression
 from roadpulse.sources.storage import exists, store, work_folder, write
 from roadpulse.sources.tables import DataDir, read_register
 
@@ -33,17 +33,25 @@ def batch_forecast_job(
     model_path: str | None = None,
     seed: int = SPLIT_SEED,
     single_file: bool = True,
+    as_spark_ml: bool = False,
 ) -> DataFrame:
     """Fit six models on the wide tables and forecast each node 5 to 30 minutes past its latest row.
 
     Each horizon is fitted on all nodes together, with a fifth of its pairs held out. The job replaces the models
-    at `model_path` (by default `models`), the table `forecast` and the text `forecast.txt`.
+    at `model_path` (by default `models`), the table `forecast` and the text `forecast.txt`. With `as_spark_ml` it
+    saves only the 5-minute model, in Spark ML's format, and fails if there is no pair to fit that on.
     """
     work_dir = work_folder(spark, work_dir)
+    model_path = model_path or f"{work_dir}/models"
     sheets, register = read_sheets(spark, data_dir), read_register(spark, data_dir)
     training = pair_moments(sheets.feature_rows(register, HORIZONS).where(~is_held_out("ts", seed)), HORIZONS)
     models = {horizon: fit_ridge(moments) for horizon, moments in training.items()}
-    save_models(spark, models, model_path or f"{work_dir}/models")
+    if not as_spark_ml:
+        save_models(spark, dict.fromkeys(HORIZONS) | models, model_path)
+    elif 1 in models:
+        save_regression(spark, models[1], model_path)
+    else:
+        raise ValueError("the wide tables hold no pair to fit the 5-minute model on")
     latest = sheets.latest_feature_rows(register)
     forecast = store(latest.select("node_id", "ts", *predictions(models)), f"{work_dir}/forecast")
     write_forecast_file(forecast, f"{work_dir}/forecast.txt", single_file)

@@ -1,4 +1,7 @@
-"""Saved models: a Parquet table with one row per horizon, in which every weight is named after its feature."""
+"""Saved models: a Parquet table with one row per horizon, in which every weight is named after its feature.
+
+For other Spark applications, a model can also be saved as a folder in Spark ML's format.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.learning.linear import LinearModel
-from roadpulse.learning.spark_ml import from_regression
+from roadpulse.learning.spark_ml import from_regression, to_regression
 from roadpulse.schemas import FEATURES, HORIZONS, weight_name
 from roadpulse.sources import storage
 from roadpulse.sources.local import local_table
@@ -22,32 +25,74 @@ def coefficients(model: LinearModel) -> list[float]:
     return [model.intercept, *(model.weights[name] for name in FEATURES)]
 
 
+def _contents(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in storage.list_names(spark, path) if not name.startswith(("_", "."))]
+
+
 def _check_holds_only_models(spark: SparkSession, path: str) -> None:
-    names = [name for name in storage.list_names(spark, path) if not name.startswith(("_", "."))]
+    names = _contents(spark, path)
     is_table = all(name.startswith("part-") and name.endswith(".parquet") for name in names)
     if names and not (is_table and set(COEFFICIENTS) <= set(spark.read.parquet(path).columns)):
         raise FileExistsError(f"{path} holds something other than saved models, and is not replaced")
 
 
-def save_models(spark: SparkSession, models: Mapping[int, LinearModel], path: str) -> None:
-    """Save the models with their feature order, replacing those at `path`. Any other content there is an error."""
+def save_models(spark: SparkSession, models: Mapping[int, LinearModel | None], path: str) -> None:
+    """Save the models with their feature order, replacing those at `path`. Any other content there is an error.
+
+    None, for a horizon that had nothing to learn from, is saved as a row without coefficients.
+    """
     _check_holds_only_models(spark, path)
-    rows = [(horizon, *coefficients(model), FEATURES) for horizon, model in models.items()]
+    unfitted = [None] * len(COEFFICIENTS)
+    rows = [(horizon, *(coefficients(model) if model else unfitted), FEATURES) for horizon, model in models.items()]
     table = local_table(spark, rows, f"horizon bigint, {COEFFICIENT_FIELDS}, feature_order array<string>")
     table.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_models(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> dict[int, LinearModel]:
-    """Those of `horizons` that are saved at `path`. A model saved by Spark ML counts as the 5-minute model."""
+def save_regression(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Save a model in Spark ML's format, replacing the one at `path`. Any other content there is an error."""
+    if set(_contents(spark, path)) not in (set(), {"metadata"}, {"metadata", "data"}):
+        raise FileExistsError(f"{path} holds something other than a Spark ML model, and is not replaced")
+    to_regression(model).write().overwrite().save(path)
+
+
+def load_regression(spark: SparkSession, path: str) -> LinearRegressionModel:
+    """The linear regression over the eleven features that any Spark application has saved at `path`."""
+    if not storage.exists(spark, f"{path}/metadata"):
+        raise FileNotFoundError(f"{path} holds no Spark ML model")
+    model = LinearRegressionModel.load(path)
+    if model.numFeatures != len(FEATURES):
+        raise ValueError(f"the model at {path} has {model.numFeatures} weights, not {len(FEATURES)}")
+    return model
+
+
+def _load_entries(spark: SparkSession, path: str, horizons: Sequence[int]) -> dict[int, LinearModel | None]:
     if storage.exists(spark, f"{path}/metadata"):
-        return {1: from_regression(LinearRegressionModel.load(path))}
+        return {1: from_regression(load_regression(spark, path))}
     saved = read_parquet(spark, path, ["horizon", *COEFFICIENTS]).where(F.col("horizon").isin(list(horizons)))
-    return {
-        row.horizon: LinearModel(row.intercept, {name: row[weight_name(name)] for name in FEATURES})
-        for row in saved.collect()
-    }
+    entries = {}
+    for row in saved.collect():
+        weights = {name: row[weight_name(name)] for name in FEATURES}
+        entries[row.horizon] = None if row.intercept is None else LinearModel(row.intercept, weights)
+    return entries
+
+
+def load_models(spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> dict[int, LinearModel]:
+    """Those of `horizons` that have a model at `path`. A model saved by Spark ML counts as the 5-minute model."""
+    return {horizon: model for horizon, model in _load_entries(spark, path, horizons).items() if model}
+
+
+def load_five_minute_model(spark: SparkSession, path: str) -> LinearModel | None:
+    """The model for horizon 1; None only if training has saved that it had nothing to learn from."""
+    entries = _load_entries(spark, path, [1])
+    if not entries:
+        raise ValueError(f"{path} holds no model for horizon 1")
+    return entries[1]
 
 
 def read_saved_models(spark: SparkSession, data_dir: DataDir) -> dict[int, LinearModel]:
-    """The input table `saved_models`."""
-    return load_models(spark, table_path(data_dir, "saved_models"))
+    """The input table `saved_models`, which must have every horizon."""
+    path = table_path(data_dir, "saved_models")
+    models = load_models(spark, path)
+    if missing := [str(horizon) for horizon in HORIZONS if horizon not in models]:
+        raise ValueError(f"{path} holds no model for horizon {', '.join(missing)}")
+    return models
