@@ -1,12 +1,14 @@
 """Training pairs: a feature row without nulls, and the speed of its node exactly h slots later."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.clock import micros
 from roadpulse.functions.numbers import repeatable_draw
-from roadpulse.schemas import ATTRIBUTES, LAGS, SIGNALS, label_name
+from roadpulse.schemas import ATTRIBUTES, LAGS, SIGNALS, SLOT, label_name
 
 # The share of pairs that training holds out, and the seed that picks them.
 TEST_SHARE = 0.2
@@ -26,6 +28,11 @@ def is_held_out(time: str, seed: int = SPLIT_SEED) -> Column:
     return repeatable_draw(F.lit(seed), "node_id", time) < TEST_SHARE
 
 
+def is_known_before(cut: datetime, horizon: int | Column) -> Column:
+    """Whether a pair's label was measured before `cut`. Pairs whose own slot is at or after it can test on those."""
+    return F.unix_micros("slot_ts") + F.lit(horizon).cast("bigint") * micros(SLOT) < F.unix_micros(F.lit(cut))
+
+
 def to_pairs(labelled: DataFrame, horizons: Sequence[int], **per_horizon: Callable[[int], Column]) -> DataFrame:
     """One row per pair, with `horizon`, `label` and any further columns that depend on the horizon."""
     variants = (

@@ -1,6 +1,7 @@
 """Joining long tables with a set of nodes whose size Spark cannot know in advance."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # So many nodes, with a column or two each, take some tens of megabytes on every executor.
 MAX_BROADCAST_NODES = 1_000_000
@@ -9,3 +10,7 @@ MAX_BROADCAST_NODES = 1_000_000
 def can_broadcast(nodes: DataFrame) -> bool:
     """Count `nodes`. If they are few, broadcasting them spares the long table a shuffle."""
     return nodes.count() <= MAX_BROADCAST_NODES
+
+
+def broadcast_if_few(nodes: DataFrame) -> DataFrame:
+    return F.broadcast(nodes) if can_broadcast(nodes) else nodes

@@ -1,6 +1,7 @@
 """How well the models forecast, and where they do not."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from roadpulse.functions.numbers import quantiles
 from roadpulse.learning.linear import fit_ridge, prediction
 from roadpulse.learning.metrics import metrics
 from roadpulse.learning.moments import pair_moments
-from roadpulse.learning.pairs import SPLIT_SEED, is_held_out, to_pairs
+from roadpulse.learning.pairs import SPLIT_SEED, is_held_out, is_known_before, to_pairs
+from roadpulse.operators.node_sets import broadcast_if_few
 from roadpulse.operators.ranking import top_rows
 from roadpulse.plans.archive import labelled_features
 from roadpulse.plans.wide import read_sheets
 from roadpulse.schemas import HORIZONS, TRAILING_MEAN
 from roadpulse.sources.models import read_saved_models
+from roadpulse.sources.storage import store, work_folder
 from roadpulse.sources.tables import DataDir, read_register
 
 
@@ -73,3 +76,25 @@ def forecast_error_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFram
     """The median error and a 90% interval by horizon and speed limit, to put around forecasts."""
     groups = scored_pairs(spark, data_dir).groupBy("horizon", "speed_limit")
     return groups.agg(*metrics("n_pairs"), *quantiles("error", [5, 50, 95], "error"))
+
+
+def forecast_interval_coverage(
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, *, test_from: datetime
+) -> DataFrame:
+    """Build 90% intervals from the errors known before `test_from`, and count the later labels in and around them.
+
+    The error quantiles by horizon and speed limit are stored as `intervals`, ready to put around live forecasts.
+    """
+    pairs, group = scored_pairs(spark, data_dir), ["horizon", "speed_limit"]
+    calibration = pairs.where(is_known_before(test_from, F.col("horizon"))).groupBy(*group)
+    bounds = calibration.agg(F.count("*").alias("n_calibration"), *quantiles("error", [5, 95], "error"))
+    intervals = store(bounds, f"{work_folder(spark, work_dir)}/intervals")
+    tested = pairs.where(F.col("slot_ts") >= test_from).join(broadcast_if_few(intervals), group)
+    counts = tested.groupBy(*intervals.columns).agg(
+        F.count("*").alias("n_test"),
+        F.expr("count_if(error > p95_error) as n_below"),
+        F.expr("count_if(error between p05_error and p95_error) as n_covered"),
+        F.expr("count_if(error < p05_error) as n_above"),
+    )
+    figures = ("n_calibration", "n_test", "p05_error", "p95_error", "n_below", "n_covered", "n_above")
+    return counts.selectExpr(*group, *figures, "n_covered / n_test as coverage")

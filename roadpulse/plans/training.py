@@ -1,29 +1,27 @@
 """Training sets and model fits from the archive."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY, shift, steps_since_epoch
-from roadpulse.learning.linear import PENALTY, fit_lasso, fit_ridge, lasso_objective
+from roadpulse.learning.linear import PENALTY, fit_lasso, fit_ridge, lasso_objective, prediction
 from roadpulse.learning.metrics import metrics
 from roadpulse.learning.moments import Moments, moments_by_part, pair_moments
-from roadpulse.learning.pairs import SPLIT_SEED, is_complete, is_held_out, to_pairs
+from roadpulse.learning.pairs import SPLIT_SEED, is_complete, is_held_out, is_known_before, to_pairs
 from roadpulse.learning.per_node import fit_per_node
+from roadpulse.learning.spark_ml import fit_forest, with_feature_vector
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.plans.archive import labelled_features
-from roadpulse.schemas import FEATURES, HORIZONS, SLOT, weight_name
+from roadpulse.schemas import FEATURES, HORIZONS, SLOT, label_name, weight_name
 from roadpulse.sources.local import local_table
 from roadpulse.sources.models import COEFFICIENT_FIELDS, coefficients, read_saved_models, save_models
 from roadpulse.sources.storage import store, work_folder
 from roadpulse.sources.tables import DataDir
 
-# Where the archive is cut into training days and validation days, unless the caller names another time.
-VALIDATE_FROM = datetime(2025, 10, 31, tzinfo=UTC)
-
 
 def horizon_training_sets(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, seed: int = SPLIT_SEED
@@ -71,7 +69,7 @@ def _split_in_time(spark: SparkSession, data_dir: DataDir, cut: datetime) -> dic
     """For each horizon that has both, the moments of the pairs known before `cut` and of those that begin after."""
 
     def side(horizon: int) -> Column:
-        return F.when(shift("slot_ts", horizon * SLOT) < cut, 0).when(F.col("slot_ts") >= cut, 1)
+        return F.when(is_known_before(cut, horizon), 0).when(F.col("slot_ts") >= cut, 1)
 
     moments = moments_by_part(labelled_features(spark, data_dir), HORIZONS, side)
     return {h: (moments[h, 0], moments[h, 1]) for h in HORIZONS if (h, 0) in moments and (h, 1) in moments}
@@ -80,7 +78,8 @@ def _split_in_time(spark: SparkSession, data_dir: DataDir, cut: datetime) -> dic
 def ridge_penalty_search(
     spark: SparkSession,
     data_dir: DataDir,
-    validate_from: datetime = VALIDATE_FROM,
+    *,
+    validate_from: datetime,
     penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0),
 ) -> DataFrame:
     """Compare penalties by fitting on what was known before `validate_from` and measuring on what came after.
@@ -100,7 +99,8 @@ def model_promotion(
     spark: SparkSession,
     data_dir: DataDir,
     work_dir: str | None = None,
-    validate_from: datetime = VALIDATE_FROM,
+    *,
+    validate_from: datetime,
     min_gain: float = 0.01,
 ) -> DataFrame:
     """Retrain on what was known before `validate_from`, and promote a fit only if it beats the saved model after it.
@@ -161,3 +161,24 @@ def ridge_per_node(spark: SparkSession, data_dir: DataDir, min_pairs: int = 50)
     """Fit a 5-minute model on each node's own pairs, to see where it would beat the saved pooled model."""
     pairs = to_pairs(labelled_features(spark, data_dir), [1])
     return fit_per_node(pairs, read_saved_models(spark, data_dir)[1], min_pairs)
+
+
+def tree_ensemble_forecast(
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, *, test_from: datetime, horizon: int = 6
+) -> DataFrame:
+    """Try a non-linear model: fit a forest and the ridge model on what was known before `test_from`.
+
+    Returns both forecasts next to the label for every pair from then on; they are null if there was nothing to
+    learn from. The pairs are kept in `tree_pairs`.
+    """
+    label = label_name(horizon)
+    labelled = labelled_features(spark, data_dir).where(is_complete() & F.isnotnull(label))
+    pairs = store(labelled.select(*SLOT_KEY, *FEATURES, label), f"{work_folder(spark, work_dir)}/tree_pairs")
+    pairs = pairs.withColumn("label", F.col(label))
+    train, test = pairs.where(is_known_before(test_from, horizon)), pairs.where(F.col("slot_ts") >= test_from)
+    if moments := pair_moments(train, [horizon]).get(horizon):
+        ridge, scored = fit_ridge(moments), fit_forest(train, SPLIT_SEED).transform(with_feature_vector(test))
+    else:
+        ridge, scored = None, test.withColumn("prediction", prediction(None))
+    forecasts = (prediction(ridge).alias("ridge_pred"), F.col("prediction").alias("tree_pred"))
+    return scored.select(*SLOT_KEY, "label", *forecasts)
