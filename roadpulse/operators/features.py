@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import micros
 from roadpulse.operators.blocks import SeriesCuts
 from roadpulse.operators.enrich import enrich
-from roadpulse.operators.node_sets import can_broadcast
-from roadpulse.operators.ranking import newest_rows, top_rows
+from roadpulse.operators.ranking import top_rows
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.schemas import FEATURES, HISTORY_ROWS, LAGS, SLOT, TRAILING_MEAN, label_name
 
@@ -72,17 +71,9 @@ def latest_feature_rows(slots: DataFrame, register: DataFrame) -> DataFrame:
 def affected_feature_rows(slots: DataFrame, changed: DataFrame, register: DataFrame) -> DataFrame:
     """The feature rows that depend on the `changed` slots: their own and the 12 after each.
 
-    `slots` already holds the changes, and `changed` has one row for each. Nodes without a change are not
-    sorted at all, and of the time before a node's first change only 12 rows are.
+    `changed` has one row for each. `slots` holds them, and at least the 12 rows on either side of each.
     """
-    first_changes = changed.groupBy("node_id").agg(F.min("slot_ts").alias("first_change"))
-    touched = slots.join(F.broadcast(first_changes) if can_broadcast(first_changes) else first_changes, "node_id")
-    lead_in = newest_rows(touched.where("slot_ts < first_change"), ["node_id"], "slot_ts", HISTORY_ROWS)
-    marked = (
-        touched.where("slot_ts >= first_change")
-        .unionByName(lead_in)
-        .join(changed.select(*SLOT_KEY, F.lit(True).alias("is_changed")), SLOT_KEY, "left")
-    )
+    marked = slots.join(changed.select(*SLOT_KEY, F.lit(True).alias("is_changed")), SLOT_KEY, "left")
     series = node_series()
     sees_change = F.max("is_changed").over(series.rowsBetween(-HISTORY_ROWS, 0))
     affected = with_history(marked, series).withColumn("is_affected", sees_change).where("is_affected")

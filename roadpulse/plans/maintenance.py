@@ -7,17 +7,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import DAY
+from roadpulse.functions.clock import DAY, steps_since_epoch
 from roadpulse.operators.features import affected_feature_rows, feature_rows
 from roadpulse.operators.messages import Topics, recorded_events, unusable_messages
-from roadpulse.operators.node_sets import can_broadcast
-from roadpulse.operators.ranking import newest_rows
+from roadpulse.operators.node_sets import broadcast_if_few, can_broadcast
+from roadpulse.operators.ranking import newest_rows, top_rows
 from roadpulse.operators.slots import SLOT_KEY, is_placed, last_per_slot, to_slots, with_slot
+from roadpulse.operators.unions import union_all
 from roadpulse.plans.archive import read_slots
 from roadpulse.schemas import FEATURE_FIELDS, FEATURES, HISTORY_ROWS, SIGNALS
 from roadpulse.session import cached
 from roadpulse.sources.storage import scratch_folder, store, work_folder, write
-from roadpulse.sources.stored_table import StoredTable
+from roadpulse.sources.stored_table import StoredTable, by_day
 from roadpulse.sources.tables import DataDir, read_messages, read_readings, read_register
 
 _KEY_FIELDS = "node_id bigint, slot_ts timestamp"
@@ -26,18 +27,19 @@ _KEY_FIELDS = "node_id bigint, slot_ts timestamp"
 def slot_table(spark: SparkSession, work_dir: str) -> StoredTable:
     """The table `slots`: the current reading of each slot, and the loads that began and last changed it."""
     fields = "reading_id bigint, received_at timestamp, speed double, volume double, first_load int, last_load int"
-    return StoredTable(spark, f"{work_dir}/slots", f"{_KEY_FIELDS}, {fields}", "slot_ts")
+    return StoredTable(spark, f"{work_dir}/slots", f"{_KEY_FIELDS}, {fields}", by_day("slot_ts"))
 
 
 def feature_table(spark: SparkSession, work_dir: str) -> StoredTable:
     """The table `features`, with the load that first made each row; null for rows that a backfill wrote."""
-    return StoredTable(spark, f"{work_dir}/features", f"{_KEY_FIELDS}, {FEATURE_FIELDS}, first_load int", "slot_ts")
+    fields = f"{FEATURE_FIELDS}, first_load int"
+    return StoredTable(spark, f"{work_dir}/features", f"{_KEY_FIELDS}, {fields}", by_day("slot_ts"))
 
 
 def archive_table(spark: SparkSession, work_dir: str) -> StoredTable:
     """The table `archive`: each slot's measures, and whether they came from readings, topics or both."""
     fields = "speed double, volume double, origin string"
-    return StoredTable(spark, f"{work_dir}/archive", f"{_KEY_FIELDS}, {fields}", "slot_ts")
+    return StoredTable(spark, f"{work_dir}/archive", f"{_KEY_FIELDS}, {fields}", by_day("slot_ts"))
 
 
 def _loads(readings: DataFrame, cuts: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
@@ -62,10 +64,7 @@ def merge_load(slots: StoredTable, readings: DataFrame, load_no: int) -> None:
 
 
 def slot_table_upsert(
-    spark: SparkSession,
-    data_dir: DataDir,
-    work_dir: str | None = None,
-    load_cuts: Sequence[datetime] = (datetime(2025, 10, 27, tzinfo=UTC), datetime(2025, 11, 2, tzinfo=UTC)),
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, *, load_cuts: Sequence[datetime]
 ) -> DataFrame:
     """Merge the archive into the stored slot table load by load, adding new slots and applying corrections."""
     slots = slot_table(spark, work_folder(spark, work_dir))
@@ -74,6 +73,30 @@ def slot_table_upsert(
     return slots.read()
 
 
+def slots_around(slots: StoredTable, changed: DataFrame, scratch: str) -> DataFrame:
+    """The `changed` slots with at least the 12 rows on either side of each, as far as their series go.
+
+    The changed days and their neighbours are read first. Further days are read only if a node lacks rows there,
+    only on that side, and they give no more than 12 rows for each of its changed days.
+    """
+    day, span_key = steps_since_epoch("slot_ts", DAY), ["node_id", "changed_day"]
+    bounds = (F.min("slot_ts").alias("first_change"), F.max("slot_ts").alias("last_change"))
+    spans = store(changed.groupBy("node_id", day.alias("changed_day")).agg(*bounds), f"{scratch}/spans")
+    wanted = broadcast_if_few(spans.withColumn("day", F.expr("explode(sequence(changed_day - 1, changed_day + 1))")))
+    near_days = {number + step for number in slots.partitions_of(changed) for step in (-1, 0, 1)}
+    near = slots.read_partitions(near_days).select(*SLOT_KEY, *SIGNALS, day.alias("day"))
+    parts = [store(near.join(wanted, ["node_id", "day"]), f"{scratch}/near")]
+    for side, is_beyond in ((-1, F.expr("slot_ts < first_change")), (1, F.expr("slot_ts > last_change"))):
+        counts = parts[0].groupBy(*span_key).agg(F.count_if(is_beyond).alias("n_rows"))
+        short = counts.where(F.col("n_rows") < HISTORY_ROWS).withColumn("reach", side * F.col("changed_day") + 1)
+        (reach,) = short.agg(F.min("reach")).first()
+        if reach is not None:
+            far = slots.read(lambda number: side * number > reach).join(broadcast_if_few(short), "node_id")
+            nearest_first = [side * F.unix_micros("slot_ts")]
+            parts.append(top_rows(far.where(side * day > F.col("reach")), span_key, nearest_first, HISTORY_ROWS))
+    return union_all(part.select(*SLOT_KEY, *SIGNALS) for part in parts).dropDuplicates(SLOT_KEY)
+
+
 def update_features(
     features: StoredTable, slots: StoredTable, readings: DataFrame, register: DataFrame, load_no: int
 ) -> None:
@@ -84,17 +107,14 @@ def update_features(
         values = (f"if(is_fresh, fresh.{name}, stored.{name}) as {name}" for name in FEATURES)
         return merged.selectExpr(*SLOT_KEY, *values, f"if(stored.slot_ts is null, {load_no}, first_load) as first_load")
 
-    changed = with_slot(readings).select(*SLOT_KEY).distinct()
-    affected = affected_feature_rows(slots.read().select(*SLOT_KEY, *SIGNALS), changed, register)
     with scratch_folder(features.spark) as scratch:
-        features.merge(store(affected, scratch), upsert)
+        changed = store(with_slot(readings).select(*SLOT_KEY).distinct(), f"{scratch}/changed")
+        affected = affected_feature_rows(slots_around(slots, changed, scratch), changed, register)
+        features.merge(store(affected, f"{scratch}/affected"), upsert)
 
 
 def feature_table_incremental(
-    spark: SparkSession,
-    data_dir: DataDir,
-    work_dir: str | None = None,
-    load_cuts: Sequence[datetime] = (datetime(2025, 11, 2, tzinfo=UTC),),
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, *, load_cuts: Sequence[datetime]
 ) -> DataFrame:
     """Build the feature table from the first load and update it with each later one.
 
@@ -123,7 +143,7 @@ def _slots_of_nodes(readings: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def feature_day_backfill(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, day: date = date(2025, 11, 2)
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, *, day: date
 ) -> DataFrame:
     """Recompute one UTC day of the stored feature table and return it. All other days stay as they are.
 

@@ -1,32 +1,59 @@
 """Upserts into plain Parquet tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import utc_date
 from roadpulse.sources import storage
 
+# This is part of a stored table's layout: changing it would move nodes to other folders.
+NODE_BUCKETS = 32
+
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A Parquet table in `path`/rows, partitioned by the UTC `day` of the column `time` if one is named.
+class Partitioning:
+    """The column that names a table's folders: its `value` for a row, and how to turn that into a `number`."""
+
+    name: str
+    kind: str
+    value: Column
+    number: Callable[[Column], Column]
+
+
+def by_day(time: str) -> Partitioning:
+    return Partitioning("day", "date", utc_date(time), F.unix_date)
+
+
+def by_node_bucket() -> Partitioning:
+    return Partitioning("bucket", "int", F.pmod(F.hash("node_id"), F.lit(NODE_BUCKETS)), lambda bucket: bucket)
 
-    It expects one writer at a time.
-    """
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A partitioned Parquet table in `path`/rows. It expects one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: str
-    time: str | None = None
+    partitioning: Partitioning
+
+    def read(self, chosen: Callable[[Column], Column] | None = None) -> DataFrame:
+        """The table's rows, or only those of the partitions whose number is `chosen`; none before the first write."""
+        storage.make_folder(self.spark, self._rows)
+        rows, name = self._scan(self._rows), self.partitioning.name
+        return (rows.where(chosen(self.partitioning.number(F.col(name)))) if chosen else rows).drop(name)
 
-    def read(self) -> DataFrame:
-        """The table's rows; none if nothing has been written yet."""
-        return self._scan(self._rows).drop("day")
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The numbers of the partitions that `rows` belong in. The calendar or the buckets bound them."""
+        return [row[0] for row in rows.select(self.partitioning.number(self.partitioning.value)).distinct().collect()]
+
+    def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
+        return self.read(lambda number: number.isin(list(numbers)))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -39,25 +66,22 @@ class StoredTable:
         self._conformed(rows).write.mode("overwrite").parquet(f"{self._rows}/day={day.isoformat()}")
 
     def read_day(self, day: date) -> DataFrame:
-        return self._scan(self._rows).where(F.col("day") == day).drop("day")
+        return self.read(lambda number: number == F.unix_date(F.lit(day)))
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the days that `changes` touches with `resolve(their stored rows, changes)`.
+        """Rewrite the partitions that `changes` touches with `resolve(their stored rows, changes)`.
 
-        Overwriting Parquet folders is not atomic. The new days are therefore written beside the table first,
+        Overwriting Parquet folders is not atomic. The new partitions are therefore written beside the table first,
         and their place is noted until they are published. After an interruption the next write publishes them
         again, so no stored row is lost.
         """
         self._publish_pending()
-        stored = self._scan(self._rows)
         if self.is_empty():
-            self.replace(resolve(stored.drop("day"), changes))
+            self.replace(resolve(self.read(), changes))
             return
-        if self.time:
-            days = [row[0] for row in changes.select(F.unix_date(utc_date(self.time))).distinct().collect()]
-            stored = stored.where(F.unix_date("day").isin(days))
+        stored = self.read_partitions(self.partitions_of(changes))
         with storage.scratch_folder(self.spark, self.path) as staged:
-            self._write(self._laid_out(resolve(stored.drop("day"), changes)), staged, "static")
+            self._write(self._laid_out(resolve(stored, changes)), staged, "static")
             storage.write_note(self.spark, self._pending, staged)
             self._publish_pending()
 
@@ -74,25 +98,20 @@ class StoredTable:
 
     def _publish_pending(self) -> None:
         if staged := storage.read_note(self.spark, self._pending):
-            self._write(self.spark.read.schema(self._stored_schema).parquet(staged), self._rows, "dynamic")
+            self._write(self._scan(staged), self._rows, "dynamic")
             storage.write_note(self.spark, self._pending, "")
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, day date" if self.time else self.schema
-
     def _scan(self, path: str) -> DataFrame:
-        storage.make_folder(self.spark, path)
-        return self.spark.read.schema(self._stored_schema).parquet(path)
+        return self.spark.read.schema(f"{self.schema}, {self.partitioning.name} {self.partitioning.kind}").parquet(path)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives files of even size: it gathers small days and splits large ones."""
-        rows = self._conformed(rows)
-        return rows.withColumn("day", utc_date(self.time)).hint("rebalance", "day") if self.time else rows
+        """Rebalancing gives files of even size: it gathers small partitions and splits large ones."""
+        name = self.partitioning.name
+        return self._conformed(rows).withColumn(name, self.partitioning.value).hint("rebalance", name)
 
     def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        (writer.partitionBy("day") if self.time else writer).parquet(path)
+        writer.partitionBy(self.partitioning.name).parquet(path)
