@@ -1,12 +1,13 @@
 """Time arithmetic on instants. No result depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import SLOT
 
+EPOCH = datetime.fromtimestamp(0, UTC)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -16,6 +17,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(time: datetime) -> int:
+    return micros(time - EPOCH)
+
+
 def interval(span: timedelta) -> str:
     """`span` in the form that windows and watermarks take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"

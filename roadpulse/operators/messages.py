@@ -52,9 +52,8 @@ def valid_messages(topics: Topics) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The messages that cannot be used, with their raw payload and the reason. A heartbeat has no id and is none."""
-    unusable = decoded.where(~is_valid()).where("message_id is not null")
-    return unusable.select("topic", "message_id", "arrived_at", "payload", "status")
+    """The messages that cannot be used, with their raw payload and the reason."""
+    return decoded.where(~is_valid()).select("topic", "message_id", "arrived_at", "payload", "status")
 
 
 def flag_untimely(decoded: DataFrame, max_lateness: timedelta) -> DataFrame:
@@ -79,8 +78,8 @@ def with_arrival_order(messages: DataFrame) -> DataFrame:
     return messages.withColumn("arrival_order", time_then_id("arrived_at", "message_id"))
 
 
-def first_per_slot(valid: DataFrame, **tallies: Column) -> DataFrame:
-    """Per node and slot, the value and id of each topic's first message, and any further aggregates.
+def first_per_slot(valid: DataFrame) -> DataFrame:
+    """Per node and slot, the value and id of each topic's first message.
 
     The columns are `speed`, `speed_id`, `volume`, `volume_id` and `completed_at`, when the later of the two came.
     One aggregation removes the repeats and pairs the topics. Unlike a join it cannot multiply repeated messages,
@@ -92,9 +91,7 @@ def first_per_slot(valid: DataFrame, **tallies: Column) -> DataFrame:
         firsts.append(F.expr(f"min_by(reading, arrival_order) {of_topic} as {topic}"))
         firsts.append(F.expr(f"min_by(message_id, arrival_order) {of_topic} as {topic}_id"))
         arrivals.append(F.expr(f"min(arrived_at) {of_topic}"))
-    tallies = {"completed_at": F.greatest(*arrivals), **tallies}
-    slots = with_arrival_order(valid).groupBy(*SLOT_KEY)
-    return slots.agg(*firsts, *(value.alias(name) for name, value in tallies.items()))
+    return with_arrival_order(valid).groupBy(*SLOT_KEY).agg(*firsts, F.greatest(*arrivals).alias("completed_at"))
 
 
 def is_event() -> Column:

@@ -37,12 +37,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    files, location = _locate(spark, source)
-    if not files.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a position to resume from."""
     files, location = _locate(spark, path)

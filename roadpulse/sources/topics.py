@@ -1,7 +1,9 @@
 """Topics of keyed messages, on a Kafka broker or in a folder of Parquet files. Both read as `TOPIC_SCHEMA`."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +14,38 @@ from roadpulse.sources import storage
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic whose messages are the rows of the Parquet files at or under `path`."""
+    """A topic whose messages are the rows of the Parquet files at or under `path`.
+
+    `options` go to Spark's file stream, for example `maxFilesPerTrigger`.
+    """
 
     path: str
+    options: Mapping[str, str | int] = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        return self.path
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
+    def files(self, spark: SparkSession) -> list[str]:
+        return sorted(map(unquote, self.read(spark).inputFiles()))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         parent, separator, name = self.path.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(TOPIC_SCHEMA).options(recursiveFileLookup=True, **self.options)
         return reader.parquet(f"{parent}{separator}{{{name}}}")
 
     def read_stream_from_latest(self, spark: SparkSession, bookmark: str) -> DataFrame:
-        """Skip what the topic held at the first start. That position is kept at `bookmark` for later starts."""
-        position = storage.read_note(spark, bookmark)
-        if not position:
-            newest = self.read(spark).agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-            position = "empty" if newest is None else str(newest)
-            storage.write_note(spark, bookmark, position)
-        stream = self.read_stream(spark)
-        return stream if position == "empty" else stream.where(f"arrived_at > timestamp_micros({position})")
+        """Skip the files that the topic held at the first start. They are listed at `bookmark` for later starts."""
+        backlog = storage.read_note(spark, bookmark)
+        if not backlog:
+            backlog = json.dumps([urlsplit(file).path for file in self.read(spark).inputFiles()])
+            storage.write_note(spark, bookmark, backlog)
+        file = F.parse_url("_metadata.file_path", F.lit("PATH"))
+        return self.read_stream(spark).where(~file.isin(json.loads(backlog)))
 
     def write(self, messages: DataFrame, name: str) -> None:
         """Add messages as the subfolder `name`. Writing the same name again replaces them."""
@@ -44,12 +56,14 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a broker. It needs Spark's Kafka connector, `spark-sql-kafka-0-10`, on the class path.
 
-    `options` go to the connector, for example those that a secured broker needs.
+    `options` go to the connector's reader and writer, for example those that a secured broker needs, and
+    `read_options`, such as `maxOffsetsPerTrigger`, to its reader alone.
     """
 
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._subscribe(spark, "earliest")
@@ -66,7 +80,7 @@ class KafkaTopic:
         """`minPartitions` splits shards by offset, so neither their number nor a busy one limits the decoding."""
         tasks = str(spark.sparkContext.defaultParallelism)
         options = self._options(subscribe=self.name, startingOffsets=starting_offsets, minPartitions=tasks)
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**options | self.read_options).load())
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **own, **self.options}

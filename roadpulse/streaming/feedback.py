@@ -10,23 +10,31 @@ from roadpulse.functions.clock import HOUR, floor_time, shift
 from roadpulse.learning.linear import fit_ridge, prediction
 from roadpulse.learning.moments import Moments, pair_moments
 from roadpulse.learning.pairs import is_complete
-from roadpulse.operators.features import complete_features
+from roadpulse.operators.enrich import enrich
 from roadpulse.operators.messages import MAX_LATENESS, events_of
 from roadpulse.schemas import SLOT, label_name
 from roadpulse.sources import storage
 from roadpulse.sources.local import local_table
 from roadpulse.sources.models import COEFFICIENT_FIELDS, coefficients, read_saved_models, save_models
 from roadpulse.sources.tables import DataDir, read_register
-from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.histories import LabelledSlotOrder
+from roadpulse.streaming.feeds import Feed, Recorded, Source
+from roadpulse.streaming.histories import LabelledSlotOrder, held_back_rows, with_histories
 from roadpulse.streaming.pairing import closed_slots
-from roadpulse.streaming.sinks import BatchTable, job_folder
+from roadpulse.streaming.sinks import BatchTable, each_batch, job_folder, with_held_back
 
 
-def _new_pairs(placed: DataFrame, register: DataFrame) -> DataFrame:
-    """The complete feature rows whose label came with this micro-batch."""
-    labelled = placed.where(F.isnotnull(label_name(1)))
-    return complete_features(labelled, register, label_name(1)).where(is_complete())
+def _pairs(labelled: DataFrame, register: DataFrame) -> DataFrame:
+    return enrich(labelled, register, "slot_ts").where(is_complete())
+
+
+def _streamed_pairs(source: Source, register: DataFrame, max_lateness: timedelta) -> DataFrame:
+    """Each complete feature row, in the micro-batch that brings its label."""
+    events = events_of(closed_slots(source.streams(), max_lateness))
+    return _pairs(with_histories(events, LabelledSlotOrder()), register)
+
+
+def _held_back_pairs(source: Source, register: DataFrame) -> DataFrame:
+    return _pairs(held_back_rows(source.spark, source.folder, LabelledSlotOrder()), register)
 
 
 def stream_forecast_errors(
@@ -41,33 +49,28 @@ def stream_forecast_errors(
     Each micro-batch stores its sums per hour in `error_sums`; the report adds them up.
     """
     folder = job_folder(spark, work_dir, "forecast_errors")
-    source = feed.open(spark, data_dir, folder, flush=True)
-    register = read_register(spark, data_dir)
+    source, register = feed.open(spark, data_dir, folder), read_register(spark, data_dir)
     error = prediction(read_saved_models(spark, data_dir)[1]) - F.col(label_name(1))
-    schema = "target_hour timestamp, n bigint, signed double, absolute double, squared double"
-    sums = BatchTable(spark, f"{folder}/error_sums", schema)
 
-    def measure(placed: DataFrame, batch_id: int) -> None:
-        hours = _new_pairs(placed, register).groupBy(floor_time(shift("slot_ts", SLOT), HOUR).alias("target_hour"))
-        totals = hours.agg(
+    def sums_by_hour(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(floor_time(shift("slot_ts", SLOT), HOUR).alias("target_hour")).agg(
             F.count("*").alias("n"),
             F.sum(error).alias("signed"),
             F.sum(F.abs(error)).alias("absolute"),
             F.sum(error * error).alias("squared"),
         )
-        sums.write(totals, batch_id)
 
-    events = events_of(closed_slots(source.streams(), max_lateness))
-    source.run(LabelledSlotOrder(spark, folder).writer(events, measure, "append"))
-    return (
-        sums.read()
-        .groupBy("target_hour")
-        .agg(
-            F.sum("n").alias("n_forecasts"),
-            F.expr("sum(signed) / sum(n)").alias("bias"),
-            F.expr("sum(absolute) / sum(n)").alias("mae"),
-            F.expr("sqrt(sum(squared) / sum(n))").alias("rmse"),
-        )
+    pairs = _streamed_pairs(source, register, max_lateness)
+    table = BatchTable(spark, f"{folder}/error_sums", sums_by_hour(pairs).schema)
+    source.run(each_batch(pairs, folder, lambda batch, batch_id: table.write(sums_by_hour(batch), batch_id)))
+    sums = table.read()
+    if source.has_end:
+        sums = with_held_back(sums, sums_by_hour(_held_back_pairs(source, register)), folder)
+    return sums.groupBy("target_hour").agg(
+        F.sum("n").alias("n_forecasts"),
+        F.expr("sum(signed) / sum(n)").alias("bias"),
+        F.expr("sum(absolute) / sum(n)").alias("mae"),
+        F.expr("sqrt(sum(squared) / sum(n))").alias("rmse"),
     )
 
 
@@ -89,10 +92,15 @@ class OnlineRidge:
 
     def learn(self, labelled: DataFrame, batch_id: int) -> None:
         """Add a micro-batch of labelled feature rows, and save the refitted model."""
-        known, fresh = self._after(batch_id - 1), pair_moments(labelled, [1]).get(1)
-        if total := known + fresh if known and fresh else known or fresh:
+        if total := self.refit(self._after(batch_id - 1), labelled):
             storage.write_note(self._spark, f"{self._totals}/{batch_id}", json.dumps(total.to_record()))
+
+    def refit(self, known: Moments | None, labelled: DataFrame) -> Moments | None:
+        """Save the fit on the `known` pairs and the `labelled` ones, and return their moments."""
+        fresh = pair_moments(labelled, [1]).get(1)
+        if total := known + fresh if known and fresh else known or fresh:
             save_models(self._spark, {1: fit_ridge(total)}, self.model_path)
+        return total
 
     def _after(self, batch_id: int) -> Moments | None:
         note = storage.read_note(self._spark, f"{self._totals}/{batch_id}")
@@ -108,14 +116,11 @@ def stream_ridge_refit(
 ) -> DataFrame:
     """Refit and save the 5-minute model after every micro-batch. It always equals a batch fit on all pairs so far."""
     folder = job_folder(spark, work_dir, "online_model")
-    source = feed.open(spark, data_dir, folder, flush=True)
+    source = feed.open(spark, data_dir, folder)
     register, learner = read_register(spark, data_dir), OnlineRidge(spark, folder)
-
-    def learn(placed: DataFrame, batch_id: int) -> None:
-        learner.learn(_new_pairs(placed, register), batch_id)
-
-    events = events_of(closed_slots(source.streams(), max_lateness))
-    source.run(LabelledSlotOrder(spark, folder).writer(events, learn, "append"))
+    source.run(each_batch(_streamed_pairs(source, register, max_lateness), folder, learner.learn))
     moments = learner.moments()
+    if source.has_end:
+        moments = learner.refit(moments, _held_back_pairs(source, register))
     rows = [(1, moments.count, *coefficients(fit_ridge(moments)))] if moments else []
     return local_table(spark, rows, f"horizon int, n_pairs bigint, {COEFFICIENT_FIELDS}")

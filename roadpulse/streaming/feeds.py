@@ -1,48 +1,44 @@
 """What a streaming job reads and how long it runs: recorded topics to their end, or live topics until stopped."""
 
-import math
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.clock import interval, micros, shift
-from roadpulse.operators.ranking import newest_time
-from roadpulse.operators.unions import union_tagged
+from roadpulse.functions.clock import epoch_micros, interval
 from roadpulse.schemas import SIGNALS
 from roadpulse.session import temporary_settings
 from roadpulse.sources import storage
 from roadpulse.sources.tables import DataDir, table_path
 from roadpulse.sources.topics import FolderTopic, Topic
+from roadpulse.streaming.staging import Staging
 
-# These apply unless the session sets them itself. RocksDB keeps state off the heap, and not counting its rows
-# saves a read for every write. The last setting lets each task merge a busy node's sessions before the shuffle.
+# These apply unless the session sets them itself.
 STREAM_DEFAULTS = {
+    # RocksDB keeps state off the heap, and not counting its rows saves a read for every write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Spark refuses state behind an updating aggregation, which emits a key many times. The jobs drop those repeats.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
-# A recording is played in deliveries of at most this many stored bytes per core, one micro-batch each.
-DELIVERY_BYTES_PER_CORE = 256 * 2**20
-BYTES_PER_STATE_PARTITION = 64 * 2**20
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-_LONG_AFTER = timedelta(days=36_500)
+def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+    """Run streaming queries side by side until all have ended. If one fails, the others are stopped.
 
-
-def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str]) -> None:
-    """Run streaming queries side by side until all have ended. If one fails, the others are stopped."""
-    defaults = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    State has a partition per core unless the session says otherwise. A checkpoint keeps that of its first start.
+    """
+    defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     running = []
     try:
-        with temporary_settings(spark, {**defaults, **settings}):
+        with temporary_settings(spark, unset):
             for writer in writers:
                 running.append(writer.start())
         while running:
@@ -52,119 +48,60 @@ def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter], settin
             query.stop()
 
 
+def _keep_to_one_feed(spark: SparkSession, folder: str, **feed) -> None:
+    """A checkpoint knows files by their path, so under another feed it would take old messages for new ones."""
+    given, first = json.dumps(feed), storage.read_note(spark, f"{folder}/feed")
+    if not first:
+        storage.write_note(spark, f"{folder}/feed", given)
+    elif given != first:
+        raise ValueError(f"the job in {folder} began on the feed {first} and cannot resume on {given}")
+
+
+def _subscribe(
+    spark: SparkSession, topics: Mapping[str, Topic], folder: str, from_latest: bool
+) -> dict[str, DataFrame]:
+    if from_latest:
+        return {name: topic.read_stream_from_latest(spark, f"{folder}/start/{name}") for name, topic in topics.items()}
+    return {name: topic.read_stream(spark) for name, topic in topics.items()}
+
+
 @dataclass(frozen=True)
 class Recorded:
-    """The recorded message tables, played back in arrival order.
+    """The recorded message tables in arrival order, one delivery per micro-batch.
 
-    They are cut between arrival times into at least `deliveries` parts of similar size, more if they are large,
-    and also at each time in `cut_at`.
+    They are cut between arrival times into `deliveries` parts of similar size, and also at each time in `cut_at`.
+    A job keeps the cuts of its first start. When it is started again it reads the files that have been added.
     """
 
     deliveries: int = 1
     cut_at: Sequence[datetime] = ()
 
-    def open(
-        self, spark: SparkSession, data_dir: DataDir, folder: str, names: Sequence[str] = SIGNALS, flush: bool = False
-    ) -> "Playback":
+    def open(self, spark: SparkSession, data_dir: DataDir, folder: str, names: Sequence[str] = SIGNALS) -> "Playback":
+        cut_at = sorted(map(epoch_micros, self.cut_at))
+        _keep_to_one_feed(spark, folder, deliveries=self.deliveries, cut_at=cut_at)
         recording = {name: FolderTopic(table_path(data_dir, f"{name}_messages")) for name in names}
-        return Playback(spark, recording, folder, self, flush)
+        return Playback(spark, folder, Staging(spark, recording, f"{folder}/staging", self.deliveries, cut_at))
 
 
+@dataclass(frozen=True)
 class Playback:
-    """Delivers a recording into folder topics part by part, and runs the queries after each delivery.
+    """A job's view of a recorded feed."""
 
-    The queries are stopped while files are added, so no micro-batch sees one topic ahead of the other. A
-    recording that needs no cut is read where it lies.
-
-    With `flush`, an empty message follows long after the last. It moves the watermark as later traffic would,
-    which releases whatever the queries still hold back.
-    """
+    spark: SparkSession
+    folder: str
+    staging: Staging
 
-    def __init__(
-        self, spark: SparkSession, recording: Mapping[str, FolderTopic], folder: str, feed: Recorded, flush: bool
-    ):
-        self._spark, self._recording, self._folder, self._flush = spark, recording, folder, flush
-        self._topics = {name: FolderTopic(f"{folder}/topics/{name}") for name in recording}
-        self._heartbeat = FolderTopic(f"{folder}/topics/heartbeat")
-        for topic in (*self._topics.values(), self._heartbeat):
-            storage.make_folder(spark, topic.path)
-        cores = spark.sparkContext.defaultParallelism
-        size = sum(storage.size_in_bytes(spark, topic.path) for topic in recording.values())
-        deliveries = max(feed.deliveries, math.ceil(size / (cores * DELIVERY_BYTES_PER_CORE)))
-        self._state_partitions = max(cores, size // (deliveries * BYTES_PER_STATE_PARTITION))
-        self._in_place = deliveries == 1 and not feed.cut_at
-        if not self._in_place and not storage.read_note(spark, f"{folder}/is_cut"):
-            self._cut(deliveries, feed.cut_at)
-            storage.write_note(spark, f"{folder}/is_cut", "yes")
+    has_end = True
 
     def streams(self, from_latest: bool = False) -> dict[str, DataFrame]:
-        """One stream per topic. `from_latest` skips what had been delivered when the job first started."""
-        if self._in_place:
-            streams = {name: topic.read_stream(self._spark) for name, topic in self._recording.items()}
-        else:
-            streams = _subscribe(self._spark, self._topics, self._folder, from_latest)
-        if not self._flush:
-            return streams
-        heartbeat = self._heartbeat.read_stream(self._spark)
-        return {name: stream.union(heartbeat) for name, stream in streams.items()}
-
-    def deliver(self, until: datetime) -> None:
-        """Deliver what arrived before `until`, one of the feed's `cut_at`, while no query is running."""
-        for end in self._pending(until):
-            self._deliver(end)
+        """One stream per topic. `from_latest` skips what had been staged when the job first started."""
+        streams = _subscribe(self.spark, self.staging.topics, self.folder, from_latest)
+        return {name: stream.where("message_id is not null") for name, stream in streams.items()}
 
     def run(self, *writers: DataStreamWriter, until: datetime | None = None) -> None:
-        """Process the rest of the recording, or only what arrived before `until`, one of the feed's `cut_at`."""
-        pending = self._pending(until)
-        for end in pending[:-1]:
-            self._deliver(end)
-            self._process(writers, is_last=False)
-        for end in pending[-1:]:
-            self._deliver(end)
-        if self._flush and until is None:
-            self._send_heartbeat()
-        self._process(writers, is_last=True)
-
-    def end(self) -> Column:
-        """When the last message of the recording arrived."""
-        return newest_time(self._messages(), "arrived_at")
-
-    def _messages(self) -> DataFrame:
-        return union_tagged({name: topic.read(self._spark) for name, topic in self._recording.items()}, "topic")
-
-    def _cut(self, deliveries: int, cut_at: Sequence[datetime]) -> None:
-        """Write the parts in one pass, each in a folder named after the arrival time at which it ends."""
-        messages, arrival = self._messages(), F.unix_micros("arrived_at")
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        quantiles, last = messages.agg(F.percentile_approx(arrival, shares, 10 * deliveries), F.max(arrival)).first()
-        if last is not None:
-            ends = sorted({*quantiles[:-1], *(micros(time - _EPOCH) for time in cut_at), last + 1})
-            parts = messages.withColumn("end", F.coalesce(*(F.when(arrival < end, end) for end in ends)))
-            storage.write(parts, f"{self._folder}/undelivered", "topic", "end")
-
-    def _pending(self, until: datetime | None) -> list[int]:
-        folders = (f"{self._folder}/undelivered/topic={name}" for name in self._topics)
-        ends = {int(part.removeprefix("end=")) for path in folders for part in storage.list_names(self._spark, path)}
-        return sorted(end for end in ends if until is None or end <= micros(until - _EPOCH))
-
-    def _deliver(self, end: int) -> None:
-        for name, topic in self._topics.items():
-            part = f"{self._folder}/undelivered/topic={name}/end={end}"
-            if storage.exists(self._spark, part):
-                storage.move(self._spark, part, f"{topic.path}/until-{end}")
-
-    def _send_heartbeat(self) -> None:
-        if not storage.exists(self._spark, f"{self._heartbeat.path}/end/_SUCCESS"):
-            after_end = self._messages().agg(shift(F.max("arrived_at"), _LONG_AFTER).alias("arrived_at"))
-            self._heartbeat.write(after_end.dropna(), "end")
-
-    def _process(self, writers: Sequence[DataStreamWriter], is_last: bool) -> None:
-        settings = {
-            "spark.sql.shuffle.partitions": str(self._state_partitions),
-            # Before the end, the next delivery's micro-batch acts on the new watermark.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last and self._flush),
-        }
-        run_queries(self._spark, [writer.trigger(availableNow=True) for writer in writers], settings)
+        """Process the rest of the recording, or only what arrived before `until`, one of its cuts."""
+        self.staging.stage(until)
+        run_queries(self.spark, [writer.trigger(availableNow=True) for writer in writers])
 
 
 @dataclass(frozen=True)
@@ -181,9 +118,11 @@ class Live:
     every: timedelta = timedelta(0)
 
     def open(
-        self, spark: SparkSession, data_dir: DataDir, folder: str, names: Sequence[str] = SIGNALS, flush: bool = False
+        self, spark: SparkSession, data_dir: DataDir, folder: str, names: Sequence[str] = SIGNALS
     ) -> "Subscription":
-        return Subscription(spark, self, folder, names)
+        topics = {name: self.topics[name] for name in names}
+        _keep_to_one_feed(spark, folder, live=[topic.name for topic in topics.values()], from_latest=self.from_latest)
+        return Subscription(spark, folder, self, topics)
 
 
 @dataclass(frozen=True)
@@ -191,30 +130,19 @@ class Subscription:
     """A job's view of a live feed."""
 
     spark: SparkSession
-    feed: Live
     folder: str
-    names: Sequence[str]
+    feed: Live
+    topics: Mapping[str, Topic]
 
-    def streams(self, from_latest: bool = False) -> dict[str, DataFrame]:
-        topics = {name: self.feed.topics[name] for name in self.names}
-        return _subscribe(self.spark, topics, self.folder, from_latest or self.feed.from_latest)
+    has_end = False
+
+    def streams(self) -> dict[str, DataFrame]:
+        return _subscribe(self.spark, self.topics, self.folder, self.feed.from_latest)
 
     def run(self, *writers: DataStreamWriter) -> None:
         trigger = {"availableNow": True} if self.feed.until_caught_up else {"processingTime": interval(self.feed.every)}
-        run_queries(self.spark, [writer.trigger(**trigger) for writer in writers], {})
-
-    def end(self) -> Column:
-        """Null, since a live feed has no end."""
-        return F.lit(None).cast("timestamp")
+        run_queries(self.spark, [writer.trigger(**trigger) for writer in writers])
 
 
 Feed = Recorded | Live
 Source = Playback | Subscription
-
-
-def _subscribe(
-    spark: SparkSession, topics: Mapping[str, Topic], folder: str, from_latest: bool
-) -> dict[str, DataFrame]:
-    if from_latest:
-        return {name: topic.read_stream_from_latest(spark, f"{folder}/start/{name}") for name, topic in topics.items()}
-    return {name: topic.read_stream(spark) for name, topic in topics.items()}

@@ -1,162 +1,187 @@
-"""Each node's last events, carried from one micro-batch to the next.
+"""Each node's last speeds as keyed state, from which its next events get their lags and trailing mean.
 
-They are a table in the job's checkpoint. A micro-batch puts its events beside them and runs the same window
-functions as the batch jobs, so a feature has one definition and no row passes through Python.
+Events reach a history after pairing, one per node and slot, so even a busy node brings at most 288 a day.
 """
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from roadpulse.functions.clock import micros, micros_between
-from roadpulse.operators.features import node_series, with_history, with_labels
-from roadpulse.operators.ranking import newest_time, top_rows
-from roadpulse.schemas import HISTORY_ROWS, label_name
-from roadpulse.session import cached
-from roadpulse.streaming.sinks import BatchHandler, CarriedTable, each_batch, last_committed_batch
+from roadpulse.functions.clock import micros
+from roadpulse.operators.messages import events_of
+from roadpulse.schemas import HISTORY_FEATURES, HISTORY_ROWS, LAGS, SIGNALS, SLOT, TRAILING_MEAN, label_name
+from roadpulse.streaming.pairing import open_slots
+from roadpulse.streaming.state import (
+    Columns,
+    layout_in_micros,
+    micros_as_times,
+    read_state,
+    sorted_columns,
+    times_as_micros,
+    with_keyed_state,
+)
 
+WARM_ROW_FIELDS = ", ".join(
+    ["node_id bigint", "slot_ts timestamp", *(f"{name} double" for name in (*SIGNALS, *HISTORY_FEATURES))]
+)
 
-@dataclass(frozen=True)
-class Histories(ABC):
-    """The histories of the job in `folder`. Subclasses say where a new event goes in its node's history."""
+_VARIABLE = "history"
+_HISTORY_FIELDS = "speeds array<double>, n_events bigint, last_slot bigint, last_volume double, run_start bigint"
 
-    spark: SparkSession
-    folder: str
 
-    stored_fields = "node_id bigint, slot_ts timestamp, speed double"
+class History(NamedTuple):
+    """A node's state. `speeds` are its last ones, oldest first."""
 
-    @abstractmethod
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Put the kept and the new events of each node in order. `is_new` tells them apart."""
+    speeds: Sequence[float] = ()
+    n_events: int = 0
+    last_slot: int = 0
+    last_volume: float = 0.0
+    run_start: int = 0
 
-    def keep(self, placed: DataFrame) -> DataFrame:
-        """The events that the next micro-batch needs."""
-        return placed.where("is_recent")
 
-    def advance(self, events: DataFrame, batch_id: int, handle: BatchHandler) -> None:
-        """Add a micro-batch of events to the histories, and call `handle` with the result of `place`."""
-        kept = self._kept.left_by(batch_id - 1).selectExpr("*", "false as is_new")
-        rows = kept.unionByName(events.selectExpr("*", "true as is_new"), allowMissingColumns=True)
-        with cached(self.place(rows)) as placed:
-            self._kept.write(self.keep(placed), batch_id)
-            handle(placed, batch_id)
+def warm_rows(series: Columns, positions: np.ndarray) -> Columns:
+    """The events at these positions of a node's series, each from the 13th on, with lags and trailing mean."""
+    earlier = series["speed"][positions[:, None] + np.arange(-HISTORY_ROWS, 0)]
+    own = {name: series[name][positions] for name in ("slot_ts", *SIGNALS)}
+    lags = {name: earlier[:, -rows_back] for name, rows_back in LAGS.items()}
+    return own | lags | {TRAILING_MEAN: earlier.mean(axis=1)}
 
-    def writer(self, events: DataFrame, handle: BatchHandler, mode: str) -> DataStreamWriter:
-        """A query that calls `advance` for every micro-batch of the stream `events`."""
-        return each_batch(events, self.folder, lambda batch, batch_id: self.advance(batch, batch_id, handle), mode)
 
-    def current(self) -> DataFrame:
-        """The events that the job would resume with."""
-        return self._kept.left_by(last_committed_batch(self.spark, self.folder))
+def read_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """`node_id` and `History` of every node that the job in `folder` holds. They can seed another job."""
+    return read_state(spark, folder, "node_id bigint", _HISTORY_FIELDS, variable=_VARIABLE)
 
-    def seed(self, events: DataFrame) -> None:
-        """Start from these events, such as another job's `current` ones. A job that has already run keeps its own."""
-        if last_committed_batch(self.spark, self.folder) < 0:
-            self._kept.write(events, -1)
 
-    @property
-    def _kept(self) -> CarriedTable:
-        return CarriedTable(self.spark, self.folder, "histories", self.stored_fields)
+def histories_of(recent: DataFrame) -> DataFrame:
+    """A seed from at most 12 slots of each node."""
+    nodes = recent.groupBy("node_id").agg(F.sort_array(F.collect_list(F.struct("slot_ts", "speed"))).alias("slots"))
+    last_slot = "unix_micros(element_at(slots, -1).slot_ts) as last_slot"
+    return nodes.selectExpr("node_id", "slots.speed as speeds", "size(slots) as n_events", last_slot)
 
 
-def _with_recent(rows: DataFrame, series: WindowSpec, n: int = HISTORY_ROWS) -> DataFrame:
-    """`with_history`, and `is_recent` for the last `n` rows of each series."""
-    return with_history(rows, series).withColumn("is_recent", F.lead("slot_ts", n).over(series).isNull())
+class SlotOrder(StatefulProcessor):
+    """An event takes the place of its slot, which must be later than those of the micro-batches before."""
 
+    order = ("slot_ts",)
+    depth = HISTORY_ROWS
+    schema = WARM_ROW_FIELDS
+    uses_timers = False
+
+    def advance(self, history: History, events: Columns) -> tuple[History, Columns]:
+        """The history after a node's next events, and the rows that they give."""
+        series, n_known = self._series(history, events), len(history.speeds)
+        rows = warm_rows(series, np.arange(max(n_known, HISTORY_ROWS), len(series["speed"])))
+        return self._remember(history, series), rows
+
+    def _series(self, history: History, events: Columns) -> Columns:
+        """The kept events and then the new ones. Of the kept, only the last has its true slot and volume."""
+        n_known = len(history.speeds)
+        return {
+            "slot_ts": np.append(np.full(n_known, history.last_slot), events["slot_ts"]),
+            "speed": np.append(history.speeds, events["speed"]),
+            "volume": np.append(np.full(n_known, history.last_volume), events["volume"]),
+        }
+
+    def _remember(self, history: History, series: Columns) -> History:
+        return history._replace(
+            speeds=series["speed"][-self.depth :].tolist(),
+            n_events=history.n_events + len(series["speed"]) - len(history.speeds),
+            last_slot=int(series["slot_ts"][-1]),
+            last_volume=float(series["volume"][-1]),
+        )
 
-class CompletionOrder(Histories):
-    """An event follows all that were completed before it, even if its slot is older. `event_no` counts them from 1."""
+    def _save(self, before: History, after: History) -> None:
+        self._state.update(tuple(after))
 
-    stored_fields = f"{Histories.stored_fields}, event_no bigint"
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._state = handle, handle.getValueState(_VARIABLE, _HISTORY_FIELDS)
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        series = Window.partitionBy("node_id").orderBy("is_new", "event_no", "completed_at", "slot_ts")
-        forgotten = F.zeroifnull(F.first("event_no").over(series) - 1)
-        return _with_recent(rows, series).withColumn("event_no", forgotten + F.row_number().over(series))
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for seed in initialState.drop(columns="node_id").to_dict("records"):
+            self._save(History(), History(**seed | {"speeds": seed["speeds"].tolist()}))
 
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = History(*self._state.get() or ())
+        after, emitted = self.advance(before, sorted_columns(rows, self.order))
+        self._save(before, after)
+        yield pd.DataFrame({"node_id": key[0], **emitted})
 
-class SlotOrder(Histories):
-    """An event takes the place of its slot, which must be later than those of the micro-batches before."""
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        return _with_recent(rows, node_series())
+class CompletionOrder(SlotOrder):
+    """An event follows all that were completed before it, even if its slot is older."""
 
+    order = ("completed_at", "slot_ts")
 
-class RevisedSlotOrder(Histories):
-    """Slot order for events that may come late. `is_affected` marks each new event and the 12 rows after it.
 
-    Three times the history is kept, so an event that up to 24 others have overtaken still finds its own.
-    """
+class LabelledSlotOrder(SlotOrder):
+    """Slot order, where a row comes out with `label_5` once the event five minutes after it is there, or else never.
 
-    stored_fields = f"{Histories.stored_fields}, volume double"
-    depth = 3 * HISTORY_ROWS
+    A node's newest event is still waiting for its label, so it is kept together with the 12 before it.
+    """
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        series = node_series()
-        last_new = F.max(F.expr("if(is_new, slot_ts, null)")).over(series.rowsBetween(Window.unboundedPreceding, 0))
-        is_affected = last_new >= F.lag("slot_ts", HISTORY_ROWS).over(series)
-        return _with_recent(rows, series, self.depth).withColumn("is_affected", is_affected)
+    depth = HISTORY_ROWS + 1
+    schema = f"{WARM_ROW_FIELDS}, {label_name(1)} double"
 
-    def nodes_out_of_reach(self, placed: DataFrame) -> DataFrame:
-        """The nodes with a new event so late that part of its history may have been forgotten."""
-        is_out = F.expr(f"bool_or(is_new and not is_warm) and count_if(not is_new) = {self.depth} as is_out")
-        return placed.groupBy("node_id").agg(is_out).where("is_out")
+    def advance(self, history: History, events: Columns) -> tuple[History, Columns]:
+        series = self._series(history, events)
+        labelled = HISTORY_ROWS + np.flatnonzero(np.diff(series["slot_ts"][HISTORY_ROWS:]) == micros(SLOT))
+        rows = warm_rows(series, labelled) | {label_name(1): series["speed"][labelled + 1]}
+        return self._remember(history, series), rows
 
 
-class LabelledSlotOrder(Histories):
-    """Slot order, where a row gets `label_5` in the one micro-batch that brings the event five minutes after it.
+class SlotOrderInRuns(SlotOrder):
+    """Slot order, where a gap of more than `max_gap` starts a new run with an empty history, at `run_start`.
 
-    A node's newest event is still waiting for its label, so it is kept together with the 12 before it.
+    A timer drops a node once the watermark is that far past its last slot, since its next event starts a run anyway.
     """
 
-    stored_fields = f"{Histories.stored_fields}, volume double"
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        labelled = with_labels(_with_recent(rows, node_series(), HISTORY_ROWS + 1), [1])
-        return labelled.withColumn(label_name(1), F.when(F.lead("is_new").over(node_series()), F.col(label_name(1))))
-
+    schema = f"{WARM_ROW_FIELDS}, run_start timestamp"
+    uses_timers = True
 
-@dataclass(frozen=True)
-class SlotOrderInRuns(Histories):
-    """Slot order, where a gap of more than `max_gap` starts a new run with an empty history, at `run_start`."""
+    def __init__(self, max_gap: timedelta):
+        self._max_gap = micros(max_gap)
 
-    max_gap: timedelta
+    def advance(self, history: History, events: Columns) -> tuple[History, Columns]:
+        series, n_known = self._series(history, events), len(history.speeds)
+        slots, positions = series["slot_ts"], np.arange(len(series["speed"]))
+        opener = np.maximum.accumulate(positions * (np.diff(slots, prepend=slots[0]) > self._max_gap))
+        run_start = np.where(opener < n_known, history.run_start, slots[opener])
+        warm = positions[(positions >= n_known) & (positions - opener >= HISTORY_ROWS)]
+        after = self._remember(history, series)
+        after = after._replace(speeds=after.speeds[opener[-1] - len(slots) :], run_start=int(run_start[-1]))
+        return after, warm_rows(series, warm) | {"run_start": run_start[warm]}
 
-    stored_fields = f"{Histories.stored_fields}, run_start timestamp"
+    def _save(self, before: History, after: History) -> None:
+        super()._save(before, after)
+        if before.speeds:
+            self._handle.deleteTimer((before.last_slot + self._max_gap) // 1000)
+        self._handle.registerTimer((after.last_slot + self._max_gap) // 1000)
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        series = node_series()
-        continues = micros_between(F.lag("slot_ts").over(series), "slot_ts") <= micros(self.max_gap)
-        opened = F.when(~F.col("is_new") | continues, F.col("run_start")).otherwise(F.col("slot_ts"))
-        placed = _with_recent(rows, series).withColumns(
-            {"run_start": opened, "history_start": F.lag("slot_ts", HISTORY_ROWS).over(series)}
-        )
-        runs = placed.withColumn("run_start", F.max("run_start").over(series))
-        return runs.withColumn("is_warm", F.expr("history_start >= run_start"))
-
-    def keep(self, placed: DataFrame) -> DataFrame:
-        """Forget the nodes that lag the newest slot by `max_gap`: their next event would start a run anyway."""
-        recent = super().keep(placed)
-        nodes = recent.withColumn("last_slot", F.max("slot_ts").over(Window.partitionBy("node_id")))
-        return nodes.where(micros_between("last_slot", newest_time(recent, "slot_ts")) < micros(self.max_gap))
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self._state.clear()
+        return iter(())
 
 
-class SlotOrderWithinBatch(Histories):
-    """For events that may share a slot. They follow those of earlier micro-batches, and go by slot in their own.
+def with_histories(events: DataFrame, histories: SlotOrder, seed: DataFrame | None = None) -> DataFrame:
+    """The warm rows of a stream of events. A job that has already run keeps its own histories over `seed`."""
+    needed = events.select("node_id", *histories.order, *SIGNALS)
+    return with_keyed_state(needed, ["node_id"], histories, histories.schema, histories.uses_timers, seed)
 
-    Nothing bounds a node's events here, so `place` only gives them a `position`, for `with_history_in_blocks`.
-    """
 
-    stored_fields = "node_id bigint, speed double, rank_no int"
-    position = ("node_id", "age", "slot", "completion", "speed_id", "volume_id")
+def held_back_rows(spark: SparkSession, folder: str, histories: SlotOrder) -> DataFrame:
+    """The rows that the job in `folder`, with these `histories` over `closed_slots`, would emit if all slots closed."""
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        order = ["-rank_no as age", "unix_micros(slot_ts) as slot", "unix_micros(completed_at) as completion"]
-        return rows.selectExpr("*", *order).fillna(0, self.position)
+    def finish(key: tuple, events: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
+        known = states.drop(columns="node_id").itertuples(index=False)
+        _, rows = histories.advance(History(*next(known, ())), sorted_columns([events], histories.order))
+        return pd.DataFrame({"node_id": key[0], **rows})
 
-    def keep(self, placed: DataFrame) -> DataFrame:
-        return top_rows(placed, ["node_id"], [F.desc(name) for name in self.position[1:]], HISTORY_ROWS)
+    open_events = times_as_micros(events_of(open_slots(spark, folder, operator=1))).groupBy("node_id")
+    together = open_events.cogroup(read_histories(spark, folder).groupBy("node_id"))
+    return micros_as_times(together.applyInPandas(finish, layout_in_micros(histories.schema)), histories.schema)

@@ -14,8 +14,8 @@ from roadpulse.schemas import EVENT_SCHEMA
 from roadpulse.session import cached
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.pairing import closed_slots, completed_events, first_messages
-from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder, set_aside
+from roadpulse.streaming.pairing import closed_slots, completed_events, first_messages, open_slots
+from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder, set_aside, with_held_back
 
 
 def _accepted(decoded: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_enriched_events(
     source = feed.open(spark, data_dir, folder)
     events = completed_events(source.streams(), max_lateness).withColumnRenamed("slot_ts", "event_ts")
     enriched = enrich(events, read_register(spark, data_dir), "event_ts", "left").to(StructType.fromDDL(EVENT_SCHEMA))
-    table = BatchTable(spark, f"{folder}/rows", EVENT_SCHEMA)
+    table = BatchTable(spark, f"{folder}/rows", enriched.schema)
     source.run(each_batch(enriched, folder, table.write, "update"))
     return table.read()
 
@@ -95,6 +95,15 @@ def stream_join_bounded_wait(
     return table.read()
 
 
+def _unpaired(slots: DataFrame) -> DataFrame:
+    return slots.where(~is_event()).selectExpr(
+        *SLOT_KEY,
+        "if(speed is null, 'volume', 'speed') as topic",
+        "coalesce(speed_id, volume_id) as message_id",
+        "coalesce(speed, volume) as reading",
+    )
+
+
 def stream_unpaired_messages(
     spark: SparkSession,
     data_dir: DataDir,
@@ -104,14 +113,9 @@ def stream_unpaired_messages(
 ) -> DataFrame:
     """The on-time measurements that make no event, because their partner never came in time."""
     folder = job_folder(spark, work_dir, "unpaired_messages")
-    source = feed.open(spark, data_dir, folder, flush=True)
-    alone = closed_slots(source.streams(), max_lateness).where(~is_event())
-    unpaired = alone.selectExpr(
-        *SLOT_KEY,
-        "if(speed is null, 'volume', 'speed') as topic",
-        "coalesce(speed_id, volume_id) as message_id",
-        "coalesce(speed, volume) as reading",
-    )
-    table = AppendTable(unpaired, folder)
+    source = feed.open(spark, data_dir, folder)
+    table = AppendTable(_unpaired(closed_slots(source.streams(), max_lateness)), folder)
     source.run(table.writer())
-    return table.read()
+    if not source.has_end:
+        return table.read()
+    return with_held_back(table.read(), _unpaired(open_slots(spark, folder, operator=0)), folder)

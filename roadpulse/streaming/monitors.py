@@ -1,18 +1,23 @@
 """Watching the topics and the traffic that they describe."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from roadpulse.functions.clock import HOUR, floor_time, interval, shift
-from roadpulse.operators.messages import MAX_LATENESS, decode, events_of, is_valid, valid_messages
+from roadpulse.functions.clock import HOUR, interval, micros, shift
+from roadpulse.operators.messages import MAX_LATENESS, decode, is_valid, valid_messages
+from roadpulse.operators.ranking import newest_time
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded, Source
-from roadpulse.streaming.pairing import SHARD_SKEW, closed_slots, usable_messages
-from roadpulse.streaming.sinks import AppendTable, BatchTable, each_batch, job_folder
+from roadpulse.streaming.pairing import SHARD_SKEW, completed_events, usable_messages
+from roadpulse.streaming.sinks import BatchTable, each_batch, job_folder, with_held_back
+from roadpulse.streaming.state import micros_as_times, read_state, sorted_columns, with_keyed_state
 
 # A distinct-count sketch with 2^14 buckets errs by about 0.8%.
 _SKETCH_BITS = 14
@@ -26,17 +31,28 @@ def _keep_current(source: Source, aggregates: DataFrame, folder: str, keys: Sequ
 
 
 def stream_active_nodes(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, feed: Feed = Recorded()
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    feed: Feed = Recorded(),
+    max_disorder: timedelta | None = None,
 ) -> DataFrame:
-    """Valid messages and an estimate of their distinct nodes, per topic and arrival hour. State is a sketch each."""
+    """Valid messages and an estimate of their distinct nodes, per topic and arrival hour. State is a sketch each.
+
+    With `max_disorder`, an hour is forgotten once both topics have been read that far beyond it.
+    """
     folder = job_folder(spark, work_dir, "active_nodes")
     source = feed.open(spark, data_dir, folder)
-    hours = valid_messages(source.streams()).groupBy("topic", floor_time("arrived_at", HOUR).alias("arrival_hour"))
+    topics = source.streams()
+    if max_disorder is not None:
+        topics = {name: stream.withWatermark("arrived_at", interval(max_disorder)) for name, stream in topics.items()}
+    hours = valid_messages(topics).groupBy("topic", F.window("arrived_at", interval(HOUR)))
     activity = hours.agg(
         F.count("*").alias("n_messages"),
         F.hll_sketch_estimate(F.hll_sketch_agg("node_id", _SKETCH_BITS)).alias("approx_nodes"),
     )
-    return _keep_current(source, activity, folder, ["topic", "arrival_hour"])
+    report = activity.selectExpr("topic", "window.start as arrival_hour", "n_messages", "approx_nodes")
+    return _keep_current(source, report, folder, ["topic", "arrival_hour"])
 
 
 def stream_join_fanout(
@@ -72,18 +88,55 @@ def stream_region_speed_windows(
     feed: Feed = Recorded(),
     max_lateness: timedelta = MAX_LATENESS,
 ) -> DataFrame:
-    """Each region's mean speed and total volume over an hour, every 15 minutes, from on-time events."""
+    """Each region's mean speed and total volume over an hour, every 15 minutes, from on-time events.
+
+    Each micro-batch stores its events' sums per window in `window_sums`, so open windows are current too.
+    """
     folder = job_folder(spark, work_dir, "region_windows")
-    source = feed.open(spark, data_dir, folder, flush=True)
+    source = feed.open(spark, data_dir, folder)
     regions = read_register(spark, data_dir).where("region_id is not null")
-    events = events_of(closed_slots(source.streams(), max_lateness)).join(regions, "node_id")
-    windows = events.groupBy("region_id", F.window("slot_ts", "60 minutes", "15 minutes")).agg(
-        F.count("*").alias("n_events"), F.avg("speed").alias("mean_speed"), F.sum("volume").alias("total_volume")
+
+    def sums_by_window(events: DataFrame) -> DataFrame:
+        windows = events.groupBy("region_id", F.window("slot_ts", "60 minutes", "15 minutes"))
+        return windows.agg(F.count("*").alias("n"), F.sum("speed").alias("speed"), F.sum("volume").alias("volume"))
+
+    events = completed_events(source.streams(), max_lateness).join(regions, "node_id")
+    sums = BatchTable(spark, f"{folder}/window_sums", sums_by_window(events).schema)
+    source.run(each_batch(events, folder, lambda batch, number: sums.write(sums_by_window(batch), number), "update"))
+    return sums.read().groupBy("region_id", F.col("window.start").alias("window_start")).agg(
+        F.expr("sum(n) as n_events"), F.expr("sum(speed) / sum(n) as mean_speed"), F.expr("sum(volume) as total_volume")
     )
-    report = windows.selectExpr("region_id", "window.start as window_start", "n_events", "mean_speed", "total_volume")
-    table = AppendTable(report, folder)
-    source.run(table.writer())
-    return table.read()
+
+
+class _Silences(StatefulProcessor):
+    """Knows when each node was last heard. A timer raises an alert, and the node's next message clears it."""
+
+    variable, fields = "last_heard", "last_heard_at bigint"
+    schema = "node_id bigint, last_heard_at timestamp, resumed_at timestamp"
+
+    def __init__(self, max_silence: timedelta):
+        self._max_silence = micros(max_silence)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._last_heard = handle, handle.getValueState(self.variable, self.fields)
+
+    def _deadline_ms(self, last_heard_at: int) -> int:
+        return (last_heard_at + self._max_silence) // 1000 + 1
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        spells, known = sorted_columns(rows, ["first_at"]), self._last_heard.get()
+        if known:
+            self._handle.deleteTimer(self._deadline_ms(known[0]))
+        heard = np.maximum.accumulate(np.append(known or spells["first_at"][0], spells["last_at"]))
+        self._last_heard.update((int(heard[-1]),))
+        self._handle.registerTimer(self._deadline_ms(int(heard[-1])))
+        resumes = np.flatnonzero(spells["first_at"] - heard[:-1] > self._max_silence)
+        if len(resumes):
+            silences = {"last_heard_at": heard[resumes], "resumed_at": spells["first_at"][resumes]}
+            yield pd.DataFrame({"node_id": key[0], **silences})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame([{"node_id": key[0], "last_heard_at": self._last_heard.get()[0], "resumed_at": None}])
 
 
 def stream_silent_nodes(
@@ -95,21 +148,26 @@ def stream_silent_nodes(
 ) -> DataFrame:
     """Each time a node sent no valid speed for longer than `max_silence`: when it was last heard, and when next.
 
-    A node's messages form session windows on the arrival clock, and the stream appends an alert as each one
-    closes. Invalid messages form sessions without a node, so that they too tell how far the clock has run.
+    The table `alerts` gets a row when the arrival clock, which invalid messages move too, shows a silence, and
+    another with `resumed_at` as soon as the node is heard again. A node's messages are first reduced to the first
+    and last of each period of `max_silence`, within which no silence fits.
     """
     folder = job_folder(spark, work_dir, "silent_nodes")
-    source = feed.open(spark, data_dir, folder, ["speed"], flush=True)
-    heard = decode(source.streams()).select(F.when(is_valid(), F.col("node_id")).alias("node_id"), "arrived_at")
-    sessions = (
-        heard.withWatermark("arrived_at", interval(SHARD_SKEW))
-        .groupBy("node_id", F.session_window("arrived_at", interval(max_silence)))
-        .agg(F.min("arrived_at").alias("first_heard_at"), F.max("arrived_at").alias("last_heard_at"))
+    source = feed.open(spark, data_dir, folder, ["speed"])
+    clocked = decode(source.streams()).withWatermark("arrived_at", interval(SHARD_SKEW))
+    # A filter stays behind the watermark only if it names the watermark's column.
+    heard = clocked.where(F.col("arrived_at").eqNullSafe(F.when(is_valid(), F.col("arrived_at"))))
+    spells = heard.groupBy("node_id", F.window("arrived_at", interval(max_silence))).agg(
+        F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
     )
-    alerts = AppendTable(sessions.drop("session_window"), folder)
-    source.run(alerts.writer())
-
-    end = source.end()
-    resumed = F.lead("first_heard_at").over(Window.partitionBy("node_id").orderBy("first_heard_at"))
-    silences = alerts.read().where("node_id is not null").withColumn("resumed_at", resumed).drop("first_heard_at")
-    return silences.where(end.isNull() | (shift("last_heard_at", max_silence) < end))
+    changes = with_keyed_state(spells.drop("window"), ["node_id"], _Silences(max_silence), _Silences.schema, True)
+    table = BatchTable(spark, f"{folder}/alerts", changes.schema)
+    source.run(each_batch(changes, folder, table.write, "update"))
+
+    alerts = table.read()
+    if source.has_end:
+        nodes = read_state(spark, folder, "node_id bigint", _Silences.fields, variable=_Silences.variable)
+        nodes = micros_as_times(nodes.withColumn("resumed_at", F.lit(None).cast("bigint")), _Silences.schema)
+        is_silent = shift("last_heard_at", max_silence) < newest_time(source.staging.messages(), "arrived_at")
+        alerts = with_held_back(alerts, nodes.where(is_silent), folder)
+    return alerts.groupBy("node_id", "last_heard_at").agg(F.min("resumed_at").alias("resumed_at"))

@@ -3,34 +3,26 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from roadpulse.operators.features import complete_features
+from roadpulse.operators.enrich import enrich
 from roadpulse.operators.messages import MAX_LATENESS, events_of
-from roadpulse.schemas import FEATURE_FIELDS, HISTORY_ROWS
+from roadpulse.schemas import FEATURES, HISTORY_ROWS
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.histories import CompletionOrder, SlotOrder, SlotOrderInRuns
+from roadpulse.streaming.histories import (
+    CompletionOrder,
+    SlotOrder,
+    SlotOrderInRuns,
+    held_back_rows,
+    read_histories,
+    with_histories,
+)
 from roadpulse.streaming.pairing import closed_slots, completed_events
-from roadpulse.streaming.sinks import BatchTable, job_folder
+from roadpulse.streaming.sinks import AppendTable, BatchTable, checkpoint_of, each_batch, job_folder, with_held_back
 
 
-class FeatureSink:
-    """The table `features` of a job, which gets the feature rows of each micro-batch's new events."""
-
-    def __init__(self, register: DataFrame, folder: str, *carried_times: str):
-        self._register, self._carried = register, carried_times
-        times = ", ".join(f"{name} timestamp" for name in ("event_ts", *carried_times))
-        self._schema = StructType.fromDDL(f"node_id bigint, {times}, {FEATURE_FIELDS}")
-        self._table = BatchTable(register.sparkSession, f"{folder}/features", self._schema)
-
-    def append(self, placed: DataFrame, batch_id: int) -> None:
-        features = complete_features(placed.where("is_new"), self._register, *self._carried)
-        self._table.write(features.withColumnRenamed("slot_ts", "event_ts").to(self._schema), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+def _feature_rows(warm: DataFrame, register: DataFrame, *carried: str) -> DataFrame:
+    return enrich(warm, register, "slot_ts").selectExpr("node_id", "slot_ts as event_ts", *carried, *FEATURES)
 
 
 def stream_online_features(
@@ -43,10 +35,30 @@ def stream_online_features(
     """Append a feature row as soon as an event is complete. A late event counts as its node's newest."""
     folder = job_folder(spark, work_dir, "online_features")
     source = feed.open(spark, data_dir, folder)
-    features = FeatureSink(read_register(spark, data_dir), folder)
-    events = completed_events(source.streams(), max_lateness)
-    source.run(CompletionOrder(spark, folder).writer(events, features.append, "update"))
-    return features.read()
+    warm = with_histories(completed_events(source.streams(), max_lateness), CompletionOrder())
+    features = _feature_rows(warm, read_register(spark, data_dir))
+    table = BatchTable(spark, f"{folder}/features", features.schema)
+    source.run(each_batch(features, folder, table.write, "update"))
+    return table.read()
+
+
+def _features_of_closed_slots(
+    spark: SparkSession,
+    data_dir: DataDir,
+    folder: str,
+    feed: Feed,
+    max_lateness: timedelta,
+    histories: SlotOrder,
+    *carried: str,
+) -> DataFrame:
+    source, register = feed.open(spark, data_dir, folder), read_register(spark, data_dir)
+    warm = with_histories(events_of(closed_slots(source.streams(), max_lateness)), histories)
+    table = AppendTable(_feature_rows(warm, register, *carried), folder)
+    source.run(table.writer())
+    if not source.has_end:
+        return table.read()
+    held_back = _feature_rows(held_back_rows(spark, folder, histories), register, *carried)
+    return with_held_back(table.read(), held_back, folder)
 
 
 def stream_features_time_ordered(
@@ -58,11 +70,7 @@ def stream_features_time_ordered(
 ) -> DataFrame:
     """Append feature rows in true slot order, each once its slot can get no more on-time messages."""
     folder = job_folder(spark, work_dir, "time_ordered_features")
-    source = feed.open(spark, data_dir, folder, flush=True)
-    features = FeatureSink(read_register(spark, data_dir), folder)
-    events = events_of(closed_slots(source.streams(), max_lateness))
-    source.run(SlotOrder(spark, folder).writer(events, features.append, "append"))
-    return features.read()
+    return _features_of_closed_slots(spark, data_dir, folder, feed, max_lateness, SlotOrder())
 
 
 def stream_features_idle_reset(
@@ -75,23 +83,17 @@ def stream_features_idle_reset(
 ) -> DataFrame:
     """Time-ordered features where a node that is idle for longer than `max_gap` is forgotten and warms up anew."""
     folder = job_folder(spark, work_dir, "idle_reset_features")
-    source = feed.open(spark, data_dir, folder, flush=True)
-    features = FeatureSink(read_register(spark, data_dir), folder, "run_start")
-    events = events_of(closed_slots(source.streams(), max_lateness))
-    source.run(SlotOrderInRuns(spark, folder, max_gap).writer(events, features.append, "append"))
-    return features.read()
-
-
-def export_node_state(histories: CompletionOrder) -> DataFrame:
-    """One row per node with the speeds that a job holds for it, newest first."""
-    newest_first = F.sort_array(F.collect_list(F.struct("event_no", "slot_ts", "speed")), asc=False)
-    nodes = histories.current().groupBy("node_id").agg(newest_first.alias("history"))
-    return nodes.selectExpr(
+    return _features_of_closed_slots(spark, data_dir, folder, feed, max_lateness, SlotOrderInRuns(max_gap), "run_start")
+
+
+def export_node_state(histories: DataFrame) -> DataFrame:
+    """The result of `read_histories` for people to read, with the speeds newest first."""
+    return histories.selectExpr(
         "node_id",
-        "history[0].event_no as n_events",
-        "history[0].slot_ts as last_event_ts",
-        "history.speed as last_speeds",
-        f"size(history) = {HISTORY_ROWS} as is_warm",
+        "n_events",
+        "timestamp_micros(last_slot) as last_event_ts",
+        "reverse(speeds) as last_speeds",
+        f"size(speeds) >= {HISTORY_ROWS} as is_warm",
     )
 
 
@@ -105,6 +107,6 @@ def stream_node_state(
     """Run the per-node histories over the topics, and export what the checkpoint then holds."""
     folder = job_folder(spark, work_dir, "node_state")
     source = feed.open(spark, data_dir, folder)
-    histories, events = CompletionOrder(spark, folder), completed_events(source.streams(), max_lateness)
-    source.run(histories.writer(events, lambda placed, batch_id: None, "update"))
-    return export_node_state(histories)
+    warm = with_histories(completed_events(source.streams(), max_lateness), CompletionOrder())
+    source.run(warm.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint_of(folder)))
+    return export_node_state(read_histories(spark, folder))

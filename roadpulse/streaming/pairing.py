@@ -4,41 +4,35 @@ Without a limit on lateness a slot is remembered for good, because a repeat or a
 limit, messages beyond it are left out, and a watermark evicts the slots that can get no more.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from roadpulse.functions.clock import interval, shift, slot_of
+from roadpulse.functions.clock import interval, slot_of
 from roadpulse.operators.messages import (
-    EVENT_COLUMNS,
     Topics,
     decode,
+    events_of,
     first_per_slot,
     flag_untimely,
-    is_event,
     is_valid,
     valid_messages,
     with_arrival_order,
 )
-from roadpulse.operators.ranking import newest_time
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.operators.unions import union_all
 from roadpulse.schemas import SIGNALS, SLOT
-from roadpulse.session import cached
-from roadpulse.streaming.sinks import BatchHandler, CarriedTable, each_batch
+from roadpulse.streaming.state import read_state
 
 # Watermarks wait this much longer than the lateness asks for, since a topic's shards are not read exactly in step.
 SHARD_SKEW = timedelta(minutes=1)
 
+_FIRST_MESSAGE = {"arrived_at": "timestamp", "message_id": "bigint", "topic": "string", "reading": "double"}
 
-def _with_read_time(topics: Topics) -> Topics:
-    """Add `read_at`. In a stream, the current time is that of the micro-batch and stays the same if it is run again."""
-    return {name: stream.withColumn("read_at", F.current_timestamp()) for name, stream in topics.items()}
 
-
-def _time_to_close(max_lateness: timedelta) -> timedelta:
+def time_to_close(max_lateness: timedelta) -> timedelta:
     """How far a slot must lie behind the newest on-time slot before it can get no more on-time messages.
 
     An on-time message is dated at most `max_lateness` ahead of the broker's clock, and its slot began less than
@@ -63,7 +57,7 @@ def _on_time_messages(topics: Topics, max_lateness: timedelta) -> DataFrame:
             "slot_ts": F.coalesce(own_slot, slot_of("arrived_at")),
             "node_id": F.coalesce("node_id", F.lit(0)),
         }
-        clocked.append(messages.withColumns(columns).withWatermark("slot_ts", interval(_time_to_close(max_lateness))))
+        clocked.append(messages.withColumns(columns).withWatermark("slot_ts", interval(time_to_close(max_lateness))))
     return union_all(clocked).where("slot_ts <=> own_slot")
 
 
@@ -72,24 +66,38 @@ def usable_messages(topics: Topics, max_lateness: timedelta | None) -> DataFrame
     return valid_messages(topics) if max_lateness is None else _on_time_messages(topics, max_lateness)
 
 
+def _first_updates(aggregates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row. An aggregation emits a key again with every retry; this state knows which have passed.
+
+    The key is reversed to force a shuffle, since Spark 4.1 cannot open more state in an aggregation's own task.
+    """
+    return aggregates.dropDuplicates(key[::-1])
+
+
 def first_messages(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
     """The first message of each topic, node and slot, in the micro-batch that brings it. Runs in update mode."""
-    messages = with_arrival_order(usable_messages(_with_read_time(topics), max_lateness))
-    firsts = messages.groupBy("topic", *SLOT_KEY).agg(
+    key = ["topic", *SLOT_KEY]
+    firsts = with_arrival_order(usable_messages(topics, max_lateness)).groupBy(*key).agg(
         F.min_by("message_id", "arrival_order").alias("message_id"),
         F.min("arrived_at").alias("arrived_at"),
         F.min_by("event_ts", "arrival_order").alias("event_ts"),
         F.min_by("reading", "arrival_order").alias("reading"),
-        F.min("read_at").alias("read_at"),
     )
-    return firsts.where("read_at = current_timestamp()").drop("read_at")
+    return _first_updates(firsts, key)
 
 
 def completed_events(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
     """Each event once, in the micro-batch that brings the second of its two measures. Runs in update mode."""
-    first_reads = (F.min(F.when(F.col("topic") == topic, F.col("read_at"))) for topic in SIGNALS)
-    slots = first_per_slot(usable_messages(_with_read_time(topics), max_lateness), read_at=F.greatest(*first_reads))
-    return slots.where(is_event()).where("read_at = current_timestamp()").select(*EVENT_COLUMNS)
+    return _first_updates(events_of(first_per_slot(usable_messages(topics, max_lateness))), SLOT_KEY)
+
+
+def _slots_of(firsts: DataFrame) -> DataFrame:
+    """The columns of `first_per_slot`, from `firsts`: a slot's first message of each topic, in any order."""
+    columns = []
+    for topic in SIGNALS:
+        first = f"get(firsts, int(array_position(firsts.topic, '{topic}')) - 1)"
+        columns += [f"{first}.reading as {topic}", f"{first}.message_id as {topic}_id"]
+    return firsts.selectExpr(*SLOT_KEY, *columns, "array_max(firsts.arrived_at) as completed_at")
 
 
 def closed_slots(topics: Topics, max_lateness: timedelta) -> DataFrame:
@@ -97,46 +105,12 @@ def closed_slots(topics: Topics, max_lateness: timedelta) -> DataFrame:
 
     Every slot of a micro-batch is later than all slots of the micro-batches before it.
     """
-    return first_per_slot(_on_time_messages(topics, max_lateness))
-
-
-def _pair_with_firsts(messages: DataFrame, slots: DataFrame) -> DataFrame:
-    """An event for each message of a complete slot. The two first messages make one event between them."""
-    pairs = messages.join(slots, SLOT_KEY).where("topic = 'speed' or message_id != volume_id")
-    return pairs.selectExpr(
-        *SLOT_KEY,
-        *(f"if(topic = '{topic}', reading, {topic}) as {topic}" for topic in SIGNALS),
-        *(f"if(topic = '{topic}', message_id, {topic}_id) as {topic}_id" for topic in SIGNALS),
-        "greatest(arrived_at, completed_at) as completed_at",
-    )
-
+    firsts = (F.min(F.when(F.col("topic") == topic, F.struct(*_FIRST_MESSAGE))) for topic in SIGNALS)
+    return _slots_of(_on_time_messages(topics, max_lateness).groupBy(*SLOT_KEY).agg(F.array(*firsts).alias("firsts")))
 
-def pair_every_message(
-    topics: Topics, folder: str, handle: BatchHandler, max_lateness: timedelta | None = None
-) -> DataStreamWriter:
-    """A query that calls `handle` with an event for every message, repeats included, once its slot is complete.
 
-    A message's partner is the first of its slot in the other topic, so the events grow with the messages and not
-    with their square. Only the partners are keyed state. The messages pass by it unshuffled and meet them in a
-    batch join, where Spark can split a hot slot; those without a partner wait in a table for the next micro-batch.
-    """
-    usable = usable_messages(topics, max_lateness)
-    fields = "topic string, node_id bigint, slot_ts timestamp, message_id bigint, arrived_at timestamp, reading double"
-    waiting = CarriedTable(usable.sparkSession, folder, "waiting", fields)
-    messages = usable.select("topic", *SLOT_KEY, "message_id", "arrived_at", "reading")
-    touched_slots = first_per_slot(usable).where(is_event())
-
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            slots = rows.where("topic is null").select(*touched_slots.columns)
-            newest_slot = newest_time(slots, "slot_ts")
-            new = rows.where("topic is not null").select(*messages.columns)
-            unsent = waiting.left_by(batch_id - 1).unionByName(new)
-            alone = unsent.join(slots, SLOT_KEY, "left_anti")
-            if max_lateness is not None:
-                is_open = shift("slot_ts", _time_to_close(max_lateness)) > newest_slot
-                alone = alone.where(newest_slot.isNull() | is_open)
-            waiting.write(alone, batch_id)
-            handle(_pair_with_firsts(unsent, slots), batch_id)
-
-    return each_batch(messages.unionByName(touched_slots, allowMissingColumns=True), folder, pair, "update")
+def open_slots(spark: SparkSession, folder: str, operator: int) -> DataFrame:
+    """The slots that `closed_slots`, as that stateful `operator` of the job in `folder`, still holds back."""
+    message = f"struct<{', '.join(f'{name} {kind}' for name, kind in _FIRST_MESSAGE.items())}>"
+    state = read_state(spark, folder, "node_id bigint, slot_ts timestamp", f"one {message}, other {message}", operator)
+    return _slots_of(state.withColumn("firsts", F.array("one", "other")))

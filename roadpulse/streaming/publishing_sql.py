@@ -1,4 +1,4 @@
-"""The forecasts that a replay of the wide tables ends with, in DuckDB's SQL."""
+"""What the jobs of `publishing` end with, in DuckDB's SQL."""
 
 from roadpulse.plans import steps_sql as steps
 
@@ -14,3 +14,23 @@ replayed AS (
 {steps.feature_rows("replayed")}
 SELECT {steps.FIVE_MINUTE_FORECAST} FROM features
 """
+
+_CUTS = ", ".join(f"TIMESTAMP '2025-11-0{day} {hour:02d}:00:00'" for day in (3, 4) for hour in (6, 17, 18))
+
+# Without the payload, whose number format is Spark's.
+FORECAST_REVISIONS = f"""
+WITH {steps.REGISTER}, {steps.events()},
+delivered AS (
+    SELECT * FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6, 7]) AS delivery FROM paired)
+    WHERE delivery = 7 OR completed_at < [{_CUTS}][delivery]
+),
+{steps.feature_rows("delivered", partition="node_id, delivery")},
+versions AS (
+    SELECT * EXCLUDE (delivery),
+           lag(pred_speed_5m) OVER (PARTITION BY node_id, ts_now ORDER BY delivery) AS previous_pred, delivery
+    FROM (SELECT {steps.FIVE_MINUTE_FORECAST}, delivery FROM features)
+)
+SELECT *, row_number() OVER (PARTITION BY node_id, ts_now ORDER BY delivery)::INTEGER AS revision_no,
+       node_id::VARCHAR AS msg_key
+FROM versions WHERE abs(pred_speed_5m - previous_pred) > 1e-6
+"""

@@ -1,44 +1,43 @@
 """Streaming jobs that store forecasts. They score an event as soon as it is complete and never revise it."""
 
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from roadpulse.learning.linear import LinearModel, fit_ridge, five_minute_forecast, predictions
 from roadpulse.learning.moments import pair_moments
-from roadpulse.operators.features import complete_features, node_series
+from roadpulse.operators.enrich import enrich
 from roadpulse.operators.ranking import newest_rows
 from roadpulse.plans.archive import labelled_features, read_slots
 from roadpulse.schemas import FORECAST_SCHEMA, HISTORY_ROWS, PREDICTION_FIELDS
-from roadpulse.sources.models import load_models, read_saved_models, save_models
-from roadpulse.sources.stored_table import StoredTable
+from roadpulse.session import cached
+from roadpulse.sources.models import load_five_minute_model, read_saved_models, save_models
+from roadpulse.sources.storage import exists, store, write_note
+from roadpulse.sources.stored_table import StoredTable, by_node_bucket
 from roadpulse.sources.tables import DataDir, read_register
 from roadpulse.streaming.feeds import Feed, Recorded
-from roadpulse.streaming.histories import CompletionOrder
+from roadpulse.streaming.histories import CompletionOrder, histories_of, with_histories
 from roadpulse.streaming.pairing import completed_events
-from roadpulse.streaming.sinks import BatchTable, job_folder
+from roadpulse.streaming.sinks import BatchTable, each_batch, job_folder
 
 
 class StoredForecasts:
-    """The table `forecasts` of the job in `folder`, and the histories that they are made from."""
+    """The table `forecasts` of the job in `folder`. Its histories start from `seed`, if there is one."""
 
-    def __init__(self, register: DataFrame, folder: str):
-        self._register = register
-        self._table = BatchTable(register.sparkSession, f"{folder}/forecasts", f"{FORECAST_SCHEMA}, run_no int")
-        self.histories = CompletionOrder(register.sparkSession, folder)
+    def __init__(self, register: DataFrame, folder: str, seed: DataFrame | None = None):
+        self._register, self._folder, self._seed = register, folder, seed
+        schema = StructType.fromDDL(f"{FORECAST_SCHEMA}, run_no int")
+        self._table = BatchTable(register.sparkSession, f"{folder}/forecasts", schema)
 
-    def writer(self, events: DataFrame, model: LinearModel, run_no: int = 1) -> DataStreamWriter:
+    def writer(self, events: DataFrame, model: LinearModel | None, run_no: int = 1) -> DataStreamWriter:
         """A query that scores `completed_events`. `run_no` is stored with its forecasts, to tell rollouts apart."""
-
-        def score(placed: DataFrame, batch_id: int) -> None:
-            features = complete_features(placed.where("is_new"), self._register)
-            forecasts = features.select(*five_minute_forecast(model, "slot_ts"), F.lit(run_no).alias("run_no"))
-            self._table.write(forecasts, batch_id)
-
-        return self.histories.writer(events, score, "update")
+        features = enrich(with_histories(events, CompletionOrder(), self._seed), self._register, "slot_ts")
+        forecasts = features.select(*five_minute_forecast(model, "slot_ts"), F.lit(run_no).alias("run_no"))
+        return each_batch(forecasts, self._folder, self._table.write, "update")
 
     def read(self, with_run_no: bool = False) -> DataFrame:
         return self._table.read() if with_run_no else self._table.read().drop("run_no")
@@ -50,17 +49,21 @@ def stream_forecast_restart(
     work_dir: str | None = None,
     feed: Feed = Recorded(deliveries=2),
     max_lateness: timedelta | None = None,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Store 5-minute forecasts across a stop: by default the query ends halfway and a new one resumes.
+    """Store 5-minute forecasts across a stop: on a recording, the query ends at the first cut and a new one resumes.
 
     The checkpoint holds the read position, the histories and the messages that wait for a partner, so nothing
-    is read twice, no node warms up again, and the table has each forecast once.
+    is read twice, no node warms up again, and the table has each forecast once. To move to a new checkpoint, pass
+    `read_histories` of the old one as `seed`.
     """
     folder = job_folder(spark, work_dir, "resumed_scoring")
     source = feed.open(spark, data_dir, folder)
-    forecasts = StoredForecasts(read_register(spark, data_dir), folder)
-    events = completed_events(source.streams(), max_lateness)
-    source.run(forecasts.writer(events, read_saved_models(spark, data_dir)[1]))
+    forecasts = StoredForecasts(read_register(spark, data_dir), folder, seed)
+    scoring = forecasts.writer(completed_events(source.streams(), max_lateness), read_saved_models(spark, data_dir)[1])
+    if source.has_end and source.staging.cuts:
+        source.run(scoring, until=source.staging.cuts[0])
+    source.run(scoring)
     return forecasts.read()
 
 
@@ -69,7 +72,8 @@ def stream_restart_with_new_model(
     data_dir: DataDir,
     work_dir: str | None = None,
     feed: Recorded = Recorded(),
-    switch_at: datetime = datetime(2025, 11, 4, tzinfo=UTC),
+    *,
+    switch_at: datetime,
 ) -> DataFrame:
     """Roll out a retrained model: stop at `switch_at`, refit on the archive, and resume with the histories intact.
 
@@ -80,11 +84,13 @@ def stream_restart_with_new_model(
     forecasts = StoredForecasts(read_register(spark, data_dir), folder)
     events, model_path = completed_events(playback.streams()), f"{folder}/model"
 
-    save_models(spark, {1: read_saved_models(spark, data_dir)[1]}, model_path)
-    playback.run(forecasts.writer(events, load_models(spark, model_path)[1], run_no=1), until=switch_at)
-    if moments := pair_moments(labelled_features(spark, data_dir), [1]):
-        save_models(spark, {1: fit_ridge(moments[1])}, model_path)
-    playback.run(forecasts.writer(events, load_models(spark, model_path)[1], run_no=2))
+    if not exists(spark, f"{folder}/rolled_out"):
+        save_models(spark, {1: read_saved_models(spark, data_dir)[1]}, model_path)
+        playback.run(forecasts.writer(events, load_five_minute_model(spark, model_path), run_no=1), until=switch_at)
+        if moments := pair_moments(labelled_features(spark, data_dir), [1]):
+            save_models(spark, {1: fit_ridge(moments[1])}, model_path)
+        write_note(spark, f"{folder}/rolled_out", switch_at.isoformat())
+    playback.run(forecasts.writer(events, load_five_minute_model(spark, model_path), run_no=2))
     return forecasts.read(with_run_no=True)
 
 
@@ -93,19 +99,23 @@ def stream_start_from_latest(
     data_dir: DataDir,
     work_dir: str | None = None,
     feed: Recorded = Recorded(deliveries=2),
-    first_start: datetime = datetime(2025, 11, 3, 12, tzinfo=UTC),
+    *,
+    first_start: datetime,
 ) -> DataFrame:
-    """Begin scoring at `first_start` on topics that already hold a backlog.
+    """Begin scoring at `first_start` on topics that already hold a backlog, and stop once at the next cut.
 
     Only the first start skips what is there. Later ones resume, and read what came in while the job was down.
     On live topics, every job starts this way unless its feed says otherwise.
     """
     folder = job_folder(spark, work_dir, "scoring_from_latest")
     playback = replace(feed, cut_at=(*feed.cut_at, first_start)).open(spark, data_dir, folder)
-    playback.deliver(until=first_start)
+    playback.staging.stage(until=first_start)
     forecasts = StoredForecasts(read_register(spark, data_dir), folder)
     events = completed_events(playback.streams(from_latest=True))
-    playback.run(forecasts.writer(events, read_saved_models(spark, data_dir)[1]))
+    scoring = forecasts.writer(events, read_saved_models(spark, data_dir)[1])
+    if later_cuts := [cut for cut in playback.staging.cuts if cut > first_start]:
+        playback.run(scoring, until=later_cuts[0])
+    playback.run(scoring)
     return forecasts.read()
 
 
@@ -114,16 +124,16 @@ def stream_warm_start(
     data_dir: DataDir,
     work_dir: str | None = None,
     feed: Feed = Recorded(),
-    seed_before: datetime = datetime(2025, 11, 3, tzinfo=UTC),
     max_lateness: timedelta | None = None,
+    *,
+    seed_before: datetime,
 ) -> DataFrame:
     """Start each node's history from its last 12 archived speeds, so that its first event already gets a forecast."""
     folder = job_folder(spark, work_dir, "warm_scoring")
     source = feed.open(spark, data_dir, folder)
-    forecasts = StoredForecasts(read_register(spark, data_dir), folder)
     known = read_slots(spark, data_dir).where((F.col("slot_ts") < seed_before) & F.isnotnull("speed"))
-    recent = newest_rows(known, ["node_id"], "slot_ts", HISTORY_ROWS)
-    forecasts.histories.seed(recent.withColumn("event_no", F.row_number().over(node_series())))
+    seed = store(histories_of(newest_rows(known, ["node_id"], "slot_ts", HISTORY_ROWS)), f"{folder}/seed")
+    forecasts = StoredForecasts(read_register(spark, data_dir), folder, seed)
     events = completed_events(source.streams(), max_lateness)
     source.run(forecasts.writer(events, read_saved_models(spark, data_dir)[1]))
     return forecasts.read()
@@ -141,16 +151,21 @@ def stream_latest_forecast_upsert(
     feed: Feed = Recorded(deliveries=2),
     max_lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Maintain the table `serving`, with each node's newest forecast for all six horizons."""
+    """Maintain the table `serving`, with each node's newest forecast for all six horizons.
+
+    The table is split into buckets of nodes, and a micro-batch rewrites only those that it has forecasts for.
+    """
     folder = job_folder(spark, work_dir, "latest_forecasts")
     source = feed.open(spark, data_dir, folder)
-    register, models = read_register(spark, data_dir), read_saved_models(spark, data_dir)
-    serving = StoredTable(spark, f"{folder}/serving", f"node_id bigint, ts_now timestamp, {PREDICTION_FIELDS}")
+    fields = f"node_id bigint, ts_now timestamp, {PREDICTION_FIELDS}"
+    serving = StoredTable(spark, f"{folder}/serving", fields, by_node_bucket())
 
-    def upsert(placed: DataFrame, batch_id: int) -> None:
-        features = complete_features(placed.where("is_new"), register).withColumnRenamed("slot_ts", "ts_now")
-        upsert_newest_forecasts(serving, features.select("node_id", "ts_now", *predictions(models)))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as fresh:
+            upsert_newest_forecasts(serving, fresh)
 
-    events = completed_events(source.streams(), max_lateness)
-    source.run(CompletionOrder(spark, folder).writer(events, upsert, "update"))
+    warm = with_histories(completed_events(source.streams(), max_lateness), CompletionOrder())
+    features = enrich(warm, read_register(spark, data_dir), "slot_ts").withColumnRenamed("slot_ts", "ts_now")
+    forecasts = features.select("node_id", "ts_now", *predictions(read_saved_models(spark, data_dir)))
+    source.run(each_batch(forecasts, folder, upsert, "update"))
     return serving.read()

@@ -22,12 +22,6 @@ def checkpoint_of(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
-def last_committed_batch(spark: SparkSession, folder: str) -> int:
-    """The number of the last micro-batch that the job in `folder` finished; -1 if there is none."""
-    commits = storage.list_names(spark, f"{checkpoint_of(folder)}/commits")
-    return max((int(name) for name in commits if name.isdigit()), default=-1)
-
-
 def batch_name(batch_id: int) -> str:
     return f"batch={batch_id}"
 
@@ -49,7 +43,7 @@ class AppendTable:
         return self.rows.writeStream.format("parquet").options(**options)
 
     def read(self) -> DataFrame:
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/rows")
+        return storage.read_or_empty(self.rows.sparkSession, f"{self.folder}/rows", self.rows.schema)
 
 
 @dataclass(frozen=True)
@@ -58,7 +52,7 @@ class BatchTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         storage.write(rows, f"{self.path}/{batch_name(batch_id)}")
@@ -66,33 +60,24 @@ class BatchTable:
     def read(self) -> DataFrame:
         return storage.read_or_empty(self.spark, self.path, self.schema).drop("batch")
 
+    def read_versions(self) -> DataFrame:
+        """All rows, with the number of their `batch`."""
+        return storage.read_or_empty(self.spark, self.path, f"{self.schema.toDDL()}, batch bigint")
+
     def read_newest(self, keys: Sequence[str]) -> DataFrame:
         """For each key, its row from the last micro-batch that has one."""
         if len(storage.list_names(self.spark, self.path)) <= 1:
             return self.read()
-        return newest_rows(storage.read_or_empty(self.spark, self.path, self.schema), keys, "batch").drop("batch")
+        return newest_rows(self.read_versions(), keys, "batch").drop("batch")
 
 
-@dataclass(frozen=True)
-class CarriedTable:
-    """Rows that each micro-batch of the job in `folder` leaves for the next, stored in its checkpoint as `name`.
+def with_held_back(stored: DataFrame, held_back: DataFrame, folder: str) -> DataFrame:
+    """A job's stored rows, and those that it would add if no message came any more.
 
-    Two folders take turns, so a micro-batch that is run again still finds what the one before it left.
+    The latter are kept apart, as the table `held_back`, which the job's next run replaces. Its checkpoint goes on
+    waiting for the watermark, so a recording can be extended and resumed.
     """
-
-    spark: SparkSession
-    folder: str
-    name: str
-    schema: str
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        storage.write(rows.to(StructType.fromDDL(self.schema)), self._path(batch_id))
-
-    def left_by(self, batch_id: int) -> DataFrame:
-        return storage.read_or_empty(self.spark, self._path(batch_id), self.schema)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{checkpoint_of(self.folder)}/{self.name}/{'odd' if batch_id % 2 else 'even'}"
+    return stored.unionByName(storage.store(held_back, f"{folder}/held_back"))
 
 
 def set_aside(messages: DataFrame, folder: str) -> DataStreamWriter:
