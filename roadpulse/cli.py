@@ -15,39 +15,55 @@ from roadpulse.sources.tables import TABLE_NAMES, table_path
 from roadpulse.sources.topics import Console, FolderTopic, KafkaTopic
 from roadpulse.streaming.feeds import Live, Recorded
 from roadpulse.streaming.publishing import stream_forecast_job, stream_forecast_live_topics
+from roadpulse.streaming.round_trip import broker_round_trip
 
 
 def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def lateness(text: str) -> timedelta | None:
+    return None if text == "unlimited" else minutes(text)
+
+
+def option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="roadpulse", description=__doc__)
     parser.add_argument(
         "mode",
         nargs="?",
         default="batch",
-        choices=["batch", "streaming", "replay"],
+        choices=["batch", "streaming", "replay", "check-broker"],
         help="batch (the default) fits and saves the models and writes the forecast file; streaming scores the "
-        "topics with the saved 5-minute model; replay sends the wide tables to the topics",
+        "topics with the saved 5-minute model; replay sends the wide tables to the topics; check-broker sends the "
+        "recorded messages to the topics and reads them back",
     )
     parser.add_argument("--streaming", action="store_true", help="the same as the mode streaming")
     parser.add_argument("--data", default=".", help="the folder that holds the input tables as <table>.parquet")
     parser.add_argument("--work", required=True, help="the folder for outputs and checkpoints, on shared storage")
     parser.add_argument("--model", help="where batch mode saves the models and streaming mode loads them (WORK/models)")
+    parser.add_argument("--spark-ml", action="store_true", help="batch: save the 5-minute model in Spark ML's format")
     parser.add_argument("--part-files", action="store_true", help="batch: write the forecast text in ordered parts")
     parser.add_argument("--limit", type=int, help="replay: send at most this many messages per topic")
 
     stream = parser.add_argument_group("streaming")
     stream.add_argument("--follow", action="store_true", help="follow the message folders as live topics")
+    stream.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where live topics begin")
+    stream.add_argument("--deliveries", type=int, default=1, help="micro-batches to play recorded topics in")
     stream.add_argument("--console", action="store_true", help="print forecasts instead of publishing them")
     stream.add_argument("--score-repeats", action="store_true", help="also forecast from repeated messages")
     stream.add_argument("--every", type=minutes, default="0", metavar="MINUTES", help="time between live micro-batches")
     stream.add_argument(
         "--max-lateness",
-        type=minutes,
+        type=lateness,
+        default=argparse.SUPPRESS,
         metavar="MINUTES",
-        help="set aside messages that arrive further than this from their event time, which bounds the state",
+        help="set aside messages that arrive further than this from their event time, which bounds the state; "
+        "live topics need this option, with the value unlimited if the state may grow for ever",
     )
 
     tables = parser.add_argument_group("input tables that are not in DATA")
@@ -59,21 +75,39 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     broker.add_argument("--speed-topic", default="speed")
     broker.add_argument("--volume-topic", default="volume")
     broker.add_argument("--forecast-topic", default="traffic")
-    return parser.parse_args(argv)
+    for flag, use in [
+        ("--kafka-option", "for readers and writers, such as kafka.security.protocol=SSL"),
+        ("--read-option", "for readers, such as maxOffsetsPerTrigger=100000, or maxFilesPerTrigger=10 for folders"),
+    ]:
+        broker.add_argument(flag, type=option, action="append", default=[], metavar="NAME=VALUE", help=use)
+
+    arguments = parser.parse_args(argv)
+    if arguments.streaming:
+        arguments.mode = "streaming"
+    if "max_lateness" not in arguments:
+        if arguments.mode == "streaming" and (arguments.follow or arguments.bootstrap_servers):
+            parser.error("a job on live topics needs --max-lateness MINUTES, or --max-lateness unlimited")
+        arguments.max_lateness = None
+    return arguments
+
+
+def _broker_topic(arguments: argparse.Namespace, role: str) -> KafkaTopic:
+    name = vars(arguments)[f"{role}_topic"]
+    return KafkaTopic(arguments.bootstrap_servers, name, dict(arguments.kafka_option), dict(arguments.read_option))
 
 
 def _broker_topics(arguments: argparse.Namespace) -> dict[str, KafkaTopic] | None:
-    servers = arguments.bootstrap_servers
-    return {signal: KafkaTopic(servers, vars(arguments)[f"{signal}_topic"]) for signal in SIGNALS} if servers else None
+    return {signal: _broker_topic(arguments, signal) for signal in SIGNALS} if arguments.bootstrap_servers else None
 
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace, data: Mapping[str, str], model_path: str) -> DataFrame:
-    feed, output = Recorded(), None
-    if topics := _broker_topics(arguments):
-        feed = Live(topics, every=arguments.every)
-        output = KafkaTopic(arguments.bootstrap_servers, arguments.forecast_topic)
+    feed, topics, output = Recorded(arguments.deliveries), _broker_topics(arguments), None
+    if topics:
+        output = _broker_topic(arguments, "forecast")
     elif arguments.follow:
-        feed = Live({signal: FolderTopic(data[f"{signal}_messages"]) for signal in SIGNALS}, every=arguments.every)
+        topics = {signal: FolderTopic(data[f"{signal}_messages"], dict(arguments.read_option)) for signal in SIGNALS}
+    if topics:
+        feed = Live(topics, from_latest=arguments.start == "latest", every=arguments.every)
     job = stream_forecast_live_topics if arguments.score_repeats else stream_forecast_job
     output = Console() if arguments.console else output
     return job(spark, data, arguments.work, feed, model_path, output, arguments.max_lateness)
@@ -83,13 +117,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the mode that the arguments select, and return its result."""
     data = {name: vars(arguments)[name] or table_path(arguments.data, name) for name in TABLE_NAMES}
     model_path = arguments.model or f"{arguments.work}/models"
-    if arguments.streaming or arguments.mode == "streaming":
+    if arguments.mode == "streaming":
         return _serve(spark, arguments, data, model_path)
+    if arguments.mode == "check-broker":
+        return broker_round_trip(spark, data, arguments.work, _broker_topics(arguments), arguments.start == "latest")
     if arguments.mode == "replay" and arguments.limit:
         return replay_capped(spark, data, arguments.work, _broker_topics(arguments), arguments.limit)
     if arguments.mode == "replay":
         return replay_wide_to_messages(spark, data, arguments.work, _broker_topics(arguments))
-    return batch_forecast_job(spark, data, arguments.work, model_path, single_file=not arguments.part_files)
+    options = {"single_file": not arguments.part_files, "as_spark_ml": arguments.spark_ml}
+    return batch_forecast_job(spark, data, arguments.work, model_path, **options)
 
 
 def train_then_serve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
-"""The entry point in its three modes."""
+"""The entry point in its modes."""
 
 from datetime import timedelta
+from pathlib import Path
+from unittest.mock import MagicMock, call
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
 
 from roadpulse import cli
 from roadpulse.plans import steps_sql as steps
@@ -19,6 +23,7 @@ JOBS = (
     "stream_forecast_live_topics",
     "replay_wide_to_messages",
     "replay_capped",
+    "broker_round_trip",
 )
 
 
@@ -40,6 +45,7 @@ def call_for(monkeypatch):
         ("replay", "replay_wide_to_messages"),
         ("replay --limit 0", "replay_wide_to_messages"),
         ("replay --limit 5", "replay_capped"),
+        ("check-broker", "broker_round_trip"),
     ],
 )
 def test_arguments_select_the_job(call_for, line, job):
@@ -53,10 +59,69 @@ def test_a_broker_makes_the_topics_live(call_for):
 
 
 def test_message_folders_can_be_followed(call_for):
-    _, (_, _, _, feed, *_) = call_for("streaming --follow --volume-messages elsewhere")
+    _, (_, _, _, feed, *_) = call_for("streaming --follow --volume-messages elsewhere --max-lateness unlimited")
     assert feed == Live({"speed": FolderTopic("in/speed_messages.parquet"), "volume": FolderTopic("elsewhere")})
 
 
+@pytest.mark.parametrize("line", ["streaming --follow", "--streaming --bootstrap-servers broker:9092"])
+def test_an_endless_job_needs_a_choice_of_lateness(call_for, capsys, line):
+    with pytest.raises(SystemExit):
+        call_for(line)
+    assert "needs --max-lateness" in capsys.readouterr().err
+
+
+def test_the_command_line_reaches_the_kafka_reader_and_writer(call_for):
+    """No broker is needed: stand-ins for the session and the messages record what the connector would be given."""
+    _, (*_, topics, from_latest) = call_for(
+        "check-broker --bootstrap-servers broker:9092 --speed-topic kmh --start earliest "
+        "--kafka-option kafka.security.protocol=SSL --read-option maxOffsetsPerTrigger=500"
+    )
+    assert not from_latest
+    shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
+
+    session = MagicMock(**{"sparkContext.defaultParallelism": 8})
+    topics["speed"].read_stream(session)
+    topics["speed"].read_stream_from_latest(session, "unused")
+    session.readStream.format.assert_called_with("kafka")
+    assert [made.kwargs for made in session.readStream.format.return_value.options.call_args_list] == [
+        shared | {"subscribe": "kmh", "startingOffsets": start, "minPartitions": "8", "maxOffsetsPerTrigger": "500"}
+        for start in ("earliest", "latest")
+    ]
+
+    messages = MagicMock(columns=["msg_key", "payload"])
+    topics["volume"].write(messages, "unused")
+    writer = messages.selectExpr.return_value.write
+    assert writer.mock_calls == call.format("kafka").options(**shared, topic="volume").save().call_list()
+
+
+def test_a_round_trip_over_folder_topics(spark, dirty_data):
+    report = to_pandas(cli.broker_round_trip(spark, dirty_data))
+    n_messages = select(dirty_data, steps.MESSAGES, "SELECT count(*) AS n FROM decoded").n[0]
+    assert report.is_intact.all() and report.n_sent.sum() == report.n_received.sum() == n_messages
+
+
+def test_a_round_trip_skips_the_backlog_and_notices_damage(spark, data, producer):
+    class Truncating(FolderTopic):
+        def write(self, messages, name):
+            super().write(messages.withColumn("payload", messages.payload.substr(1, 20)), name)
+
+    producer.report(range(3))
+    elsewhere = write_tables(Path(data).with_name("broker"))
+    Producer(elsewhere).report(range(5))
+    paths = {name: topic.path for name, topic in Producer(elsewhere).feed().topics.items()}
+    topics = {"speed": FolderTopic(paths["speed"]), "volume": Truncating(paths["volume"])}
+    report = cli.broker_round_trip(spark, data, topics=topics)
+    assert sorted(report.collect()) == [("speed", None, 3, 3, True), ("volume", None, 3, 3, False)]
+
+
+def test_the_two_modes_can_share_a_model_in_spark_mls_format(spark, dirty_data, data, producer, work):
+    producer.report(range(13))
+    cli.run(spark, cli.parse_arguments(["--data", dirty_data, "--work", work, "--spark-ml"]))
+    forecast = cli.run(spark, cli.parse_arguments(["streaming", "--data", data, "--work", work])).first()
+    features = Vectors.dense(12, 12, 11, 6, 5.5, *ONE_ROAD[0][1:], 1, 2)
+    assert forecast.pred_speed_5m == pytest.approx(LinearRegressionModel.load(f"{work}/models").predict(features))
+
+
 def test_streaming_mode_scores_with_the_model_that_batch_mode_saved(spark, dirty_data, work):
     forecasts = to_pandas(cli.train_then_serve(spark, dirty_data, work), "node_id", "ts_now")
     features = select(dirty_data, steps.SLOT_ORDER_FEATURES, "FROM features ORDER BY node_id, ts")
