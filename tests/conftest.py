@@ -4,7 +4,7 @@ import pytest
 
 from roadpulse.session import build_session
 from tests.dirty_network import write_dirty_network
-from tests.tables import SAVED_MODELS, write_tables
+from tests.tables import ONE_ROAD, SAVED_MODELS, TELLTALE_MODELS, Producer, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -49,3 +49,14 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def work(tmp_path) -> str:
     return str(tmp_path / "work")
+
+
+@pytest.fixture
+def data(tmp_path) -> str:
+    """One road and the telltale models, with topics for `producer` to fill."""
+    return write_tables(tmp_path / "data", road_nodes=ONE_ROAD, saved_models=TELLTALE_MODELS)
+
+
+@pytest.fixture
+def producer(data) -> Producer:
+    return Producer(data)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from roadpulse import examples
 from roadpulse.plans import (
     archive,
     archive_sql,
@@ -57,12 +58,13 @@ SQL = {
     archive.clock_lag_features: archive_sql.CLOCK_LAG_FEATURES,
     archive.latest_feature_vectors: archive_sql.LATEST_FEATURE_VECTORS,
     archive.series_gaps: archive_sql.SERIES_GAPS,
+    archive.fill_short_gaps: archive_sql.FILLED_SERIES,
     archive.weekly_profile_local_time: archive_sql.WEEKLY_PROFILE_LOCAL_TIME,
     quality.detector_health: quality_sql.DETECTOR_HEALTH,
     quality.archive_settling_times: quality_sql.ARCHIVE_SETTLING_TIMES,
-    maintenance.slot_table_upsert: maintenance_sql.UPSERTED_SLOT_TABLE,
-    maintenance.feature_table_incremental: maintenance_sql.UPDATED_FEATURE_TABLE,
-    maintenance.feature_day_backfill: maintenance_sql.BACKFILLED_FEATURE_DAY,
+    examples.slot_table_upsert: maintenance_sql.UPSERTED_SLOT_TABLE,
+    examples.feature_table_incremental: maintenance_sql.UPDATED_FEATURE_TABLE,
+    examples.feature_day_backfill: maintenance_sql.BACKFILLED_FEATURE_DAY,
     maintenance.merge_topics_into_archive: maintenance_sql.MERGED_ARCHIVE,
     training.training_moments: training_sql.TRAINING_MOMENTS,
     forecasts.forecast_congestion_ranking: forecasts_sql.FORECAST_CONGESTION_RANKING,
@@ -91,8 +93,8 @@ SQL = {
     online_features.stream_features_idle_reset: online_features_sql.FEATURES_WITHIN_RUNS,
     online_features.stream_node_state: online_features_sql.NODE_HISTORIES,
     scoring.stream_forecast_restart: scoring_sql.COMPLETION_ORDER_FORECASTS,
-    scoring.stream_start_from_latest: scoring_sql.FORECASTS_WITHOUT_BACKLOG,
-    scoring.stream_warm_start: scoring_sql.SEEDED_FORECASTS,
+    examples.stream_start_from_latest: scoring_sql.FORECASTS_WITHOUT_BACKLOG,
+    examples.stream_warm_start: scoring_sql.SEEDED_FORECASTS,
     scoring.stream_latest_forecast_upsert: scoring_sql.NEWEST_FORECASTS,
     publishing.replay_then_score: publishing_sql.REPLAYED_FORECASTS,
     feedback.stream_forecast_errors: feedback_sql.FORECAST_ERRORS_BY_HOUR,
@@ -112,7 +114,7 @@ def test_on_dirty_tables(spark, dirty_data, job):
 
 @pytest.mark.parametrize(
     "job",
-    [wide.wide_feature_table, archive.slot_features, audits.decode_messages, scoring.stream_warm_start],
+    [wide.wide_feature_table, archive.slot_features, audits.decode_messages, examples.stream_warm_start],
     ids=name_of,
 )
 def test_on_sample_tables(spark, sample_data, job):
@@ -126,11 +128,11 @@ def test_on_sample_tables(spark, sample_data, job):
         wide.node_row_index,
         archive.raw_lag_features,
         audits.feature_drift,
-        maintenance.feature_table_incremental,
+        examples.feature_table_incremental,
         training.training_moments,
         monitors.stream_silent_nodes,
         online_features.stream_features_time_ordered,
-        scoring.stream_start_from_latest,
+        examples.stream_start_from_latest,
     ],
     ids=name_of,
 )

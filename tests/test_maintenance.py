@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from roadpulse import examples
 from roadpulse.operators import node_sets
 from roadpulse.plans import maintenance, maintenance_sql
 from roadpulse.sources import storage
@@ -12,7 +13,7 @@ from roadpulse.sources.stored_table import StoredTable
 from roadpulse.sources.tables import read_messages, read_readings, read_register
 from tests.compare import assert_same_rows, run_sql, to_arrow
 from tests.dirty_network import BROKEN_PAYLOADS
-from tests.tables import slot, write_tables
+from tests.tables import ONE_ROAD, slot, write_tables
 
 DAY_IN_SLOTS = 288
 
@@ -80,7 +81,7 @@ def test_days_from_wildly_wrong_clocks_merge_like_any_other(spark, tmp_path, wor
 
 
 def test_repeating_a_feature_update_changes_nothing(spark, dirty_data, work):
-    maintenance.feature_table_incremental(spark, dirty_data, work)
+    maintenance.feature_table_incremental(spark, dirty_data, work, load_cuts=[examples.LAST_LOAD])
     features, slots = maintenance.feature_table(spark, work), maintenance.slot_table(spark, work)
     before = to_arrow(features.read())
     last_load = read_readings(spark, dirty_data).where("received_at >= '2025-11-02 00:00:00Z'")
@@ -88,14 +89,37 @@ def test_repeating_a_feature_update_changes_nothing(spark, dirty_data, work):
     assert_same_rows(features.read(), before)
 
 
+def test_an_update_of_dense_series_reads_only_the_days_around_it(spark, tmp_path, work):
+    readings = [(n, 1, slot(n), 10.0, 1.0, slot(0)) for n in range(0, 5 * DAY_IN_SLOTS, 12)]
+    data = write_tables(tmp_path / "data", node_readings=readings, road_nodes=ONE_ROAD)
+    maintenance.feature_table_incremental(spark, data, work, load_cuts=[])
+    features, slots = maintenance.feature_table(spark, work), maintenance.slot_table(spark, work)
+    for file in files_of(slots, "2025-11-03") | files_of(slots, "2025-11-07"):
+        file.write_text("deliberately unreadable")
+
+    load = load_of(spark, tmp_path / "load", (9000, 1, slot(3 * DAY_IN_SLOTS - 12), 22.0, 1.0, slot(9000)))
+    maintenance.merge_load(slots, load, 2)
+    maintenance.update_features(features, slots, load, read_register(spark, data), 2)
+    changed = to_arrow(features.read().where("rolling_mean_1h_speed = 11").orderBy("slot_ts"))
+    assert changed["slot_ts"].to_pylist() == [slot(3 * DAY_IN_SLOTS + 12 * n) for n in range(12)]
+
+
+def test_a_reset_clock_brings_in_twelve_rows_of_its_series(spark, tmp_path, work):
+    slots, reset = maintenance.slot_table(spark, work), datetime(1970, 1, 1)
+    readings = [(n, 1, ts, 10.0, 1.0, slot(0)) for n, ts in enumerate([reset, *map(slot, range(400))])]
+    maintenance.merge_load(slots, load_of(spark, tmp_path / "data", *readings), 1)
+    around = maintenance.slots_around(slots, slots.read().where("reading_id = 0"), f"{work}/scratch")
+    assert sorted(to_arrow(around)["slot_ts"].to_pylist()) == [reset, *map(slot, range(12))]
+
+
 def test_a_backfill_replaces_its_day_and_no_other(spark, dirty_data, empty_data, work):
     features = maintenance.feature_table(spark, work)
-    n_other = maintenance.feature_day_backfill(spark, dirty_data, work, date(2025, 11, 1)).count()
+    n_other = maintenance.feature_day_backfill(spark, dirty_data, work, day=date(2025, 11, 1)).count()
     untouched = files_of(features, "2025-11-01")
     for _ in range(2):
-        day = maintenance.feature_day_backfill(spark, dirty_data, work)
+        day = maintenance.feature_day_backfill(spark, dirty_data, work, day=examples.BACKFILL_DAY)
         assert_same_rows(day, run_sql(dirty_data, maintenance_sql.BACKFILLED_FEATURE_DAY))
-    assert maintenance.feature_day_backfill(spark, empty_data, work).isEmpty()
+    assert maintenance.feature_day_backfill(spark, empty_data, work, day=examples.BACKFILL_DAY).isEmpty()
     assert features.read().count() == n_other > 0
     assert files_of(features, "2025-11-01") == untouched
 

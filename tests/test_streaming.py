@@ -11,46 +11,21 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from roadpulse import examples
 from roadpulse.operators.messages import MAX_LATENESS
 from roadpulse.plans import steps_sql as steps
 from roadpulse.schemas import FORECAST_COLUMNS
 from roadpulse.sources.models import COEFFICIENTS, coefficients, load_models
 from roadpulse.streaming import feedback, ingest, monitors, monitors_sql, online_features, publishing, scoring
 from roadpulse.streaming.feeds import Recorded
-from roadpulse.streaming.histories import CompletionOrder, SlotOrder
-from roadpulse.streaming.sinks import last_committed_batch
+from roadpulse.streaming.histories import read_histories
 from tests.brute_force import all_pairs, assert_close, predict, ridge, select
 from tests.compare import assert_same_rows, run_sql, to_arrow, to_pandas
 from tests.dirty_network import BROKEN_PAYLOADS
+from tests.streams import by_slot, forget_last_commit, last_committed_batch, telltale
 from tests.tables import ONE_ROAD, SAVED_MODELS, TELLTALE_MODELS, Producer, payload, slot, write_tables
 
 
-@pytest.fixture
-def data(tmp_path) -> str:
-    return write_tables(tmp_path / "data", road_nodes=ONE_ROAD, saved_models=TELLTALE_MODELS)
-
-
-@pytest.fixture
-def producer(data) -> Producer:
-    return Producer(data)
-
-
-def telltale(history: list[float]) -> float:
-    """The prediction of `TELLTALE_MODELS` after these speeds, oldest first."""
-    return pytest.approx(10_000 * history[-1] + 100 * history[-6] + sum(history[-12:]) / 12, abs=1e-6)
-
-
-def by_slot(forecasts) -> dict[datetime, float]:
-    return to_pandas(forecasts, "ts_now").pred_speed_5m.to_dict()
-
-
-def forget_last_commit(spark, folder: Path) -> None:
-    """As if the job had died after writing its last micro-batch, but before noting that it was done."""
-    batch_id = last_committed_batch(spark, str(folder))
-    for name in (f"{batch_id}", f".{batch_id}.crc"):
-        (folder / "checkpoint" / "commits" / name).unlink()
-
-
 def test_histories_and_waiting_messages_survive_a_restart(spark, data, producer, work):
     producer.report(range(13))
     producer.report([13], topics=["speed"])
@@ -62,7 +37,7 @@ def test_histories_and_waiting_messages_survive_a_restart(spark, data, producer,
     forecasts = by_slot(scoring.stream_forecast_restart(spark, data, work, producer.feed()))
 
     assert forecasts == {slot(n): telltale(list(range(n))) for n in (12, 13, 14)}
-    assert CompletionOrder(spark, f"{work}/resumed_scoring").current().count() == 12
+    assert read_histories(spark, f"{work}/resumed_scoring").first().speeds == list(range(3, 15))
 
 
 def test_only_the_first_start_skips_the_backlog(spark, data, producer, work):
@@ -94,11 +69,11 @@ def test_a_live_job_scores_what_arrives_until_it_is_stopped(spark, data, produce
 def test_histories_can_move_to_a_new_checkpoint(spark, data, producer, work, tmp_path):
     producer.report(range(15))
     online_features.stream_node_state(spark, data, work, producer.feed())
-    CompletionOrder(spark, f"{work}/resumed_scoring").seed(CompletionOrder(spark, f"{work}/node_state").current())
+    histories = read_histories(spark, f"{work}/node_state")
 
     later = write_tables(tmp_path / "later", road_nodes=ONE_ROAD, saved_models=TELLTALE_MODELS)
     Producer(later).report([15])
-    forecasts = scoring.stream_forecast_restart(spark, later, work, Recorded())
+    forecasts = scoring.stream_forecast_restart(spark, later, work, Recorded(), seed=histories)
     assert by_slot(forecasts) == {slot(15): telltale(list(range(15)))}
 
 
@@ -123,10 +98,10 @@ def test_an_older_forecast_never_replaces_a_newer_one(spark, data, producer, wor
 def test_a_micro_batch_that_is_run_again_changes_nothing(spark, dirty_data, work, job):
     once = to_arrow(job(spark, dirty_data, work))
     (folder,) = Path(work).iterdir()
-    last_batch = last_committed_batch(spark, str(folder))
-    forget_last_commit(spark, folder)
+    last_batch = last_committed_batch(folder)
+    forget_last_commit(folder)
     assert_same_rows(job(spark, dirty_data, work), once)
-    assert last_committed_batch(spark, str(folder)) == last_batch
+    assert last_committed_batch(folder) == last_batch
 
 
 def test_a_lateness_limit_bounds_the_state_and_sets_untimely_messages_aside(spark, data, producer, work):
@@ -152,8 +127,8 @@ def test_idle_nodes_are_forgotten(spark, data, producer, work):
     producer.report(range(20), node_id=2)
     producer.report(range(60))
     online_features.stream_features_idle_reset(spark, data, work, producer.feed())
-    kept = SlotOrder(spark, f"{work}/idle_reset_features").current()
-    assert dict(kept.groupBy("node_id").count().collect()) == {1: 12}
+    kept = read_histories(spark, f"{work}/idle_reset_features")
+    assert {row.node_id: len(row.speeds) for row in kept.collect()} == {1: 12}
 
 
 @pytest.mark.parametrize("deliveries", [1, 5])
@@ -212,8 +187,19 @@ def test_every_message_with_a_partner_is_scored(spark, dirty_data, max_lateness,
     assert Counter(row.node_id for row in published.collect()) == expected.to_dict()
 
 
+def test_a_flood_of_repeats_keeps_its_order_across_blocks(spark, data, producer, work):
+    flood = [n % 89 for n in range(400)]
+    producer.report([*range(60, 66), *range(150, 153)], at=slot(0))
+    producer.report([80], topics=["volume"])
+    producer.send("speed", *((payload(1, slot(80), speed), slot(81 + n)) for n, speed in enumerate(flood)))
+    published = to_pandas(publishing.stream_forecast_live_topics(spark, data, work, producer.feed()))
+    speeds = [*range(60, 66), *flood, *range(150, 153)]
+    expected = sorted(telltale(speeds[:n]).expected for n in range(12, len(speeds)))
+    assert sorted(published.pred_speed_5m) == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_rollout_changes_the_model_and_keeps_the_histories(spark, dirty_data):
-    forecasts = to_pandas(scoring.stream_restart_with_new_model(spark, dirty_data), "node_id", "ts_now")
+    forecasts = to_pandas(examples.stream_restart_with_new_model(spark, dirty_data), "node_id", "ts_now")
     features = select(dirty_data, steps.COMPLETION_ORDER_FEATURES, "FROM features ORDER BY node_id, ts")
     models = {1: SAVED_MODELS[0][1:], 2: ridge(all_pairs(dirty_data).query("horizon == 1"))}
     runs = 1 + (features.completed_at >= "2025-11-04").to_numpy()

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from roadpulse import examples
 from roadpulse.learning.linear import LinearModel, fit_lasso, fit_ridge
 from roadpulse.learning.moments import Moments
 from roadpulse.plans import training
@@ -74,7 +75,7 @@ def test_lasso_solutions_are_optimal(spark, dirty_data, pairs):
 
 
 def test_penalty_search_validates_on_later_pairs_only(spark, dirty_data, pairs):
-    search = to_pandas(training.ridge_penalty_search(spark, dirty_data), "horizon", "penalty")
+    search = to_pandas(examples.ridge_penalty_search(spark, dirty_data), "horizon", "penalty")
     assert len(search) == 4 * len(HORIZONS)
     for (horizon, penalty), row in search.iterrows():
         rows = pairs[pairs.horizon == horizon]
@@ -90,7 +91,8 @@ def test_only_a_clearly_better_fit_replaces_a_saved_model(spark, dirty_data, pai
     saved = write_tables(tmp_path / "saved", saved_models=[(horizon, *poor) for horizon in HORIZONS])
     data = {name: table_path(saved if name == "saved_models" else dirty_data, name) for name in TABLE_NAMES}
 
-    report = to_pandas(training.model_promotion(spark, data, str(tmp_path), min_gain=min_gain), "horizon")
+    options = {"validate_from": examples.HELD_OUT_FROM, "min_gain": min_gain}
+    report = to_pandas(training.model_promotion(spark, data, str(tmp_path), **options), "horizon")
 
     winners = load_models(spark, f"{tmp_path}/models")
     for horizon, rows in pairs.groupby("horizon"):
