@@ -11,7 +11,7 @@ list or a subject. Only messages of one topic are linked; null is a topic like a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.frames import ASCII_WHITESPACE, stored, with_group_values
+from roadpulse.llm.frames import ASCII_WHITESPACE, for_each_salt, salt, stored
 from roadpulse.operators.unions import union_all
 from roadpulse.sources.storage import scratch_folder
 
@@ -19,8 +19,8 @@ from roadpulse.sources.storage import scratch_folder
 _QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
 _PARAGRAPH = r"(?md)^(>*+).++(?:\n\1[^>\n].*+)*+"
 _QUOTED_LINE = r"(?md)^(?:.*\bwrote:[ \t]*+\n++)?[ \t]*+>.*+\n*+"
-_SENTENCE_END = r"[.!?]\s|[。！？]"
-_NOT_WORDING = r"[^\p{L}\p{M}\p{N}]++"
+_STOPS = ".!?。！？"
+_NOISE = rf"[^a-z\p{{L}}\p{{M}}\p{{N}}\n{_STOPS}]++"
 
 # Votes are whole numbers, so that their sums do not depend on the order of the rows.
 _VOTES_PER_CHARACTER = 1000
@@ -46,11 +46,11 @@ def _passages(messages: DataFrame, min_length: int) -> DataFrame:
     paragraphs = messages.select(_message_key().alias("message"), "topic", marked.alias("marked")).select(
         "message", "topic", F.explode(F.regexp_extract_all("marked", F.lit(_PARAGRAPH), 0)).alias("paragraph")
     )
-    parts = F.concat(F.split("paragraph", _SENTENCE_END), F.split("paragraph", "\n"))
-    wordings = F.array_distinct(F.transform(parts, lambda part: F.regexp_replace(part, _NOT_WORDING, "")))
-    passages = paragraphs.withColumn("depth", F.length(F.regexp_extract("paragraph", "^>*", 0))).select(
-        "message", "topic", "depth", F.explode(wordings).alias("wording")
-    )
+    bare = F.regexp_replace(F.replace("paragraph", F.lit(" ")), _NOISE, "")
+    sentences = F.split(F.replace("bare", F.lit("\n")), f"[{_STOPS}]")
+    lines = F.split(F.regexp_replace("bare", f"[{_STOPS}]", ""), "\n")
+    passages = paragraphs.withColumns({"depth": F.length(F.regexp_extract("paragraph", "^>*", 0)), "bare": bare})
+    passages = passages.withColumn("wording", F.explode_outer(F.array_union(sentences, lines)))
     return passages.select(
         "message", "depth", F.xxhash64("topic", "wording").alias("passage"), F.length("wording").alias("length")
     ).where(F.col("length") >= max(min_length, 1))
@@ -59,10 +59,14 @@ def _passages(messages: DataFrame, min_length: int) -> DataFrame:
 def _parents(passages: DataFrame) -> DataFrame:
     """The `parent` of each `message` that quotes an earlier one, and the `quote_depth` at which it does."""
     author = F.when(F.col("depth") == 0, F.col("message"))
-    traced = with_group_values(
-        passages, ["passage"], "message", earliest=F.min(author), latest=F.max(author), n_authors=F.count(author)
+    salted = passages.withColumn("salt", F.when(F.col("depth") > 0, salt("message")))
+    origins = salted.groupBy("passage").agg(
+        F.min(author).alias("earliest"),
+        F.max(author).alias("latest"),
+        F.count(author).alias("n_authors"),
+        F.collect_set("salt").alias("salts"),
     )
-    quotes = traced.where("depth > 0 and earliest < message")
+    quotes = salted.where("depth > 0").join(for_each_salt(origins), ["passage", "salt"]).where("earliest < message")
     votes = quotes.groupBy("message", "depth", F.expr("if(latest < message, latest, earliest) as source")).agg(
         F.expr(f"sum(bigint(length) * {_VOTES_PER_CHARACTER} div n_authors) as votes")
     )
@@ -80,14 +84,16 @@ def _turns(parents: DataFrame, scratch: str) -> DataFrame:
     settled = [moving.limit(0)]
     while not moving.isEmpty():
         known = union_all([moving, *settled]).toDF("opener", "further", "turns_further")
-        jumped = moving.join(known, "opener", "left").selectExpr(
+        # Once only long chains are left, Spark can broadcast their keys, and the settled rows are not shuffled.
+        wanted = known.join(moving, "opener", "left_semi")
+        jumped = moving.join(wanted, "opener", "left").selectExpr(
             "message",
             "coalesce(further, opener) as opener",
             "turn + coalesce(turns_further, 0) as turn",
             "turns_further <=> turn as may_go_on",
         )
         jumped = stored(jumped, scratch)
-        moving = jumped.where("may_go_on").drop("may_go_on")
+        moving = stored(jumped.where("may_go_on").drop("may_go_on"), scratch)
         settled.append(jumped.where("not may_go_on").drop("may_go_on"))
     return union_all(settled)
 
