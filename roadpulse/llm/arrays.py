@@ -43,9 +43,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(compute: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array, limit: int = SLICE_BYTES) -> pa.Array:
     """`compute(texts, *more)`, worked out in slices of whole texts of similar length. No text may be null."""
-    order = np.argsort(pc.binary_length(texts).to_numpy(), kind="stable")
-    columns = [column.take(order) for column in (texts, *more)]
-    parts = [compute(*(column[part] for column in columns)) for part in text_slices(columns[0], limit)]
+    sizes = pc.binary_length(texts).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    parts = [compute(*(column.take(order[part]) for column in (texts, *more))) for part in slices(sizes[order], limit)]
+    # A worker outlives its task, and Arrow would keep what it has freed from NumPy and from later jobs.
+    pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts).take(np.argsort(order))
 
 
