@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -41,8 +42,8 @@ class Staging:
             for name, topic in recording.items()
             for path in topic.files(spark)
         }
-        if note := storage.read_note(spark, f"{folder}/note"):
-            self._note = json.loads(note)
+        self._note = self._last_note()
+        if self._note:
             self._check_additions(present)
             self._note["files"] = present | self._note["files"]
         else:
@@ -112,5 +113,13 @@ class Staging:
             if None not in (first, last) and first < last:
                 raise ValueError("added messages arrived before others that the job has; start it in a new folder")
 
+    def _last_note(self) -> dict | None:
+        """Notes are never replaced, so one that a crash has cut short leaves the one before it."""
+        for name in sorted(storage.list_names(self._spark, f"{self._folder}/notes"), reverse=True):
+            with suppress(json.JSONDecodeError):
+                return json.loads(storage.read_note(self._spark, f"{self._folder}/notes/{name}"))
+        return None
+
     def _save_note(self) -> None:
-        storage.write_note(self._spark, f"{self._folder}/note", json.dumps(self._note))
+        number = len(storage.list_names(self._spark, f"{self._folder}/notes"))
+        storage.write_note(self._spark, f"{self._folder}/notes/{number:06d}", json.dumps(self._note))

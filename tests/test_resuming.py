@@ -9,6 +9,7 @@ import pytest
 from pyspark import SparkContext
 
 from roadpulse.session import temporary_settings
+from roadpulse.sources import storage
 from roadpulse.streaming import feedback, ingest, monitors, online_features, scoring
 from roadpulse.streaming.feeds import Recorded
 from tests.compare import assert_same_rows, run_sql, to_arrow
@@ -55,6 +56,24 @@ def test_each_delivery_is_one_micro_batch_of_both_topics(spark, data, producer,
     assert dict(spark.read.parquet(f"{work}/ingest/landed").groupBy("batch").count().collect()) == {0: 2, 2: 12, 3: 4}
 
 
+def test_a_crash_while_staging_loses_and_repeats_nothing(spark, data, producer, work, monkeypatch):
+    write_note, feed = storage.write_note, Recorded(deliveries=2)
+
+    def die_on_the_last_delivery(session, path: str, text: str) -> None:
+        is_last = '"staged": 4' in text
+        write_note(session, path, text[:10] if is_last else text)
+        if is_last:
+            raise InterruptedError
+
+    producer.report(range(4))
+    ingest.stream_ingest_quarantine(spark, data, work, feed)
+    producer.report(range(4, 9))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_note", die_on_the_last_delivery)
+        ingest.stream_ingest_quarantine(spark, data, work, feed)
+    assert [row.n_messages for row in ingest.stream_ingest_quarantine(spark, data, work, feed).collect()] == [9, 9]
+
+
 def test_another_feed_and_a_changed_past_are_refused(spark, data, producer, work):
     producer.report(range(5, 10))
     ingest.stream_ingest_quarantine(spark, data, work)
