@@ -99,7 +99,8 @@ def write(rows: DataFrame, path: str, *partition_by: str) -> None:
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """`write` the rows and return them as read back. This is also how jobs cut lineage: a table outlives executors."""
     write(rows, path, *partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_back.select(*rows.columns) if partition_by else read_back
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
