@@ -22,7 +22,7 @@ from roadpulse.streaming.histories import History, SlotOrder
 from roadpulse.streaming.pairing import usable_messages
 from roadpulse.streaming.state import sorted_columns, with_keyed_state
 
-PERIOD = timedelta(hours=6)
+PERIOD = timedelta(hours=1)
 
 # A block is named by the start of its period. No period starts at this instant, so it stands for the node itself.
 _NODE_BLOCK = -1

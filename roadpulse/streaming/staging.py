@@ -17,6 +17,9 @@ from roadpulse.sources.topics import FolderTopic
 
 SAMPLES_PER_DELIVERY = 100
 
+# By default, Spark ignores files a week older than others, and cuts a micro-batch short where its cached list ends.
+_EVERY_FILE = {"maxFileAge": "36500d", "maxCachedFiles": 0}
+
 
 class Staging:
     """The `topics` to stream a recording from. Without cuts, they are the recording itself.
@@ -58,8 +61,8 @@ class Staging:
     @property
     def topics(self) -> Mapping[str, FolderTopic]:
         if not self.cuts:
-            return self._recording
-        options = {"maxFilesPerTrigger": self._note["width"]}
+            return {name: FolderTopic(topic.path, _EVERY_FILE) for name, topic in self._recording.items()}
+        options = _EVERY_FILE | {"maxFilesPerTrigger": self._note["width"]}
         return {name: FolderTopic(f"{self._folder}/delivery-*/topic={name}", options) for name in self._recording}
 
     def messages(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """A job that is started again gives every row once, or says clearly why it cannot."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import UTC
 from pathlib import Path
@@ -42,10 +43,11 @@ def test_a_recording_can_grow_and_resume_on_other_cores(spark, data, producer, w
         assert_same_rows(job(spark, data, work), run_sql(data, SQL[job]))
 
 
-def test_a_message_that_was_unpaired_at_the_end_can_still_get_its_partner(spark, data, producer, work):
+def test_an_unpaired_message_still_gets_its_partner_from_a_file_with_an_old_date(spark, data, producer, work):
     producer.report([0], topics=["speed"])
     assert ingest.stream_unpaired_messages(spark, data, work).count() == 1
     producer.report([0], topics=["volume"], at=slot(2))
+    os.utime(*Path(data, "volume_messages.parquet").glob("sent-*"), (10**9, 10**9))
     assert ingest.stream_unpaired_messages(spark, data, work).count() == 0
 
 

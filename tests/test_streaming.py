@@ -114,7 +114,8 @@ def test_a_lateness_limit_bounds_the_state_and_sets_untimely_messages_aside(spar
     folder = f"{work}/on_time_events"
     assert dict(events.groupBy("node_id").count().collect()) == {1: 100, 2: 1}
     assert sorted(row.status for row in spark.read.parquet(f"{folder}/set_aside/rows").collect()) == ["future", "late"]
-    assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() <= 15
+    for operator in (0, 1):
+        assert spark.read.format("statestore").load(f"{folder}/checkpoint", operatorId=operator).count() <= 15
 
 
 def test_a_lateness_limit_leaves_exactly_the_on_time_messages_to_count(spark, dirty_data):
