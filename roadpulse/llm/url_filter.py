@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.frames import ascii_lower, salt, stored
+from roadpulse.llm.frames import ascii_lower, salt, stored, wide_hash
 from roadpulse.sources.local import local_table
 
 VERDICTS = ("allow", "block")
@@ -50,17 +50,25 @@ def _compiled(rules: DataFrame) -> DataFrame:
     path = F.regexp_extract("rule", "(?s)/.*", 0)
     complaint = F.concat(F.lit("the verdict must be allow or block in the rule "), "rule")
     verdict = F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict")).otherwise(F.raise_error(complaint))
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), F.lit("(?![^/])"), _as_regex(path, ".*"))
+    # The path's end is open, so the first place where a literal part fits is as good as any, and is never given up.
+    in_host, in_path = _as_regex(host, "[^/]*"), _as_regex(path, ")(?>.*?")
+    regex = F.format_string(r"(?s)\A(?:[^/]*\.)?%s(?![^/])(?>%s)", in_host, in_path)
     tokens = _tokens(host, F.concat(path, F.lit("*")), _WHOLE_TOKEN)
     return rules.where("rule != ''").select(
         "rule", verdict.alias("verdict"), regex.alias("regex"), F.explode(tokens).alias("token")
     )
 
 
-def _url_tokens(pages: DataFrame) -> DataFrame:
+def _addresses(pages: DataFrame) -> DataFrame:
+    """`page_id`, `host` and `path`, and a hash of the three as `address`."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
-    return parsed.withColumn("token", F.explode(_tokens(F.col("host"), F.col("path"), _TOKEN)))
+    return parsed.withColumn("address", wide_hash(F.struct(F.isnull("page_id"), *parsed.columns)))
+
+
+def _url_tokens(addresses: DataFrame) -> DataFrame:
+    """A row per token. It holds only the hash of its URL, or a long URL would cost the square of its length."""
+    return addresses.select("address", F.explode(_tokens(F.col("host"), F.col("path"), _TOKEN)).alias("token"))
 
 
 def rule_index(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -68,24 +76,21 @@ def rule_index(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     Among equally rare tokens the longest is taken. Only a rule without any literal token gets the empty one.
     """
-    counts = _url_tokens(pages).groupBy("token").count()
+    counts = _url_tokens(_addresses(pages)).groupBy("token").count()
     options = _compiled(rules).join(counts, "token", "left")
     rarity = F.struct(F.zeroifnull("count").alias("n_urls"), -F.length("token"), "token")
     rarest = options.groupBy("rule", "verdict", "regex").agg(F.min(rarity).alias("rarest"))
     return rarest.select("rarest.token", "rarest.n_urls", "rule", "verdict", "regex")
 
 
-def _with_fitting_rules(tokens: DataFrame, index: DataFrame) -> DataFrame:
-    """Each URL token with every rule that it fetches and whose expression fits the URL, or else with nulls."""
+def _candidate_rules(tokens: DataFrame, index: DataFrame) -> DataFrame:
+    """Each `address` with the rules that its tokens fetch."""
     size = index.agg(F.sum(F.octet_length(F.concat("token", "rule", "regex")) + _BYTES_PER_ENTRY)).first()[0]
-    index = index.withColumnRenamed("token", "filed_under")
-    fits = (F.col("token") == F.col("filed_under")) & (F.regexp_instr(F.concat("host", "path"), F.col("regex")) > 0)
     if (size or 0) <= MAX_BROADCAST_BYTES:
-        return tokens.join(F.broadcast(index), fits, "left")
+        return tokens.join(F.broadcast(index), "token")
     # Tokens such as "com" are in most URLs. Salting spreads them, and a token's rules follow to the salts it has.
-    salted = tokens.withColumn("salt", salt("page_id", "host", "path"))
-    wanted = salted.selectExpr("token as filed_under", "salt as copy_no").distinct()
-    return salted.join(index.join(wanted, "filed_under"), fits & (F.col("salt") == F.col("copy_no")), "left")
+    salted = tokens.withColumn("salt", salt("address"))
+    return salted.join(index.join(salted.select("token", "salt").distinct(), "token"), ["token", "salt"])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -104,8 +109,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     if default not in VERDICTS:
         raise ValueError("the default verdict must be allow or block")
     index = stored(rule_index(pages, rules).where("n_urls > 0"))
+    addresses = _addresses(pages).dropDuplicates(["address"])
+    candidates = _candidate_rules(_url_tokens(addresses), index).withColumnRenamed("address", "fetched_by")
+    fits = F.regexp_instr(F.concat("host", "path"), F.col("regex")) > 0
+    fitting = addresses.join(candidates, (F.col("address") == F.col("fetched_by")) & fits, "left")
     precedence = F.struct(F.length("rule"), "verdict", "rule")
-    fitting = _with_fitting_rules(_url_tokens(pages), index)
-    judged = fitting.groupBy("page_id", "host", "path").agg(F.max(precedence).alias("winner"))
+    judged = fitting.groupBy(*addresses.columns).agg(F.max(precedence).alias("winner"))
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     return judged.select("page_id", "host", "path", "winner.rule", verdict)

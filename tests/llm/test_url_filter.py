@@ -19,6 +19,7 @@ def pages(spark, rows):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     # Made-up addresses.
+    long_path = "/es/" + "/".join(map(str, range(20_000)))
     expected = {
         "https://WWW.Example.com/en/a?x=/fr/": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", "block"),
@@ -29,6 +30,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://É.org/a.net/es/": ("É.org", "/a.net/es/", None, "allow"),
         "x://net/fr/\n://b": ("net", "/fr/\n://b", "net/fr/", "block"),
         f"http://{'a.' * 50_000}net/es/": (f"{'a.' * 50_000}net", "/es/", "net/es/", "block"),
+        f"http://a.net{long_path}": ("a.net", long_path, "net/es/", "block"),
         "example.com/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
