@@ -44,6 +44,17 @@ def _extract(values: np.ndarray, bits: Sequence[int]) -> np.ndarray:
     return sum((values >> bit & 1) << place for place, bit in enumerate(bits))
 
 
+def cheapest_partition_count(n_fingerprints: int, max_distance: int) -> int:
+    """Three partitions take fewer probes, two meet fewer candidates. For four bits, two win from 500 million on."""
+
+    def even_cost(n_partitions: int) -> float:
+        width = BITS // n_partitions
+        n_probes = sum(math.comb(width, unit // n_partitions) for unit in range(max_distance + 1))
+        return n_probes * (PROBE_COST + n_fingerprints / 2**width)
+
+    return min((2, 3), key=even_cost)
+
+
 def group_correlated_bits(together: np.ndarray, n_values: int, n_partitions: int) -> list[list[int]]:
     """Partitions of equal size, each grown from the most correlated free bit by adding the bit closest to it.
 
@@ -104,7 +115,7 @@ class ProbePlan:
     shares: list[np.ndarray]
 
     @classmethod
-    def fit(cls, fingerprints: DataFrame, max_distance: int, n_partitions: int) -> "ProbePlan":
+    def fit(cls, fingerprints: DataFrame, max_distance: int, n_partitions: int | None = None) -> "ProbePlan":
         """Two passes over all fingerprints, each of which collects a table of fixed size."""
 
         def count_bit_pairs(batch: pa.RecordBatch) -> np.ndarray:
@@ -112,6 +123,7 @@ class ProbePlan:
             return (bits.T @ bits).astype(np.int64).ravel()
 
         n_fingerprints = fingerprints.count()
+        n_partitions = n_partitions or cheapest_partition_count(n_fingerprints, max_distance)
         together = sum_counts(fingerprints, count_bit_pairs, BITS * BITS).reshape(BITS, BITS)
         partitions = group_correlated_bits(together, n_fingerprints, n_partitions)
         halves = [half for bits in partitions for half in (bits[: len(bits) // 2], bits[len(bits) // 2 :])]
@@ -193,14 +205,14 @@ def _verify(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, n_partitions: int, scratch: str, page_size: int = PAGE_SIZE
+    fingerprints: DataFrame, max_distance: int, n_partitions: int | None, scratch: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Links, as `node` and `root`, that connect the same fingerprints as all pairs within `max_distance` would.
 
     `fingerprints` is a stored table of distinct values in the column `fingerprint`. A pair is found by the probes
     of its larger end, so a probe ends where its bucket holds nothing smaller. Working tables go to `scratch`.
     """
-    if not 2 <= n_partitions <= BITS // 2 or not 0 <= max_distance < BITS:
+    if n_partitions not in (None, *range(2, BITS // 2 + 1)) or not 0 <= max_distance < BITS:
         raise ValueError(f"take 2 to {BITS // 2} partitions and a distance of 0 to {BITS - 1} bits")
     plan = broadcast_model(fingerprints.sparkSession, ProbePlan.fit(fingerprints, max_distance, n_partitions))
     index = stored(_pages(_index_entries(fingerprints, plan), page_size), scratch)

@@ -53,16 +53,14 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 
 def simhash_components(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_partitions: int = 3
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_partitions: int | None = None
 ) -> DataFrame:
     """Group the documents whose fingerprints are connected by links of at most `max_distance` differing bits.
 
     Returns for every row `doc_id`, `fingerprint`, `component_id`, the smallest id in its group, `kept` for that
     document, and `document`, which ties the row to its id and text. Texts are read once and never shuffled, and
-    equal fingerprints are searched once however many documents share them.
-
-    `n_partitions` changes only the cost. A partition of the 64 bits should have about as many bits as the number
-    of distinct fingerprints has, so take 2 from some hundred million on.
+    equal fingerprints are searched once however many documents share them. `n_partitions` changes only the cost,
+    and is by default the cheapest.
 
     Texts that are null, empty or blank have the fingerprint 0 and link like any other. Repeated rows get equal
     results. A null id counts as the largest, and different texts under one id go by a hash. Other columns are

@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.llm.pigeonhole import ProbePlan, bit_matrix, cheapest_thresholds, group_correlated_bits, hamming_links
+from roadpulse.llm.pigeonhole import (
+    ProbePlan,
+    bit_matrix,
+    cheapest_partition_count,
+    cheapest_thresholds,
+    group_correlated_bits,
+    hamming_links,
+)
 from roadpulse.llm.queries import read_table, simhash_near_duplicates
 from roadpulse.llm.simhash import fingerprint, keep_one_per_component, simhash_components
 from roadpulse.sources.local import local_table
@@ -47,6 +54,10 @@ def test_the_dynamic_program_finds_the_cheapest_allocation():
         assert tuple(units[:, column]) == min(allocations, key=lambda spent: costs[[0, 1, 2], spent, column].sum())
 
 
+def test_partitions_widen_with_the_corpus():
+    assert [cheapest_partition_count(n, 4) for n in (0, 10**8, 10**9, 10**11)] == [3, 3, 2, 2]
+
+
 def test_correlated_bits_share_a_partition():
     bits = bit_matrix(np.random.default_rng(1).integers(-(2**63), 2**63, 2000)).astype(np.int64)
     bits[:, [9, 30, 63]] = bits[:, [2]]
