@@ -24,6 +24,9 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 
+# Two full regions. One more shard opens a third, and so takes rows only into itself.
+N_SHARDS = 16
+
 URL_RULES = (
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -46,13 +49,13 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def document_shards(spark: SparkSession, data_dir: DataDir, n_shards: int = 16) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's shard and slot, and the `grown_shard` that it would have with one shard more."""
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.length(_text_bytes()).cast("bigint") + 1).alias("size"), F.crc32(_text_bytes()).alias("text_crc32")
     )
-    sharded = assign_shards(digests, even_layout(n_shards))
-    grown = shard_of("doc_id", even_layout(n_shards + 1)).alias("grown_shard")
+    sharded = assign_shards(digests, even_layout(N_SHARDS))
+    grown = shard_of("doc_id", even_layout(N_SHARDS + 1)).alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
 
 

@@ -5,8 +5,11 @@ import pytest
 from corpus_pipeline import STAGES, keep_identified_languages, run
 from roadpulse.llm.frames import stored
 from roadpulse.llm.queries import read_table
+from roadpulse.session import temporary_settings
+from roadpulse.sources import storage
 from roadpulse.sources.local import local_table
 from tests.llm.helpers import prose, with_clashes
+from tests.test_executor_loss import lose_executor_data
 
 FOOTER = prose(100, 8)
 
@@ -28,7 +31,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     long_text = prose(20, 30_000)
     copies = [(20, long_text), (21, f"{long_text} kalo"), clean[0], (None, clean[1][1])]
     docs = corpus(spark, [*clean, *footed, *copies, (30, None), (31, ""), (32, "12 34"), (33, "漢字")])
-    docs = with_clashes(docs, "score", "lang_pred", "row", "document", "kept", "n_lines", "ids")
+    docs = with_clashes(docs, "score", "lang_pred", "row", "document", "kept", "n_lines", "ids", "doc.id")
     identified, unshared, distinct, pieces = outputs(spark, docs)
 
     assert identified.columns == unshared.columns == distinct.columns == docs.columns
@@ -36,7 +39,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     trimmed = [(10, prose(10, 120)), (11, prose(11, 120)), footed[2]]
     assert Counter(row[:2] for row in unshared.collect()) == Counter([*clean, *trimmed, *copies])
     assert sorted(distinct.collect()) == [
-        (doc_id, text, "aa", None, len(text), *["mine"] * 7) for doc_id, text in [*clean, *trimmed, copies[0]]
+        (doc_id, text, "aa", None, len(text), *["mine"] * 8) for doc_id, text in [*clean, *trimmed, copies[0]]
     ]
     assert {piece.doc_id for piece in pieces.collect()} == {*range(13), 20}
 
@@ -50,6 +53,15 @@ def test_an_empty_table_passes_all_stages(spark):
     assert [rows.count() for rows in outputs(spark, corpus(spark, []))] == [0] * len(STAGES)
 
 
-def test_the_whole_run_keeps_most_documents(spark, sample_data):
-    n_packed = run(spark, sample_data).where("start = 0").count()
+def test_a_run_keeps_most_documents_and_survives_lost_executors(spark, sample_data, monkeypatch):
+    pieces, write = sorted(run(spark, sample_data).collect()), storage.write
+    n_packed = sum(piece.start == 0 for piece in pieces)
     assert n_packed / read_table(spark, sample_data, "documents").count() == pytest.approx(0.9, abs=0.07)
+
+    def write_and_lose(*arguments) -> None:
+        write(*arguments)
+        lose_executor_data(spark)
+
+    monkeypatch.setattr(storage, "write", write_and_lose)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert sorted(run(spark, sample_data).collect()) == pieces
