@@ -5,7 +5,8 @@ cuts that line into cells; several hashes make the bucket of one table, and vect
 table get an exact cosine check.
 
 No pair of vectors ever becomes a row. Equal vectors are hashed once, only ids are sorted into buckets, and a large
-bucket is checked in tiles of bounded size, each of which returns one row per vector.
+bucket is checked in tiles of bounded size, each of which returns one row per vector. Pairs within the core of a
+large group of near copies need no check at all; see `cores`.
 """
 
 import math
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import flat_values, slices
 from roadpulse.llm.components import connected_components, local_components
-from roadpulse.llm.frames import broadcast_model, for_each_salt, salt, stored, wide_hash
+from roadpulse.llm.cores import core_of, find_centres
+from roadpulse.llm.frames import broadcast_model, for_each_salt, salt, stored, wide_hash, with_group_values
 from roadpulse.llm.vectors import one_vector_per_id, unit_rows, usual_dimension
 from roadpulse.sources.storage import scratch_folder
 
@@ -82,15 +84,18 @@ class HashTables:
         return mixed & -MAX_TABLES | np.arange(n_tables)
 
 
-def _bucket_entries(vectors: DataFrame, tables: Broadcast) -> DataFrame:
+def _bucket_entries(vectors: DataFrame, tables: Broadcast, carried: str) -> DataFrame:
+    """A row for each vector and table, with the `bucket` and one of the vector's columns."""
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashing = tables.value
         step = max(1, _VALUES_PER_SLICE // max(hashing.directions.shape))
         for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
             buckets = hashing.buckets(unit_rows(rows["embedding"], hashing.dimension), len(hashing))
-            yield pa.record_batch({"node": np.repeat(rows["node"].to_numpy(), len(hashing)), "bucket": buckets.ravel()})
+            labels = np.repeat(rows[carried].to_numpy().astype(np.int64), len(hashing))
+            yield pa.record_batch({carried: labels, "bucket": buckets.ravel()})
 
-    return vectors.select("node", "embedding").mapInArrow(entries, "node bigint, bucket bigint")
+    return vectors.select(carried, "embedding").mapInArrow(entries, f"{carried} bigint, bucket bigint")
 
 
 def _buckets_to_check(entries: DataFrame) -> DataFrame:
@@ -101,14 +106,27 @@ def _buckets_to_check(entries: DataFrame) -> DataFrame:
     return shared.groupBy("size", "least", "digest").agg(first).select("bucket", "size")
 
 
+def _largest_cores(entries: DataFrame) -> DataFrame:
+    """For each bucket that holds any, its `main_core` and how many of its vectors lie in that."""
+    sizes = entries.groupBy("bucket", "core").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("top"))
+    return largest.selectExpr("bucket", "top.core as main_core", "top.count as core_size")
+
+
 def _tiles(members: DataFrame, page_size: int) -> DataFrame:
-    """Deal each bucket's vectors into pages of about `page_size`, and gather a tile for every two of its pages."""
-    n_pages = F.ceil(F.col("size") / page_size)
-    paged = members.withColumn("page", F.pmod(F.xxhash64("node"), n_pages))
-    met = paged.withColumn("other_page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
-    pages = (F.least("page", "other_page").alias("low_page"), F.greatest("page", "other_page").alias("high_page"))
-    member = F.struct("node", "copies", "page", "embedding")
-    return met.repartition("bucket", *pages).groupBy("bucket", *pages).agg(F.collect_list(member).alias("members"))
+    """Deal each bucket's vectors into pages of about `page_size`, and gather a tile for every two of its pages.
+
+    The vectors of the bucket's main core get pages of their own, with negative numbers, which do not meet each other.
+    """
+    core_size, is_inside = F.zeroifnull("core_size"), F.col("core") == F.col("main_core")
+    n_core_pages, n_pages = F.ceil(core_size / page_size), F.ceil((F.col("size") - core_size) / page_size)
+    draw = F.xxhash64("node")
+    page = F.when(is_inside, -1 - F.pmod(draw, n_core_pages)).otherwise(F.pmod(draw, n_pages))
+    others = F.sequence(F.when(is_inside, 0).otherwise(-n_core_pages), n_pages - 1)
+    met = members.withColumn("page", page).withColumn("other", F.explode(others))
+    met = met.withColumns({"low_page": F.least("page", "other"), "high_page": F.greatest("page", "other")})
+    tile, member = ["bucket", "low_page", "high_page"], F.struct("node", "copies", "page", "core", "embedding")
+    return met.repartition(*tile).groupBy(*tile).agg(F.collect_list(member).alias("members"))
 
 
 def _new_links(hashing: HashTables, table: int, units: np.ndarray, is_link: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -126,6 +144,8 @@ def _check_tiles(tiles: pa.RecordBatch, hashing: HashTables, min_cosine: float)
     """For each linked member of each tile: the vectors that it gains as links, and its root within the tile."""
     members, offsets = flat_values(tiles["members"])
     nodes, copies, pages = (members.field(name).to_numpy() for name in ("node", "copies", "page"))
+    # A vector outside all cores gets NaN here, which differs from every value.
+    cores = members.field("core").to_numpy(zero_copy_only=False)
     units = unit_rows(members.field("embedding"), hashing.dimension)
     n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
     for tile, (start, stop) in zip(tiles.drop_columns("members").to_pylist(), pairwise(offsets), strict=True):
@@ -133,6 +153,7 @@ def _check_tiles(tiles: pa.RecordBatch, hashing: HashTables, min_cosine: float)
         order = nodes[own] if tile["low_page"] == tile["high_page"] else pages[own]
         is_link = (units[own] @ units[own].T >= min_cosine) & (order[:, None] < order)
         if is_link.any():
+            is_link &= cores[own, None] != cores[own]
             ends = _new_links(hashing, tile["bucket"] % MAX_TABLES, units[own], is_link)
             left, right = (start + end for end in ends)
             np.add.at(n_links, left, copies[right])
@@ -145,6 +166,7 @@ def _check_tiles(tiles: pa.RecordBatch, hashing: HashTables, min_cosine: float)
 def _link_summaries(
     vectors: DataFrame, hashing: HashTables, min_cosine: float, page_size: int, scratch: str
 ) -> DataFrame:
+    """Rows that connect a `node` to a `root`, and whose `n_links` add up to its links with different vectors."""
     tables = broadcast_model(vectors.sparkSession, hashing)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,9 +175,14 @@ def _link_summaries(
             for part in slices(sizes, _VALUES_PER_SLICE):
                 yield _check_tiles(batch[part], tables.value, min_cosine)
 
-    entries = _bucket_entries(vectors, tables)
-    members = entries.join(stored(_buckets_to_check(entries), scratch), "bucket").join(vectors, "node")
-    return _tiles(members, page_size).mapInArrow(check, "node bigint, root bigint, n_links bigint")
+    entries, in_cores = _bucket_entries(vectors, tables, "node"), vectors.where("core is not null")
+    main_cores = _largest_cores(_bucket_entries(in_cores, tables, "core"))
+    buckets = _buckets_to_check(entries).join(main_cores, "bucket", "left")
+    buckets = stored(buckets.where("size is distinct from core_size"), scratch)
+    tiles = _tiles(entries.join(buckets, "bucket").join(vectors, "node"), page_size)
+    cores = with_group_values(in_cores, ["core"], "node", root=F.min("node"), total=F.sum("copies"))
+    checked = tiles.mapInArrow(check, "node bigint, root bigint, n_links bigint")
+    return checked.unionByName(cores.selectExpr("node", "root", "total - copies as n_links"))
 
 
 def embedding_components(
@@ -171,13 +198,19 @@ def embedding_components(
     null id link with nothing and are kept. Rows that share an id are one vector, the least of their usable ones.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    if not 0 < min_cosine <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("the cosine and the miss rate must lie between 0 and 1")
     dimension = usual_dimension(embeddings)
     vectors = one_vector_per_id(embeddings, dimension).withColumn("salt", salt("vec_id"))
     with scratch_folder(embeddings.sparkSession) as scratch:
         copies = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
         distinct = stored(vectors.where("embedding is not null").groupBy("embedding").agg(*copies), scratch)
-        hashing = HashTables.plan(distinct.count(), dimension, min_cosine, miss_rate, seed)
-        summaries = stored(_link_summaries(distinct.drop("salts"), hashing, min_cosine, page_size, scratch), scratch)
+        n_distinct = distinct.count()
+        hashing = HashTables.plan(n_distinct, dimension, min_cosine, miss_rate, seed)
+        centres = find_centres(distinct, n_distinct, dimension, min_cosine, min_size=page_size)
+        core = core_of(F.col("embedding"), centres, min_cosine)
+        cored = distinct.select("node", "copies", "embedding", core.alias("core"))
+        summaries = stored(_link_summaries(cored, hashing, min_cosine, page_size, scratch), scratch)
         roots = connected_components(summaries.select("node", "root"))
         degrees = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         classes = distinct.join(degrees, "node", "left").join(roots, "node", "left").select(

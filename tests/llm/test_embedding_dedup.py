@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roadpulse.llm import cores, embedding_dedup
 from roadpulse.llm.embedding_dedup import HashTables, embedding_components
 from roadpulse.llm.queries import embedding_near_duplicates
 from tests.llm.helpers import cosines, embeddings, sample_vectors, smallest_reachable, with_clashes
@@ -14,17 +15,35 @@ def brute_force(vectors):
     return [(n, is_link[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]
 
 
-def test_copies_chains_and_a_cluster_over_many_tiles_match_brute_force(spark):
+@pytest.mark.parametrize("sample_rows", [0, cores.MAX_SAMPLE_ROWS])
+def test_copies_chains_and_a_cluster_over_many_tiles_match_brute_force(spark, monkeypatch, sample_rows):
+    monkeypatch.setattr(cores, "MAX_SAMPLE_ROWS", sample_rows)
     random = np.random.default_rng(5)
     loose = random.standard_normal((300, 32))
     borderline = loose[:100] + 0.33 * random.standard_normal((100, 32))
-    cluster = loose[100] + 0.22 * random.standard_normal((200, 32))
+    cluster = loose[100] + random.uniform(0.05, 0.25, (200, 1)) * random.standard_normal((200, 32))
     chain = [np.cos(angle) * loose[101] + np.sin(angle) * loose[102] for angle in np.arange(0, 3, 0.2)]
     vectors = random.permutation(np.vstack([loose, borderline, cluster, chain, [cluster[0]] * 150])).astype(np.float32)
     found = embedding_components(embeddings(spark, enumerate(vectors.tolist())), miss_rate=1e-7, page_size=16)
     assert sorted(found.collect()) == brute_force(vectors)
 
 
+def test_a_large_group_of_near_copies_is_not_checked_pair_by_pair(spark, monkeypatch):
+    tiles, n_checked = embedding_dedup._tiles, []
+
+    def count_members(*arguments):
+        n_checked.append(tiles(*arguments).selectExpr("sum(size(members))").first()[0] or 0)
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", count_members)
+    vectors = np.random.default_rng(6).standard_normal((6000, 32))
+    vectors[:5000] = 1 + 0.07 * vectors[:5000]
+    found = embedding_components(embeddings(spark, enumerate(vectors.tolist())), page_size=16)
+    expected = [(n, 4999, 0, n == 0) if n < 5000 else (n, 0, n, True) for n in range(6000)]
+    assert sorted(found.collect()) == expected
+    assert n_checked[0] < 20 * len(vectors)
+
+
 @pytest.mark.parametrize("n_vectors", [1000, 10**9])
 def test_pairs_right_at_the_threshold_meet_as_often_as_promised(n_vectors):
     hashing = HashTables.plan(n_vectors, 64, 0.95, miss_rate=0.05, seed=1)
