@@ -41,8 +41,8 @@ _PIECES = (
 class Curve:
     """A Hilbert curve through a grid of 2 ** `bits` cells in each of `dimensions` random directions."""
 
-    dimensions: int = 5
-    bits: int = 8
+    dimensions: int = 8
+    bits: int = 6
     seed: int = 42
 
     def __post_init__(self):
@@ -61,15 +61,15 @@ class Curve:
 
 
 def _projected(texts: pa.Array, directions: np.ndarray) -> pa.Array:
-    """Project each text's unit vector of hashed words, in which a word weighs 1 plus the log of its count."""
+    """Project each text's vector of hashed word counts, scaled to length 1."""
     words, offsets = flat_values(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
     encoded = words.dictionary_encode()
     hashes = pd.util.hash_array(encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
     features = (hashes % 2**_FEATURE_BITS).astype(np.int64)[encoded.indices.to_numpy()]
     entries, counts = np.unique(owners(offsets) << _FEATURE_BITS | features, return_counts=True)
-    text, feature, weight = entries >> _FEATURE_BITS, entries % 2**_FEATURE_BITS, 1 + np.log(counts)
-    norms = np.sqrt(np.bincount(text, weight**2, len(texts))).clip(1)
-    points = [np.bincount(text, weight * direction[feature], len(texts)) / norms for direction in directions]
+    text, feature = entries >> _FEATURE_BITS, entries % 2**_FEATURE_BITS
+    norms = np.sqrt(np.bincount(text, counts**2, len(texts))).clip(1)
+    points = [np.bincount(text, counts * direction[feature], len(texts)) / norms for direction in directions]
     return pa.FixedSizeListArray.from_arrays(np.column_stack(points).ravel(), len(directions))
 
 
