@@ -21,11 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     files, location = _locate(spark, path)

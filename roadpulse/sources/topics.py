@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
-    def files(self, spark: SparkSession) -> list[str]:
-        return sorted(map(unquote, self.read(spark).inputFiles()))
+    def files(self, spark: SparkSession) -> DataFrame:
+        """Each file's `path` and `length`. No content is read."""
+        return spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select("path", "length")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import EPOCH
+from roadpulse.functions.numbers import repeatable_draw
 from roadpulse.operators.unions import union_tagged
 from roadpulse.schemas import TOPIC_SCHEMA
 from roadpulse.sources import storage
@@ -40,11 +41,8 @@ class Staging:
         cut_at: Sequence[int],
     ):
         self._spark, self._recording, self._folder = spark, recording, folder
-        present = {
-            path: {"topic": name, "bytes": storage.size_in_bytes(spark, path), "deliveries": 0}
-            for name, topic in recording.items()
-            for path in topic.files(spark)
-        }
+        files = union_tagged({name: topic.files(spark) for name, topic in recording.items()}, "topic").collect()
+        present = {file.path: {"topic": file.topic, "bytes": file.length, "deliveries": 0} for file in files}
         self._note = self._last_note()
         if self._note:
             self._check_additions(present)
@@ -100,9 +98,9 @@ class Staging:
         """Quantiles of a sample that a hash picks. Unlike a sketch's, they do not depend on the partitioning."""
         if deliveries == 1:
             return []
-        shuffled = self._read(files).orderBy(F.xxhash64("topic", "message_id"))
-        sample = shuffled.limit(SAMPLES_PER_DELIVERY * deliveries).select(F.unix_micros("arrived_at"))
-        times = sorted(time for (time,) in sample.collect())
+        messages = self._read(files)
+        is_drawn = repeatable_draw("topic", "message_id") * messages.count() <= SAMPLES_PER_DELIVERY * deliveries
+        times = sorted(time for (time,) in messages.where(is_drawn).select(F.unix_micros("arrived_at")).collect())
         return [times[part * len(times) // deliveries] for part in range(1, deliveries) if times]
 
     def _check_additions(self, present: Mapping[str, dict]) -> None:
