@@ -2,7 +2,8 @@
 
 Two vectors within half the linking angle of one centre are linked to each other. All vectors that close to a
 centre form its core, and the links inside a core are counted from its size. A group of near copies that holds
-much of a table thus costs in proportion to its size, not to the square of it.
+much of a table thus costs in proportion to its size, not to the square of it. Likewise, only a vector within one
+and a half linking angles of a centre borders on that core and can be linked into it.
 
 A sample only proposes the centres. Every vector is tested against them, and all other pairs are searched as usual.
 """
@@ -46,14 +47,23 @@ def find_centres(vectors: DataFrame, n_vectors: int, dimension: int, min_cosine:
     return np.reshape(centres, (-1, dimension))
 
 
+def _border_cosine(min_cosine: float) -> float:
+    return math.cos(1.5 * math.acos(min_cosine)) - _MARGIN
+
+
 def core_of(embedding: Column, centres: np.ndarray, min_cosine: float) -> Column:
-    """The number of the first centre whose core holds a usable vector; null if there is none."""
+    """For a usable vector, the first `core` that holds it, or null, and whether it `borders` on any other."""
+    place_type = "struct<core int, borders boolean>"
     if not len(centres):
-        return F.lit(None).cast("int")
+        return F.struct(F.lit(None), F.lit(False)).cast(place_type)
 
-    @F.arrow_udf("int")
-    def first_core(vectors: pa.Array) -> pa.Array:
-        is_within = unit_rows(vectors, centres.shape[1]) @ centres.T >= _core_cosine(min_cosine)
-        return pa.array(is_within.argmax(axis=1), pa.int32(), mask=~is_within.any(axis=1))
+    @F.arrow_udf(place_type)
+    def place(vectors: pa.Array) -> pa.Array:
+        cosines = unit_rows(vectors, centres.shape[1]) @ centres.T
+        is_within = cosines >= _core_cosine(min_cosine)
+        has_core = is_within.any(axis=1)
+        core = pa.array(is_within.argmax(axis=1), pa.int32(), mask=~has_core)
+        borders = (cosines >= _border_cosine(min_cosine)).sum(axis=1) > has_core
+        return pa.StructArray.from_arrays([core, borders], ["core", "borders"])
 
-    return first_core(embedding)
+    return place(embedding)

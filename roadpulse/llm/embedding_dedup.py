@@ -2,11 +2,11 @@
 
 For unit vectors a least cosine is a greatest distance. A hash projects a vector on a random Gaussian direction and
 cuts that line into cells; several hashes make the bucket of one table, and vectors that share a bucket in any
-table get an exact cosine check.
+table get an exact cosine check, unless their sketches show them to be far apart; see `screening`.
 
-No pair of vectors ever becomes a row. Equal vectors are hashed once, only ids are sorted into buckets, and a large
-bucket is checked in tiles of bounded size, each of which returns one row per vector. Pairs within the core of a
-large group of near copies need no check at all; see `cores`.
+No pair of vectors ever becomes a row. Equal vectors are hashed once, only ids and sketches are sorted into buckets,
+and a large bucket is checked in tiles of bounded size, each of which returns one row per vector. Pairs within the
+core of a large group of near copies need no check at all; see `cores`.
 """
 
 import math
@@ -20,23 +20,36 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.numbers import repeatable_draw
 from roadpulse.llm.arrays import flat_values, slices
 from roadpulse.llm.components import connected_components, local_components
 from roadpulse.llm.cores import core_of, find_centres
 from roadpulse.llm.frames import broadcast_model, for_each_salt, salt, stored, wide_hash, with_group_values
-from roadpulse.llm.vectors import one_vector_per_id, unit_rows, usual_dimension
+from roadpulse.llm.screening import MAX_SCREENED_ROWS, SKETCH_WORDS, Screen, whole_buckets
+from roadpulse.llm.vectors import unit_rows, usable_vectors, usual_dimension
 from roadpulse.sources.storage import scratch_folder
 
 # Cells are this many times as wide as the greatest linking distance, which about minimises the number of tables.
 CELL_WIDTH = 5.0
 
-# Buckets are made so fine that a vector meets about this many unrelated ones in each table.
-STRANGERS_PER_TABLE = 0.25
+# Buckets are made so fine that a vector meets about this many unrelated ones in each table, or this share of all
+# vectors if that is less. Unrelated vectors are taken to be at right angles.
+STRANGERS_PER_TABLE = 64
+MAX_STRANGER_SHARE = 0.01
+
+# The screen may cause this share of the misses, and the tables the rest.
+SCREEN_MISS_SHARE = 0.1
+
+# At most this many of the largest buckets are spread over many tasks, which bounds their broadcast. Any other holds
+# no more than the same share of all entries.
+MAX_SPREAD_BUCKETS = 100_000
+_SAMPLES_TO_SPREAD = 32
 
 # The low bits of a bucket's number tell its table.
 MAX_TABLES = 4096
 
 _VALUES_PER_SLICE = 2**21
+_LABELS, _LABEL_TYPES = ["node", "core", "borders"], "node bigint, core int, borders boolean"
 
 
 def _same_cell_chance(width: float, distance: float) -> float:
@@ -51,6 +64,7 @@ class HashTables:
     directions: np.ndarray
     shifts: np.ndarray
     multipliers: np.ndarray
+    screen: Screen
 
     @classmethod
     def plan(cls, n_vectors: int, dimension: int, min_cosine: float, miss_rate: float, seed: int) -> "HashTables":
@@ -58,8 +72,8 @@ class HashTables:
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-6)
         width = CELL_WIDTH * radius
         near, unrelated = _same_cell_chance(width, radius), _same_cell_chance(width, math.sqrt(2))
-        n_hashes = math.ceil(math.log(STRANGERS_PER_TABLE / max(n_vectors, 1), unrelated))
-        n_tables = math.ceil(math.log(miss_rate) / math.log1p(-(near**n_hashes)))
+        n_hashes = math.ceil(math.log(min(STRANGERS_PER_TABLE / max(n_vectors, 1), MAX_STRANGER_SHARE), unrelated))
+        n_tables = math.ceil(math.log((1 - SCREEN_MISS_SHARE) * miss_rate) / math.log1p(-(near**n_hashes)))
         if n_tables > MAX_TABLES:
             raise ValueError(f"a cosine of {min_cosine} would take {n_tables} tables; raise it or the miss rate")
         random = np.random.default_rng(seed)
@@ -67,6 +81,7 @@ class HashTables:
             random.standard_normal((n_tables * n_hashes, dimension)) / width,
             random.random(n_tables * n_hashes),
             random.integers(2**63, size=n_hashes),
+            Screen.plan(dimension, min_cosine, SCREEN_MISS_SHARE * miss_rate, random),
         )
 
     @property
@@ -84,33 +99,74 @@ class HashTables:
         return mixed & -MAX_TABLES | np.arange(n_tables)
 
 
-def _bucket_entries(vectors: DataFrame, tables: Broadcast, carried: str) -> DataFrame:
-    """A row for each vector and table, with the `bucket` and one of the vector's columns."""
+def _bucket_entries(vectors: DataFrame, tables: Broadcast) -> DataFrame:
+    """A row for each vector and table, with the vector's `node`, `core`, `borders` and sketch, and its `bucket`."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashing = tables.value
         step = max(1, _VALUES_PER_SLICE // max(hashing.directions.shape))
         for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            buckets = hashing.buckets(unit_rows(rows["embedding"], hashing.dimension), len(hashing))
-            labels = np.repeat(rows[carried].to_numpy().astype(np.int64), len(hashing))
-            yield pa.record_batch({carried: labels, "bucket": buckets.ravel()})
+            units = unit_rows(rows["embedding"], hashing.dimension)
+            labels = pa.record_batch({name: rows[name] for name in _LABELS} | hashing.screen.sketches(units))
+            copies = labels.take(np.repeat(np.arange(len(rows)), len(hashing)))
+            yield copies.append_column("bucket", pa.array(hashing.buckets(units, len(hashing)).ravel()))
+
+    numbers = ", ".join(f"{name} bigint" for name in (*SKETCH_WORDS, "bucket"))
+    return vectors.select(*_LABELS, "embedding").mapInArrow(entries, f"{_LABEL_TYPES}, {numbers}")
+
+
+def _largest_buckets(vectors: DataFrame, n_entries: int, tables: Broadcast) -> DataFrame:
+    """Each `bucket` that a sample shows to be too large for one task, marked with `is_spread`."""
+    size = max(MAX_SCREENED_ROWS, n_entries // MAX_SPREAD_BUCKETS)
+    sample = _bucket_entries(vectors.where(repeatable_draw("node") < _SAMPLES_TO_SPREAD / size), tables)
+    counts = sample.groupBy("bucket").count().where(F.col("count") >= _SAMPLES_TO_SPREAD)
+    return counts.orderBy(F.desc("count"), "bucket").limit(MAX_SPREAD_BUCKETS).selectExpr("bucket", "true as is_spread")
+
 
-    return vectors.select(carried, "embedding").mapInArrow(entries, f"{carried} bigint, bucket bigint")
+def _screened(entries: DataFrame, largest: DataFrame, tables: Broadcast) -> DataFrame:
+    """The entries that may have a link in their bucket. Each group of these becomes a bucket of the same table."""
+    limit = MAX_SCREENED_ROWS
 
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, are_crowded in whole_buckets(batches, limit):
+            kept, group = (np.arange(len(rows)), 0) if are_crowded else tables.value.screen.groups(rows)
+            buckets = rows["bucket"].to_numpy()[kept] + group * MAX_TABLES
+            yield rows.select(_LABELS).take(kept).append_column("bucket", pa.array(buckets))
 
-def _buckets_to_check(entries: DataFrame) -> DataFrame:
-    """The buckets of several vectors, with their `size`. Of those with the same members, only the first table's."""
-    members = (F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("digest"))
-    shared = entries.groupBy("bucket").agg(*members).where("size > 1")
-    first = F.min_by("bucket", F.pmod("bucket", F.lit(MAX_TABLES))).alias("bucket")
-    return shared.groupBy("size", "least", "digest").agg(first).select("bucket", "size")
+    lane = F.when(F.col("is_spread"), salt("node"))
+    laned = entries.join(F.broadcast(largest), "bucket", "left").withColumn("lane", lane).drop("is_spread")
+    in_order = laned.repartition("bucket", "lane").sortWithinPartitions("bucket")
+    return in_order.mapInArrow(screen, f"{_LABEL_TYPES}, bucket bigint")
 
 
-def _largest_cores(entries: DataFrame) -> DataFrame:
-    """For each bucket that holds any, its `main_core` and how many of its vectors lie in that."""
-    sizes = entries.groupBy("bucket", "core").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("top"))
-    return largest.selectExpr("bucket", "top.core as main_core", "top.count as core_size")
+def _members_to_check(entries: DataFrame) -> DataFrame:
+    """Each `node` that a `bucket` has to check, with their number as `size`, of which `core_size` are in `main_core`.
+
+    Of buckets with the same members, only the first table's is checked. Vectors in cores take part only where some
+    member borders on a core.
+    """
+    salted = entries.withColumn("salt", salt("node"))
+    by_core = salted.groupBy("bucket", "core").agg(
+        F.count("*").alias("size"),
+        F.min("node").alias("least"),
+        F.bit_xor(F.xxhash64("node")).alias("digest"),
+        F.max("borders").alias("borders"),
+        F.collect_set("salt").alias("salts"),
+    )
+    buckets = by_core.groupBy("bucket").agg(
+        F.expr("if(max(borders), sum(size), sum(size) filter (where core is null)) as size"),
+        F.min("least").alias("least"),
+        F.bit_xor("digest").alias("digest"),
+        F.expr("if(max(borders), max(struct(size, core)) filter (where core is not null), null) as main"),
+        F.array_distinct(F.flatten(F.collect_list("salts"))).alias("salts"),
+    )
+    first = F.min_by(F.struct("bucket", "main", "salts"), F.pmod("bucket", F.lit(MAX_TABLES))).alias("first")
+    due = buckets.where("size > 1 and size is distinct from main.size").groupBy("size", "least", "digest").agg(first)
+    due = due.selectExpr(
+        "first.bucket", "first.salts", "size", "first.main.core as main_core", "first.main.size as core_size"
+    )
+    members = salted.join(for_each_salt(due), ["bucket", "salt"]).where("core is null or main_core is not null")
+    return members.select("node", "bucket", "size", "main_core", "core_size")
 
 
 def _tiles(members: DataFrame, page_size: int) -> DataFrame:
@@ -164,7 +220,7 @@ def _check_tiles(tiles: pa.RecordBatch, hashing: HashTables, min_cosine: float)
 
 
 def _link_summaries(
-    vectors: DataFrame, hashing: HashTables, min_cosine: float, page_size: int, scratch: str
+    vectors: DataFrame, n_vectors: int, hashing: HashTables, min_cosine: float, page_size: int, scratch: str
 ) -> DataFrame:
     """Rows that connect a `node` to a `root`, and whose `n_links` add up to its links with different vectors."""
     tables = broadcast_model(vectors.sparkSession, hashing)
@@ -175,11 +231,10 @@ def _link_summaries(
             for part in slices(sizes, _VALUES_PER_SLICE):
                 yield _check_tiles(batch[part], tables.value, min_cosine)
 
-    entries, in_cores = _bucket_entries(vectors, tables, "node"), vectors.where("core is not null")
-    main_cores = _largest_cores(_bucket_entries(in_cores, tables, "core"))
-    buckets = _buckets_to_check(entries).join(main_cores, "bucket", "left")
-    buckets = stored(buckets.where("size is distinct from core_size"), scratch)
-    tiles = _tiles(entries.join(buckets, "bucket").join(vectors, "node"), page_size)
+    largest = stored(_largest_buckets(vectors, n_vectors * len(hashing), tables), scratch)
+    entries = stored(_screened(_bucket_entries(vectors, tables), largest, tables), scratch)
+    tiles = _tiles(stored(_members_to_check(entries), scratch).join(vectors, "node"), page_size)
+    in_cores = vectors.where("core is not null")
     cores = with_group_values(in_cores, ["core"], "node", root=F.min("node"), total=F.sum("copies"))
     checked = tiles.mapInArrow(check, "node bigint, root bigint, n_links bigint")
     return checked.unionByName(cores.selectExpr("node", "root", "total - copies as n_links"))
@@ -195,32 +250,34 @@ def embedding_components(
     at any table size, a closer one far more rarely, and equal vectors never.
 
     Vectors that are null or zero, hold null or non-finite components, are not of the most common length or have a
-    null id link with nothing and are kept. Rows that share an id are one vector, the least of their usable ones.
+    null id link with nothing and are kept. Rows that share an id are one vector, a usable one that a hash picks.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < min_cosine <= 1 or not 0 < miss_rate < 1:
         raise ValueError("the cosine and the miss rate must lie between 0 and 1")
     dimension = usual_dimension(embeddings)
-    vectors = one_vector_per_id(embeddings, dimension).withColumn("salt", salt("vec_id"))
+    digest = F.when(F.isnotnull("embedding"), wide_hash("embedding"))
+    vectors = usable_vectors(embeddings, dimension).withColumn("digest", digest)
+    members = stored(vectors.groupBy("vec_id").agg(F.min("digest").alias("digest"))).withColumn("salt", salt("vec_id"))
     with scratch_folder(embeddings.sparkSession) as scratch:
         copies = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
-        distinct = stored(vectors.where("embedding is not null").groupBy("embedding").agg(*copies), scratch)
+        values = vectors.drop("vec_id").dropDuplicates(["digest"])
+        distinct = stored(members.groupBy("digest").agg(*copies).join(values, "digest"), scratch)
         n_distinct = distinct.count()
         hashing = HashTables.plan(n_distinct, dimension, min_cosine, miss_rate, seed)
         centres = find_centres(distinct, n_distinct, dimension, min_cosine, min_size=page_size)
-        core = core_of(F.col("embedding"), centres, min_cosine)
-        cored = distinct.select("node", "copies", "embedding", core.alias("core"))
-        summaries = stored(_link_summaries(cored, hashing, min_cosine, page_size, scratch), scratch)
+        place = core_of(F.col("embedding"), centres, min_cosine)
+        cored = distinct.withColumn("place", place).select("node", "copies", "embedding", "place.*")
+        summaries = stored(_link_summaries(cored, n_distinct, hashing, min_cosine, page_size, scratch), scratch)
         roots = connected_components(summaries.select("node", "root"))
         degrees = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         classes = distinct.join(degrees, "node", "left").join(roots, "node", "left").select(
-            wide_hash("embedding").alias("digest"),
+            "digest",
             "salts",
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("component_id"),
         )
         classes = for_each_salt(stored(classes))
-    members = vectors.select("vec_id", "salt", wide_hash("embedding").alias("digest"))
     return members.join(classes, ["digest", "salt"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) as n_links",

@@ -14,13 +14,18 @@ def usual_dimension(embeddings: DataFrame) -> int:
     return embeddings.where(_IS_USABLE).agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
 
 
-def one_vector_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
-    """One row for each `vec_id`, null included, with the least of its usable vectors or else null.
+def usable_vectors(embeddings: DataFrame, dimension: int) -> DataFrame:
+    """Every row's `vec_id`, and its `embedding` if that is usable or else null.
 
     A usable vector has an id and `dimension` finite components, of which one at least is not zero.
     """
-    usable = F.expr(f"if(vec_id is not null and size(embedding) = {dimension} and {_IS_USABLE}, embedding, null)")
-    return embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(usable).alias("embedding"))
+    usable = f"if(vec_id is not null and size(embedding) = {dimension} and {_IS_USABLE}, embedding, null)"
+    return embeddings.selectExpr("bigint(vec_id) as vec_id", f"{usable} as embedding")
+
+
+def one_vector_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
+    """One row for each `vec_id`, null included, with the least of its usable vectors or else null."""
+    return usable_vectors(embeddings, dimension).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def as_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:

@@ -15,9 +15,10 @@ def brute_force(vectors):
     return [(n, is_link[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]
 
 
-@pytest.mark.parametrize("sample_rows", [0, cores.MAX_SAMPLE_ROWS])
-def test_copies_chains_and_a_cluster_over_many_tiles_match_brute_force(spark, monkeypatch, sample_rows):
+@pytest.mark.parametrize(("sample_rows", "screened_rows"), [(0, 1024), (4096, 1024), (4096, 12)])
+def test_copies_chains_and_a_cluster_over_many_tiles_match_brute_force(spark, monkeypatch, sample_rows, screened_rows):
     monkeypatch.setattr(cores, "MAX_SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(embedding_dedup, "MAX_SCREENED_ROWS", screened_rows)
     random = np.random.default_rng(5)
     loose = random.standard_normal((300, 32))
     borderline = loose[:100] + 0.33 * random.standard_normal((100, 32))
@@ -41,7 +42,7 @@ def test_a_large_group_of_near_copies_is_not_checked_pair_by_pair(spark, monkeyp
     found = embedding_components(embeddings(spark, enumerate(vectors.tolist())), page_size=16)
     expected = [(n, 4999, 0, n == 0) if n < 5000 else (n, 0, n, True) for n in range(6000)]
     assert sorted(found.collect()) == expected
-    assert n_checked[0] < 20 * len(vectors)
+    assert n_checked[0] < len(vectors)
 
 
 @pytest.mark.parametrize("n_vectors", [1000, 10**9])
