@@ -8,13 +8,19 @@ Messages have `message_id`, `role`, `text`, `sent`, of any type that can be orde
 list or a subject. Only messages of one topic are linked; null is a topic like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.frames import ASCII_WHITESPACE, for_each_salt, salt, stored
+from roadpulse.functions.numbers import repeatable_draw
+from roadpulse.llm.frames import ASCII_WHITESPACE, stored
 from roadpulse.operators.unions import union_all
 from roadpulse.sources.storage import scratch_folder
 
+# The occurrences of a frequent passage are cut into periods of about this many, or of more where that would take
+# over `MAX_CUTS` cuts in all. This bounds the broadcasts.
+ROWS_PER_PERIOD = 256
+MAX_CUTS = 8191
+
 # The repetitions are possessive, so that a long text costs neither backtracking nor stack.
 _QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
 _PARAGRAPH = r"(?md)^(>*+).++(?:\n\1[^>\n].*+)*+"
@@ -37,37 +43,76 @@ def _unix_text() -> Column:
 
 
 def _passages(messages: DataFrame, min_length: int) -> DataFrame:
-    """The hashed passages of each `message`, with their `length` and quote `depth`, which is 0 for its own words.
+    """Each `message` once, with its `passages`: their hash, `length` and quote `depth`, which is 0 for its own words.
 
     A paragraph's sentences survive new line breaks, and its lines survive trimming in mid-sentence, so both are
     passages. Case, punctuation and white space do not count.
     """
+
+    def stripped(paragraph: Column) -> Column:
+        bare = F.regexp_replace(F.replace(paragraph, F.lit(" ")), _NOISE, "")
+        return F.struct(F.length(F.regexp_extract(paragraph, "^>*", 0)).alias("depth"), bare.alias("bare"))
+
+    def hashed(paragraph: Column) -> Column:
+        def passage(wording: Column) -> Column:
+            hash_and_length = F.xxhash64("topic", wording).alias("passage"), F.length(wording).alias("length")
+            return F.struct(*hash_and_length, paragraph["depth"].alias("depth"))
+
+        sentences = F.split(F.replace(paragraph["bare"], F.lit("\n")), f"[{_STOPS}]")
+        lines = F.split(F.regexp_replace(paragraph["bare"], f"[{_STOPS}]", ""), "\n")
+        return F.transform(F.array_union(sentences, lines), passage)
+
     marked = F.lower(F.regexp_replace(_unix_text(), _QUOTE_MARK, ">"))
-    paragraphs = messages.select(_message_key().alias("message"), "topic", marked.alias("marked")).select(
-        "message", "topic", F.explode(F.regexp_extract_all("marked", F.lit(_PARAGRAPH), 0)).alias("paragraph")
-    )
-    bare = F.regexp_replace(F.replace("paragraph", F.lit(" ")), _NOISE, "")
-    sentences = F.split(F.replace("bare", F.lit("\n")), f"[{_STOPS}]")
-    lines = F.split(F.regexp_replace("bare", f"[{_STOPS}]", ""), "\n")
-    passages = paragraphs.withColumns({"depth": F.length(F.regexp_extract("paragraph", "^>*", 0)), "bare": bare})
-    passages = passages.withColumn("wording", F.explode_outer(F.array_union(sentences, lines)))
-    return passages.select(
-        "message", "depth", F.xxhash64("topic", "wording").alias("passage"), F.length("wording").alias("length")
-    ).where(F.col("length") >= max(min_length, 1))
+    paragraphs = F.transform(F.regexp_extract_all(marked, F.lit(_PARAGRAPH), 0), stripped)
+    passages = F.filter(F.flatten(F.transform(paragraphs, hashed)), lambda found: found["length"] >= max(min_length, 1))
+    return messages.select(_message_key().alias("message"), passages.alias("passages")).dropDuplicates(["message"])
 
 
-def _parents(passages: DataFrame) -> DataFrame:
-    """The `parent` of each `message` that quotes an earlier one, and the `quote_depth` at which it does."""
+def _in_periods(occurrences: DataFrame, scratch: str) -> DataFrame:
+    """Add `period`, which rises with `message` within a passage. It is null for a passage that stays in one piece.
+
+    A hash picks the occurrences at which a new period starts, so a passage gets periods in proportion to its rows.
+    """
+    rate = min(1 / ROWS_PER_PERIOD, MAX_CUTS / max(occurrences.count(), 1))
+    drawn = occurrences.select("passage", "message", repeatable_draw("passage", "message").alias("draw"))
+    starts = drawn.where(F.col("draw") < rate).orderBy("draw").limit(MAX_CUTS)
+    cuts = stored(starts.groupBy("passage").agg(F.sort_array(F.collect_list("message")).alias("cuts")), scratch)
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        return F.when(F.get("cuts", n_passed + step - 1) <= F.col("message"), n_passed + step).otherwise(n_passed)
+
+    halving_steps = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+    period = F.when(F.isnotnull("cuts"), F.aggregate(halving_steps, F.lit(0), advance))
+    return occurrences.join(F.broadcast(cuts), "passage", "left").withColumn("period", period).drop("cuts")
+
+
+def _traced_quotes(occurrences: DataFrame) -> DataFrame:
+    """Each quoted passage with its `source`, the last message before it that wrote it, and its `n_authors` in all.
+
+    A period is searched in one sorted pass. It inherits only the last author and the count of the other periods.
+    """
     author = F.when(F.col("depth") == 0, F.col("message"))
-    salted = passages.withColumn("salt", F.when(F.col("depth") > 0, salt("message")))
-    origins = salted.groupBy("passage").agg(
-        F.min(author).alias("earliest"),
-        F.max(author).alias("latest"),
-        F.count(author).alias("n_authors"),
-        F.collect_set("salt").alias("salts"),
+    periods = occurrences.where("period is not null").groupBy("passage", "period")
+    passage = Window.partitionBy("passage")
+    inherited = periods.agg(F.max(author).alias("last"), F.count(author).alias("count")).select(
+        "passage",
+        "period",
+        F.max("last").over(passage.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)).alias("last_before"),
+        F.sum("count").over(passage).alias("n_in_all"),
     )
-    quotes = salted.where("depth > 0").join(for_each_salt(origins), ["passage", "salt"]).where("earliest < message")
-    votes = quotes.groupBy("message", "depth", F.expr("if(latest < message, latest, earliest) as source")).agg(
+    # A message's quotes come before its own words, so that it is never its own source.
+    run = Window.partitionBy("passage", "period").orderBy("message", F.desc("depth"))
+    so_far, whole = (run.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    searched = occurrences.withColumns({"last_here": F.max(author).over(so_far), "n_here": F.count(author).over(whole)})
+    quotes = searched.where("depth > 0").join(F.broadcast(inherited), ["passage", "period"], "left")
+    found = {"source": F.coalesce("last_here", "last_before"), "n_authors": F.coalesce("n_in_all", "n_here")}
+    return quotes.withColumns(found).where("source is not null").select("message", "depth", "length", *found)
+
+
+def _parents(passages: DataFrame, scratch: str) -> DataFrame:
+    """The `parent` of each `message` that quotes an earlier one, and the `quote_depth` at which it does."""
+    quotes = _traced_quotes(_in_periods(passages.select("message", F.inline("passages")), scratch))
+    votes = quotes.groupBy("message", "depth", "source").agg(
         F.expr(f"sum(bigint(length) * {_VOTES_PER_CHARACTER} div n_authors) as votes")
     )
     best = votes.groupBy("message").agg(F.max(F.struct(-F.col("depth"), "votes", "source", "depth")).alias("best"))
@@ -101,10 +146,10 @@ def _turns(parents: DataFrame, scratch: str) -> DataFrame:
 def link_replies(messages: DataFrame, min_length: int = 12) -> DataFrame:
     """Each message without its quotes, with the message that it answers and its place in a conversation.
 
-    A quoted passage of at least `min_length` letters and digits is traced to the last message that wrote it, or,
-    if that came after the quote, to the first. The parent is found at the shallowest quote level that can be
-    traced, so a lost message is bridged. There, passages vote by their length, divided among their authors so that
-    signatures count little; a tie goes to the later message.
+    A quoted passage of at least `min_length` letters and digits is traced to the last message before it that wrote
+    it. The parent is found at the shallowest quote level that can be traced, so a lost message is bridged. There,
+    passages vote by their length, divided among their authors so that signatures count little; a tie goes to the
+    later message.
 
     A message's first reply continues its conversation. Each later reply opens a new one, whose first `parent_id`
     tells where it branches off, so every message appears once. Returns `conversation_id`, the id of the opening
@@ -116,7 +161,7 @@ def link_replies(messages: DataFrame, min_length: int = 12) -> DataFrame:
     last. Repeated rows are one message. Other columns are ignored, and an empty table gives an empty result.
     """
     with scratch_folder(messages.sparkSession) as scratch:
-        parents = stored(_parents(stored(_passages(messages, min_length), scratch)), scratch)
+        parents = stored(_parents(stored(_passages(messages, min_length), scratch), scratch), scratch)
         links = stored(parents.join(_turns(parents, scratch), "message", "left"))
     own_words = F.btrim(F.regexp_replace(_unix_text(), _QUOTED_LINE, ""), F.lit(ASCII_WHITESPACE))
     plain = messages.select(_message_key().alias("message"), "topic", "role", own_words.alias("text"))

@@ -1,5 +1,8 @@
 """All messages here are made up for the tests."""
 
+import pytest
+
+from roadpulse.llm import quotations
 from roadpulse.llm.quotations import chat_records, link_replies
 from roadpulse.sources.local import local_table
 from tests.llm.helpers import prose, runs_python, with_clashes
@@ -50,6 +53,21 @@ def test_signatures_short_quotes_and_later_messages_mislead_nobody(spark):
     assert [row.parent_id for row in rows] == [None, None, None, None, 1, None]
 
 
+@pytest.mark.parametrize("rows_per_period", [3, 10**9])
+def test_a_passage_of_many_authors_is_traced_to_the_last_one_before_the_quote(spark, monkeypatch, rows_per_period):
+    monkeypatch.setattr(quotations, "ROWS_PER_PERIOD", rows_per_period)
+    authors = {5, 6, 40, 41, 42, 150}
+    rows = linked_texts(spark, *(f"> {QUESTION}\n{QUESTION if n in authors else 'No idea.'}" for n in range(200)))
+    expected = [max((author for author in authors if author < n), default=None) for n in range(200)]
+    assert [row.parent_id for row in rows] == expected
+
+
+def test_repeating_a_row_does_not_thin_out_its_votes(spark):
+    rows = [*[(1, None, 1, "user", ANSWER)] * 5, (2, None, 2, "user", QUESTION)]
+    linked = link_replies(mail(spark, [*rows, (3, None, 3, "user", f"> {QUESTION}\n\n> {ANSWER}\nThanks.")]))
+    assert dict(linked.select("message_id", "parent_id").collect()) == {1: None, 2: None, 3: 1}
+
+
 def test_a_long_chain_and_a_much_quoted_very_long_message(spark):
     chain = [prose(0, 8), *(f"> {prose(n - 1, 8)}\n{prose(n, 8)}" for n in range(1, 21))]
     long_text = f"{prose(99, 12)}\n" * 20_000 + QUESTION
