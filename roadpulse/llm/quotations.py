@@ -22,7 +22,6 @@ ROWS_PER_PERIOD = 256
 MAX_CUTS = 8191
 
 # The repetitions are possessive, so that a long text costs neither backtracking nor stack.
-_QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
 _PARAGRAPH = r"(?md)^(>*+).++(?:\n\1[^>\n].*+)*+"
 _QUOTED_LINE = r"(?md)^(?:.*\bwrote:[ \t]*+\n++)?[ \t]*+>.*+\n*+"
 _STOPS = ".!?。！？"
@@ -49,21 +48,22 @@ def _passages(messages: DataFrame, min_length: int) -> DataFrame:
     passages. Case, punctuation and white space do not count.
     """
 
-    def stripped(paragraph: Column) -> Column:
-        bare = F.regexp_replace(F.replace(paragraph, F.lit(" ")), _NOISE, "")
-        return F.struct(F.length(F.regexp_extract(paragraph, "^>*", 0)).alias("depth"), bare.alias("bare"))
+    def in_sentences(paragraph: Column) -> Column:
+        sentences = F.split(F.regexp_replace(paragraph, _NOISE, ""), f"[{_STOPS}]")
+        return F.struct(F.length(F.regexp_extract(paragraph, "^>*", 0)).alias("depth"), sentences.alias("sentences"))
 
     def hashed(paragraph: Column) -> Column:
         def passage(wording: Column) -> Column:
             hash_and_length = F.xxhash64("topic", wording).alias("passage"), F.length(wording).alias("length")
             return F.struct(*hash_and_length, paragraph["depth"].alias("depth"))
 
-        sentences = F.split(F.replace(paragraph["bare"], F.lit("\n")), f"[{_STOPS}]")
-        lines = F.split(F.regexp_replace(paragraph["bare"], f"[{_STOPS}]", ""), "\n")
+        sentences = F.transform(paragraph["sentences"], lambda sentence: F.replace(sentence, F.lit("\n")))
+        lines = F.split(F.concat_ws("", paragraph["sentences"]), "\n")
         return F.transform(F.array_union(sentences, lines), passage)
 
-    marked = F.lower(F.regexp_replace(_unix_text(), _QUOTE_MARK, ">"))
-    paragraphs = F.transform(F.regexp_extract_all(marked, F.lit(_PARAGRAPH), 0), stripped)
+    # Without blanks, a line's quote marks stand together at its start however they were spaced.
+    unspaced = F.lower(F.replace(F.replace(_unix_text(), F.lit(" ")), F.lit("\t")))
+    paragraphs = F.transform(F.regexp_extract_all(unspaced, F.lit(_PARAGRAPH), 0), in_sentences)
     passages = F.filter(F.flatten(F.transform(paragraphs, hashed)), lambda found: found["length"] >= max(min_length, 1))
     return messages.select(_message_key().alias("message"), passages.alias("passages")).dropDuplicates(["message"])
 
