@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.embedding_dedup import embedding_components
+from roadpulse.llm.frames import stored
 from roadpulse.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from roadpulse.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from roadpulse.llm.merge_dropout import PieceModel, encode_pieces
@@ -54,7 +55,7 @@ def document_shards(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.length(_text_bytes()).cast("bigint") + 1).alias("size"), F.crc32(_text_bytes()).alias("text_crc32")
     )
-    sharded = assign_shards(digests, even_layout(N_SHARDS))
+    sharded = assign_shards(stored(digests), even_layout(N_SHARDS), tie_break=["text_crc32", "size"])
     grown = shard_of("doc_id", even_layout(N_SHARDS + 1)).alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
 

@@ -71,6 +71,15 @@ def test_written_shards_are_in_slot_order(spark, work):
     assert [row.slot for row in rows] == list(range(len(rows))) and len(rows) > 100
 
 
+def test_different_texts_under_one_id_get_the_same_slots_in_any_row_order(spark, work):
+    rows, reports = [(key, f"text {n}") for key in (None, 7) for n in range(50)], []
+    for folder, ordered in ((f"{work}/forwards", rows), (f"{work}/backwards", rows[::-1])):
+        documents(spark, ordered).coalesce(1).write.parquet(f"{folder}/documents.parquet")
+        reports.append(document_shards(spark, folder).collect())
+    assert Counter(reports[0]) == Counter(reports[1])
+    assert_gapless(reports[0])
+
+
 def test_the_report_covers_every_document(spark, sample_data):
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, sample_data, "documents").collect()}
     found = document_shards(spark, sample_data).collect()
