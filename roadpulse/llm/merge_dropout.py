@@ -7,6 +7,8 @@ any retry, and all of them decode to the original text.
 """
 
 import sys
+from collections.abc import Iterator
+from functools import cached_property
 from heapq import heappop, heappush
 from itertools import pairwise
 
@@ -25,6 +27,10 @@ _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 _PROBE = "  The quick  brown ﬁsh,\tinternationalization 12\n漢字 ａ 𝄞 "
 
+# Texts are merged in windows of about this many characters, so the working arrays do not grow with a text.
+WINDOW = 2**18
+_LOOKAHEAD = 1024
+
 # Words of up to so many symbols work off their agendas side by side, in arrays of these widths.
 _WIDTHS = (4, 8, 12, 16, 32, 64)
 _SLOT_BITS = 6
@@ -82,19 +88,48 @@ class PieceModel:
     def find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pairs.get_indexer(left.astype(np.int64) * self.size + right)
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The priority and the piece of each two ids that merge, for looking up one pair at a time."""
+        entries = zip(self.pairs.tolist(), self.priority[:-1].tolist(), self.merged[:-1].tolist(), strict=True)
+        return {divmod(pair, self.size): (priority, piece) for pair, priority, piece in entries if piece != _GONE}
+
     def encode(self, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.Array:
         """The ids of each text. Like SentencePiece, it puts a space before a text that is not empty."""
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         points, offsets = flat_code_points(prefixed)
-        symbols = _Merging(self, points, offsets, keys.to_numpy().view(np.uint64), dropout).run()
-
+        seeds, parts, id_offsets = keys.to_numpy().view(np.uint64), [np.empty(0, np.int32)], np.zeros_like(offsets)
+        for window in self._windows(points):
+            own_offsets = offsets - window.start
+            symbols = _Merging(self, points[window], own_offsets, seeds, dropout).run()
+            ids, n_before = self._with_byte_fallback(symbols, points[window], own_offsets)
+            parts.append(ids)
+            id_offsets += n_before
+        return as_lists(np.concatenate(parts), id_offsets)
+
+    def _windows(self, points: np.ndarray) -> Iterator[slice]:
+        """Slices that each end where, after `WINDOW` characters, no piece can reach across."""
+        start, ahead = 0, WINDOW
+        while ahead < len(points):
+            symbols = self.character_ids[points[ahead - 1 : ahead + _LOOKAHEAD]]
+            if len(gaps := np.flatnonzero(self.find_pairs(symbols[:-1], symbols[1:]) < 0)):
+                stop = ahead + int(gaps[0])
+                yield slice(start, stop)
+                start, ahead = stop, stop + WINDOW
+            else:
+                ahead += _LOOKAHEAD
+        if start < len(points):
+            yield slice(start, len(points))
+
+    def _with_byte_fallback(self, symbols: np.ndarray, points: np.ndarray, offsets: np.ndarray) -> tuple:
+        """The ids that are left, with unknown characters spelled in bytes, and how many precede each offset."""
         kept = np.flatnonzero(symbols != _GONE)
         ids, counts = symbols[kept], np.ones(len(kept), np.int64)
         strange = points[symbols == self.unknown]
         counts[ids == self.unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], strange, "right")
         ids, strange_bytes = np.repeat(ids, counts), strange.tobytes().decode("utf-32-le").encode()
         ids[ids == self.unknown] = self.byte_ids[np.frombuffer(strange_bytes, np.uint8)]
-        return as_lists(ids, offsets_of(counts)[np.searchsorted(kept, offsets)])
+        return ids, offsets_of(counts)[np.searchsorted(kept, offsets)]
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the space that `encode` puts first."""
@@ -110,6 +145,7 @@ class _Merging:
     """The symbols of some texts as a linked list. A symbol stays at the position of its first character.
 
     No piece spans two characters that `pairs` does not list, so the words between such places merge on their own.
+    `offsets` tells where each text starts, which may be before or after the characters at hand.
     """
 
     def __init__(self, model: PieceModel, points: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float):
@@ -118,7 +154,7 @@ class _Merging:
         self._symbols = model.character_ids[points]
         self._next, self._previous = np.arange(1, len(points) + 2), np.arange(-1, len(points))
         self._pair = model.find_pairs(self._symbols, np.roll(self._symbols, -1))
-        self._pair[offsets[offsets > 0] - 1] = -1
+        self._pair[np.minimum(offsets[offsets > 0], len(points)) - 1] = -1
 
     def run(self) -> np.ndarray:
         stops = np.flatnonzero(self._pair < 0) + 1
@@ -170,28 +206,26 @@ class _Merging:
 
     def _merge_by_heap(self, start: int, stop: int) -> None:
         """The same merges for a word so long that scanning its agenda at every step would take quadratic time."""
-        model, agenda = self._model, []
         text = np.searchsorted(self._offsets, start, "right") - 1
-        key, origin = int(self._keys[text]), int(self._offsets[text])
+        key, position = int(self._keys[text]), start - int(self._offsets[text])
+        merges, symbols, agenda = self._model.merges, [*self._symbols[start:stop].tolist(), _GONE], []
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
 
-        def propose(left: int) -> None:
-            code = int(self._symbols[left]) * model.size + int(self._symbols[self._next[left]])
-            self._pair[left] = pair = model.pairs.get_loc(code) if code in model.pairs else -1
-            if model.merged[pair] != _GONE:
-                heappush(agenda, (int(model.priority[pair]), left, pair))
+        def propose(left: int, right: int) -> None:
+            if merge := merges.get((symbols[left], symbols[right])):
+                heappush(agenda, (merge[0], left, merge[1], symbols[left], symbols[right]))
 
-        for left in range(start, stop - 1):
-            propose(left)
+        for left in range(len(symbols) - 1):
+            propose(left, left + 1)
         while agenda:
-            _, left, pair = heappop(agenda)
-            piece = int(model.merged[pair])
-            if self._symbols[left] != _GONE and self._pair[left] == pair and self._is_taken(key, left - origin, piece):
-                _, after = self._join(left, piece)
-                self._pair[left] = -1
-                if after < stop:
-                    propose(left)
-                if left > start:
-                    propose(int(self._previous[left]))
+            _, left, piece, *pair = heappop(agenda)
+            right = following[left]
+            if [symbols[left], symbols[right]] == pair and self._is_taken(key, position + left, piece):
+                after = following[right]
+                symbols[left], symbols[right], following[left], preceding[after] = piece, _GONE, after, left
+                propose(left, after)
+                propose(preceding[left], left)
+        self._symbols[start:stop] = symbols[:-1]
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 42) -> DataFrame:
