@@ -6,29 +6,48 @@ the windows stands in for hashing again with coarser buckets. Only vectors that
 an exact cosine.
 
 The candidates are dealt into segments and the queries into blocks. A task indexes one segment and answers one
-block, so its memory is bounded and nothing is broadcast; the segments' best are merged per query.
+block, so its memory is bounded and nothing is broadcast. Segments are searched in waves of growing size, and a
+query takes its best cosines from one wave to the next. Most segments hold none of its neighbours; there its windows
+open no wider than those cosines demand, and only a vector that matches or beats one of them becomes a row.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.arrays import flat_values, ranges
 from roadpulse.llm.frames import stored
 from roadpulse.llm.vectors import as_matrix, lengths, one_vector_per_id, usual_dimension
 from roadpulse.operators.ranking import top_rows
 from roadpulse.session import parallelism
+from roadpulse.sources.local import local_table
+from roadpulse.sources.storage import scratch_folder
 
 # A window reaches this many times the search radius to each side of the query.
 WINDOW_REACH = 1.2
 FIRST_RADIUS = 0.125
 RADIUS_GROWTH = 2.0
 
+# After each wave, this many times as many segments have been searched as before it.
+WAVE_GROWTH = 8
+
+# Larger segments mean fewer copies of each query. From `_AMPLE_SEGMENTS` on they therefore grow with the table,
+# until their components and projections add up to `MAX_SEGMENT_VALUES`.
+MIN_SEGMENT_ROWS = 8192
+MAX_SEGMENT_VALUES = 2**23
+_AMPLE_SEGMENTS = 64
+
+# Fetching an entry of a window costs about as much as comparing this many places with a window's ends.
+_FETCH_COST = 32
+
 _TASKS_PER_CORE = 8
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -46,6 +65,14 @@ class Search:
         return sum(chance <= self.miss_rate for chance in at_most)
 
 
+def _kth_largest(cosines: np.ndarray, k: int) -> float:
+    return np.partition(cosines, -k)[-k] if len(cosines) >= k else -math.inf
+
+
+def _distance(cosine: float) -> float:
+    return math.sqrt(max(0, 2 - 2 * cosine))
+
+
 class CollisionIndex:
     """The sorted projections of one segment's vectors."""
 
@@ -59,47 +86,91 @@ class CollisionIndex:
         self._extent = 2 * lengths(self._directions).max() + 1
         self._origins = 2 * self._extent * np.arange(search.n_projections)
         self._line = (np.take_along_axis(projected, order, axis=1) + self._origins[:, None]).ravel()
-        self._rows = order.ravel()
-
-    def verified(self, query: np.ndarray, k: int, own_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of all vectors that were checked until `k` of them lay within the search radius."""
-        length = lengths(query)
-        centres = self._directions @ query / length + self._origins
-        low = high = np.searchsorted(self._line, centres)
-        collisions, is_open = np.zeros(len(self._ids), np.int64), self._ids != own_id
-        found, cosines, radius = np.empty(0, np.int64), np.empty(0), FIRST_RADIUS
+        self._rows = order.astype(np.min_scalar_type(len(ids))).ravel()
+        self._places = np.empty(order.shape, self._rows.dtype)
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+
+    def collisions(self, query: np.ndarray, radius: float) -> np.ndarray:
+        """For each vector, in how many of the query's windows for this search radius it lies."""
+        centres = self._directions @ query / lengths(query) + self._origins
+        reach = min(WINDOW_REACH * radius, self._extent)
+        low, high = np.searchsorted(self._line, [centres - reach, centres + reach])
+        if (high - low).sum() * _FETCH_COST <= self._places.size:
+            return np.bincount(self._rows[ranges(low, high - low)], minlength=len(self._ids))
+        window = np.stack([low - len(self._ids) * np.arange(len(low)), high - low])
+        start, width = window.astype(self._places.dtype)[..., None]
+        # Unsigned numbers wrap around below zero, so one comparison tests both ends of a window.
+        is_inside = self._places - start < width
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
+
+    def verified(
+        self, query: np.ndarray, k: int, own_id: int | None = None, known: Sequence[float] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of all vectors that were checked until `k` lay within the search radius.
+
+        The `known` cosines, of vectors in other segments, count towards these `k`.
+        """
+        is_open, found, cosines = self._ids != own_id, np.empty(0, np.int64), np.empty(0)
+        needed = _distance(_kth_largest(np.asarray(known), k))
+        radius = max(FIRST_RADIUS, needed / RADIUS_GROWTH) if math.isfinite(needed) else FIRST_RADIUS
         while is_open.any():
-            reach = min(WINDOW_REACH * radius, self._extent)
-            wider_low, wider_high = np.searchsorted(self._line, [centres - reach, centres + reach])
-            fringes = zip(np.append(wider_low, high).tolist(), np.append(low, wider_high).tolist(), strict=True)
-            entered = np.concatenate([self._rows[start:stop] for start, stop in fringes])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            low, high = wider_low, wider_high
-
-            due = np.flatnonzero(is_open & (collisions >= self._threshold))
+            due = np.flatnonzero(is_open & (self.collisions(query, radius) >= self._threshold))
             is_open[due] = False
             # Unlike a matrix product, a sum per row gives equal vectors the same score wherever they stand.
-            exact = (self._vectors[due] * query).sum(axis=1) / (self._lengths[due] * length)
+            exact = (self._vectors[due] * query).sum(axis=1) / (self._lengths[due] * lengths(query))
             found, cosines = np.append(found, due), np.append(cosines, exact)
-            needed = math.sqrt(max(0, 2 - 2 * np.partition(cosines, -k)[-k])) if len(found) >= k else math.inf
+            needed = _distance(_kth_largest(np.append(known, cosines), k))
             if needed <= radius:
                 break
             radius = min(needed, RADIUS_GROWTH * radius)
         return self._ids[found], cosines
 
-    def nearest(self, query: np.ndarray, k: int, own_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        ids, cosines = self.verified(query, k, own_id)
-        best = np.lexsort((ids, -cosines))[:k]
+    def nearest(
+        self, query: np.ndarray, k: int, own_id: int | None = None, known: Sequence[float] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` best of the verified vectors, less those that `k` of the `known` cosines beat."""
+        ids, cosines = self.verified(query, k, own_id, known)
+        close = np.flatnonzero(cosines >= _kth_largest(np.append(known, cosines), k))
+        best = close[np.lexsort((ids[close], -cosines[close]))[:k]]
         return ids[best], cosines[best]
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Give each vector one of `n_own` numbers, and a copy for each of the other side's."""
-    numbered = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-    copies = numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    # Tiles are small in bytes and large in work, so Spark must not merge them by size.
-    n_tasks = min(4 * n_own * n_other, _TASKS_PER_CORE * parallelism(vectors.sparkSession))
-    return copies.repartition(n_tasks, "segment", "block")
+def usual_segment_rows(n_candidates: int, dimension: int, search: Search) -> int:
+    fitting = MAX_SEGMENT_VALUES // (dimension + search.n_projections)
+    return max(1, min(fitting, max(MIN_SEGMENT_ROWS, n_candidates // _AMPLE_SEGMENTS)))
+
+
+def waves(n_segments: int) -> list[range]:
+    """The numbers of the segments that each wave searches."""
+    edges = [0]
+    while edges[-1] < n_segments:
+        edges.append(min(n_segments, WAVE_GROWTH * max(1, edges[-1])))
+    return [range(start, stop) for start, stop in pairwise(edges)]
+
+
+def _dealt(vectors: DataFrame, name: str, n_parts: int) -> DataFrame:
+    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int"))
+
+
+def _search_wave(
+    segments: DataFrame,
+    wave: range,
+    blocks: DataFrame,
+    n_blocks: int,
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """Call `answer` once for each segment of the wave and each block."""
+    segments = segments.where(F.col("segment").between(wave[0], wave[-1]))
+    segments = segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    blocks = blocks.withColumn("segment", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
+    # Tiles are small in bytes and large in work, so they are dealt out evenly and Spark must not merge them by size.
+    n_tasks = min(len(wave) * n_blocks, _TASKS_PER_CORE * parallelism(segments.sparkSession))
+    task = ((F.col("segment").cast("bigint") * n_blocks + F.col("block")) % n_tasks).cast("int")
+    indexed, asking = (
+        side.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "segment", "block")
+        for side in (segments, blocks)
+    )
+    return indexed.cogroup(asking).applyInArrow(answer, _FOUND)
 
 
 def nearest_neighbours(
@@ -108,14 +179,15 @@ def nearest_neighbours(
     k: int = 5,
     skip_own_id: bool = True,
     search: Search = Search(),
-    segment_rows: int = 8192,
-    block_rows: int = 16_384,
+    segment_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For each query, the `k` candidates found with the largest cosine, or all if there are fewer.
 
     Both tables have `vec_id` and `embedding`. Returns `query_id`, `rank` from 1, `vec_id` and `score`, the exact
     cosine in double precision. Ties go to the smaller id. Every candidate is indexed, and each true neighbour is
-    found with a chance of at least 1 - `search.miss_rate`.
+    found with a chance of at least 1 - `search.miss_rate`, whatever the size of the table, a segment or a block. A
+    block holds twice a segment's rows unless `block_rows` is given.
 
     Vectors that are null or zero, hold null or non-finite components, are not of the candidates' most common
     length or have a null id take no part. Rows that share an id are one vector, the least of their usable ones.
@@ -123,23 +195,32 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    dimension = usual_dimension(candidates)
-    queries, candidates = (stored(one_vector_per_id(rows, dimension).dropna()) for rows in (queries, candidates))
-    n_segments, n_blocks = candidates.count() // segment_rows + 1, queries.count() // block_rows + 1
+    spark, dimension = candidates.sparkSession, usual_dimension(candidates)
 
     def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"].combine_chunks(), dimension)
 
     def answer(segment: pa.Table, block: pa.Table) -> pa.Table:
         index = CollisionIndex(*unpacked(segment), search)
+        scores, offsets = flat_values(block["known"].combine_chunks())
+        known = np.split(scores.to_numpy(), offsets[1:])[:-1]
         answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for query_id, query in zip(*unpacked(block), strict=True):
-            ids, cosines = index.nearest(query, k, query_id if skip_own_id else None)
+        for query_id, query, so_far in zip(*unpacked(block), known, strict=True):
+            ids, cosines = index.nearest(query, k, query_id if skip_own_id else None, so_far)
             answers.append((np.full(len(ids), query_id), ids, cosines))
         return pa.table(list(map(np.concatenate, zip(*answers, strict=True))), ["query_id", "vec_id", "score"])
 
-    segments = _dealt(candidates, "segment", n_segments, "block", n_blocks).groupBy("segment", "block")
-    blocks = _dealt(queries, "block", n_blocks, "segment", n_segments).groupBy("segment", "block")
-    found = segments.cogroup(blocks).applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    with scratch_folder(spark) as scratch:
+        queries = stored(one_vector_per_id(queries, dimension).dropna(), scratch)
+        candidates = stored(one_vector_per_id(candidates, dimension).dropna(), scratch)
+        n_candidates = candidates.count()
+        segment_rows = segment_rows or usual_segment_rows(n_candidates, dimension, search)
+        n_segments, n_blocks = n_candidates // segment_rows + 1, queries.count() // (block_rows or 2 * segment_rows) + 1
+        segments, blocks = _dealt(candidates, "segment", n_segments), _dealt(queries, "block", n_blocks)
+        best = local_table(spark, [], _FOUND)
+        for wave in waves(n_segments):
+            known = best.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("score").alias("known"))
+            found = _search_wave(segments, wave, blocks.join(known, "vec_id", "left"), n_blocks, answer)
+            merged = top_rows(best.drop("rank_no").unionByName(found), ["query_id"], [F.desc("score"), "vec_id"], k)
+            best = stored(merged, scratch if wave.stop < n_segments else None)
     return best.selectExpr("query_id", "rank_no as rank", "vec_id", "score")

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from roadpulse.llm.neighbours import CollisionIndex, Search, nearest_neighbours
+from roadpulse.llm import neighbours
+from roadpulse.llm.neighbours import CollisionIndex, Search, nearest_neighbours, usual_segment_rows, waves
 from roadpulse.llm.queries import embedding_neighbours
 from tests.llm.helpers import cosines, embeddings, sample_vectors, with_clashes
 
@@ -17,10 +18,11 @@ def recall(rows, vectors, query_ids):
     return np.mean([row.vec_id in np.argsort(-exact[row.query_id])[:5] for row in rows])
 
 
-def test_recall_over_several_segments_and_blocks(spark):
+@pytest.mark.parametrize("segment_rows", [1100, 40])
+def test_recall_over_several_segments_blocks_and_waves(spark, segment_rows):
     vectors = np.random.default_rng(1).standard_normal((3000, 48)).astype(np.float32)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, segment_rows=1100, block_rows=60)
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, segment_rows=segment_rows, block_rows=60)
     assert recall(found.collect(), vectors, range(0, 3000, 20)) >= 0.95
 
 
@@ -31,6 +33,45 @@ def test_in_clustered_data_few_vectors_are_verified():
     assert max(len(index.verified(vectors[query], 5, query)[0]) for query in range(0, 4000, 100)) < 40
 
 
+@pytest.mark.parametrize("n_vectors", [1, 255, 256, 700])
+def test_fetching_windows_and_comparing_places_count_the_same_collisions(monkeypatch, n_vectors):
+    vectors = np.random.default_rng(3).standard_normal((n_vectors + 1, 8))
+    index = CollisionIndex(np.arange(n_vectors), vectors[1:], Search(n_projections=300))
+
+    def counts(fetch_cost):
+        monkeypatch.setattr(neighbours, "_FETCH_COST", fetch_cost)
+        return [index.collisions(vectors[0], radius).tolist() for radius in (0, 0.01, 0.3, 1, 100)]
+
+    assert counts(0) == counts(10**9)
+    assert counts(0)[-1] == [300] * n_vectors
+
+
+def test_a_segment_without_better_neighbours_verifies_and_returns_next_to_nothing():
+    vectors = np.random.default_rng(4).standard_normal((4001, 64))
+    index, known = CollisionIndex(np.arange(4000), vectors[1:], Search()), [0.8] * 5
+    assert len(index.verified(vectors[0], 5, known=known)[0]) < 10 < 400 < len(index.verified(vectors[0], 5)[0])
+    assert not len(index.nearest(vectors[0], 5, known=known)[0])
+    assert len(index.nearest(vectors[0], 5, known=known[:3])[0]) == 2
+
+
+def test_ties_among_many_copies_go_to_the_smallest_ids_of_all_waves(spark):
+    table = embeddings(spark, [(n, [0.1, 0.7, 0.3]) for n in range(400)])
+    found = nearest_neighbours(table.where("vec_id in (2, 399)"), table, segment_rows=5)
+    assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize(("n_segments", "n_waves"), [(1, 1), (8, 1), (9, 2), (64, 2), (100_000, 6)])
+def test_every_segment_is_in_one_of_a_few_waves(n_segments, n_waves):
+    assert [segment for wave in waves(n_segments) for segment in wave] == list(range(n_segments))
+    assert len(waves(n_segments)) == n_waves
+
+
+@pytest.mark.parametrize("dimension", [2, 64, 4096])
+def test_a_segment_stays_within_its_memory_at_any_size(dimension):
+    sizes = [usual_segment_rows(n_candidates, dimension, Search()) for n_candidates in (0, 10**6, 10**12)]
+    assert sizes == sorted(sizes) and 0 < sizes[-1] * dimension <= neighbours.MAX_SEGMENT_VALUES
+
+
 def test_ties_few_candidates_unusable_vectors_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (3, [3.0, 4.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (1, [-1e30, 0.0]), (None, [1.0, 0.0])]
