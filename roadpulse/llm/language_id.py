@@ -5,6 +5,7 @@ character n-grams, and a Viterbi pass with a penalty for each change of language
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ MIN_SCRIPT_SHARE = 0.01
 MAX_WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 15.0
 
+# Words are scored in blocks of at most this many scores, however long a text is and however many the languages.
+SCORES_PER_BLOCK = 2**22
+
 _N_FEATURES = 2**FEATURE_BITS
 _ORDERS = 3
 _SMOOTHING = 0.02
@@ -87,8 +91,10 @@ class LanguageModel:
         """A score for each language and word, which is 0 for the word's best language."""
         ngrams, offsets, whole = _features(words)
         # The orders overlap, so their mean counts as one piece of evidence.
-        per_letter = sum(self.weights.take(ids, axis=1) for ids in ngrams) / _ORDERS
-        scores = np.add.reduceat(per_letter, offsets[:-1], axis=1) + self.weights.take(whole, axis=1)
+        scores = np.stack([
+            np.add.reduceat(sum(map(weights.take, ngrams)) / _ORDERS, offsets[:-1]) + weights.take(whole)
+            for weights in self.weights
+        ])
         is_candidate = self.writes.take(words.spelling_script, axis=1)
         best = scores.max(axis=0, where=is_candidate, initial=-np.inf)
         scores = np.where(is_candidate, np.maximum(scores - best, -MAX_WORD_EVIDENCE), _EXCLUDED)
@@ -97,15 +103,19 @@ class LanguageModel:
     def label(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
         """The prediction, its score and the spans of each text."""
         words, names = self.splitter.split(texts), pa.array([*self.languages, UNDETERMINED])
-        scores, text = self.word_scores(words), owners(words.offsets)
-        labels = best_labels(scores, words.offsets, switch_penalty)
+        step, text = SCORES_PER_BLOCK // len(self.languages), owners(words.offsets)
+        blocks = [slice(start, start + step) for start in range(0, len(words), step)]
+        scores_of = lru_cache(maxsize=1)(lambda block: self.word_scores(words.part(block)))
+        labels = best_labels(map(scores_of, blocks), words.offsets, switch_penalty)
 
         shape = len(texts), len(self.languages)
         letters = np.bincount(text * shape[1] + labels, words.length, shape[0] * shape[1]).reshape(shape)
         main, n_letters = letters.argmax(axis=1), letters.sum(axis=1)
         is_main = (labels == main[text]) & self.writes.any(axis=0)[words.spelling_script][words.spelling]
         share = np.bincount(text, words.length * is_main, len(texts)) / n_letters.clip(1)
-        evidence = np.stack([np.bincount(text, row * is_main, len(texts)) for row in scores])
+        evidence = np.zeros(shape[::-1])
+        for block in reversed(blocks):
+            evidence += [np.bincount(text[block], row * is_main[block], len(texts)) for row in scores_of(block)]
         odds = np.exp(evidence - evidence.max(axis=0))
         confidence = odds[main, np.arange(len(texts))] / odds.sum(axis=0)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from roadpulse.llm.arrays import as_binaries, flat_bytes, flat_code_points, offsets_of
+from roadpulse.llm.arrays import as_binaries, flat_bytes, flat_code_points, offsets_of, ranges
 
 # The Unicode blocks of each script, by first and last code point. Letters outside them count as "Other".
 SCRIPT_RANGES = {
@@ -60,6 +60,25 @@ class Words:
     letter_offsets: np.ndarray
     spelling_script: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.spelling)
+
+    def part(self, chosen: slice) -> "Words":
+        """Some consecutive words, with only their own spellings."""
+        if len(self.spelling[chosen]) == len(self):
+            return self
+        used, spelling = np.unique(self.spelling[chosen], return_inverse=True)
+        n_letters = self.letter_offsets[used + 1] - self.letter_offsets[used]
+        return Words(
+            np.clip(self.offsets - chosen.start, 0, len(spelling)),
+            self.start[chosen],
+            self.length[chosen],
+            spelling,
+            self.letters[ranges(self.letter_offsets[used], n_letters)],
+            offsets_of(n_letters),
+            self.spelling_script[used],
+        )
+
 
 class WordSplitter:
     """Finds words: runs of letters of one script, with the combining marks that follow them."""

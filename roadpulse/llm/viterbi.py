@@ -1,5 +1,7 @@
 """The best labelling of sequences when each change of label costs a fixed penalty."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from roadpulse.llm.arrays import offsets_of, owners
@@ -25,25 +27,46 @@ def _best_totals(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.
     return (totals - totals.max(axis=0)).take(place, axis=1)
 
 
-def best_labels(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+def _leaders(blocks: Iterable[np.ndarray], offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the label in which the best path up to there ends, and the item at which it entered that label.
+
+    A block hands on only two numbers per label: how far its path lies behind, and where it was entered.
+    """
+    leader, entry = np.empty((2, offsets[-1]), np.int32)
+    start, behind, entered = 0, 0.0, 0
+    for scores in blocks:
+        stop = start + scores.shape[1]
+        firsts = offsets[(start <= offsets) & (offsets < stop)] - start
+        if 0 not in firsts:
+            scores = scores.copy()
+            scores[:, 0] += np.maximum(behind, -penalty)
+        totals = _best_totals(scores, np.r_[0, firsts, stop - start], penalty)
+        is_entry = np.roll(totals < -penalty, 1, axis=1)
+        is_entry[:, 0] = behind < -penalty
+        is_entry[:, firsts] = True
+        since = np.maximum.accumulate(np.where(is_entry, np.arange(start, stop, dtype=np.int32), entered), axis=1)
+        leader[start:stop] = totals.argmax(axis=0)
+        entry[start:stop] = since[leader[start:stop], np.arange(stop - start)]
+        start, behind, entered = stop, totals[:, -1].copy(), since[:, -1:].copy()
+    return leader, entry
+
+
+def best_labels(blocks: Iterable[np.ndarray], offsets: np.ndarray, penalty: float) -> np.ndarray:
     """Each item's label on the path with the highest sum of scores, less `penalty` for every change of label.
 
-    `scores` has a row per label and a column per item, and `offsets` cuts the items into sequences. In a tie a
-    path ends in the first label, and stays with a label rather than change.
+    The scores have a row per label and a column per item. They come in `blocks` of one or more columns, which may
+    end anywhere and are held one at a time; `offsets` cuts the items into sequences. In a tie a path ends in the
+    first label, and stays with a label rather than change.
     """
-    totals, n_items = _best_totals(scores, offsets, penalty), scores.shape[1]
+    (leader, entry), n_items = _leaders(blocks, offsets, penalty), offsets[-1]
     is_filled = offsets[:-1] < offsets[1:]
     first, last = offsets[:-1][is_filled], offsets[1:][is_filled] - 1
-    is_entry = np.roll(totals < -penalty, 1, axis=1)
-    is_entry[:, first] = True
-    entries = np.flatnonzero(is_entry)
 
-    # Walk back a whole span at a time: it began where its label was last entered.
+    # Walk back a whole span at a time.
     opening_label = np.full(n_items, -1)
     while len(last):
-        label = totals[:, last].argmax(axis=0)
-        start = entries[np.searchsorted(entries, label * n_items + last, "right") - 1] % n_items
-        opening_label[start] = label
+        start = entry[last]
+        opening_label[start] = leader[last]
         first, last = first[start > first], start[start > first] - 1
     starts = np.flatnonzero(opening_label >= 0)
     return np.repeat(opening_label[starts], np.diff(starts, append=n_items))

@@ -1,9 +1,12 @@
+import tracemalloc
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from roadpulse.llm import language_id
 from roadpulse.llm.arrays import offsets_of
 from roadpulse.llm.language_id import fit_language_model, identify_languages
 from roadpulse.llm.queries import document_languages, fit_without_held_out, is_held_out, read_table
@@ -31,11 +34,12 @@ def model(spark):
     return fit_language_model(with_clashes(labelled(spark, rows), "count"), texts_per_language=30)
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+@pytest.mark.parametrize("block_size", [1, 4, 1000])
+def test_viterbi_finds_the_best_of_all_paths(block_size):
     random = np.random.default_rng(0)
     offsets = offsets_of(random.integers(0, 7, 60))
     scores = random.integers(-6, 1, (3, offsets[-1])).astype(np.float32)
-    labels = best_labels(scores, offsets, 2.0)
+    labels = best_labels(np.split(scores, range(block_size, offsets[-1], block_size), axis=1), offsets, 2.0)
 
     def total(path, start):
         return scores[path, range(start, start + len(path))].sum() - 2 * sum(a != b for a, b in pairwise(path))
@@ -67,6 +71,29 @@ def test_mixed_text_is_cut_into_spans_and_a_stray_word_is_not(spark, model):
     assert "Exchange" not in plan_of(result)
 
 
+@pytest.mark.parametrize("words_per_block", [1, 7, 100])
+def test_the_blocks_change_no_span_and_no_score(monkeypatch, model, words_per_block):
+    mixed = " ".join(say(language, n, n) for n in (30, 2, 9, 1, 4) for language in ("aa", "bb", "aa", "cc"))
+    texts = pa.array([mixed, "", say("bb", 1), "漢字 12", mixed[200:]])
+    whole = model.label(texts, language_id.SWITCH_PENALTY).to_pylist()
+    monkeypatch.setattr(language_id, "SCORES_PER_BLOCK", words_per_block * len(model.languages))
+    in_blocks = model.label(texts, language_id.SWITCH_PENALTY).to_pylist()
+    assert in_blocks == [row | {"score": pytest.approx(row["score"])} for row in whole]
+
+
+def test_a_long_text_never_has_all_its_scores_in_memory(monkeypatch, model):
+    monkeypatch.setattr(language_id, "SCORES_PER_BLOCK", 2**16)
+    copies = {name: np.tile(getattr(model, name), (60, 1)) for name in ("weights", "writes")}
+    large, n_words = replace(model, languages=model.languages * 60, **copies), 15_000
+    texts = pa.array([say("bb", n_words)])
+    tracemalloc.start()
+    try:
+        assert large.label(texts, language_id.SWITCH_PENALTY)[0]["lang_pred"].as_py() == "bb"
+        assert tracemalloc.get_traced_memory()[1] < 2 * n_words * len(large.languages)
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     texts = [None, "", "12 !? \u0301", say("bb", 100_000), "漢字", "x" * 300_000, say("cc", 1), say("cc", 1)]
     table = with_clashes(documents(spark, [(None, text) for text in texts]), "labelled", "score").coalesce(1)
