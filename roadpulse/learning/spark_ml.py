@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from roadpulse.learning.linear import PENALTY, LinearModel
 from roadpulse.schemas import FEATURES
 
+REGRESSION_CLASS = "org.apache.spark.ml.regression.LinearRegressionModel"
+
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:
     """Add `features`, an ML vector in the order that training and scoring share. A null becomes NaN."""
@@ -49,5 +51,5 @@ def from_regression(model: LinearRegressionModel) -> LinearModel:
 def to_regression(model: LinearModel) -> LinearRegressionModel:
     """The same model for Spark ML. Python offers no way to make one but by fitting, so this uses the JVM's class."""
     weights = Vectors.dense([model.weights[name] for name in FEATURES])
-    kind = "org.apache.spark.ml.regression.LinearRegressionModel"
-    return LinearRegressionModel._from_java(JavaWrapper._new_java_obj(kind, "speed_model", weights, model.intercept))
+    in_jvm = JavaWrapper._new_java_obj(REGRESSION_CLASS, "speed_model", weights, model.intercept)
+    return LinearRegressionModel._from_java(in_jvm)

@@ -72,7 +72,7 @@ def spark_ml_forecast(
     model = None
     with cached(training.select(*FEATURES, "label")) as pairs:
         if not pairs.isEmpty():
-            fit_regression(pairs).write().overwrite().save(path)
+            save_regression(spark, fit_regression(pairs), path)
             model = load_models(spark, path)[1]
     return sheets.latest_feature_rows(register).select("node_id", "ts", prediction(model).alias(prediction_name(1)))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import PREDICTIONS
+from roadpulse.sources.storage import visible_names
 
 
 def forecast_line() -> Column:
@@ -12,11 +13,13 @@ def forecast_line() -> Column:
 
 
 def write_forecast_file(forecast: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace the text at `path` with the lines of `forecast`.
+    """Replace the text at `path` with the lines of `forecast`. Anything there but earlier parts is an error.
 
     The lines are made in parallel, but a single file has a single writer. Where one line per node is too much
     for that, `single_file=False` writes part files that hold the same lines in the order of their names.
     """
+    if not all(name.startswith("part-") and ".txt" in name for name in visible_names(forecast.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than a forecast's text, and is not replaced")
     lines = forecast.select("node_id", forecast_line().alias("line"))
     ordered = lines.repartition(1).sortWithinPartitions("node_id") if single_file else lines.orderBy("node_id")
     ordered.select("line").write.mode("overwrite").text(path)

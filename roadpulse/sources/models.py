@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.learning.linear import LinearModel
-from roadpulse.learning.spark_ml import from_regression, to_regression
+from roadpulse.learning.spark_ml import REGRESSION_CLASS, from_regression, to_regression
 from roadpulse.schemas import FEATURES, HORIZONS, weight_name
 from roadpulse.sources import storage
 from roadpulse.sources.local import local_table
@@ -25,12 +25,8 @@ def coefficients(model: LinearModel) -> list[float]:
     return [model.intercept, *(model.weights[name] for name in FEATURES)]
 
 
-def _contents(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in storage.list_names(spark, path) if not name.startswith(("_", "."))]
-
-
 def _check_holds_only_models(spark: SparkSession, path: str) -> None:
-    names = _contents(spark, path)
+    names = storage.visible_names(spark, path)
     is_table = all(name.startswith("part-") and name.endswith(".parquet") for name in names)
     if names and not (is_table and set(COEFFICIENTS) <= set(spark.read.parquet(path).columns)):
         raise FileExistsError(f"{path} holds something other than saved models, and is not replaced")
@@ -48,11 +44,23 @@ def save_models(spark: SparkSession, models: Mapping[int, LinearModel | None], p
     table.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def save_regression(spark: SparkSession, model: LinearModel, path: str) -> None:
+def _holds_at_most_a_regression(spark: SparkSession, path: str) -> bool:
+    """Other kinds of models and some table formats also have `metadata` and `data`, so the description decides."""
+    names, descriptions = set(storage.visible_names(spark, path)), storage.visible_names(spark, f"{path}/metadata")
+    if not descriptions:
+        return names <= {"metadata"}
+    return names <= {"metadata", "data"} and all(
+        name.startswith("part-") and REGRESSION_CLASS in storage.read_note(spark, f"{path}/metadata/{name}")
+        for name in descriptions
+    )
+
+
+def save_regression(spark: SparkSession, model: LinearModel | LinearRegressionModel, path: str) -> None:
     """Save a model in Spark ML's format, replacing the one at `path`. Any other content there is an error."""
-    if set(_contents(spark, path)) not in (set(), {"metadata"}, {"metadata", "data"}):
-        raise FileExistsError(f"{path} holds something other than a Spark ML model, and is not replaced")
-    to_regression(model).write().overwrite().save(path)
+    if not _holds_at_most_a_regression(spark, path):
+        raise FileExistsError(f"{path} holds something other than a linear regression, and is not replaced")
+    regression = to_regression(model) if isinstance(model, LinearModel) else model
+    regression.write().overwrite().save(path)
 
 
 def load_regression(spark: SparkSession, path: str) -> LinearRegressionModel:

@@ -27,6 +27,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
 
 
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """`list_names` without the markers and checksums that Spark's readers skip."""
+    return [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)

@@ -94,7 +94,7 @@ class StoredTable:
         return f"{self.path}/pending"
 
     def is_empty(self) -> bool:
-        return all(name.startswith(("_", ".")) for name in storage.list_names(self.spark, self._rows))
+        return not storage.visible_names(self.spark, self._rows)
 
     def _publish_pending(self) -> None:
         if staged := storage.read_note(self.spark, self._pending):

@@ -105,6 +105,14 @@ def test_part_files_keep_node_order(spark, work):
     assert [parse_line(line)[0] for lines in files for line in lines] == list(range(300))
 
 
+def test_the_forecast_text_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    forecast = spark.range(1).selectExpr("id as node_id", *(f"1d as {name}" for name in PREDICTIONS))
+    with pytest.raises(FileExistsError):
+        write_forecast_file(forecast, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_missing_prediction_table_is_named(spark, tmp_path):
     paths = {horizon: str(tmp_path / ("absent" if horizon == 4 else "")) for horizon in HORIZONS}
     with pytest.raises(FileNotFoundError, match="horizon 4$"):
