@@ -25,6 +25,14 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     return storage.store(rows, storage.new_folder(rows.sparkSession, parent))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join with `rows` a sort-merge join, so that neither side is broadcast.
+
+    Spark judges a side by its compressed files, however many rows a generator or a Python step makes of them.
+    """
+    return rows.hint("merge")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import flat_values, offsets_of, owners, ranges, slices
 from roadpulse.llm.components import local_components
-from roadpulse.llm.frames import broadcast_model, stored, sum_counts, with_group_values
+from roadpulse.llm.frames import broadcast_model, shuffled, stored, sum_counts, with_group_values
 
 BITS = 64
 
@@ -216,7 +216,7 @@ def hamming_links(
         raise ValueError(f"take 2 to {BITS // 2} partitions and a distance of 0 to {BITS - 1} bits")
     plan = broadcast_model(fingerprints.sparkSession, ProbePlan.fit(fingerprints, max_distance, n_partitions))
     index = stored(_pages(_index_entries(fingerprints, plan), page_size), scratch)
-    directory = index.where("page = 0").selectExpr("bucket", "n_pages as n_index_pages", "least")
+    directory = shuffled(index.where("page = 0").selectExpr("bucket", "n_pages as n_index_pages", "least"))
     hits = _probe_entries(fingerprints, plan).join(directory, "bucket").where("least < fingerprint").drop("least")
     visits = _pages(stored(hits, scratch), page_size, "n_index_pages").selectExpr(
         "bucket", "explode(sequence(0, n_index_pages - 1)) as page", "fingerprints as probes"

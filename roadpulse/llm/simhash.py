@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.frames import MAX_LONG, document_key, for_each_salt, salt, stored, with_group_values
+from roadpulse.llm.frames import MAX_LONG, document_key, for_each_salt, salt, shuffled, stored, with_group_values
 from roadpulse.llm.pigeonhole import BITS, bit_matrix, hamming_links
 from roadpulse.operators.ranking import top_rows
 from roadpulse.sources.storage import scratch_folder
@@ -87,5 +87,5 @@ def simhash_components(
 def keep_one_per_component(documents: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of `documents` that `simhash_components` marks as kept, with all columns; of repeated rows, one."""
     keyed = documents.select(document_key(MAX_LONG).alias("document"), F.struct("*").alias("row"))
-    kept = keyed.join(components.where("kept"), "document", "left_semi")
+    kept = keyed.join(shuffled(components.where("kept")), "document", "left_semi")
     return top_rows(kept, ["document"], ["document"], 1).select("row.*")

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from roadpulse.session import build_session
+from roadpulse.sources import storage
 from tests.dirty_network import write_dirty_network
 from tests.tables import ONE_ROAD, SAVED_MODELS, TELLTALE_MODELS, Producer, write_tables
 
@@ -60,3 +61,16 @@ def data(tmp_path) -> str:
 @pytest.fixture
 def producer(data) -> Producer:
     return Producer(data)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of the tables that jobs write."""
+    plans, write = [], storage.write
+
+    def note_and_write(rows, *arguments, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *arguments, **options)
+
+    monkeypatch.setattr(storage, "write", note_and_write)
+    return plans

@@ -2,13 +2,13 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, keep_identified_languages, run
+from corpus_pipeline import STAGES, drop_near_duplicates, keep_identified_languages, run
 from roadpulse.llm.frames import stored
 from roadpulse.llm.queries import read_table
 from roadpulse.session import temporary_settings
 from roadpulse.sources import storage
 from roadpulse.sources.local import local_table
-from tests.llm.helpers import prose, with_clashes
+from tests.llm.helpers import plan_of, prose, with_clashes
 from tests.test_executor_loss import lose_executor_data
 
 FOOTER = prose(100, 8)
@@ -65,3 +65,11 @@ def test_a_run_keeps_most_documents_and_survives_lost_executors(spark, sample_da
     monkeypatch.setattr(storage, "write", write_and_lose)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         assert sorted(run(spark, sample_data).collect()) == pieces
+
+
+def test_dropping_near_duplicates_broadcasts_neither_probes_nor_kept_documents(spark, written_plans):
+    kept = drop_near_duplicates(spark, stored(corpus(spark, [(n, prose(n % 5, 40)) for n in range(10)])), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    probing = next(plan for plan in written_plans if "n_index_pages" in plan)
+    assert "Broadcast" not in probing
+    assert all("SortMergeJoin" in step for step in plan_of(kept).splitlines() if "LeftSemi" in step)
