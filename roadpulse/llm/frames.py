@@ -84,7 +84,7 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, **ag
     salted = rows.withColumn("salt", salt(spread_by))
     values = (value.alias(name) for name, value in aggregates.items())
     groups = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salts"), *values)
-    return salted.join(for_each_salt(groups), [*keys, "salt"]).drop("salt")
+    return salted.join(shuffled(for_each_salt(groups)), [*keys, "salt"]).drop("salt")
 
 
 def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:

@@ -221,7 +221,7 @@ def hamming_links(
     visits = _pages(stored(hits, scratch), page_size, "n_index_pages").selectExpr(
         "bucket", "explode(sequence(0, n_index_pages - 1)) as page", "fingerprints as probes"
     )
-    tiles = visits.join(index, ["bucket", "page"]).selectExpr("probes", "fingerprints as members")
+    tiles = visits.join(shuffled(index), ["bucket", "page"]).selectExpr("probes", "fingerprints as members")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

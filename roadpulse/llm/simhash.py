@@ -75,11 +75,11 @@ def simhash_components(
         )
         distinct = stored(firsts, scratch)
         roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance, n_partitions, scratch))
-        rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+        rooted = distinct.join(shuffled(roots), F.col("fingerprint") == F.col("node"), "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         groups = with_group_values(rooted, ["root"], "fingerprint", keeper=F.min("first"))
         groups = for_each_salt(stored(groups.select("fingerprint", "salts", "keeper")))
-    return members.join(groups, ["fingerprint", "salt"]).selectExpr(
+    return members.join(shuffled(groups), ["fingerprint", "salt"]).selectExpr(
         "doc_id", "fingerprint", "keeper.doc_id as component_id", "document = keeper.document as kept", "document"
     )
 

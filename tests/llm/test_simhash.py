@@ -16,7 +16,7 @@ from roadpulse.llm.pigeonhole import (
 from roadpulse.llm.queries import read_table, simhash_near_duplicates
 from roadpulse.llm.simhash import fingerprint, keep_one_per_component, simhash_components
 from roadpulse.sources.local import local_table
-from tests.llm.helpers import documents, prose, smallest_reachable, with_clashes
+from tests.llm.helpers import documents, plan_of, prose, smallest_reachable, with_clashes
 
 
 def plain_fingerprints(table):
@@ -107,3 +107,9 @@ def test_the_report_matches_brute_force(spark, sample_data):
     links = [(a, b) for a, b in combinations(values, 2) if (values[a] ^ values[b]).bit_count() <= 4]
     expected = [(doc_id, f"{values[doc_id]:016x}", root) for doc_id, root in smallest_reachable(values, links).items()]
     assert links and sorted(simhash_near_duplicates(spark, sample_data).collect()) == sorted(expected)
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, sample_data, written_plans):
+    components = simhash_near_duplicates(spark, sample_data)
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in (*written_plans, plan_of(components)))
