@@ -9,6 +9,6 @@ def enrich(rows: DataFrame, register: DataFrame, time: str, how: str = "inner")
     """Add each node's attributes and the UTC hour and weekday of `time`, to a table or a stream.
 
     An inner join drops unlisted nodes; a left join keeps them with null attributes. The register grows with
-    the network, so it carries no broadcast hint: Spark broadcasts it only while it is under the size threshold.
+    the network, so it carries no broadcast hint: `read_register` lets Spark broadcast it only while it is small.
     """
     return rows.join(register, "node_id", how).withColumns(calendar(time))

@@ -23,6 +23,9 @@ TABLE_NAMES = (
 # Where the inputs are: a folder that holds `<table>.parquet`, or a path for each table name.
 DataDir = str | Mapping[str, str]
 
+# A register of so many nodes takes some 20 MB as a broadcast, which a stream builds anew for every micro-batch.
+MAX_BROADCAST_REGISTER = 200_000
+
 
 def table_path(data_dir: DataDir, name: str) -> str:
     return data_dir[name] if isinstance(data_dir, Mapping) else f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -46,12 +49,17 @@ def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -
 
 
 def read_register(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """`node_id` and the four attributes. In a file without `node_id`, a row's position is its node."""
+    """`node_id` and the four attributes. In a file without `node_id`, a row's position is its node.
+
+    Joins shuffle a large register. Spark would go by its files, which take a tenth of what it needs in memory.
+    """
     register = read_parquet(spark, table_path(data_dir, "road_nodes"), ATTRIBUTES)
+    is_large = register.count() > MAX_BROADCAST_REGISTER
     if "node_id" not in register.columns:
         located = register.select(*ATTRIBUTES, "_metadata.file_path", "_metadata.row_index")
         register = with_row_index(located, ["file_path", "row_index"], "node_id")
-    return register.select(F.col("node_id").cast("bigint"), *map(finite, ATTRIBUTES))
+    register = register.select(F.col("node_id").cast("bigint"), *map(finite, ATTRIBUTES))
+    return register.hint("merge") if is_large else register
 
 
 def read_wide(spark: SparkSession, data_dir: DataDir, signal: str) -> DataFrame:
