@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from roadpulse.schemas import TOPIC_SCHEMA
 from roadpulse.sources import storage
 
+# A task that removes repeats or pairs the topics needs some hundreds of bytes for each of its messages.
+MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:

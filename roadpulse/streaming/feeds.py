@@ -1,6 +1,7 @@
 """What a streaming job reads and how long it runs: recorded topics to their end, or live topics until stopped."""
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -13,7 +14,7 @@ from roadpulse.schemas import SIGNALS
 from roadpulse.session import temporary_settings
 from roadpulse.sources import storage
 from roadpulse.sources.tables import DataDir, table_path
-from roadpulse.sources.topics import FolderTopic, Topic
+from roadpulse.sources.topics import MESSAGES_PER_TASK, FolderTopic, Topic
 from roadpulse.streaming.staging import Staging
 
 # These apply unless the session sets them itself.
@@ -28,6 +29,25 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# Every open partition of the state keeps its own buffers. Where there are many, each is saved whole and closed.
+LARGE_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
+_TASK_COUNTS = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+
+
+def _unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def _settings_for(spark: SparkSession, n_messages: int) -> dict[str, str]:
+    """What spreads the scan and the state of such a micro-batch over enough tasks, if the session has too few."""
+    tasks, cores = math.ceil(n_messages / MESSAGES_PER_TASK), spark.sparkContext.defaultParallelism
+    raised = {name: str(tasks) for name in _TASK_COUNTS if tasks > int(spark.conf.get(name, None) or cores)}
+    return raised | _unset(spark, LARGE_STATE_DEFAULTS) if tasks > cores else raised
+
 
 def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Run streaming queries side by side until all have ended. If one fails, the others are stopped.
@@ -35,10 +55,9 @@ def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> Non
     State has a partition per core unless the session says otherwise. A checkpoint keeps that of its first start.
     """
     defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     running = []
     try:
-        with temporary_settings(spark, unset):
+        with temporary_settings(spark, _unset(spark, defaults)):
             for writer in writers:
                 running.append(writer.start())
         while running:
@@ -99,9 +118,13 @@ class Playback:
         return {name: stream.where("message_id is not null") for name, stream in streams.items()}
 
     def run(self, *writers: DataStreamWriter, until: datetime | None = None) -> None:
-        """Process the rest of the recording, or only what arrived before `until`, one of its cuts."""
+        """Process the rest of the recording, or only what arrived before `until`, one of its cuts.
+
+        Deliveries grow with the recording, so the number of tasks does too.
+        """
         self.staging.stage(until)
-        run_queries(self.spark, [writer.trigger(availableNow=True) for writer in writers])
+        with temporary_settings(self.spark, _settings_for(self.spark, self.staging.delivery_size())):
+            run_queries(self.spark, [writer.trigger(availableNow=True) for writer in writers])
 
 
 @dataclass(frozen=True)

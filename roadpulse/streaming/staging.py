@@ -40,7 +40,7 @@ class Staging:
         deliveries: int,
         cut_at: Sequence[int],
     ):
-        self._spark, self._recording, self._folder = spark, recording, folder
+        self._spark, self._recording, self._folder, self._deliveries = spark, recording, folder, deliveries
         files = union_tagged({name: topic.files(spark) for name, topic in recording.items()}, "topic").collect()
         present = {file.path: {"topic": file.topic, "bytes": file.length, "deliveries": 0} for file in files}
         self._note = self._last_note()
@@ -67,6 +67,10 @@ class Staging:
         """All recorded messages, with their `topic`."""
         return self._read(self._note["files"])
 
+    def delivery_size(self) -> int:
+        """About how many messages the largest delivery can hold."""
+        return self.messages().count() // max(self._deliveries, 1)
+
     def stage(self, until: datetime | None = None) -> None:
         """Write the deliveries that end by `until`, or all. Each filters its scan by arrival time."""
         for number, (start, end) in enumerate(pairwise([None, *self.cuts, None] if self.cuts else [])):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadpulse import examples
 from roadpulse.operators.messages import MAX_LATENESS
 from roadpulse.sources.models import save_models
-from roadpulse.streaming import monitors, online_features, publishing, publishing_sql
+from roadpulse.streaming import feeds, ingest, ingest_sql, monitors, online_features, publishing, publishing_sql
 from roadpulse.streaming.feeds import Recorded
 from roadpulse.streaming.revisions import days_within_reach
 from roadpulse.streaming.state import read_state
@@ -120,3 +120,15 @@ def test_a_missing_model_is_an_error_but_an_unfitted_one_is_not(spark, data, pro
     save_models(spark, {1: None}, f"{tmp_path}/models")
     forecasts = publishing.stream_forecast_job(spark, data, work, model_path=f"{tmp_path}/models")
     assert [row.pred_speed_5m for row in forecasts.collect()] == [None]
+
+
+def test_a_larger_recording_gets_more_state_partitions_and_resumes_on_them(
+    spark, data, producer, work, started, monkeypatch
+):
+    monkeypatch.setattr(feeds, "MESSAGES_PER_TASK", 20)
+    settings = spark.conf.getAll
+    for slots, arrival in ((range(60), slot(60)), (range(50, 90), slot(90))):
+        producer.report(slots, at=arrival)
+        assert_same_rows(ingest.stream_dedupe_messages(spark, data, work), run_sql(data, ingest_sql.FIRST_MESSAGES))
+        assert [operator.numShufflePartitions for operator in started[-1].lastProgress.stateOperators] == [6, 6]
+    assert spark.conf.getAll == settings
