@@ -5,12 +5,15 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadpulse import examples
 from roadpulse.operators.messages import MAX_LATENESS
+from roadpulse.plans import replay
+from roadpulse.sources import topics
 from roadpulse.sources.models import save_models
 from roadpulse.streaming import feeds, ingest, ingest_sql, monitors, online_features, publishing, publishing_sql
 from roadpulse.streaming.feeds import Recorded
@@ -132,3 +135,14 @@ def test_a_larger_recording_gets_more_state_partitions_and_resumes_on_them(
         assert_same_rows(ingest.stream_dedupe_messages(spark, data, work), run_sql(data, ingest_sql.FIRST_MESSAGES))
         assert [operator.numShufflePartitions for operator in started[-1].lastProgress.stateOperators] == [6, 6]
     assert spark.conf.getAll == settings
+
+
+def test_a_long_replay_is_split_among_tasks_and_gives_the_same_forecasts(spark, dirty_data, work, started, monkeypatch):
+    n_messages = replay.replay_wide_to_messages(spark, dirty_data).count()
+    monkeypatch.setattr(feeds, "MESSAGES_PER_TASK", n_messages // 5 + 1)
+    monkeypatch.setattr(topics, "MESSAGES_PER_ROW_GROUP", 50)
+    forecasts = publishing.replay_then_score(spark, dirty_data, work)
+    assert_same_rows(forecasts, run_sql(dirty_data, publishing_sql.REPLAYED_FORECASTS))
+    files = map(pq.read_metadata, Path(work).glob("*/*_messages.parquet/*/*.parquet"))
+    assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == 50
+    assert [operator.numShufflePartitions for operator in started[0].lastProgress.stateOperators] == [5, 5, 5]
