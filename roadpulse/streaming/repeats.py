@@ -1,17 +1,18 @@
 """Events and histories in which every message counts, repeats included.
 
 A message's partner is the first of its slot in the other topic, so a slot with k speeds and m volumes gives
-k + m - 1 events, not k * m. No grid bounds a node's events here, so they are paired by node and period of time.
+k + m - 1 events, not k * m. No grid bounds a node's events here, so they are paired by period and bucket of nodes.
 Of a period with many events, only the first and the last 12 go to the node's history. All of them also go to a
 block of their own, in another task, where those from the 13th on find their history among themselves.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from roadpulse.functions.clock import floor_time, micros
@@ -20,16 +21,26 @@ from roadpulse.operators.messages import Topics
 from roadpulse.schemas import HISTORY_ROWS, SIGNALS
 from roadpulse.streaming.histories import History, SlotOrder
 from roadpulse.streaming.pairing import usable_messages
-from roadpulse.streaming.state import sorted_columns, with_keyed_state
+from roadpulse.streaming.state import Columns, sorted_columns, with_keyed_state
 
 PERIOD = timedelta(hours=1)
 
+# A key of the state costs milliseconds in each micro-batch, far more than a node's few messages of one period do.
+NODE_BUCKETS = 64
+
 # A block is named by the start of its period. No period starts at this instant, so it stands for the node itself.
 _NODE_BLOCK = -1
 
-_MESSAGE = ("slot_ts", "arrived_at", "message_id", "topic", "reading")
-_MESSAGE_LISTS = (
-    "slots array<bigint>, arrivals array<bigint>, ids array<bigint>, topics array<string>, readings array<double>"
+# How messages are packed into the state.
+_MESSAGE = np.dtype(
+    [
+        ("node_id", "<i8"),
+        ("slot_ts", "<i8"),
+        ("arrived_at", "<i8"),
+        ("message_id", "<i8"),
+        ("reading", "<f8"),
+        ("is_volume", "?"),
+    ]
 )
 _EVENT_ORDER = ("slot_ts", "completed_at", "speed_id", "volume_id")
 _EVENT_FIELDS = (
@@ -38,50 +49,74 @@ _EVENT_FIELDS = (
 )
 
 
-def _event(speed: tuple, volume: tuple) -> tuple:
-    (slot, speed_arrival, speed_id, _, speed_value), (_, volume_arrival, volume_id, _, volume_value) = speed, volume
-    return slot, max(speed_arrival, volume_arrival), speed_id, volume_id, speed_value, volume_value
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, where its run of equal keys starts and stops."""
+    changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
+    edges = np.concatenate([[0], changes, [len(keys[0])]])
+    return np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
+
+
+def _pair(known: np.ndarray, new: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """The events that the `new` messages, in arrival order, add to those of the `known`, and the messages to keep."""
+    messages = np.concatenate([known, new])
+    in_order = np.lexsort([messages[name] for name in ("is_volume", "slot_ts", "node_id")])
+    messages, is_new, place = messages[in_order], in_order >= len(known), np.arange(len(messages))
+    is_volume = messages["is_volume"]
+    first_speed, stop = _runs(messages["node_id"], messages["slot_ts"])
+    speeds_before = np.append(0, np.cumsum(~is_volume))
+    first_volume = first_speed + speeds_before[stop] - speeds_before[first_speed]
+    is_complete = (first_speed < first_volume) & (first_volume < stop)
+
+    # The event of a slot's two first messages is counted with the speed.
+    pairs = np.where(is_volume, [first_speed, place], [place, first_volume])[:, is_complete & (place != first_volume)]
+    speeds, volumes = messages[pairs[:, is_new[pairs].any(axis=0)]]
+    events = {
+        "node_id": speeds["node_id"],
+        "slot_ts": speeds["slot_ts"],
+        "completed_at": np.maximum(speeds["arrived_at"], volumes["arrived_at"]),
+        "speed_id": speeds["message_id"],
+        "volume_id": volumes["message_id"],
+        "speed": speeds["reading"],
+        "volume": volumes["reading"],
+    }
+    return events, messages[~is_complete | (place == first_speed) | (place == first_volume)]
+
+
+def _routed(events: Columns, period: int) -> pd.DataFrame:
+    """A period's events, once for every `block` that they go to."""
+    in_order = np.lexsort([events[name] for name in reversed(("node_id", *_EVENT_ORDER, *SIGNALS))])
+    (start, stop), place = _runs(events["node_id"][in_order]), np.arange(len(in_order))
+    is_busy = stop - start > HISTORY_ROWS + MIN_BLOCK_ROWS
+    routes = [
+        (~is_busy | (place < start + HISTORY_ROWS), _NODE_BLOCK, False),
+        (is_busy & (place >= stop - HISTORY_ROWS), _NODE_BLOCK, True),
+        (is_busy, period, False),
+    ]
+    takes, blocks, copies = map(np.array, zip(*routes, strict=True))
+    route, taken = np.nonzero(takes)
+    routed = {name: events[name][in_order[taken]] for name in (*_EVENT_ORDER, *SIGNALS, "node_id")}
+    return pd.DataFrame(routed | {"block": blocks[route], "is_copy": copies[route]})
 
 
 class _PairEveryMessage(StatefulProcessor):
-    """The state of a node and period: the two first messages of each complete slot, and all of the other slots."""
+    """The state of a bucket and period: the two first messages of each complete slot, and all of the other slots."""
 
     def __init__(self, expires: bool):
         self._expires = expires
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle, self._kept = handle, handle.getValueState("messages", _MESSAGE_LISTS)
+        self._handle, self._kept = handle, handle.getValueState("messages", "messages binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        node_id, period = key
-        known, new = list(zip(*self._kept.get() or (), strict=True)), sorted_columns(rows, _MESSAGE[1:3])
-        slots = defaultdict(lambda: ([], []))
-        for message in known:
-            slots[message[0]][SIGNALS.index(message[3])].append(message)
-        was_complete = {slot for slot, sides in slots.items() if all(sides)}
-        for message in zip(*(new[name].tolist() for name in _MESSAGE), strict=True):
-            slots[message[0]][SIGNALS.index(message[3])].append(message)
-
-        events, kept = [], []
-        for slot, (speeds, volumes) in slots.items():
-            if speeds and volumes:
-                events += [_event(speed, volumes[0]) for speed in (speeds[1:] if slot in was_complete else speeds)]
-                events += [_event(speeds[0], volume) for volume in volumes[1:]]
-                kept += [speeds[0], volumes[0]]
-            else:
-                kept += speeds + volumes
-        self._kept.update(tuple(map(list, zip(*kept, strict=True))))
+        _, period = key
+        (known,), new = self._kept.get() or (b"",), sorted_columns(rows, ["arrived_at", "message_id"])
+        packed = np.rec.fromarrays([new[name] for name in _MESSAGE.names], dtype=_MESSAGE)
+        events, kept = _pair(np.frombuffer(known, _MESSAGE), packed)
+        self._kept.update((kept.tobytes(),))
         if self._expires and not known:
             self._handle.registerTimer((period + micros(PERIOD)) // 1000)
-
-        events.sort()
-        head, rest = events[:HISTORY_ROWS], events[HISTORY_ROWS:]
-        routes = [(events, _NODE_BLOCK, False)]
-        if len(rest) > MIN_BLOCK_ROWS:
-            routes = [(head, _NODE_BLOCK, False), (rest[-HISTORY_ROWS:], _NODE_BLOCK, True), (events, period, False)]
-        routed = [(*event, node_id, block, is_copy) for part, block, is_copy in routes for event in part]
-        if routed:
-            yield pd.DataFrame(routed, columns=[*_EVENT_ORDER, *SIGNALS, "node_id", "block", "is_copy"])
+        if len(events["node_id"]):
+            yield _routed(events, period)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self._kept.clear()
@@ -105,8 +140,9 @@ class _SlotOrderWithinBatch(SlotOrder):
 
 def every_message_with_history(topics: Topics, max_lateness: timedelta | None = None) -> DataFrame:
     """A warm row for every message once its slot is complete, from each node's 13th on."""
-    messages = usable_messages(topics, max_lateness)
-    periods = messages.select("node_id", floor_time("slot_ts", PERIOD).alias("period"), *_MESSAGE)
+    messages = usable_messages(topics, max_lateness).withColumn("is_volume", F.col("topic") == "volume")
+    bucket = F.pmod(F.xxhash64("node_id"), F.lit(NODE_BUCKETS)).alias("bucket")
+    periods = messages.select(bucket, floor_time("slot_ts", PERIOD).alias("period"), *_MESSAGE.names)
     expires, histories = max_lateness is not None, _SlotOrderWithinBatch()
-    events = with_keyed_state(periods, ["node_id", "period"], _PairEveryMessage(expires), _EVENT_FIELDS, expires)
+    events = with_keyed_state(periods, ["bucket", "period"], _PairEveryMessage(expires), _EVENT_FIELDS, expires)
     return with_keyed_state(events, ["node_id", "block"], histories, histories.schema)

@@ -1,7 +1,7 @@
 """What a micro-batch touches of the state, and what the live jobs publish from it."""
 
 import json
-from datetime import timedelta
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ from roadpulse.streaming.revisions import days_within_reach
 from roadpulse.streaming.state import read_state
 from tests.compare import assert_same_rows, run_sql, to_arrow
 from tests.streams import by_slot, telltale
-from tests.tables import MINUTE, payload, slot
+from tests.tables import MINUTE, ONE_ROAD, TELLTALE_MODELS, Producer, payload, slot, write_tables
 
 DAY_IN_SLOTS = 288
 
@@ -146,3 +146,21 @@ def test_a_long_replay_is_split_among_tasks_and_gives_the_same_forecasts(spark,
     files = map(pq.read_metadata, Path(work).glob("*/*_messages.parquet/*/*.parquet"))
     assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == 50
     assert [operator.numShufflePartitions for operator in started[0].lastProgress.stateOperators] == [5, 5, 5]
+
+
+def test_nodes_share_the_keys_that_pair_repeats_but_not_their_messages(spark, tmp_path, work, started):
+    nodes = range(2**62, 2**62 + 150)
+    register = [(node_id, *ONE_ROAD[0][1:]) for node_id in nodes]
+    data = write_tables(tmp_path / "many", road_nodes=register, saved_models=TELLTALE_MODELS)
+    speeds = {node_id: [(node_id + 7 * number) % 89 for number in range(14)] for node_id in nodes}
+    producer = Producer(data)
+    sent = ((node_id, number, speed) for node_id in nodes for number, speed in enumerate(speeds[node_id]))
+    producer.send("speed", *((payload(node_id, slot(min(n, 11)), speed), slot(n)) for node_id, n, speed in sent))
+    producer.send("volume", *((payload(node_id, slot(n), 1), slot(20)) for node_id in nodes for n in range(12)))
+    feed = Recorded(cut_at=[slot(15).replace(tzinfo=UTC)])
+    published = publishing.stream_forecast_live_topics(spark, data, work, feed).collect()
+
+    for node_id in nodes:
+        expected = sorted(telltale(speeds[node_id][:n]).expected for n in (12, 13))
+        assert sorted(row.pred_speed_5m for row in published if row.node_id == node_id) == pytest.approx(expected)
+    assert started[0].lastProgress.stateOperators[-1].numRowsUpdated < len(nodes) / 2
