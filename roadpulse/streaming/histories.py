@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from roadpulse.functions.clock import micros
 from roadpulse.operators.messages import events_of
 from roadpulse.schemas import HISTORY_FEATURES, HISTORY_ROWS, LAGS, SIGNALS, SLOT, TRAILING_MEAN, label_name
+from roadpulse.session import parallelism
 from roadpulse.streaming.pairing import open_slots
 from roadpulse.streaming.state import (
     Columns,
@@ -31,6 +33,7 @@ WARM_ROW_FIELDS = ", ".join(
     ["node_id bigint", "slot_ts timestamp", *(f"{name} double" for name in (*SIGNALS, *HISTORY_FEATURES))]
 )
 
+_NODES_PER_SLICE = 256
 _VARIABLE = "history"
 _HISTORY_FIELDS = "speeds array<double>, n_events bigint, last_slot bigint, last_volume double, run_start bigint"
 
@@ -175,13 +178,28 @@ def with_histories(events: DataFrame, histories: SlotOrder, seed: DataFrame | No
 
 
 def held_back_rows(spark: SparkSession, folder: str, histories: SlotOrder) -> DataFrame:
-    """The rows that the job in `folder`, with these `histories` over `closed_slots`, would emit if all slots closed."""
+    """The rows that the job in `folder`, with these `histories` over `closed_slots`, would emit if all slots closed.
 
-    def finish(key: tuple, events: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
-        known = states.drop(columns="node_id").itertuples(index=False)
-        _, rows = histories.advance(History(*next(known, ())), sorted_columns([events], histories.order))
-        return pd.DataFrame({"node_id": key[0], **rows})
-
-    open_events = times_as_micros(events_of(open_slots(spark, folder, operator=1))).groupBy("node_id")
-    together = open_events.cogroup(read_histories(spark, folder).groupBy("node_id"))
-    return micros_as_times(together.applyInPandas(finish, layout_in_micros(histories.schema)), histories.schema)
+    A node's open events, which the limit on lateness keeps few, travel as one row with its history. The number of
+    tasks is given, since by their bytes Spark would leave all nodes to one.
+    """
+    layout, needed = layout_in_micros(histories.schema), (*histories.order, *SIGNALS)
+
+    def rows_of(node: dict) -> Columns:
+        _, rows = histories.advance(History(**node["history"] or {}), {name: np.array(node[name]) for name in needed})
+        return {"node_id": np.full(len(rows["slot_ts"]), node["node_id"]), **rows}
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _NODES_PER_SLICE):
+                parts = [rows_of(node) for node in batch.slice(start, _NODES_PER_SLICE).to_pylist()]
+                columns = (np.concatenate([part[name] for part in parts]) for name in layout.names)
+                yield pa.record_batch([pa.array(values, from_pandas=True) for values in columns], layout.names)
+
+    events = times_as_micros(events_of(open_slots(spark, folder, operator=1)))
+    in_order = F.sort_array(F.collect_list(F.struct(*needed))).alias("events")
+    nodes = events.repartition(parallelism(spark), "node_id").groupBy("node_id").agg(in_order)
+    known = read_histories(spark, folder).select("node_id", F.struct(*History._fields).alias("history"))
+    together = nodes.join(known.hint("merge"), "node_id", "left")
+    together = together.select("node_id", "history", *(f"events.{name}" for name in needed))
+    return micros_as_times(together.mapInArrow(finish, layout), histories.schema)

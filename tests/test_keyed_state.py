@@ -15,8 +15,18 @@ from roadpulse.operators.messages import MAX_LATENESS
 from roadpulse.plans import replay
 from roadpulse.sources import topics
 from roadpulse.sources.models import save_models
-from roadpulse.streaming import feeds, ingest, ingest_sql, monitors, online_features, publishing, publishing_sql
+from roadpulse.streaming import (
+    feedback,
+    feeds,
+    ingest,
+    ingest_sql,
+    monitors,
+    online_features,
+    publishing,
+    publishing_sql,
+)
 from roadpulse.streaming.feeds import Recorded
+from roadpulse.streaming.histories import LabelledSlotOrder, held_back_rows
 from roadpulse.streaming.revisions import days_within_reach
 from roadpulse.streaming.state import read_state
 from tests.compare import assert_same_rows, run_sql, to_arrow
@@ -164,3 +174,15 @@ def test_nodes_share_the_keys_that_pair_repeats_but_not_their_messages(spark, tm
         expected = sorted(telltale(speeds[node_id][:n]).expected for n in (12, 13))
         assert sorted(row.pred_speed_5m for row in published if row.node_id == node_id) == pytest.approx(expected)
     assert started[0].lastProgress.stateOperators[-1].numRowsUpdated < len(nodes) / 2
+
+
+def test_open_slots_are_finished_in_all_tasks_with_or_without_a_history(spark, data, producer, work):
+    first_slots = {node_id: 17 * (node_id % 2) for node_id in range(20)}
+    for node_id, first in first_slots.items():
+        producer.report(range(first, 31), node_id)
+    assert feedback.stream_ridge_refit(spark, data, work, Recorded()).first().n_pairs == 1
+    rows = held_back_rows(spark, f"{work}/online_model", LabelledSlotOrder())
+    found = rows.selectExpr("node_id", "speed", "lag6_speed", "label_5", "spark_partition_id() as task").collect()
+    pairs = [(node_id, n) for node_id, first in first_slots.items() for n in range(max(first + 12, 16), 30)]
+    assert sorted(row[:4] for row in found) == [(node_id, n, n - 6, n + 1) for node_id, n in pairs]
+    assert {row.task for row in found} == {0, 1, 2}
