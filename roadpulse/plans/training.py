@@ -17,19 +17,29 @@ from roadpulse.learning.spark_ml import fit_forest, with_feature_vector
 from roadpulse.operators.slots import SLOT_KEY
 from roadpulse.plans.archive import labelled_features
 from roadpulse.schemas import FEATURES, HORIZONS, SLOT, label_name, weight_name
+from roadpulse.session import temporary_settings
 from roadpulse.sources.local import local_table
 from roadpulse.sources.models import COEFFICIENT_FIELDS, coefficients, read_saved_models, save_models
-from roadpulse.sources.storage import store, work_folder
+from roadpulse.sources.storage import row_groups_of, store, work_folder
 from roadpulse.sources.tables import DataDir
 
+# A task buffers a row group for each of the twelve sets, and one of so many pairs takes 20 MB at most.
+PAIRS_PER_ROW_GROUP = 200_000
+
 
 def horizon_training_sets(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Store every horizon's pairs in `training_sets`, in folders by `horizon` and `is_test` (a repeatable fifth)."""
+    """Store every horizon's pairs in `training_sets`, in folders by `horizon` and `is_test` (a repeatable fifth).
+
+    A task writes to all folders at once. Otherwise Spark would sort the pairs by folder, six for every feature row.
+    """
     pairs = to_pairs(labelled_features(spark, data_dir), HORIZONS)
     rows = pairs.select("horizon", *SLOT_KEY, *FEATURES, "label", is_held_out("slot_ts", seed).alias("is_test"))
-    return store(rows, f"{work_folder(spark, work_dir)}/training_sets", "horizon", "is_test")
+    # Spark goes back to sorting as soon as this limit is reached, so it is one more than the folders.
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": str(2 * len(HORIZONS) + 1)}
+    with temporary_settings(spark, writers), row_groups_of(spark, PAIRS_PER_ROW_GROUP):
+        return store(rows, f"{work_folder(spark, work_dir)}/training_sets", "horizon", "is_test")
 
 
 def training_moments(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -10,6 +10,7 @@ from roadpulse.learning.moments import Moments
 from roadpulse.plans import training
 from roadpulse.schemas import FEATURES, HORIZONS, SLOT
 from roadpulse.session import temporary_settings
+from roadpulse.sources import storage
 from roadpulse.sources.models import COEFFICIENTS, coefficients, load_models, save_models
 from roadpulse.sources.tables import TABLE_NAMES, table_path
 from tests.brute_force import all_pairs, assert_close, errors, feature_matrix, ridge, rms
@@ -148,6 +149,21 @@ def test_training_sets_hold_every_pair_and_can_be_read_apart(spark, dirty_data,
     assert spark.read.parquet(f"{work}/training_sets/horizon=2/is_test=true").count() == sets.loc[2].is_test.sum()
 
 
+def test_training_sets_are_written_without_sorting_the_pairs(spark, dirty_data, work, monkeypatch):
+    plans, write = [], storage.write
+
+    def explain_and_write(rows, path, *partition_by, **options):
+        rows.limit(0).write.partitionBy(*partition_by).saveAsTable("sets_by_folder")
+        plans.append(spark.sql("explain insert into sets_by_folder by name select * from {rows}", rows=rows).first()[0])
+        spark.sql("drop table sets_by_folder")
+        write(rows, path, *partition_by, **options)
+
+    monkeypatch.setattr(storage, "write", explain_and_write)
+    training.horizon_training_sets(spark, dirty_data, work)
+    (plan,) = plans
+    assert "Sort" not in plan[plan.index("WriteFiles") : plan.index("Generate")]
+
+
 def test_the_split_depends_on_the_seed_but_not_on_partitioning(spark, dirty_data):
     def marks(seed: int, partitions: int) -> pd.Series:
         settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
